@@ -17,6 +17,7 @@ from lakeferry.plans.files import refresh_table
 from lakeferry.sinks import ndjson
 from lakeferry.sinks.tables import Table
 from lakeferry.sources.documents import group_name, scan_documents
+from lakeferry.sources.text_files import read_partitioned
 
 _EPOCH = dt.datetime.fromtimestamp(0, dt.UTC)
 
@@ -53,7 +54,7 @@ def back_up_store(store: DataFrame, folder: str) -> None:
 
 def read_backup(spark: SparkSession, folder: str) -> DataFrame:
     """A backup as a dump again, with each document's `group_name`."""
-    lines = spark.read.schema("line_text string, group_name string").text(storage.escape_glob(folder))
+    lines = read_partitioned(spark, folder, "group_name", "string")
     # Spark reads the folder of an empty partition value as null.
     return open_envelopes(lines.fillna("", "group_name"), "collection_path string, doc_id string, update_time timestamp")
 

@@ -58,20 +58,11 @@ def refresh_folders(
     return dict(zip(names, concurrently(spark, attempt, names)))
 
 
-def refresh_with_quarantine(
-    spark: SparkSession,
-    pattern: str,
-    schema_path: str,
-    table: str,
-    quarantine: str,
-    temp_dir: str,
-    *,
-    relative_to: str | None = None,
-) -> None:
-    """Replace `table` by the lines that fit, and `quarantine` by the others with their file and fault."""
+def refresh_with_quarantine(lines: DataFrame, schema_path: str, table: str, quarantine: str, temp_dir: str) -> None:
+    """Replace `table` by the `lines` of `read_pattern` that fit, and `quarantine` by the others with their fault."""
+    spark = lines.sparkSession
     schema = read_schema(spark, schema_path)
-    fits = F.col("fault").isNull()
-    judged = judge_lines(read_pattern(spark, pattern, relative_to), schema)
+    judged, fits = judge_lines(lines, schema), F.col("fault").isNull()
     with storage.staging(spark, temp_dir) as staging:
         # Parsing once makes both tables come from the same reading of the files.
         judged = pin(judged.withColumn("line_text", F.when(~fits, F.col("line_text"))), f"{staging}/judged")

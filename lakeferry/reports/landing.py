@@ -12,7 +12,7 @@ from lakeferry.functions.times import utc_day
 from lakeferry.operators.declared import fault_name, judge_by_table
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import pin, scratch_folder, spread
+from lakeferry.session import pin, scratch_folder, small_table, spread
 from lakeferry.sources.inventory import Inventory
 
 # 2^14 registers give a standard error of 0.8 percent, and exact counts while there are few values.
@@ -107,7 +107,7 @@ def estimate_cardinalities(inventory: Inventory, watch: Watch) -> DataFrame:
         "object_id", "table_name", _fits("faults").alias("fits"), F.col("picked").cast("array<bigint>")
     )
     judged = pin(judged, scratch_folder(spark, "value-hashes"))
-    spoiled = judged.where("NOT fits").groupBy("object_id", "table_name").agg({}).select("object_id")
+    spoiled = judged.where("NOT fits").select("object_id").distinct()
     values = judged.join(spoiled, "object_id", "left_anti").select(
         "table_name", F.posexplode("picked").alias("field_no", "hash")
     )
@@ -119,7 +119,7 @@ def estimate_cardinalities(inventory: Inventory, watch: Watch) -> DataFrame:
     )
     declared = [(table, n, name) for table, schema in landing.schemas.items() for n, name in enumerate(counted(schema))]
     loadable = landing.routable.join(spoiled, "object_id", "left_anti").select("table_name").distinct()
-    fields = spark.createDataFrame(declared, "table_name string, field_no int, field_name string")
+    fields = small_table(spark, declared, "table_name string, field_no int, field_name string")
     return fields.join(loadable, "table_name").join(counts, ["table_name", "field_no"], "left").drop("field_no").fillna(0)
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry import storage
@@ -33,6 +35,7 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CONCURRENT_JOBS = 8
 
 
@@ -45,9 +48,20 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply `REQUIRED_SETTINGS` to a running session."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # By default Spark starts a task for every single path that a pattern matches.
+        spark.conf.set(_LISTING_TASKS, core_count(spark))
     return spark
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy. One that grows on demand is sized by its shuffle partitions."""
+    present = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        return present
+    return max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach, below the folder named in `spark.checkpoint.dir`.
 
@@ -76,6 +90,14 @@ def read_pinned(spark: SparkSession, schema: StructType | str, *folders: str) ->
     return spark.read.schema(schema).parquet(*map(storage.escape_glob, folders))
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table inside the plan; a Python list would be served by Python tasks instead."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return no_rows(spark, schema)
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), schema=to_arrow_schema(schema)), schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that it starts no task."""
     return spark.createDataFrame([], schema).limit(0)
@@ -88,7 +110,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large inputs pass unchanged."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 

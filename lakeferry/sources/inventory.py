@@ -12,7 +12,7 @@ from lakeferry.errors import InvalidSchema
 from lakeferry.functions import paths
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import prepare
+from lakeferry.session import core_count, prepare
 
 # Schemas shape the plan, so they are the one thing that is collected. This bounds how many.
 MAX_SCHEMAS = 10_000
@@ -80,5 +80,5 @@ class Inventory:
         chunk = F.expr(f"line_no DIV {_LINES_PER_CHUNK}")
         chunks = self.lines.select("object_id", chunk.alias("chunk")).distinct().join(files, "object_id")
         lines = (self.lines if keep_empty else self.filled_lines()).withColumn("chunk", chunk)
-        tasks = max(self.lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        tasks = max(self.lines.rdd.getNumPartitions(), core_count(spark))
         return lines.repartition(tasks, *key).join(chunks, key).drop("chunk")

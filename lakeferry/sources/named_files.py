@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
@@ -20,23 +21,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry import storage
-from lakeferry.session import ship_with_tasks
+from lakeferry.session import core_count, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 RANGE_BYTES = 16 << 20
 
 # Opening a file takes about as long as reading and parsing this much of one.
-_OPEN_COST_BYTES = 64 << 10
+_OPEN_COST_BYTES = 32 << 10
 _BYTES_PER_TASK = 128 << 20
 _MIN_BYTES_PER_TASK = 4 << 20
 _READ_AHEAD_BYTES = 64 << 10
+_OUTPUT_BATCH_BYTES = 1 << 20
 
 # The longest object name in the common stores, and the longest segment on a mounted file system.
 _MAX_NAME_BYTES, _MAX_SEGMENT_BYTES = 1024, 255
 
+_COMPRESSED = r"\.(gz|bz2|zst)"
 _VERSION = T.StructType().add("file_bytes", "long").add("modified_ns", "long")
 
+Version = tuple[int | None, int | None]
+
 
 def look_up(rows: DataFrame, bucket_path: str, name_column: str = "object_name") -> DataFrame:
     """Add `file_bytes` and `modified_ns` of each named file; null for a null name or a missing file."""
@@ -54,30 +59,37 @@ def look_up(rows: DataFrame, bucket_path: str, name_column: str = "object_name")
 
 
 def read_lines(
-    files: DataFrame, bucket_path: str, tasks: int | None = None, range_bytes: int = RANGE_BYTES
+    files: DataFrame,
+    bucket_path: str,
+    tasks: int | None = None,
+    *,
+    keep_empty: bool = False,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Repeat each row from `look_up` for every non-empty line of its file, adding `line_text`.
 
-    Only a line feed ends a line. A file that is missing, or is no longer the version that was
-    looked up, gives a null line; the caller should then distrust its other lines.
+    Only a line feed ends a line. Compressed files are told by their ending and read by one task each.
+    A file that is missing, or is no longer the version that was looked up, gives a null line; the
+    caller should then distrust its other lines.
     """
     bucket_uri = _arrow_uri(files, bucket_path)
-    carried = files.columns
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = _Bucket(bucket_uri)
         for batch in batches:
             wanted = batch.select(["object_name", "range_start", *_VERSION.names]).to_pydict().values()
-            columns = batch.select(carried).columns
-            for row, (name, start, *version) in enumerate(zip(*wanted)):
-                lines = bucket.lines(name, tuple(version), start, start + range_bytes)
-                repeated = [pa.repeat(column[row], len(lines)) for column in columns]
-                yield pa.record_batch([*repeated, lines], [*carried, "line_text"])
-
-    last_byte = F.greatest(F.col("file_bytes") - 1, F.lit(0))
+            found = (
+                (row, _split(text, keep_empty))
+                for row, (name, start, *version) in enumerate(zip(*wanted))
+                for text in bucket.blocks(name, tuple(version), start, range_bytes)
+            )
+            yield from _with_lines(batch.drop_columns("range_start"), found)
+
+    is_splittable = ~F.col("object_name").rlike(rf"{_COMPRESSED}\z")
+    last_byte = F.greatest(F.when(is_splittable, F.col("file_bytes") - 1), F.lit(0))
     return (
         files.withColumn("range_start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))))
-        .repartition(tasks or files.sparkSession.sparkContext.defaultParallelism)
+        .repartition(tasks or core_count(files.sparkSession))
         .mapInArrow(read_ranges, T.StructType([*files.schema, T.StructField("line_text", T.BinaryType())]))
         .withColumn("line_text", F.col("line_text").cast("string"))
     )
@@ -93,6 +105,28 @@ def _arrow_uri(rows: DataFrame, path: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", storage.uri(rows.sparkSession, path))
 
 
+def _split(text: bytes | None, keep_empty: bool) -> pa.Array:
+    if not text:
+        return pa.nulls(1 if text is None else 0, pa.binary())
+    lines = pc.split_pattern(pa.array([text.removesuffix(b"\n")], pa.binary()), b"\n").values
+    return lines if keep_empty else lines.filter(pc.binary_length(lines).cast(pa.bool_()))
+
+
+def _with_lines(batch: pa.RecordBatch, found: Iterator[tuple[int, pa.Array]]) -> Iterator[pa.RecordBatch]:
+    """Rows of `batch` beside their lines. Small files share an output batch, as each batch has a fixed cost."""
+    while True:
+        rows, lines, size = [], [], 0
+        for row, own_lines in found:
+            rows.append(row)
+            lines.append(own_lines)
+            size += own_lines.nbytes
+            if size >= _OUTPUT_BATCH_BYTES:
+                break
+        if not rows:
+            return
+        yield batch.take(np.repeat(rows, list(map(len, lines)))).append_column("line_text", pa.concat_arrays(lines))
+
+
 class _Bucket:
     """A task's access to the files below one URI."""
 
@@ -100,29 +134,29 @@ class _Bucket:
         self._system, base = FileSystem.from_uri(uri)
         self._prefix = base.rstrip("/") + "/"
 
-    def version(self, name: str | None) -> tuple[int | None, int | None]:
+    def version(self, name: str | None) -> Version:
         if name is None or not self._can_hold(name):
             return None, None
         info = self._system.get_file_info(self._prefix + name)
         return (info.size, info.mtime_ns) if info.is_file else (None, None)
 
-    def lines(self, name: str, version: tuple[int | None, int | None], start: int, end: int) -> pa.Array:
-        """The non-empty lines that start within a byte range, or one null if `version` is gone."""
-        gone = pa.nulls(1, pa.binary())
+    def blocks(self, name: str, version: Version, start: int, length: int) -> Iterator[bytes | None]:
+        """Blocks of the whole lines that start within a byte range, and then None if `version` is gone."""
         if version[0] is None:
-            return gone
+            yield None
+            return
         try:
-            text = self._whole_lines(name, start, end)
+            if re.search(rf"{_COMPRESSED}\Z", name):
+                yield from self._decompressed(name, length)
+            else:
+                yield self._range(name, start, start + length)
         except (OSError, pa.ArrowInvalid):
             if self.version(name) == version:
                 raise
-            return gone
         if self.version(name) != version:
-            return gone
-        lines = pc.split_pattern(pa.array([text], pa.binary()), b"\n").values
-        return lines.filter(pc.greater(pc.binary_length(lines), 0))
+            yield None
 
-    def _whole_lines(self, name: str, start: int, end: int) -> bytes:
+    def _range(self, name: str, start: int, end: int) -> bytes:
         with self._system.open_input_file(self._prefix + name) as file:
             # The byte before the range tells whether a line starts at its first byte.
             first = max(start - 1, 0)
@@ -134,6 +168,14 @@ class _Bucket:
                 parts.append(rest + line_feed)
         return b"".join(parts)
 
+    def _decompressed(self, name: str, block_bytes: int) -> Iterator[bytes]:
+        with self._system.open_input_stream(self._prefix + name, compression="detect") as stream:
+            unfinished = b""
+            while block := stream.read(block_bytes):
+                whole, line_feed, unfinished = (unfinished + block).rpartition(b"\n")
+                yield whole + line_feed
+            yield unfinished
+
     def _can_hold(self, name: str) -> bool:
         """False for names that a file system would refuse, or would resolve to some other file."""
         encoded = name.encode()

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import storage
-from lakeferry.errors import LoadRefused
+from lakeferry.errors import LoadRefused, require
 from lakeferry.functions.paths import decode_uri
-from lakeferry.session import no_rows
+from lakeferry.session import no_rows, prepare, small_table
+from lakeferry.sources import named_files
 
 # What writers leave beside their output; it is never data.
 _MARKER_FILE = re.compile(r"_SUCCESS|\..*\.crc")
+_FILE_SYSTEM_ROOT = re.compile(r"[^/]*(?://[^/]*)?/")
 
 
 def read_pattern(
@@ -26,9 +28,8 @@ def read_pattern(
     a compression format, such as `.gz`, is decompressed. Names are absolute, or relative to the
     folder `relative_to`. Raises `LoadRefused` if nothing matches, unless that is allowed.
     """
-    _refuse_hidden_matches(spark, pattern)
     try:
-        lines = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+        scan = prepare(spark).read.text(pattern, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -38,11 +39,15 @@ def read_pattern(
     uri = F.col("_metadata.file_path")
     if not re.search(r"\{[^}]*/", pattern):
         # Spark would also read what lies inside a folder that matches. This filter prunes whole files.
-        lines = lines.where(F.regexp_count(uri, F.lit("/++")) == _depth(spark, pattern))
-    name = decode_uri(uri)
-    if relative_to is not None:
-        name = F.regexp_replace(name, f"^(?:[^/]*+/++){{{_depth(spark, f'{relative_to}/name')}}}", "")
-    return lines.select(name.alias("object_name"), F.col("value").alias("line_text"))
+        scan = scan.where(F.regexp_count(uri, F.lit("/++")) == _depth(spark, pattern))
+    lines = scan.select(decode_uri(uri).alias("object_name"), F.col("value").alias("line_text"))
+    hidden = _hidden_matches(spark, pattern)
+    if hidden:
+        lines = lines.union(_read_by_name(spark, hidden))
+    if relative_to is None:
+        return lines
+    folders = f"^(?:[^/]*+/++){{{_depth(spark, f'{relative_to}/name')}}}"
+    return lines.withColumn("object_name", F.regexp_replace("object_name", folders, ""))
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
@@ -50,19 +55,39 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     return read_pattern(spark, storage.escape_glob(path))
 
 
+def read_partitioned(spark: SparkSession, folder: str, column: str, data_type: str) -> DataFrame:
+    """`line_text` and `column` for the lines in the sub-folders `column=value`, of which there may be none."""
+    schema = f"line_text string, {column} {data_type}"
+    if not any(name.startswith(f"{column}=") for name in storage.children(spark, folder)):
+        return no_rows(spark, schema)
+    return prepare(spark).read.schema(schema).text(storage.escape_glob(folder), lineSep="\n")
+
+
 def _depth(spark: SparkSession, path: str) -> int:
     return len(re.findall("/+", storage.qualified(spark, path)))
 
 
-def _refuse_hidden_matches(spark: SparkSession, pattern: str) -> None:
-    """Spark reads no lines from a name that starts with `_` or `.`, which must not pass for success."""
+def _hidden_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The matching files whose name starts with `_` or `.`, which Spark's reader skips without a word."""
     folder, slash, leaf = pattern.rpartition("/")
-    if leaf.startswith(("_", ".")):
-        hidden = pattern
-    elif leaf.startswith(("*", "?")):
-        hidden = f"{folder}{slash}[_.]{leaf.removeprefix('?')}"
-    else:
-        return
-    for path, length in storage.matching_files(spark, hidden).items():
-        if length and not _MARKER_FILE.fullmatch(path.rpartition("/")[2]):
-            raise LoadRefused(f"{path} matches {pattern}, but Spark skips names that start with _ or .")
+    candidates = [leaf] if leaf.startswith(("_", ".", "[", "{")) else []
+    if leaf.startswith(("*", "?")):
+        candidates = ["[_.]" + leaf.removeprefix("?")]
+        candidates += [leaf.lstrip("*")] if leaf.lstrip("*") not in ("", leaf) else []
+    found = {}
+    for candidate in candidates:
+        found |= storage.matching_files(spark, folder + slash + candidate)
+    names = {path: path.rpartition("/")[2] for path, length in found.items() if length}
+    return [path for path, name in names.items() if _is_hidden(name) and not _MARKER_FILE.fullmatch(name)]
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _read_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
+    root = _FILE_SYSTEM_ROOT.match(paths[0])[0]
+    names = small_table(spark, [(path.removeprefix(root),) for path in paths], "object_name string")
+    lines = named_files.read_lines(named_files.look_up(names, root), root, keep_empty=True)
+    lines = lines.select(F.concat(F.lit(root), "object_name").alias("object_name"), "line_text")
+    return require(lines, F.col("line_text").isNotNull(), F.format_string("%s changed while it was read", "object_name"))

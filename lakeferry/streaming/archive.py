@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeferry.functions.paths import is_safe_name
 from lakeferry.functions.times import utc_day
 from lakeferry.operators.routing import Watch, filter_notifications
-from lakeferry.session import read_pinned
+from lakeferry.session import core_count, read_pinned
 from lakeferry.sources import named_files
 from lakeferry.sources.topic import MESSAGE_SCHEMA
 
@@ -42,7 +42,7 @@ def announced_lines(messages: DataFrame, watch: Watch) -> DataFrame:
     accepted = filter_notifications(messages, watch).select(
         "message_id", "object_name", F.when(is_safe_name("object_name"), F.col("object_name")).alias("safe_name")
     )
-    spread_out = accepted.repartition(messages.sparkSession.sparkContext.defaultParallelism)
+    spread_out = accepted.repartition(core_count(messages.sparkSession))
     files = named_files.look_up(spread_out, watch.bucket_path, "safe_name")
     files = files.withColumn("is_safe", F.col("safe_name").isNotNull()).drop("safe_name")
     problem = (

@@ -25,7 +25,7 @@ from lakeferry.functions import paths, times
 from lakeferry.operators.declared import FAULTS, judge_lines
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import concurrently, pin, read_pinned
+from lakeferry.session import concurrently, core_count, pin, read_pinned
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LOAD_FILE, LOAD_WINDOW
 from lakeferry.sources import named_files
@@ -114,7 +114,7 @@ def decide(
             LoadTable.named_after(spark, watch.dataset, table).check(schema)
         except LoadRefused as refusal:
             return refusal
-        tasks = named_files.task_count(file_count, total_bytes, spark.sparkContext.defaultParallelism)
+        tasks = named_files.task_count(file_count, total_bytes, core_count(spark))
         own_files = readable.where(F.col("table_name") == table).select("object_name", "file_bytes", "modified_ns")
         judged = judge_lines(named_files.read_lines(own_files, watch.bucket_path, tasks), schema)
         judged.select(
@@ -182,7 +182,7 @@ def _find_files(deliveries: DataFrame, watch: Watch, rules: LoadRules) -> DataFr
         }
     )
     # Each row costs a request to the store, which Spark's sizing by bytes does not see.
-    files = files.repartition(spark.sparkContext.defaultParallelism, "object_name")
+    files = files.repartition(core_count(spark), "object_name")
     return named_files.look_up(files, watch.bucket_path, "wanted_name").drop("wanted_name")
 
 
