@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The quantifiers are possessive so that Java's regex engine loops instead of recursing on long texts.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 # A VARIANT holds a number with an exponent or over 38 digits as a double, which may lose digits.
 _WIDE_NUMBER = r"-?(?:[0-9.]++[eE][-+]?[0-9]++|[0-9.]{39,}+)"
-NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|(?!{_WIDE_NUMBER})[-0-9.]++)*+)({_WIDE_NUMBER})'
+NEXT_WIDE_NUMBER = rf'\G((?:{STRING}|[^"0-9-]++|(?!{_WIDE_NUMBER})[-0-9.]++)*+)({_WIDE_NUMBER})'
 _NUMBER_TAG = "number-5f0c1e7ab94d4c3e:"
 
 # Null members at the start of an object, or one later in it; any other string is stepped over.
-_NULL_MEMBERS = rf"(?<=\{{)(?:{_STRING}:null,?+)++|,{_STRING}:null|({_STRING})"
+_NULL_MEMBERS = rf"(?<=\{{)(?:{STRING}:null,?+)++|,{STRING}:null|({STRING})"
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
@@ -79,7 +79,7 @@ def drop_null_fields(compact_text: Column | str) -> Column:
 
 def count_fields(valid_text: Column | str) -> Column:
     """The keys of all objects in a JSON text, at any depth: one per colon outside a string."""
-    return F.length(F.regexp_replace(valid_text, f'(?:{_STRING}|[^":]++)++', ""))
+    return F.length(F.regexp_replace(valid_text, f'(?:{STRING}|[^":]++)++', ""))
 
 
 def row_json(row: Column) -> Column:

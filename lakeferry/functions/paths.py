@@ -29,9 +29,9 @@ def is_safe_name(path: Column | str) -> Column:
     return base_name(path).rlike(rf"^{TABLE_NAME}\z") & ~climbs
 
 
-def decode_uri(uri: Column | str) -> Column:
+def decode_uri(uri: Column) -> Column:
     """The plain path behind a percent-encoded file URI, in which a plus sign is no space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
 def _tail(path: Column | str) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_WALL_CLOCK = _DAY + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-_OFFSET = r"(?:Z|[-+][0-9]{2}:[0-9]{2})"
+DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+WALL_CLOCK = DAY + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+OFFSET = r"(?:Z|[-+][0-9]{2}:[0-9]{2})"
 
 # How a double prints when it may differ from the number as it was written.
 MAYBE_ROUNDED = r"^-?(?:[0-9]\.[0-9]++E|[0-9]{7}\.|[0-9]++\.(?:0\z|[0-9]{10})|Infinity)"
@@ -76,17 +76,17 @@ def _bytes(text: str, kind: str) -> str:
 
 
 def _date(text: str, kind: str) -> str:
-    return f"CASE WHEN {_is(text, _DAY)} THEN try_cast({text} AS DATE) END"
+    return f"CASE WHEN {_is(text, DAY)} THEN try_cast({text} AS DATE) END"
 
 
 def _datetime(text: str, kind: str) -> str:
-    return f"CASE WHEN {_is(text, _WALL_CLOCK)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
+    return f"CASE WHEN {_is(text, WALL_CLOCK)} THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
 def _timestamp(text: str, kind: str) -> str:
     return (
-        f"try_cast(CASE WHEN {_is(text, _WALL_CLOCK + _OFFSET)} THEN {text}"
-        f" WHEN {_is(text, _WALL_CLOCK)} THEN {text} || 'Z' END AS TIMESTAMP_LTZ)"
+        f"try_cast(CASE WHEN {_is(text, WALL_CLOCK + OFFSET)} THEN {text}"
+        f" WHEN {_is(text, WALL_CLOCK)} THEN {text} || 'Z' END AS TIMESTAMP_LTZ)"
     )
 
 

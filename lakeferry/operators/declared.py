@@ -1,18 +1,11 @@
-"""Type and check JSON lines against declared schemas, at every depth.
+"""Type and check the JSON in a `line_text` column against declared schemas, at every depth.
 
-Spark's JSON reader cannot do this: it ignores unknown keys and required fields, skips blank lines
-and refuses quoted numbers. Here a schema becomes three projections of built-in expressions, with no
-shuffle and no Python:
-
-1. `texts`: the parsed line cast to the schema's shape, with every leaf as a string;
-2. `record`: each leaf converted by the rule of its type, null if it does not fit;
-3. `faults`: undeclared keys, absent required fields, and values that step 1 or 2 turned into null.
+These are projections: they need no shuffle and no Python, and work on streams as on batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched
 
@@ -20,29 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.errors import require
-from lakeferry.functions import json_text, values
-from lakeferry.schema import Field, Schema
-from lakeferry.session import column_named, prepare, with_computed
-
-# In order of precedence: a line with several faults is reported under the first.
-FAULTS = ("not_json", "unknown_field", "missing_required", "bad_type")
-
-_NO_FAULTS = "array()"
-_FAULT_LIST = "array<struct<rank: int, field_path: string>>"
-_EXACT_TYPES = {"INTEGER", "NUMERIC", "STRING", "BIGNUMERIC", "TIME", "GEOGRAPHY"}
+from lakeferry.functions.verdicts import FAULT_LIST, fault_name, verdict
+from lakeferry.schema import Schema
+from lakeferry.session import prepare, with_computed
 
-# Keeps the plan of one pass at a size that Spark compiles quickly.
-_SCHEMAS_PER_PASS = 32
+# Keeps the plan of one pass at a size that Spark analyzes quickly.
+_SCHEMAS_PER_PASS = 64
 
 
 def judge_lines(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Add `fault`, null if `line_text` fits the schema, and `record`, its typed fields if it does."""
-    judged = _judge(lines, [(F.lit(True), schema)])
-    faults = F.col("_faults")
-    record = F.when(F.size(faults) == 0, F.col("_record0"))
-    return with_computed(judged, fault=fault_name(F.array_min(faults)), record=record).select(
-        *map(column_named, lines.columns), "fault", "record"
-    )
+    """Add `fault`, null if the line fits the schema, and `record`, its typed fields if it does."""
+    prepare(lines.sparkSession)
+    judged = with_computed(lines, _verdict=verdict("line_text", schema))
+    faults = F.col("_verdict.faults")
+    return judged.withColumns(
+        {"fault": fault_name(F.array_min(faults)), "record": F.when(F.size(faults) == 0, F.col("_verdict.record"))}
+    ).drop("_verdict")
 
 
 def typed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
@@ -55,154 +41,25 @@ def typed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
 def judge_by_table(
     lines: DataFrame,
     schemas: Mapping[str, Schema],
-    pick: Callable[[Schema, Column], Column] | None = None,
+    pick: Callable[[Schema, Column], Column] = lambda schema, record: F.lit(None),
 ) -> DataFrame:
     """Judge the lines of many tables in one pass, each by the schema of its `table_name`.
 
-    Adds `faults`: all faults of the line, each with its `field_path` and read by `fault_name`.
-    With `pick`, adds `picked`: what it takes from a typed record, in one type for all tables.
-    Lines of a table without a schema are left out.
+    Adds `faults`: all faults of the line, each with its `field_path` and read by `fault_name`; and
+    `picked`: what `pick` takes from the typed record, in one type for all tables. Lines of a table
+    without a schema are left out.
     """
+    prepare(lines.sparkSession)
 
-    def judge_group(tables: tuple[str, ...]) -> DataFrame:
-        cases = [(F.col("table_name") == table, schemas[table]) for table in tables]
-        added = {"faults": F.col("_faults")}
-        if pick:
-            picks = [F.when(case, pick(schema, F.col(f"_record{n}"))) for n, (case, schema) in enumerate(cases)]
-            added["picked"] = F.coalesce(*picks, F.lit(None))
-        judged = _judge(lines.where(F.col("table_name").isin(list(tables))), cases)
-        return with_computed(judged, **added).select(*map(column_named, lines.columns), *added)
-
-    groups = list(batched(sorted(schemas), _SCHEMAS_PER_PASS)) or [()]
-    return reduce(DataFrame.unionByName, map(judge_group, groups))
-
+    def findings(table: str) -> Column:
+        def summarize(found: Column) -> Column:
+            return F.struct(found["faults"].alias("faults"), pick(schemas[table], found["record"]).alias("picked"))
 
-def fault_name(fault: Column) -> Column:
-    """The name, out of `FAULTS`, of an element of a `faults` column."""
-    return F.get(F.lit(list(FAULTS)), fault["rank"])
+        return F.when(F.col("table_name") == table, F.transform(F.array(verdict("line_text", schemas[table])), summarize))
 
+    def judge_group(tables: tuple[str, ...]) -> DataFrame:
+        nothing = F.lit(None).cast(f"array<struct<faults: {FAULT_LIST}, picked: void>>")
+        own_lines = lines.where(F.col("table_name").isin(list(tables)))
+        return own_lines.select("*", F.inline(F.coalesce(*map(findings, tables), nothing)))
 
-def _judge(lines: DataFrame, cases: list[tuple[Column, Schema]]) -> DataFrame:
-    """Add `_record<n>` for each case, null where its condition is false, and `_faults` under the true one."""
-    prepare(lines.sparkSession)
-    as_written = f"try_parse_json(regexp_replace(line_text, r'{json_text.NEXT_WIDE_NUMBER}', '$1\"$2\"'))"
-    rough, texts, records, faults = {}, {}, {}, []
-    for n, (applies, schema) in enumerate(cases):
-        top = Field("line", "RECORD", fields=schema.fields)
-        shape = _text_type(top)
-        rough[f"_rough{n}"] = F.when(applies, F.col("_parsed").try_cast(shape))
-        # The rare line whose digits the parser may have rounded is read again with such numbers quoted.
-        texts[f"_texts{n}"] = F.expr(
-            f"IF({_maybe_rounded(top, f'_rough{n}')}, try_cast({as_written} AS {shape}), _rough{n})"
-        )
-        place = _Place(text=f"_texts{n}", value=f"_record{n}")
-        records[f"_record{n}"] = F.expr(_value(top, place))
-        faults.append(F.expr(f"IF({place.text} IS NULL, NULL, {_record_faults(top, place)})"))
-    not_json = F.expr(_fault("not_json", ""))
-    return (
-        lines.withColumn("_parsed", json_text.parse_object("line_text"))
-        .withColumns(rough)
-        .withColumns(texts)
-        .withColumns(records)
-        .withColumn("_faults", F.coalesce(*faults, not_json).cast(_FAULT_LIST))
-    )
-
-
-@dataclass(frozen=True)
-class _Place:
-    """One position in a line, as the SQL that reaches it in each of the projections."""
-
-    text: str
-    value: str
-    variant: str = "_parsed"
-    path: str = "$"
-    indexes: tuple[str, ...] = ()
-    names: tuple[str, ...] = ()
-
-    def child(self, field: Field) -> _Place:
-        return replace(
-            self,
-            text=f"{self.text}.`{field.name}`",
-            value=f"{self.value}.`{field.name}`",
-            path=f"{self.path}.{field.name}",
-            names=(*self.names, field.name),
-        )
-
-    def get(self, data_type: str) -> str:
-        path = f"format_string('{self.path}', {', '.join(self.indexes)})" if self.indexes else f"'{self.path}'"
-        return f"try_variant_get({self.variant}, {path}, '{data_type}')"
-
-    @property
-    def kind(self) -> str:
-        return f"schema_of_variant({self.get('variant')})"
-
-    @property
-    def lambda_names(self) -> tuple[str, str]:
-        return f"_item{len(self.names)}", f"_index{len(self.names)}"
-
-
-def _element(field: Field) -> Field:
-    return replace(field, mode="NULLABLE")
-
-
-def _text_type(field: Field) -> str:
-    if field.is_repeated:
-        return f"array<{_text_type(_element(field))}>"
-    if field.is_record:
-        return f"struct<{', '.join(f'`{child.name}`: {_text_type(child)}' for child in field.fields)}>"
-    return "string"
-
-
-def _maybe_rounded(field: Field, text: str, depth: int = 0) -> str:
-    if field.is_repeated:
-        return f"exists({text}, _item{depth} -> {_maybe_rounded(_element(field), f'_item{depth}', depth + 1)})"
-    if field.is_record:
-        exact = [child for child in field.fields if child.is_record or child.type in _EXACT_TYPES]
-        return " OR ".join(_maybe_rounded(child, f"{text}.`{child.name}`", depth) for child in exact) or "false"
-    return f"{text} RLIKE r'{values.MAYBE_ROUNDED}'"
-
-
-def _value(field: Field, place: _Place) -> str:
-    if field.is_repeated:
-        item, index = place.lambda_names
-        element = replace(place, text=item, path=f"{place.path}[%d]", indexes=(*place.indexes, index))
-        return f"transform(coalesce({place.text}, array()), ({item}, {index}) -> {_value(_element(field), element)})"
-    if field.is_record:
-        members = ", ".join(f"'{child.name}', {_value(child, place.child(child))}" for child in field.fields)
-        return f"IF({place.text} IS NULL, NULL, named_struct({members}))"
-    return values.typed_sql(field.type, place.text, place.kind)
-
-
-def _fault(name: str, field_path: str) -> str:
-    return f"array(named_struct('rank', {FAULTS.index(name)}, 'field_path', '{field_path}'))"
-
-
-def _record_faults(record: Field, place: _Place) -> str:
-    declared = ", ".join(f"'{child.name}'" for child in record.fields)
-    prefix = "".join(f"{name}." for name in place.names)
-    unknown = (
-        f"transform(array_except(map_keys({place.get('map<string, struct<>>')}), array({declared})),"
-        f" _key -> named_struct('rank', {FAULTS.index('unknown_field')}, 'field_path', '{prefix}' || _key))"
-    )
-    return f"concat({unknown}, {', '.join(_field_faults(child, place.child(child)) for child in record.fields)})"
-
-
-def _field_faults(field: Field, place: _Place) -> str:
-    field_path = ".".join(place.names)
-    bad = _fault("bad_type", field_path)
-    absent = _fault("missing_required", field_path) if field.is_required else _NO_FAULTS
-    if not (field.is_repeated or field.is_record):
-        return f"CASE WHEN {place.value} IS NOT NULL THEN {_NO_FAULTS} WHEN {place.text} IS NULL THEN {absent} ELSE {bad} END"
-    inside = _list_faults(field, place, bad) if field.is_repeated else _record_faults(field, place)
-    # A value of the wrong shape is as null among the texts as an absent one; its kind tells them apart.
-    return f"CASE WHEN {place.text} IS NOT NULL THEN {inside} WHEN {place.kind} <> 'VOID' THEN {bad} ELSE {absent} END"
-
-
-def _list_faults(field: Field, place: _Place, bad: str) -> str:
-    own = f"IF(exists({place.value}, _element -> _element IS NULL), {bad}, {_NO_FAULTS})"
-    if not field.is_record:
-        return own
-    item, index = place.lambda_names
-    element = _Place(f"{place.text}[{index}]", f"{place.value}[{index}]", variant=item, names=place.names)
-    within = f"IF({element.text} IS NULL, {_NO_FAULTS}, {_record_faults(field, element)})"
-    return f"concat({own}, flatten(transform({place.get('array<variant>')}, ({item}, {index}) -> {within})))"
+    return reduce(DataFrame.unionByName, map(judge_group, list(batched(sorted(schemas), _SCHEMAS_PER_PASS)) or [()]))

@@ -13,7 +13,7 @@ from lakeferry.errors import LoadRefused
 from lakeferry.operators.declared import judge_lines, typed_rows
 from lakeferry.operators.json_rows import rows_to_json
 from lakeferry.schema import Schema
-from lakeferry.session import concurrently, pin
+from lakeferry.session import concurrently, pin, spread
 from lakeferry.sinks import ndjson
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import Table
@@ -32,7 +32,7 @@ def refresh_table(spark: SparkSession, pattern: str, schema_path: str, table: st
     line that does not fit. Raises `LoadRefused`, quoting that line, and leaves the table as it was.
     """
     schema = read_schema(spark, schema_path)
-    rows = typed_rows(read_pattern(spark, pattern), schema)
+    rows = typed_rows(spread(read_pattern(spark, pattern)), schema)
     Table(spark, table).replace(rows, schema.struct_type(), temp_dir)
 
 
@@ -62,7 +62,7 @@ def refresh_with_quarantine(lines: DataFrame, schema_path: str, table: str, quar
     """Replace `table` by the `lines` of `read_pattern` that fit, and `quarantine` by the others with their fault."""
     spark = lines.sparkSession
     schema = read_schema(spark, schema_path)
-    judged, fits = judge_lines(lines, schema), F.col("fault").isNull()
+    judged, fits = judge_lines(spread(lines), schema), F.col("fault").isNull()
     with storage.staging(spark, temp_dir) as staging:
         # Parsing once makes both tables come from the same reading of the files.
         judged = pin(judged.withColumn("line_text", F.when(~fits, F.col("line_text"))), f"{staging}/judged")

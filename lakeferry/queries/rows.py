@@ -36,7 +36,7 @@ BOTH_LAYOUTS_SQL = "SELECT unnest(['single', 'sharded']) AS layout, doc_id, text
 def ndjson_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the long texts of `documents` as one file and as shards, and read both back."""
     documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "export")
-    lines = json_rows.rows_to_json(spread(documents))
+    lines = json_rows.rows_to_json(documents)
     ndjson.write_file(lines, f"{folder}/single")
     ndjson.write_shards(lines, f"{folder}/sharded")
 

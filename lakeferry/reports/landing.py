@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.digests import bag_digest
 from lakeferry.functions.times import utc_day
-from lakeferry.operators.declared import fault_name, judge_by_table
+from lakeferry.functions.verdicts import fault_name
+from lakeferry.operators.declared import judge_by_table
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
 from lakeferry.session import pin, scratch_folder, small_table, spread
@@ -78,7 +79,7 @@ def compare_schemas(inventory: Inventory, watch: Watch, proposed_folder: str) ->
     lines = inventory.lines_of(files)
     for name, landing in (("now", current), ("next", proposed)):
         judged = judge_by_table(lines, {table: landing.schemas[table] for table in tables})
-        lines = judged.withColumn(name, _fits("faults")).drop("faults")
+        lines = judged.withColumn(name, _fits("faults")).drop("faults", "picked")
     counts = lines.groupBy("table_name").agg(
         F.expr("count_if(now AND next) AS fits_both"),
         F.expr("count_if(now AND NOT next) AS only_current"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -62,6 +62,19 @@ class Field:
     def is_repeated(self) -> bool:
         return self.mode == "REPEATED"
 
+    @property
+    def element(self) -> Field:
+        """One element of a repeated field."""
+        return Field(self.name, self.type, fields=self.fields)
+
+    def type_sql(self, leaf_types: Mapping[str, str]) -> str:
+        """This field's shape as a Spark SQL type, with the given types for its leaves."""
+        if self.is_repeated:
+            return f"array<{self.element.type_sql(leaf_types)}>"
+        if self.is_record:
+            return f"struct<{', '.join(f'`{child.name}`: {child.type_sql(leaf_types)}' for child in self.fields)}>"
+        return leaf_types[self.type]
+
     def struct_field(self) -> T.StructField:
         element = Schema(self.fields).struct_type() if self.is_record else LEAF_TYPES[self.type]
         data_type = T.ArrayType(element) if self.is_repeated else element
@@ -98,6 +111,9 @@ class Schema:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def as_record(self) -> Field:
+        return Field("line", "RECORD", fields=self.fields)
+
     def to_json(self) -> str:
         """The text of a schema file."""
         return json.dumps({FIELD_LIST_KEY: [_describe(field) for field in self.fields]}, indent=2)

@@ -24,6 +24,10 @@ Result = TypeVar("Result")
 REQUIRED_SETTINGS = {
     # Of a repeated JSON key the last value counts; Spark's default refuses the whole text.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark's default, restated because the legacy parser would take 30 February for a day in March.
+    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
+    # Each list within a list takes the analyzer several passes; the default of 100 ends at about ten.
+    "spark.sql.analyzer.maxIterations": "1000",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -35,8 +39,13 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The most rows, of a name or a key each, that are ever broadcast by a hint.
+BROADCAST_ROWS = 100_000
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CONCURRENT_JOBS = 8
+_WELL_SPLIT_BYTES_PER_CORE = 32 << 20
+_LEAST_BYTES_PER_TASK = 256 << 10
 
 
 def session_builder(app_name: str = "lakeferry") -> SparkSession.Builder:
@@ -103,15 +112,26 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Hint a broadcast for narrow `rows` once their number is checked; beyond it the join shuffles."""
-    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large inputs pass unchanged."""
-    cores = core_count(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    """Deal a small input out to all cores ahead of costly work. Large inputs pass unchanged.
+
+    Small inputs split badly: into one row group, one compressed file, or one file that dwarfs the rest.
+    """
+    cores, size = core_count(scan.sparkSession), scanned_bytes(scan)
+    if size > cores * _WELL_SPLIT_BYTES_PER_CORE:
+        return scan
+    return scan.repartition(min(cores, size // _LEAST_BYTES_PER_TASK + 1))
+
+
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files that a DataFrame reads, which Spark knows from listing them."""
+    leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

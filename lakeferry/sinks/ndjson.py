@@ -19,6 +19,7 @@ from lakeferry.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _COPY_BUFFER_BYTES = 8 << 20
+_ONE_WRITER_BYTES = 64 << 20
 
 
 def write_file(lines: DataFrame, path: str) -> None:
@@ -58,11 +59,11 @@ def _join_shards(spark: SparkSession, staging: str) -> str:
     first, *others = shards
     if not others or storage.concatenate(spark, first, others):
         return first
-    if joined.startswith("file:"):
+    if joined.startswith("file:") and sum(shards.values()) > _ONE_WRITER_BYTES:
         copies = [(shard, joined, offset) for shard, offset in zip(shards, accumulate(shards.values(), initial=0))]
         spark.createDataFrame(copies, "shard string, target string, offset long").foreach(_copy_into_place)
         return joined
-    # A store that can neither join objects nor write at an offset takes one object from one writer.
+    # Small output needs no more than one writer, and a store without either ability allows no more.
     spark.read.text(storage.escape_glob(f"{staging}/shards"), lineSep="\n").coalesce(1).write.text(joined, "none")
     return next(iter(_shards(spark, joined)))
 

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry import storage
 from lakeferry.errors import InvalidSchema
 from lakeferry.functions import paths
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import core_count, prepare
+from lakeferry.session import core_count, pin, prepare, small_table
+from lakeferry.sources import named_files
 
 # Schemas shape the plan, so they are the one thing that is collected. This bounds how many.
 MAX_SCHEMAS = 10_000
@@ -33,6 +35,28 @@ class Inventory:
     lines: DataFrame
     schema_files: DataFrame
 
+    @classmethod
+    def capture(cls, listing: DataFrame, watch: Watch, folder: str, *more_schema_folders: str) -> Inventory:
+        """Read a real bucket's watched files into tables below `folder`, for any number of reports.
+
+        `listing` has `bucket_name`, `object_name` and `created_at`, like a store's inventory report.
+        """
+        spark, bucket = listing.sparkSession, storage.qualified(listing.sparkSession, watch.bucket_path)
+        watched = listing.where(watch.accepts()).select("bucket_name", "object_name", "created_at")
+        found = named_files.look_up(watched.repartition(core_count(spark)), bucket).dropna(subset="file_bytes")
+        objects = pin(found.withColumn("object_id", F.monotonically_increasing_id()), f"{folder}/objects")
+
+        file_count, total_bytes = objects.agg(F.count("*"), F.sum("file_bytes")).first()
+        tasks = named_files.task_count(file_count, total_bytes or 0, core_count(spark))
+        lines = named_files.unchanged(named_files.read_lines(objects, bucket, tasks))
+        lines = lines.select("object_id", F.monotonically_increasing_id().alias("line_no"), "line_text")
+
+        patterns = [f"{storage.escape_glob(bucket + name)}*" for name in (watch.schema_folder, *more_schema_folders)]
+        schema_paths = [path for pattern in patterns for path in storage.matching_files(spark, pattern)]
+        texts = [(path.removeprefix(f"{bucket}/"), storage.read_text(spark, path)) for path in schema_paths]
+        schema_files = small_table(spark, texts, "schema_path string, schema_json string")
+        return cls(objects, pin(lines, f"{folder}/lines"), schema_files)
+
     def data_files(self, watch: Watch) -> DataFrame:
         """The files that `watch` accepts, with their `table_name`, `schema_path` and `is_safe`."""
         return self.objects.where(watch.accepts()).withColumns(

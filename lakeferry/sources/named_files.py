@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry import storage
+from lakeferry.errors import require
 from lakeferry.session import core_count, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -95,6 +96,11 @@ def read_lines(
     )
 
 
+def unchanged(lines: DataFrame) -> DataFrame:
+    """Make any action on the result of `read_lines` fail at a file that could not be read as it was looked up."""
+    return require(lines, F.col("line_text").isNotNull(), F.format_string("%s changed while it was read", "object_name"))
+
+
 def task_count(file_count: int, total_bytes: int, cores: int) -> int:
     """Tasks for `read_lines`: all cores once each has something to do, and more to keep tasks short."""
     cost = total_bytes + file_count * _OPEN_COST_BYTES

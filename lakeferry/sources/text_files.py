@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import storage
-from lakeferry.errors import LoadRefused, require
+from lakeferry.errors import LoadRefused
 from lakeferry.functions.paths import decode_uri
 from lakeferry.session import no_rows, prepare, small_table
 from lakeferry.sources import named_files
@@ -36,18 +36,18 @@ def read_pattern(
         if allow_no_match:
             return no_rows(spark, "object_name string, line_text string")
         raise LoadRefused(f"no file matches {pattern}") from None
-    uri = F.col("_metadata.file_path")
+    uri = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
     if not re.search(r"\{[^}]*/", pattern):
         # Spark would also read what lies inside a folder that matches. This filter prunes whole files.
-        scan = scan.where(F.regexp_count(uri, F.lit("/++")) == _depth(spark, pattern))
+        scan = scan.where(F.substring_index(uri, "/", storage.qualified(spark, pattern).count("/") + 1) == uri)
     lines = scan.select(decode_uri(uri).alias("object_name"), F.col("value").alias("line_text"))
     hidden = _hidden_matches(spark, pattern)
     if hidden:
         lines = lines.union(_read_by_name(spark, hidden))
     if relative_to is None:
         return lines
-    folders = f"^(?:[^/]*+/++){{{_depth(spark, f'{relative_to}/name')}}}"
-    return lines.withColumn("object_name", F.regexp_replace("object_name", folders, ""))
+    prefix = storage.qualified(spark, relative_to).removesuffix("/") + "/"
+    return lines.withColumn("object_name", F.substr("object_name", F.lit(len(prefix) + 1)))
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
@@ -63,10 +63,6 @@ def read_partitioned(spark: SparkSession, folder: str, column: str, data_type: s
     return prepare(spark).read.schema(schema).text(storage.escape_glob(folder), lineSep="\n")
 
 
-def _depth(spark: SparkSession, path: str) -> int:
-    return len(re.findall("/+", storage.qualified(spark, path)))
-
-
 def _hidden_matches(spark: SparkSession, pattern: str) -> list[str]:
     """The matching files whose name starts with `_` or `.`, which Spark's reader skips without a word."""
     folder, slash, leaf = pattern.rpartition("/")
@@ -89,5 +85,4 @@ def _read_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
     root = _FILE_SYSTEM_ROOT.match(paths[0])[0]
     names = small_table(spark, [(path.removeprefix(root),) for path in paths], "object_name string")
     lines = named_files.read_lines(named_files.look_up(names, root), root, keep_empty=True)
-    lines = lines.select(F.concat(F.lit(root), "object_name").alias("object_name"), "line_text")
-    return require(lines, F.col("line_text").isNotNull(), F.format_string("%s changed while it was read", "object_name"))
+    return named_files.unchanged(lines).select(F.concat(F.lit(root), "object_name"), "line_text")

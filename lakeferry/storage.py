@@ -117,6 +117,11 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     system, destination = _resolve(spark, target)
     if system.isDirectory(destination):
         raise IsADirectoryError(target)
+    if system.getUri().getScheme() == "file":
+        # Spark may come with Hive's variant, which does not overwrite and would leave a stale checksum.
+        address, settings = system.getUri(), system.getConf()
+        system = _hadoop_class(spark, "LocalFileSystem")()
+        system.initialize(address, settings)
     origin = _resolve(spark, source)[1]
     if system.rename(origin, destination):
         return

@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from lakeferry import storage
 from lakeferry.errors import InvalidSchema, LoadRefused
 from lakeferry.functions import paths, times
-from lakeferry.operators.declared import FAULTS, judge_lines
+from lakeferry.functions.verdicts import FAULTS
+from lakeferry.operators.declared import judge_lines
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import concurrently, core_count, pin, read_pinned
+from lakeferry.session import BROADCAST_ROWS, concurrently, core_count, pin, read_pinned
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LOAD_FILE, LOAD_WINDOW
 from lakeferry.sources import named_files
@@ -54,22 +55,24 @@ class LoadRules:
 
 @dataclass(frozen=True)
 class Batch:
-    """A decided batch. `schemas` has the tables that it loads."""
+    """A decided batch. `schemas` has the tables that it loads, and `load_count` the deliveries that do."""
 
     spark: SparkSession
     load_id: str
     folder: str
     schemas: Mapping[str, Schema]
+    load_count: int
 
     @classmethod
     def from_json(cls, spark: SparkSession, text: str) -> Batch:
         saved = json.loads(text)
         schemas = {table: Schema.parse(schema) for table, schema in saved["schemas"].items()}
-        return cls(spark, saved["load_id"], saved["folder"], schemas)
+        return cls(spark, **saved | {"schemas": schemas})
 
     def to_json(self) -> str:
         schemas = {table: schema.to_json() for table, schema in self.schemas.items()}
-        return json.dumps({"load_id": self.load_id, "folder": self.folder, "schemas": schemas})
+        saved = {"load_id": self.load_id, "folder": self.folder, "schemas": schemas, "load_count": self.load_count}
+        return json.dumps(saved)
 
     def ledger(self) -> DataFrame:
         return read_pinned(self.spark, LEDGER_SCHEMA.struct_type(), f"{self.folder}/ledger")
@@ -91,7 +94,9 @@ class Batch:
         if not per_delivery:
             loads = loads.groupBy("object_name").agg(F.min("window_start").alias("window_start"))
         lines = read_pinned(self.spark, columns, _lines_folder(self.folder, table)).where(condition)
-        return lines.join(loads.select("object_name", F.col("window_start").alias(LOAD_WINDOW)), "object_name")
+        loads = loads.select("object_name", F.col("window_start").alias(LOAD_WINDOW))
+        # Left to itself, Spark may broadcast the lines, which look small once compressed.
+        return lines.join(loads.hint("broadcast" if self.load_count <= BROADCAST_ROWS else "merge"), "object_name")
 
 
 def decide(
@@ -131,10 +136,11 @@ def decide(
 
     counts = _count_lines(spark, [_lines_folder(folder, table) for table in schemas])
     ledger = _settle(deliveries, files.drop("table_name").join(counts, "object_name", "left"), refusals, rules)
-    summary = Observation()
-    loaded_tables = F.collect_set(F.when(F.col("outcome") == "loaded", F.col("table_name")))
-    ledger.observe(summary, loaded_tables.alias("tables")).write.parquet(f"{folder}/ledger")
-    return Batch(spark, load_id, folder, {table: schemas[table] for table in sorted(summary.get["tables"])})
+    summary, loaded = Observation(), F.when(F.col("outcome") == "loaded", F.col("table_name"))
+    ledger = ledger.observe(summary, F.collect_set(loaded).alias("tables"), F.count(loaded).alias("load_count"))
+    ledger.write.parquet(f"{folder}/ledger")
+    in_use = {table: schemas[table] for table in sorted(summary.get["tables"])}
+    return Batch(spark, load_id, folder, in_use, summary.get["load_count"])
 
 
 def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
