@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.errors import LoadRefused
 from lakeferry.operators.columns import same_values
 from lakeferry.session import column_named, prepare
 
@@ -49,11 +50,16 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], columns:
     return updated.unionByName(inserted)
 
 
-def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
+def nest(parents: DataFrame, children: DataFrame, key: str, name: str, max_children: int = 5_000_000) -> DataFrame:
     """Add the list `name` of each parent's children, empty if it has none. Both sides have `key`.
 
-    A parent and all its children become one value, so one family must fit in a task's memory.
+    A parent and all its children become one value, which no number of tasks can share. So the sizes
+    are counted first, and a family above `max_children` is refused before it exhausts an executor.
     """
+    if children.count() > max_children:
+        oversized = children.groupBy(key).count().where(F.col("count") > max_children).join(parents.select(key), key)
+        if family := oversized.first():
+            raise LoadRefused(f"{key} {family[0]} has {family[1]} children, too many for one record")
     child = F.struct(*(column_named(column) for column in children.columns if column != key))
     families = children.groupBy(key).agg(F.collect_list(child).alias(name))
     return parents.join(families, key, "left").withColumn(name, F.coalesce(name, F.array()))

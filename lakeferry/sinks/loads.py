@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, SchemaConflict
 from lakeferry.operators.columns import same_values
-from lakeferry.schema import Schema
+from lakeferry.schema import Schema, dotted
 from lakeferry.session import no_rows, prepare
 from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, Table, sql_text, write_folder
 
@@ -130,6 +130,8 @@ class LoadTable(Table):
         stored = self.read(lineage=True)
         declared = Schema.of(stored.drop(*LINEAGE).schema)
         conflicts = schema.conflicts_with(declared)
+        # A decimal too wide for NUMERIC could only be declared as text, which its files do not hold.
+        conflicts += [f"{dotted(chain)} is too wide" for chain in declared.chains() if chain[-1].type == "BIGNUMERIC"]
         if conflicts:
             raise SchemaConflict(f"{self.name}: {'; '.join(conflicts)}")
         if LOAD_ID in stored.columns:

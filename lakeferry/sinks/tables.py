@@ -22,7 +22,8 @@ from lakeferry import storage
 from lakeferry.errors import LoadRefused, MissingTable, refusing
 
 # Columns that say where a row came from. They are not part of a table's declared schema.
-LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW = "_load_id", "_load_folder", "_load_file", "_load_window"
+# The Hive metastore cannot filter on a partition column whose name starts with an underscore.
+LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW = "ferry_load", "ferry_folder", "ferry_file", "ferry_window"
 LINEAGE = (LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW)
 
 _INCOMING, _OUTGOING = "_incoming_", "_outgoing_"
@@ -145,6 +146,7 @@ class Table:
         self._retire(incoming)
         layout = f"PARTITIONED BY ({', '.join(f'`{name}`' for name in partitions)})" if partitions else ""
         columns = schema.toNullable().toDDL()
+        storage.make_folder(self.spark, folder)
         self.spark.sql(f"CREATE TABLE {incoming} ({columns}) USING parquet {layout} LOCATION {sql_text(folder)}")
         yield incoming
         if replaces:

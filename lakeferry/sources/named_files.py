@@ -10,7 +10,9 @@ read in byte ranges by many tasks. Access is through Arrow's file systems (`file
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from lakeferry.session import core_count, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 # Opening a file takes about as long as reading and parsing this much of one.
 _OPEN_COST_BYTES = 32 << 10
@@ -34,6 +36,7 @@ _BYTES_PER_TASK = 128 << 20
 _MIN_BYTES_PER_TASK = 4 << 20
 _READ_AHEAD_BYTES = 64 << 10
 _OUTPUT_BATCH_BYTES = 1 << 20
+_REQUESTS_IN_FLIGHT = 8
 
 # The longest object name in the common stores, and the longest segment on a mounted file system.
 _MAX_NAME_BYTES, _MAX_SEGMENT_BYTES = 1024, 255
@@ -51,7 +54,7 @@ def look_up(rows: DataFrame, bucket_path: str, name_column: str = "object_name")
     def add_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = _Bucket(bucket_uri)
         for batch in batches:
-            versions = [bucket.version(name) for name in batch[name_column].to_pylist()]
+            versions = list(bucket.overlapped(bucket.version, batch[name_column].to_pylist()))
             for position, name in enumerate(_VERSION.names):
                 batch = batch.append_column(name, pa.array([v[position] for v in versions], pa.int64()))
             yield batch
@@ -79,11 +82,9 @@ def read_lines(
         bucket = _Bucket(bucket_uri)
         for batch in batches:
             wanted = batch.select(["object_name", "range_start", *_VERSION.names]).to_pydict().values()
-            found = (
-                (row, _split(text, keep_empty))
-                for row, (name, start, *version) in enumerate(zip(*wanted))
-                for text in bucket.blocks(name, tuple(version), start, range_bytes)
-            )
+            readers = (bucket.blocks(name, (*version,), start, range_bytes) for name, start, *version in zip(*wanted))
+            started = bucket.overlapped(lambda blocks: chain(list(islice(blocks, 2)), blocks), readers)
+            found = ((row, _split(text, keep_empty)) for row, blocks in enumerate(started) for text in blocks)
             yield from _with_lines(batch.drop_columns("range_start"), found)
 
     is_splittable = ~F.col("object_name").rlike(rf"{_COMPRESSED}\z")
@@ -139,6 +140,16 @@ class _Bucket:
     def __init__(self, uri: str) -> None:
         self._system, base = FileSystem.from_uri(uri)
         self._prefix = base.rstrip("/") + "/"
+        self._is_mounted = self._system.type_name == "local"
+
+    def overlapped(self, request: Callable, items: Iterable) -> Iterator:
+        """`request` for each item, in order. A remote store is asked several at once, to hide its latency."""
+        if self._is_mounted:
+            yield from map(request, items)
+            return
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            for group in batched(items, _REQUESTS_IN_FLIGHT):
+                yield from pool.map(request, group)
 
     def version(self, name: str | None) -> Version:
         if name is None or not self._can_hold(name):
@@ -185,6 +196,6 @@ class _Bucket:
     def _can_hold(self, name: str) -> bool:
         """False for names that a file system would refuse, or would resolve to some other file."""
         encoded = name.encode()
-        longest = _MAX_SEGMENT_BYTES if self._system.type_name == "local" else _MAX_NAME_BYTES
+        longest = _MAX_SEGMENT_BYTES if self._is_mounted else _MAX_NAME_BYTES
         plain = all(part not in (b"", b".", b"..") and len(part) <= longest for part in encoded.split(b"/"))
         return plain and b"\0" not in encoded and len(encoded) <= _MAX_NAME_BYTES

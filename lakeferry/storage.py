@@ -68,12 +68,6 @@ def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
 
 
-def usage(spark: SparkSession, folder: str) -> int:
-    """The bytes stored below `folder`."""
-    system, location = _resolve(spark, folder)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a schema file or a saved cut-off."""
     system, location = _resolve(spark, path)
@@ -96,6 +90,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         replace_file(spark, f"{folder}/text", path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = _resolve(spark, path)

@@ -34,6 +34,7 @@ from lakeferry.sources.schema_files import read_schema
 from lakeferry.streaming.ledger import LEDGER_SCHEMA, Ledger
 
 _CHANGED = "changed_file"
+_LEAST_LOOK_UPS_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
@@ -104,43 +105,24 @@ def decide(
 ) -> Batch:
     """Read and check the files that parsed notifications announce, writing the findings to `folder`."""
     routed = _route(announcements, watch, rules)
-    routed.write.parquet(f"{folder}/deliveries")
+    [open_count] = _write_and_sum_up(routed, f"{folder}/deliveries", F.count_if(F.col("outcome").isNull()))
     # A stream hands over its batch in a session of its own, which may have adaptive execution off.
     deliveries = read_pinned(spark, routed.schema, f"{folder}/deliveries")
-    files = pin(_find_files(deliveries, watch, rules), f"{folder}/files")
-    readable = files.where(F.col("file_bytes").isNotNull() & F.col("has_schema"))
-    # One row per schema file at most.
-    workloads = readable.groupBy("table_name").agg(F.count("*"), F.sum("file_bytes")).collect()
-
-    def judge_table(workload: T.Row) -> Schema | LoadRefused:
-        table, file_count, total_bytes = workload
-        try:
-            schema = read_schema(spark, f"{watch.bucket_path}{watch.schema_folder}{_schema_file(watch, table)}")
-            LoadTable.named_after(spark, watch.dataset, table).check(schema)
-        except LoadRefused as refusal:
-            return refusal
-        tasks = named_files.task_count(file_count, total_bytes, core_count(spark))
-        own_files = readable.where(F.col("table_name") == table).select("object_name", "file_bytes", "modified_ns")
-        judged = judge_lines(named_files.read_lines(own_files, watch.bucket_path, tasks), schema)
-        judged.select(
-            "object_name",
-            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
-            F.when(F.col("line_text").isNull(), _CHANGED).otherwise(F.col("fault")).alias("fault"),
-            "record",
-        ).write.parquet(_lines_folder(folder, table))
-        return schema
-
-    results = dict(zip((row.table_name for row in workloads), concurrently(spark, judge_table, workloads)))
-    schemas = {table: result for table, result in results.items() if isinstance(result, Schema)}
-    refusals = {table: result for table, result in results.items() if table not in schemas}
+    files = pin(_find_files(deliveries, open_count, watch, rules), f"{folder}/files")
+    schemas, refusals = _judge_files(files, watch, folder)
 
     counts = _count_lines(spark, [_lines_folder(folder, table) for table in schemas])
     ledger = _settle(deliveries, files.drop("table_name").join(counts, "object_name", "left"), refusals, rules)
-    summary, loaded = Observation(), F.when(F.col("outcome") == "loaded", F.col("table_name"))
-    ledger = ledger.observe(summary, F.collect_set(loaded).alias("tables"), F.count(loaded).alias("load_count"))
-    ledger.write.parquet(f"{folder}/ledger")
-    in_use = {table: schemas[table] for table in sorted(summary.get["tables"])}
-    return Batch(spark, load_id, folder, in_use, summary.get["load_count"])
+    loaded = F.when(F.col("outcome") == "loaded", F.col("table_name"))
+    tables, load_count = _write_and_sum_up(ledger, f"{folder}/ledger", F.collect_set(loaded), F.count(loaded))
+    return Batch(spark, load_id, folder, {table: schemas[table] for table in sorted(tables)}, load_count)
+
+
+def _write_and_sum_up(rows: DataFrame, folder: str, *aggregates: Column) -> list:
+    """Write `rows`, and return aggregates of them that are gathered on the way."""
+    summary = Observation()
+    rows.observe(summary, *(column.alias(f"a{n}") for n, column in enumerate(aggregates))).write.parquet(folder)
+    return [summary.get[f"a{n}"] for n in range(len(aggregates))]
 
 
 def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
@@ -169,7 +151,7 @@ def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFram
     )
 
 
-def _find_files(deliveries: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
+def _find_files(deliveries: DataFrame, open_count: int, watch: Watch, rules: LoadRules) -> DataFrame:
     spark = deliveries.sparkSession
     files = (
         deliveries.where(F.col("outcome").isNull())
@@ -188,10 +170,40 @@ def _find_files(deliveries: DataFrame, watch: Watch, rules: LoadRules) -> DataFr
         }
     )
     # Each row costs a request to the store, which Spark's sizing by bytes does not see.
-    files = files.repartition(core_count(spark), "object_name")
+    files = files.repartition(min(core_count(spark), open_count // _LEAST_LOOK_UPS_PER_TASK + 1), "object_name")
     return named_files.look_up(files, watch.bucket_path, "wanted_name").drop("wanted_name")
 
 
+def _judge_files(files: DataFrame, watch: Watch, folder: str) -> tuple[dict[str, Schema], dict[str, LoadRefused]]:
+    """Write the judged lines of each table. Returns the schemas used, and why other tables have none."""
+    spark = files.sparkSession
+    readable = files.where(F.col("file_bytes").isNotNull() & F.col("has_schema"))
+    schemas, refusals = {}, {}
+
+    def judge_table(workload: T.Row) -> None:
+        table, file_count, total_bytes = workload
+        try:
+            schema = read_schema(spark, f"{watch.bucket_path}{watch.schema_folder}{_schema_file(watch, table)}")
+            LoadTable.named_after(spark, watch.dataset, table).check(schema)
+        except LoadRefused as refusal:
+            refusals[table] = refusal
+            return
+        tasks = named_files.task_count(file_count, total_bytes, core_count(spark))
+        own_files = readable.where(F.col("table_name") == table).select("object_name", "file_bytes", "modified_ns")
+        judged = judge_lines(named_files.read_lines(own_files, watch.bucket_path, tasks), schema)
+        judged.select(
+            "object_name",
+            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
+            F.when(F.col("line_text").isNull(), _CHANGED).otherwise(F.col("fault")).alias("fault"),
+            "record",
+        ).write.parquet(_lines_folder(folder, table))
+        schemas[table] = schema
+
+    # This has one row per schema file at most.
+    concurrently(spark, judge_table, readable.groupBy("table_name").agg(F.count("*"), F.sum("file_bytes")).collect())
+    return schemas, refusals
+
+
 def _count_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Per file: its lines that fit and that do not, and the gravest finding among them."""
     findings = F.lit([_CHANGED, *FAULTS])

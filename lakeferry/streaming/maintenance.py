@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.errors import LoadRefused
 from lakeferry.session import concurrently
 from lakeferry.sinks.loads import TARGET_FILE_BYTES, LoadTable, loads_in
 from lakeferry.sinks.tables import LOAD_ID, LOAD_WINDOW
@@ -37,7 +38,8 @@ def undo_windows(loader: FileLoader, start: dt.datetime, end: dt.datetime) -> No
 
     Both must be window bounds. Only the loads that hold such rows are rewritten, and they keep their
     ids, so a restart does not bring the rows back. The ledger then says `undone`, which lets a
-    corrected file load again. It changes last, so that a stopped run can simply be repeated.
+    corrected file load again. It changes last, so that a stopped run can simply be repeated. The
+    monitors keep their figures, as a record of what happened.
     """
     window_seconds = loader.rules.window_minutes * 60
     if any(bound.tzinfo is None or bound.timestamp() % window_seconds for bound in (start, end)):
@@ -51,7 +53,7 @@ def undo_windows(loader: FileLoader, start: dt.datetime, end: dt.datetime) -> No
     names = [row.table_name for row in undone.select("table_name").distinct().collect()]
     merged = loader.upserts.keys() & names
     if merged:
-        raise ValueError(f"rows that were merged into {', '.join(sorted(merged))} have replaced others for good")
+        raise LoadRefused(f"rows that were merged into {', '.join(sorted(merged))} have replaced others for good")
 
     def remove_rows(table: LoadTable) -> None:
         affected = loads_in(table.read(lineage=True).where(in_range))
@@ -66,5 +68,7 @@ def undo_windows(loader: FileLoader, start: dt.datetime, end: dt.datetime) -> No
         )
 
     tables = [table for table in (*map(loader.table, names), loader.quarantine) if table.exists()]
+    if not all(map(loader.ledger.finished(), (load_id for table in tables for load_id in table.loads()))):
+        raise LoadRefused("a batch is unfinished; let the stream finish it first")
     concurrently(loader.spark, remove_rows, tables)
     ledger.change(loads_in(undone), mark)

@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=UTC",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.catalogImplementation": os.environ.get("TEST_CATALOG", "in-memory"),
         "spark.log.level": "OFF",
     }
     session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()

@@ -155,7 +155,7 @@ def test_a_late_lower_revision_never_replaces_a_higher_one(landing):
         landing.run(upserts=upserts)
         assert landing.rows("a") == [(1, 2, "x"), (2, 3, None), (3, 1, "x")]
         landing.forget_last_commit()
-    with pytest.raises(ValueError, match="merged"):
+    with pytest.raises(LoadRefused, match="merged"):
         maintenance.undo_windows(landing.loader(upserts=upserts), at(1), at(2))
 
 
@@ -171,6 +171,8 @@ def test_compaction_leaves_few_files_and_spares_an_unfinished_batch(spark, landi
 
     landing.announce(landing.upload("3/a", {"id": 2}))
     run_until_writing(landing, monkeypatch, "_ledger")
+    with pytest.raises(LoadRefused, match="unfinished"):
+        maintenance.undo_windows(landing.loader(), at(1), at(2))
     assert maintenance.compact_dataset(spark, landing.work.dataset)[table.name] == 3
     assert len(table.read().inputFiles()) == 2
     landing.run()
