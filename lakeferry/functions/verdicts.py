@@ -134,7 +134,7 @@ def _field_faults(field: Field, place: _Place) -> str:
     bad = _fault("bad_type", field_path)
     absent = _fault("missing_required", field_path) if field.is_required else _NO_FAULTS
     if not (field.is_repeated or field.is_record):
-        return f"CASE WHEN {place.value} IS NOT NULL THEN {_NO_FAULTS} WHEN {place.text} IS NULL THEN {absent} ELSE {bad} END"
+        return f"IF({place.value} IS NOT NULL, {_NO_FAULTS}, IF({place.text} IS NULL, {absent}, {bad}))"
     inside = _list_faults(field, place, bad) if field.is_repeated else _record_faults(field, place)
     # A value of the wrong shape is as null among the texts as an absent one; its kind tells them apart.
     return f"CASE WHEN {place.text} IS NOT NULL THEN {inside} WHEN {place.kind} <> 'VOID' THEN {bad} ELSE {absent} END"

@@ -55,7 +55,8 @@ def judge_by_table(
         def summarize(found: Column) -> Column:
             return F.struct(found["faults"].alias("faults"), pick(schemas[table], found["record"]).alias("picked"))
 
-        return F.when(F.col("table_name") == table, F.transform(F.array(verdict("line_text", schemas[table])), summarize))
+        summary = F.transform(F.array(verdict("line_text", schemas[table])), summarize)
+        return F.when(F.col("table_name") == table, summary)
 
     def judge_group(tables: tuple[str, ...]) -> DataFrame:
         nothing = F.lit(None).cast(f"array<struct<faults: {FAULT_LIST}, picked: void>>")

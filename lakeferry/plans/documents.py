@@ -54,9 +54,9 @@ def back_up_store(store: DataFrame, folder: str) -> None:
 
 def read_backup(spark: SparkSession, folder: str) -> DataFrame:
     """A backup as a dump again, with each document's `group_name`."""
-    lines = read_partitioned(spark, folder, "group_name", "string")
     # Spark reads the folder of an empty partition value as null.
-    return open_envelopes(lines.fillna("", "group_name"), "collection_path string, doc_id string, update_time timestamp")
+    lines = read_partitioned(spark, folder, "group_name", "string").fillna("", "group_name")
+    return open_envelopes(lines, "collection_path string, doc_id string, update_time timestamp")
 
 
 def export_changes(store: DataFrame, collection: str, folder: str, cut_off: dt.datetime | None = None) -> str:

@@ -18,7 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_inventory(spark: SparkSession, data_dir: str) -> Inventory:
-    return Inventory(*(read_table(spark, data_dir, name) for name in ("bucket_objects", "object_lines", "schema_files")))
+    return Inventory(
+        *(read_table(spark, data_dir, name) for name in ("bucket_objects", "object_lines", "schema_files"))
+    )
 
 
 def recorded_topic(data_dir: str) -> Topic:

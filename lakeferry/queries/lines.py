@@ -39,7 +39,8 @@ def apply_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_nested_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the event files, checked at every depth, with one row per span in written order."""
-    spans = _judged(spark, data_dir, "api_events").select("*", F.posexplode_outer("record.spans").alias("index", "span"))
+    events = _judged(spark, data_dir, "api_events")
+    spans = events.select("*", F.posexplode_outer("record.spans").alias("index", "span"))
     return spans.select(
         "object_id",
         "line_no",

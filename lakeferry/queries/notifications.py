@@ -25,7 +25,9 @@ FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS payload_json F
 """
 IS_DATA_FILE_SQL = "bucket_name = 'landing' AND contains(object_name, '/data/') AND ends_with(object_name, '.json')"
 TABLE_NAME_SQL = r"regexp_extract(object_name, '([^/\\]*)\.json$', 1)"
-ACCEPTED_MESSAGES_SQL = f"SELECT *, {TABLE_NAME_SQL} AS table_name FROM ({PARSED_MESSAGES_SQL}) WHERE {IS_DATA_FILE_SQL}"
+ACCEPTED_MESSAGES_SQL = f"""
+SELECT *, {TABLE_NAME_SQL} AS table_name FROM ({PARSED_MESSAGES_SQL}) WHERE {IS_DATA_FILE_SQL}
+"""
 
 NOTIFICATION_OUTCOMES_SQL = f"SELECT message_id, outcome, bucket_name, object_name FROM ({PARSED_MESSAGES_SQL})"
 

@@ -121,7 +121,8 @@ def estimate_cardinalities(inventory: Inventory, watch: Watch) -> DataFrame:
     declared = [(table, n, name) for table, schema in landing.schemas.items() for n, name in enumerate(counted(schema))]
     loadable = landing.routable.join(spoiled, "object_id", "left_anti").select("table_name").distinct()
     fields = small_table(spark, declared, "table_name string, field_no int, field_name string")
-    return fields.join(loadable, "table_name").join(counts, ["table_name", "field_no"], "left").drop("field_no").fillna(0)
+    report = fields.join(loadable, "table_name").join(counts, ["table_name", "field_no"], "left")
+    return report.drop("field_no").fillna(0)
 
 
 def find_duplicate_files(inventory: Inventory, watch: Watch) -> DataFrame:
@@ -151,11 +152,12 @@ def daily_volume_trend(inventory: Inventory, watch: Watch) -> DataFrame:
     table's typical deviation. The windows hold one row per day, however many files there are.
     """
     files = inventory.data_files(watch).select("object_id", "table_name", utc_day("created_at").alias("load_day"))
-    daily = inventory.with_line_counts(files).groupBy("table_name", "load_day").agg(F.sum("line_count").alias("lines"))
+    counted = inventory.with_line_counts(files)
+    daily = counted.groupBy("table_name", "load_day").agg(F.sum("line_count").alias("line_count"))
     all_days = files.agg(F.sequence(F.min("load_day"), F.max("load_day"))).scalar()
     calendar = files.select("table_name").distinct().withColumn("days", all_days)
     calendar = calendar.select("table_name", F.posexplode("days").alias("day_no", "load_day"))
-    days = calendar.join(daily, ["table_name", "load_day"], "left").withColumn("line_count", F.coalesce("lines", F.lit(0)))
+    days = calendar.join(daily, ["table_name", "load_day"], "left").fillna(0, "line_count")
 
     table = Window.partitionBy("table_name")
     slope = F.coalesce(F.regr_slope("line_count", "day_no").over(table), F.lit(0.0))

@@ -112,9 +112,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast for narrow `rows` once their number is checked; beyond it the join shuffles."""
-    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether narrow `rows` are few enough to broadcast. The count stops once they are not."""
+    return rows.select().offset(BROADCAST_ROWS).isEmpty()
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -125,6 +125,8 @@ class LoadTable(Table):
         reserved = [field.name for field in schema.fields if field.name.lower() in LINEAGE]
         if reserved:
             raise SchemaConflict(f"{self.name}: the column name {reserved[0]} is reserved")
+        if "." in self.dataset:
+            raise LoadRefused(f"{self.name} is outside the session's catalog, so it cannot take loads")
         if not self.exists():
             return False
         stored = self.read(lineage=True)
@@ -136,9 +138,8 @@ class LoadTable(Table):
             raise SchemaConflict(f"{self.name}: {'; '.join(conflicts)}")
         if LOAD_ID in stored.columns:
             return declared == Schema.of(schema.struct_type())
-        self._require_parquet()
-        if self.partition_columns() or self.details()["Type"] != "EXTERNAL":
-            raise LoadRefused(f"{self.name} is managed or has its own partitions, so it cannot take loads")
+        if self.has_connector() or self.partition_columns() or self.details()["Type"] != "EXTERNAL":
+            raise LoadRefused(f"{self.name} is not one external Parquet folder, so it cannot take loads")
         return False
 
     def _rows_of(self, load_ids: Collection[str]) -> DataFrame:

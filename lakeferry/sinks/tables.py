@@ -1,10 +1,11 @@
-"""Parquet tables in Spark's catalog that a failed write cannot damage.
+"""Catalog tables that a failed write cannot damage.
 
-Spark's overwrite mode deletes a table before it writes the new rows. Here new rows go to a new
+Spark's overwrite mode deletes a Parquet table before it writes the new rows. Here new rows go to a new
 folder, and the catalog is pointed at it afterwards. Superseded folders are never deleted: running
 queries can finish on them, and how long to keep them is the owner's decision.
 
-A table has one writer at a time.
+A table in another catalog or a table format is written through its connector instead, and is as safe
+as that connector makes it. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, MissingTable, refusing
+from lakeferry.session import read_pinned, scratch_folder
 
 # Columns that say where a row came from. They are not part of a table's declared schema.
 # The Hive metastore cannot filter on a partition column whose name starts with an underscore.
@@ -27,7 +30,8 @@ LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW = "ferry_load", "ferry_folder", "fe
 LINEAGE = (LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW)
 
 _INCOMING, _OUTGOING = "_incoming_", "_outgoing_"
-_TABLE_NAME = re.compile(r"(?:[^:]+:|spark_catalog\.)?(?:(?P<dataset>\w+)\.)?(?P<table>\w+)", re.ASCII)
+_UNSAFE_PROVIDERS = ("view", "hive", "orc", "avro", "json", "csv", "xml", "text")
+_TABLE_NAME = re.compile(r"(?:[^:]+:|spark_catalog\.)?(?:(?P<dataset>\w+(?:\.\w+)?)\.)?(?P<table>\w+)", re.ASCII)
 
 
 def create_dataset(spark: SparkSession, dataset: str, location: str) -> None:
@@ -41,7 +45,7 @@ def sql_text(text: str) -> str:
 
 
 class Table:
-    """The table `table`, `dataset.table` or `project:dataset.table`; the session's catalog is the project."""
+    """The table `[[catalog.]dataset.]table`. In `project:dataset.table`, the project is the session's catalog."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         parts = _TABLE_NAME.fullmatch(name)
@@ -97,6 +101,18 @@ class Table:
         described = [row.col_name for row in self.spark.sql(f"DESCRIBE {self.sql_name}").collect()]
         return described[described.index("# col_name") + 1 :] if "# col_name" in described else []
 
+    def has_connector(self) -> bool:
+        """Whether another catalog or a table format keeps this table, rather than plain Parquet folders.
+
+        Raises `LoadRefused` for views and for other plain files, which have no safe way to be replaced.
+        """
+        if "." in self.dataset:
+            return True
+        provider = self.details().get("Provider", "view").lower() if self.exists() else "parquet"
+        if provider in _UNSAFE_PROVIDERS:
+            raise LoadRefused(f"{self.name} is not a Parquet table, so its files cannot be exchanged")
+        return provider != "parquet"
+
     def new_folder(self) -> str:
         """An unused path for this table's files."""
         home = self.spark.catalog.getDatabase(self.dataset).locationUri
@@ -107,7 +123,12 @@ class Table:
 
         With `temp_dir` the rows are built there, so that a failed run leaves no files with the table.
         """
-        self._require_parquet()
+        if self.has_connector():
+            with self._staged(rows, temp_dir) as staged:
+                writer = staged.to(schema or staged.schema).writeTo(self.sql_name)
+                provider = self.details().get("Provider") if self.exists() else None
+                (writer.using(provider) if provider else writer).createOrReplace()
+            return
         folder = self.new_folder()
         if temp_dir is None:
             write_folder(rows, folder)
@@ -120,7 +141,10 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the rows, which may derive from the table itself, and keep columns and partitioning."""
-        self._require_parquet()
+        if self.has_connector():
+            with self._staged(rows, None) as staged:
+                staged.writeTo(self.sql_name).overwrite(F.lit(True))
+            return
         schema, partitions = self.read(lineage=True).schema, self.partition_columns()
         if LOAD_ID in partitions:
             raise LoadRefused(f"table {self.name} is kept in loads, which a rewrite of all rows would lose")
@@ -163,15 +187,18 @@ class Table:
         else:
             self._rename(entry, self._sibling(storage.unique_name("replaced").replace("-", "_") + "_"))
 
-    def _require_parquet(self) -> None:
-        if self.exists() and self.details().get("Provider", "").lower() != "parquet":
-            raise LoadRefused(f"{self.name} is not a Parquet table, so its files cannot be exchanged")
+    @contextmanager
+    def _staged(self, rows: DataFrame, temp_dir: str | None) -> Iterator[DataFrame]:
+        """`rows` computed and checked in full, so that a connector starts only a write that can succeed."""
+        with storage.staging(self.spark, temp_dir or scratch_folder(self.spark, "table")) as staging:
+            write_folder(rows, f"{staging}/rows")
+            yield read_pinned(self.spark, rows.schema, f"{staging}/rows")
 
     def _rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
 
     def _sibling(self, prefix: str) -> str:
-        return f"`{self.dataset}`.`{prefix}{self.short_name}`"
+        return ".".join(f"`{part}`" for part in (*self.dataset.split("."), prefix + self.short_name))
 
 
 def write_folder(rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> None:
@@ -185,4 +212,4 @@ def transfer_folder(spark: SparkSession, schema: T.StructType, source: str, targ
     if storage.same_file_system(spark, source, target):
         storage.move(spark, source, target)
     else:
-        spark.read.schema(schema).parquet(storage.escape_glob(source)).write.parquet(target)
+        read_pinned(spark, schema, source).write.parquet(target)

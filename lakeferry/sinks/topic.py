@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
 from lakeferry.operators.routing import Watch
+from lakeferry.session import small_table
 from lakeferry.sources.topic import UPLOAD_FINISHED, Topic
 
 
@@ -21,8 +22,7 @@ def announce(spark: SparkSession, topic: Topic, watch: Watch, object_names: Sequ
     for name in object_names:
         if not storage.is_file(spark, f"{watch.bucket_path}/{name}"):
             raise LoadRefused(f"{watch.bucket_path}/{name} cannot be announced before it is written")
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(object_names)).cast("array<string>")).alias("name"))
-    messages = names.select(
+    messages = small_table(spark, [(name,) for name in object_names], "name string").select(
         F.xxhash64(F.expr("uuid()")).alias("message_id"),
         F.current_timestamp().alias("publish_time"),
         F.lit(UPLOAD_FINISHED).alias("event_type"),

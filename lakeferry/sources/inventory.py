@@ -13,7 +13,7 @@ from lakeferry.errors import InvalidSchema
 from lakeferry.functions import paths
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import core_count, pin, prepare, small_table
+from lakeferry.session import can_broadcast, core_count, pin, prepare, small_table, spread
 from lakeferry.sources import named_files
 
 # Schemas shape the plan, so they are the one thing that is collected. This bounds how many.
@@ -97,12 +97,15 @@ class Inventory:
     def lines_of(self, files: DataFrame, *, keep_empty: bool = False) -> DataFrame:
         """The lines of `files` with those files' columns, spread evenly over tasks.
 
-        One file may hold much of all lines, so the join is on chunks of line numbers, not on files.
+        Few files are sent to the lines. Otherwise the lines are shuffled, and since one file may hold
+        much of them, the join is on chunks of line numbers instead of on files.
         """
         spark = prepare(self.lines.sparkSession)
-        key = ["object_id", "chunk"]
-        chunk = F.expr(f"line_no DIV {_LINES_PER_CHUNK}")
+        lines = self.lines if keep_empty else self.filled_lines()
+        if can_broadcast(files):
+            return spread(lines.join(F.broadcast(files), "object_id"))
+        key, chunk = ["object_id", "chunk"], F.expr(f"line_no DIV {_LINES_PER_CHUNK}")
         chunks = self.lines.select("object_id", chunk.alias("chunk")).distinct().join(files, "object_id")
-        lines = (self.lines if keep_empty else self.filled_lines()).withColumn("chunk", chunk)
         tasks = max(self.lines.rdd.getNumPartitions(), core_count(spark))
-        return lines.repartition(tasks, *key).join(chunks, key).drop("chunk")
+        lines = lines.withColumn("chunk", chunk).repartition(tasks, *key)
+        return lines.join(chunks.hint("shuffle_hash"), key).drop("chunk")

@@ -99,7 +99,8 @@ def read_lines(
 
 def unchanged(lines: DataFrame) -> DataFrame:
     """Make any action on the result of `read_lines` fail at a file that could not be read as it was looked up."""
-    return require(lines, F.col("line_text").isNotNull(), F.format_string("%s changed while it was read", "object_name"))
+    message = F.format_string("%s changed while it was read", "object_name")
+    return require(lines, F.col("line_text").isNotNull(), message)
 
 
 def task_count(file_count: int, total_bytes: int, cores: int) -> int:

@@ -160,7 +160,8 @@ def _find_files(deliveries: DataFrame, open_count: int, watch: Watch, rules: Loa
     )
     if rules.once:
         known = Ledger(spark, watch.dataset).loaded().join(files, "object_name", "left_semi")
-        files = files.join(known.select("object_name", F.lit(True).alias("was_loaded")).distinct(), "object_name", "left")
+        known = known.select("object_name", F.lit(True).alias("was_loaded")).distinct()
+        files = files.join(known, "object_name", "left")
     else:
         files = files.withColumn("was_loaded", F.lit(None).cast("boolean"))
     files = files.withColumns(
@@ -215,7 +216,9 @@ def _count_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     )
 
 
-def _settle(deliveries: DataFrame, files: DataFrame, refusals: Mapping[str, LoadRefused], rules: LoadRules) -> DataFrame:
+def _settle(
+    deliveries: DataFrame, files: DataFrame, refusals: Mapping[str, LoadRefused], rules: LoadRules
+) -> DataFrame:
     """The batch's ledger rows."""
     table = F.col("table_name")
     invalid = [name for name, refusal in refusals.items() if isinstance(refusal, InvalidSchema)]

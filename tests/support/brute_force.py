@@ -21,7 +21,9 @@ def rows_to_json(data_dir: str):
 
 
 def ndjson_sink(data_dir: str):
-    return [(layout, *vars(row).values()) for row in plain.read(data_dir, "documents") for layout in ("single", "sharded")]
+    return [
+        (layout, *vars(row).values()) for row in plain.read(data_dir, "documents") for layout in ("single", "sharded")
+    ]
 
 
 def orders_export_load_summary(data_dir: str):
@@ -34,7 +36,9 @@ def orders_export_load_summary(data_dir: str):
 def orders_nested_round_trip(data_dir: str):
     items = plain.grouped(plain.read(data_dir, "lineitem"), lambda item: item.l_orderkey)
     for order in plain.read(data_dir, "orders"):
-        own = [(item.l_linenumber, item.l_partkey, item.l_quantity, item.l_shipdate) for item in items[order.o_orderkey]]
+        own = [
+            (item.l_linenumber, item.l_partkey, item.l_quantity, item.l_shipdate) for item in items[order.o_orderkey]
+        ]
         yield from ((order.o_orderkey, order.o_orderstatus, len(own), *item) for item in own or [(None,) * 4])
 
 
@@ -227,7 +231,9 @@ def _collection(data_dir: str, path: str) -> list:
 
 def document_collection_scan(data_dir: str):
     for city in _collection(data_dir, "cities"):
-        yield city.doc_id, len(city.fields), *(plain.string_at(city.fields, key) for key in ("name", "state", "country"))
+        yield city.doc_id, len(city.fields), *(
+            plain.string_at(city.fields, key) for key in ("name", "state", "country")
+        )
 
 
 def documents_to_json(data_dir: str):
@@ -269,7 +275,9 @@ def document_schema_proposal(data_dir: str):
                 seen[document.group, path].append(value)
     for key, values in seen.items():
         lists = sum(isinstance(value, list) for value in values)
-        flat = [item for value in values for item in (value if isinstance(value, list) else [value]) if item is not None]
+        flat = [
+            item for value in values for item in (value if isinstance(value, list) else [value]) if item is not None
+        ]
         names = {"string": "STRING", "boolean": "BOOLEAN", "object": "RECORD", "array": "MIXED"}
         names["number"] = "INTEGER" if all(map(plain.is_whole, flat)) else "FLOAT"
         kinds = set(map(plain.kind_of, flat)) or {"string"}

@@ -26,7 +26,9 @@ INVOICE_VALUES = {
         *("9" * 29 + ".9999999994", "9" * 29 + ".9999999995", "1.2345678901234567890123456789e19"),
         *("9000000.0000000008e0", '"NaN"', '"1,5"', '".5"', '"1d"', "false"),
     ],
-    "tax_rate": ['"NaN"', '"-Infinity"', '"nan"', '"inf"', '"1f"', '"0x1p3"', "5.5e-2", "1e400", "0.1234567890123456789"],
+    "tax_rate": [
+        '"NaN"', '"-Infinity"', '"nan"', '"inf"', '"1f"', '"0x1p3"', "5.5e-2", "1e400", "0.1234567890123456789"
+    ],
     "paid": ["true", '"fAlSe"', '"t"', '"yes"', "1", '" true"'],
     "issued_on": ['"2024-02-29"', '"2023-02-29"', '"2024-3-7"', '"2024"', '"0000-01-01"', '"1582-10-10"', "20240307"],
     "placed": ['"2024-03-10 02:30:00"', '"2024-03-07T24:00:00"', '"2024-03-07T23:59:60"', '"2024-03-07T09:05:00Z"'],
@@ -40,7 +42,9 @@ INVOICE_VALUES = {
     "Memo": ['"x"'],
 }
 EVENT_VALUES = {
-    "client": ["{}", "null", "5", '"{}"', "[]", '{"geo":{"x":null}}', '{"geo":[{"x":1}]}', '{"os":"a"}', '{"":{"a":1}}'],
+    "client": [
+        "{}", "null", "5", '"{}"', "[]", '{"geo":{"x":null}}', '{"geo":[{"x":1}]}', '{"os":"a"}', '{"":{"a":1}}'
+    ],
     "tags": ["[]", "null", '"a"', '["a",null]', '["[",1,true,""]', '[["a"]]', "{}", f"[{'7' * 41}]"],
     "spans": [
         *('[{"step":"a"},{"step":"{","ms":"2"}]', '[{"step":"a","ms":1},{"step":"b"},{"step":"c","ms":0.5}]'),
@@ -64,8 +68,23 @@ DOCUMENTS = [
     *NOT_OBJECTS,
 ]
 ODD_NAMES = [
-    *("", "/", "d/x/", "d.x/a", "d/.json", "d/a.", "d\\a.b.json", "in/data/a.json\n", "in/data/../../../schema/cities.json"),
-    *("in/data//1/u/cities.json", "in/data/./1/u/cities.json", "in/data/*/u/cities.json", "in/data/1/u/cities.json/x.json"),
+    *(
+        "",
+        "/",
+        "d/x/",
+        "d.x/a",
+        "d/.json",
+        "d/a.",
+        "d\\a.b.json",
+        "in/data/a.json\n",
+        "in/data/../../../schema/cities.json",
+    ),
+    *(
+        "in/data//1/u/cities.json",
+        "in/data/./1/u/cities.json",
+        "in/data/*/u/cities.json",
+        "in/data/1/u/cities.json/x.json",
+    ),
     *("in/data/\x00/cities.json", f"in/data/{'x' * 300}/cities.json", "/data/cities.json", "a/data/b/data/cities.json"),
 ]
 
@@ -210,7 +229,9 @@ def _database() -> dict[str, list[dict]]:
         {"o_orderkey": n, "o_orderstatus": (None, "", AWKWARD_TEXT, "O")[n % 4], "o_totalprice": price}
         for n, price in enumerate(prices)
     ]
-    item = {"l_orderkey": 1, "l_partkey": 2**63 - 1, "l_quantity": math.nan, "l_shipdate": dt.datetime(2024, 3, 10, 2, 30)}
+    item = {
+        "l_orderkey": 1, "l_partkey": 2**63 - 1, "l_quantity": math.nan, "l_shipdate": dt.datetime(2024, 3, 10, 2, 30)
+    }
     return {
         "db_users": users,
         "wh_users": stored,

@@ -62,7 +62,9 @@ def parse_schema(text: str) -> list[SimpleNamespace] | None:
         assert len({entry["name"].lower() for entry in entries}) == len(entries)
         fields = []
         for entry in entries:
-            kind, mode = aliases.get(entry["type"].upper(), entry["type"].upper()), entry.get("mode", "NULLABLE").upper()
+            kind, mode = aliases.get(
+                entry["type"].upper(), entry["type"].upper()
+            ), entry.get("mode", "NULLABLE").upper()
             assert re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", entry["name"])
             assert kind in TEXT_TYPES | OTHER_TYPES and mode in ("NULLABLE", "REQUIRED", "REPEATED")
             children = fields_of(entry["fields"], records_above + 1) if kind == "RECORD" else []
@@ -213,7 +215,9 @@ def messages(data_dir: str) -> list[SimpleNamespace]:
         names = string_at(fields, "bucket"), string_at(fields, "name")
         bucket, name = (None, None) if None in names else names
         found.append(
-            SimpleNamespace(**vars(row), fields=fields, bucket=bucket, name=name, is_accepted=is_data_file(bucket, name))
+            SimpleNamespace(
+                **vars(row), fields=fields, bucket=bucket, name=name, is_accepted=is_data_file(bucket, name)
+            )
         )
     return found
 

@@ -18,7 +18,9 @@ def test_database_to_file_to_table_and_then_straight_to_the_table(spark, work, m
     source.run("CREATE TABLE people (age INT)", "INSERT INTO people VALUES 28, 41")
     monkeypatch.setenv("SOURCE_PASSWORD", source.database.password)
     login = {"jdbc_class": source.database.driver, "url": source.database.url, "user": source.database.user}
-    login |= {"password_variable": "SOURCE_PASSWORD", "property": "fetchsize=1", "query": 'SELECT age AS "age" FROM people'}
+    login |= {
+        "password_variable": "SOURCE_PASSWORD", "property": "fetchsize=1", "query": 'SELECT age AS "age" FROM people'
+    }
     target = {"table": table.name, "temp_dir": work.temp_dir}
 
     with pytest.raises(SystemExit, match="refused: table .* does not exist"):
@@ -33,7 +35,9 @@ def test_database_to_file_to_table_and_then_straight_to_the_table(spark, work, m
 def test_documents_to_file_to_stream(spark, work):
     landing = Landing(work)
     landing.declare("cities", name="STRING")
-    dump = small_table(spark, [("cities", "1", '{"name": "a"}')], "collection_path string, doc_id string, doc_json string")
+    dump = small_table(
+        spark, [("cities", "1", '{"name": "a"}')], "collection_path string, doc_id string, doc_json string"
+    )
     dump.write.parquet(work.path("dump"))
     output = f"{landing.watch.bucket_path}/in/data/cities.json"
     run(spark, "documents-to-ndjson", store=work.path("dump"), collection="cities", output=output)

@@ -103,7 +103,9 @@ def test_many_tables_are_judged_at_once_with_all_their_faults(spark):
     chance = random.Random(1)
     schemas = {f"t{n}": Schema(random_fields(chance, depth=2)) for n in range(70)}
     lines = [(table, random_json(chance, schema.as_record())) for table, schema in schemas.items() for _ in range(15)]
-    judged = judge_by_table(small_table(spark, [*lines, ("other", "{}")], "table_name string, line_text string"), schemas)
+    judged = judge_by_table(
+        small_table(spark, [*lines, ("other", "{}")], "table_name string, line_text string"), schemas
+    )
     found = [(*row[:2], sorted({(FAULTS[f["rank"]], f["field_path"]) for f in row[2]})) for row in rows_of(judged)]
     fields = {table: plain.parse_schema(schema.to_json()) for table, schema in schemas.items()}
     assert_rows(found, [(table, text, sorted(plain.judge(text, fields[table]).faults)) for table, text in lines])
@@ -128,7 +130,9 @@ def test_fifteen_lists_of_records_within_one_another(spark):
     field = Field("leaf", "INTEGER", "REQUIRED")
     for _ in range(15):
         field = Field("r", "RECORD", "REPEATED", (field,))
-    texts = ['{"r":[' * 15 + leaf + "]}" * 15 for leaf in ('{"leaf":1}', '{"leaf":1e2}', '{"leaf":1.5}', "{}", '{"x":1}')]
+    texts = [
+        '{"r":[' * 15 + leaf + "]}" * 15 for leaf in ('{"leaf":1}', '{"leaf":1e2}', '{"leaf":1.5}', "{}", '{"x":1}')
+    ]
     assert_judged_like_brute_force(spark, Schema((field,)), texts)
 
 
@@ -141,7 +145,9 @@ def test_a_schema_of_a_thousand_fields(spark):
 
 def test_long_lists_and_texts(spark):
     schema = Schema((Field("text", "STRING"), Field("numbers", "NUMERIC", "REPEATED")))
-    texts = [json.dumps({"text": 'a"\n' * 200_000, "numbers": [1.5] * 50_000}), json.dumps({"numbers": [1e-100] * 20_000})]
+    texts = [
+        json.dumps({"text": 'a"\n' * 200_000, "numbers": [1.5] * 50_000}), json.dumps({"numbers": [1e-100] * 20_000})
+    ]
     assert_judged_like_brute_force(spark, schema, texts)
 
 
@@ -152,7 +158,9 @@ def test_bytes_that_are_not_utf8_are_not_json(spark):
 
 def test_usual_lines_take_the_quick_way(spark):
     schema = Schema((Field("id", "INTEGER", "REQUIRED"), Field("tags", "STRING", "REPEATED"), Field("day", "DATE")))
-    lines = lines_of(spark, '{"id":1}', '{ "day": "2024-03-07", "tags": ["a", "\\""], "id": "2" }', '{"id":3,"day":null}')
+    lines = lines_of(
+        spark, '{"id":1}', '{ "day": "2024-03-07", "tags": ["a", "\\""], "id": "2" }', '{"id":3,"day":null}'
+    )
     read = lines.selectExpr(f"{plain_lines.read_sql('line_text', schema)} AS read")
     assert read.where(plain_lines.fits_sql("read", schema)).count() == 3
 

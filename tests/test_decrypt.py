@@ -44,7 +44,10 @@ def test_every_outcome(spark):
         (KEY_NAME, sealed, "decrypted", "sécret"),
         (KEY_NAME, sealed.rstrip("="), "decrypted", "sécret"),
         (KEY_NAME, seal(spark, b""), "decrypted", ""),
-        *((name, sealed, "bad_key_name", None) for name in ("", KEY_NAME + "\n", KEY_NAME + "k" * 63, KEY_NAME.upper())),
+        *(
+            (name, sealed, "bad_key_name", None)
+            for name in ("", KEY_NAME + "\n", KEY_NAME + "k" * 63, KEY_NAME.upper())
+        ),
         (KEY_NAME + "2", sealed, "unknown_key", None),
         *((KEY_NAME, text, "bad_value", None) for text in (None, "", "QQ==", "A" * 41, sealed + "=", sealed + "\n")),
         (KEY_NAME, "B" + sealed[1:], "bad_value", None),
@@ -59,7 +62,9 @@ def test_sample_values_match_brute_force(spark, sample_dir):
     def opened(name: str | None, text: str | None) -> tuple[str, str | None]:
         if name is None:
             return "clear", text
-        if not re.fullmatch("projects/[^/]+/locations/{0}/keyRings/{0}/cryptoKeys/{0}".format(r"(?a:[\w-]{1,63})"), name):
+        if not re.fullmatch(
+            "projects/[^/]+/locations/{0}/keyRings/{0}/cryptoKeys/{0}".format(r"(?a:[\w-]{1,63})"), name
+        ):
             return "bad_key_name", None
         if name not in keys:
             return "unknown_key", None
@@ -69,7 +74,9 @@ def test_sample_values_match_brute_force(spark, sample_dir):
         except (TypeError, ValueError, Py4JJavaError, PySparkException):
             return "bad_value", None
 
-    expected = [(row.value_id, *opened(row.key_name, row.sealed_text)) for row in plain.read(sample_dir, "sealed_values")]
+    expected = [
+        (row.value_id, *opened(row.key_name, row.sealed_text)) for row in plain.read(sample_dir, "sealed_values")
+    ]
     assert_rows(queries.decrypt_column(spark, sample_dir), expected)
 
 

@@ -23,7 +23,9 @@ def store_of(spark, *days: int):
 
 def test_a_backup_restores_every_document(spark, work, any_dir):
     documents.back_up_store(read_table(spark, any_dir, "store_documents"), work.path("backup"))
-    restored = documents.read_backup(spark, work.path("backup")).select("collection_path", "doc_id", "update_time", "doc_json")
+    restored = documents.read_backup(spark, work.path("backup")).select(
+        "collection_path", "doc_id", "update_time", "doc_json"
+    )
     assert_rows(
         [(*row[:3], plain.parse_object(row[3])) for row in rows_of(restored)],
         [(d.collection_path, d.doc_id, d.update_time, d.fields) for d in plain.documents(any_dir)],
@@ -42,7 +44,9 @@ def test_an_unknown_collection_gives_an_empty_file(spark, work):
 
 def test_a_collection_loads_through_its_export(spark, work):
     schema_path, table = put(work.path("schema.json"), Schema.flat(day="STRING").to_json()), work.table("cities")
-    documents.load_collection(store_of(spark, 1, 2), "cities", work.path("c.json"), schema_path, table.name, work.temp_dir)
+    documents.load_collection(
+        store_of(spark, 1, 2), "cities", work.path("c.json"), schema_path, table.name, work.temp_dir
+    )
     assert_rows(table.read(), [("1",), ("2",)])
 
 

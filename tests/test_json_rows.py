@@ -30,7 +30,9 @@ def test_rows_become_compact_objects_in_column_order(spark):
 def test_times_keep_microseconds_and_instants_are_in_utc(spark):
     moment = dt.datetime(2024, 3, 10, 2, 30, 0, 7)
     rows = small_table(spark, [(moment, moment.replace(tzinfo=dt.UTC))], "wall timestamp_ntz, instant timestamp")
-    assert rows_of(rows_to_json(rows)) == [('{"wall":"2024-03-10T02:30:00.000007","instant":"2024-03-10T02:30:00.000007Z"}',)]
+    assert rows_of(rows_to_json(rows)) == [
+        ('{"wall":"2024-03-10T02:30:00.000007","instant":"2024-03-10T02:30:00.000007Z"}',)
+    ]
 
 
 def test_a_line_becomes_a_row_without_a_schema(spark):
@@ -50,4 +52,6 @@ def test_strict_parsing_quotes_the_bad_line(spark, line):
 def test_documents_lose_their_null_fields_and_nothing_else(spark, documents):
     texts = [json.dumps(document, indent=1) for document in documents]
     lines = rows_of(small_table(spark, list(zip(texts)), "doc_json string").select(document_line()))
-    assert [plain.parse_object(line) for (line,) in lines] == [plain.without_nulls(plain.parse_object(t)) for t in texts]
+    assert [plain.parse_object(line) for (line,) in lines] == [
+        plain.without_nulls(plain.parse_object(t)) for t in texts
+    ]

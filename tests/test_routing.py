@@ -26,17 +26,23 @@ NAME_PARTS = [
 
 
 def messages_for(spark, *files: tuple[str, str]):
-    return small_table(spark, [(json.dumps({"bucket": bucket, "name": name}),) for bucket, name in files], "payload string")
+    return small_table(
+        spark, [(json.dumps({"bucket": bucket, "name": name}),) for bucket, name in files], "payload string"
+    )
 
 
 def test_name_parts(spark):
     names = small_table(spark, [row[:1] for row in NAME_PARTS], "name string")
-    assert_rows(names.select("name", paths.file_name("name"), paths.base_name("name"), paths.extension("name")), NAME_PARTS)
+    assert_rows(
+        names.select("name", paths.file_name("name"), paths.base_name("name"), paths.extension("name")), NAME_PARTS
+    )
 
 
 def test_the_folder_matches_anywhere_and_paths_get_no_separators(spark):
     watch = routing.Watch("someBucket", data_folder="test_data", schema_folder="test_schema", dataset="d", project="p")
-    messages = messages_for(spark, ("someBucket", "test_data.json"), ("someBucket", "test.json"), ("other", "test_data.json"))
+    messages = messages_for(
+        spark, ("someBucket", "test_data.json"), ("someBucket", "test.json"), ("other", "test_data.json")
+    )
     routes = routing.route_notifications(routing.filter_notifications(messages, watch), watch)
     assert_rows(
         routes.select("data_path", "schema_path", "table_spec"),
@@ -61,12 +67,15 @@ def test_strict_parsing_fails_at_a_malformed_payload(spark, payload):
 def test_windows_agree_with_those_of_spark(spark, minutes):
     times = [at(10, 10), at(10, 10, -1), dt.datetime(1969, 12, 31, 23, 59, 1, tzinfo=dt.UTC)]
     messages = small_table(spark, list(zip(times)), "publish_time timestamp")
-    expected = messages.select("publish_time", F.window("publish_time", f"{minutes} minutes")).select("publish_time", "window.*")
+    expected = messages.select(
+        "publish_time", F.window("publish_time", f"{minutes} minutes")
+    ).select("publish_time", "window.*")
     assert routing.assign_windows(messages, minutes).collect() == expected.collect()
 
 
 def test_kafka_records_become_messages(spark):
-    columns = "partition int, offset long, timestamp timestamp, value binary, headers array<struct<key: string, value: binary>>"
+    header = "struct<key: string, value: binary>"
+    columns = f"partition int, offset long, timestamp timestamp, value binary, headers array<{header}>"
     records = [(0, 5, at(1), b"{}", [{"key": "eventType", "value": b"OBJECT_DELETE"}]), (1, 5, at(2), None, None)]
     expected = [(5, at(1), "OBJECT_DELETE", "{}"), (2**48 + 5, at(2), None, "")]
     assert_rows(from_kafka(small_table(spark, records, columns)), expected)

@@ -24,7 +24,9 @@ def test_spellings_are_made_canonical_and_a_record_needs_no_mode():
         {"name": "Id", "type": "int64", "mode": "Required", "description": "ignored"},
         {"name": "buyer", "type": "struct", "fields": [LEAF]},
     )
-    assert schema.fields == (Field("Id", "INTEGER", "REQUIRED"), Field("buyer", "RECORD", fields=(Field("a", "STRING"),)))
+    assert schema.fields == (
+        Field("Id", "INTEGER", "REQUIRED"), Field("buyer", "RECORD", fields=(Field("a", "STRING"),))
+    )
     assert Schema.parse(schema.to_json()) == schema == Schema.of(schema.struct_type())
 
 

@@ -9,7 +9,7 @@ from lakeferry.errors import LoadRefused
 from lakeferry.operators import keyed
 from lakeferry.operators.routing import Watch
 from lakeferry.reports import landing, notifications, tables
-from lakeferry.session import no_rows, small_table
+from lakeferry.session import no_rows, pin, small_table
 from lakeferry.sources import named_files
 from lakeferry.sources.inventory import Inventory
 from tests.support.compare import plan_of
@@ -28,12 +28,13 @@ SMALL_THRESHOLDS = {
 
 
 @pytest.fixture
-def rows(spark):
+def rows(spark, work):
     """`id` is unique, and `key` is 0 in a third of the rows."""
     session = spark.newSession()
     for name, value in SMALL_THRESHOLDS.items():
         session.conf.set(name, value)
-    return session.range(ROWS, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    made = session.range(ROWS).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    return pin(made, work.path("rows"))
 
 
 def largest_share(result) -> float:
@@ -48,15 +49,21 @@ def splits_hot_key(result) -> bool:
 
 def inventory_of(files, lines) -> Inventory:
     objects = files.selectExpr(
-        "id AS object_id", "'b' AS bucket_name", "concat(text, '/data/t.json') AS object_name", "timestamp(id) AS created_at"
+        "id AS object_id",
+        "'b' AS bucket_name",
+        "concat(text, '/data/t.json') AS object_name",
+        "timestamp(id) AS created_at",
     )
     return Inventory(objects, lines, no_rows(files.sparkSession, "schema_path string, schema_json string"))
 
 
-def test_the_lines_of_one_huge_file_are_judged_by_many_tasks(rows):
+@pytest.mark.parametrize("broadcast_rows", [ROWS - 1, ROWS])
+def test_the_lines_of_one_huge_file_are_judged_by_many_tasks(rows, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("lakeferry.session.BROADCAST_ROWS", broadcast_rows)
     inventory = inventory_of(rows, rows.toDF("line_no", "object_id", "line_text"))
     lines = inventory.lines_of(inventory.objects)
     assert lines.count() == ROWS and largest_share(lines) < 0.2
+    assert ("Broadcast" in plan_of(lines)) == (broadcast_rows == ROWS)
 
 
 def test_one_huge_file_is_read_by_many_tasks(spark, work):

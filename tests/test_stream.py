@@ -46,7 +46,11 @@ def run_until_writing(landing: Landing, monkeypatch, short_name: str, **options:
 
 
 def listing_of(spark, *names: str):
-    return small_table(spark, [("landing", name, at(1)) for name in names], "bucket_name string, object_name string, created_at timestamp")
+    return small_table(
+        spark,
+        [("landing", name, at(1)) for name in names],
+        "bucket_name string, object_name string, created_at timestamp",
+    )
 
 
 def test_each_delivery_loads_its_own_table_and_failures_stop_nothing(spark, landing):
@@ -128,7 +132,9 @@ def test_a_file_overwritten_while_it_is_read_waits_for_its_next_notification(lan
 
 
 def test_a_schema_may_gain_columns_but_not_lose_or_retype_them(landing):
-    for types in ({"id": "INTEGER"}, {"note": "STRING", "id": "INTEGER"}, {"id": "INTEGER"}, {"note": "STRING", "id": "STRING"}):
+    for types in (
+        {"id": "INTEGER"}, {"note": "STRING", "id": "INTEGER"}, {"id": "INTEGER"}, {"note": "STRING", "id": "STRING"}
+    ):
         landing.declare("a", **types)
         landing.announce(landing.upload("a", dict.fromkeys(types, "7")))
         landing.run()
@@ -208,7 +214,9 @@ def test_a_backfill_loads_what_was_never_announced_once(spark, landing):
 
 
 def test_monitors_count_a_repeated_batch_once(spark, landing, monkeypatch):
-    landing.declare("e", event_id="INTEGER", event_time="TIMESTAMP", endpoint="STRING", status="INTEGER", latency_ms="FLOAT")
+    landing.declare(
+        "e", event_id="INTEGER", event_time="TIMESTAMP", endpoint="STRING", status="INTEGER", latency_ms="FLOAT"
+    )
     event = {"event_id": 1, "event_time": "2024-03-01 05:59:59", "status": 500, "latency_ms": 1}
     dataset = landing.work.dataset
     watchers = [monitors.WindowLoadCounts(spark, dataset), monitors.TableFreshness(spark, dataset)]
@@ -234,7 +242,9 @@ def test_skip_counts_know_a_redelivery_after_a_restart(spark, work, landing):
     spark.read.parquet(landing.topic.location).write.parquet(landing.topic.location, mode="append")
     landing.announce("in/data/a.csv", when=at(1))
     catch_up(counts.follow(landing.topic.stream(spark), work.path("counts")))
-    assert_rows(counts.read(), [(at(9), "accepted", 2, 1), (at(9), "other_folder", 2, 1), (at(1), "other_extension", 1, 1)])
+    assert_rows(
+        counts.read(), [(at(9), "accepted", 2, 1), (at(9), "other_folder", 2, 1), (at(1), "other_extension", 1, 1)]
+    )
 
 
 def test_an_archive_can_be_replayed(spark, work, landing):
@@ -257,6 +267,8 @@ def test_only_written_files_can_be_announced(spark, landing):
 
 def test_a_dry_run_over_a_real_bucket_foretells_the_loads(spark, work, landing):
     names = [landing.upload("a", {"id": 1}, ""), landing.upload("b", {"id": 1}), landing.upload("c")]
-    inventory = Inventory.capture(listing_of(spark, *names, "in/data/gone/a.json"), landing.watch, work.path("inventory"))
+    inventory = Inventory.capture(
+        listing_of(spark, *names, "in/data/gone/a.json"), landing.watch, work.path("inventory")
+    )
     report = landing_reports.validate_files(inventory, landing.watch).drop("object_name")
     assert_rows(report, [("a", 1, "ok", 0), ("b", 1, "bad_lines", 1), ("c", 0, "no_schema", None)])

@@ -15,7 +15,7 @@ from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import Table
 from lakeferry.sources.text_files import read_pattern
 from tests.support.compare import assert_rows, local
-from tests.support.stages import Stopped, ndjson, put, stop
+from tests.support.stages import EmbeddedDatabase, Stopped, ndjson, put, stop
 
 
 def schema_file(work, name: str = "t", **types: str) -> str:
@@ -85,6 +85,27 @@ def test_tables_of_other_formats_are_not_replaced(spark, work):
         refresh(work, {"a": 1}, a="INTEGER")
 
 
+def test_a_table_in_another_catalog_is_written_through_its_connector(spark, work):
+    database, catalog = EmbeddedDatabase(spark).database, f"catalog_{work.dataset}"
+    spark.conf.set(
+        f"spark.sql.catalog.{catalog}", "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+    )
+    for key, value in (database.options() | {"url": database.url}).items():
+        spark.conf.set(f"spark.sql.catalog.{catalog}.{key}", value)
+    table, schema_path = Table(spark, f"{catalog}.{database.user}.t"), schema_file(work, a="INTEGER", b="INTEGER")
+
+    def refresh_from(*records: dict) -> None:
+        files.refresh_table(spark, put(work.path("a.json"), ndjson(*records)), schema_path, table.name, work.temp_dir)
+
+    refresh_from({"a": 0})
+    refresh_from({"a": 1, "b": 1}, {"a": 2, "b": 1})
+    with pytest.raises(LoadRefused):
+        refresh_from({"a": "x"})
+    append_existing(small_table(spark, [(2, 2)], "b int, a int"), table.name, work.temp_dir)
+    cleanup.keep_latest_rows(spark, table.name, keys=["a"], version="b")
+    assert_rows(table.read(), [(1, 1), (2, 2)])
+
+
 def test_folders_are_refreshed_independently(spark, work):
     for name, value in {"good": 1, "Good": 2, "bad": "x", "undeclared": 1}.items():
         put(work.path(f"exports/{name}/a.json"), ndjson({"a": value}))
@@ -145,7 +166,9 @@ def test_a_replay_adds_no_row_twice_even_after_a_stop(spark, work, monkeypatch):
     for _ in range(2):
         files.replay_quarantine(spark, wider, table.name, quarantine.name)
         assert_rows(table.read(), [(1, None), (2, "x"), (2, "x")])
-        assert_rows(quarantine.read(), [("in/a.json", '{"a": "y", "b": "x"}', "bad_type"), ("in/a.json", "", "not_json")])
+        assert_rows(
+            quarantine.read(), [("in/a.json", '{"a": "y", "b": "x"}', "bad_type"), ("in/a.json", "", "not_json")]
+        )
 
 
 def test_a_merge_rewrites_only_the_loads_that_hold_its_keys(spark, work):
