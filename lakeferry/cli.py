@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from lakeferry.errors import LoadRefused
 from lakeferry.operators.routing import Watch
-from lakeferry.plans import database, database_exports, documents, files
+from lakeferry.plans import cleanup, database, database_exports, documents, files
 from lakeferry.session import session_builder
 from lakeferry.sources.jdbc import Database, Query, Slices
 from lakeferry.sources.topic import Topic
@@ -74,6 +74,12 @@ def compact_tables(spark: SparkSession, options: Namespace) -> None:
     maintenance.compact_dataset(spark, options.dataset)
 
 
+def list_superseded(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that a table no longer uses."""
+    for folder in cleanup.superseded_folders(spark, options.table):
+        print(folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lakeferry")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
@@ -105,6 +111,7 @@ def _parser() -> ArgumentParser:
 
     _add_stream(add_job(stream_files_to_tables))
     add_job(compact_tables).add_argument("--dataset", required=True)
+    add_job(list_superseded).add_argument("--table", required=True)
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Jobs that repair a stored table."""
+"""Jobs that tidy up a stored table."""
 
 from __future__ import annotations
 
@@ -6,11 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from lakeferry import storage
 from lakeferry.operators.keyed import latest_rows
-from lakeferry.sinks.tables import Table
+from lakeferry.sinks.loads import LoadTable
+from lakeferry.sinks.tables import LOAD_ID, Table
 
 
 def keep_latest_rows(spark: SparkSession, table: str, *, keys: Sequence[str], version: str) -> None:
     """Rid a table of the copies and old versions that repeated appends have left in it."""
     target = Table(spark, table)
     target.rewrite(latest_rows(target.read(), keys, version))
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders written for a table that it does not use: replaced rows, and those of failed runs.
+
+    They are only listed. It is safe to delete them once no job that started earlier is running.
+    """
+    target = LoadTable(spark, table)
+    paths = target.loads().values() if LOAD_ID in target.partition_columns() else [target.details()["Location"]]
+    home = storage.qualified(spark, target.home())
+    in_use = {storage.qualified(spark, path).removeprefix(f"{home}/").partition("/")[0] for path in paths}
+    return [f"{home}/{name}" for name in storage.children(spark, home) if name not in in_use]

@@ -32,17 +32,9 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 # The most rows, of a name or a key each, that are ever broadcast by a hint.
 BROADCAST_ROWS = 100_000
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _CONCURRENT_JOBS = 8
 _WELL_SPLIT_BYTES_PER_CORE = 32 << 20
 _LEAST_BYTES_PER_TASK = 256 << 10
@@ -50,16 +42,21 @@ _LEAST_BYTES_PER_TASK = 256 << 10
 
 def session_builder(app_name: str = "lakeferry") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and resources are the caller's."""
-    return SparkSession.builder.appName(app_name).config(map=_RECOMMENDED_SETTINGS | REQUIRED_SETTINGS)
+    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    return SparkSession.builder.appName(app_name).config(map=settings | REQUIRED_SETTINGS)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a running session."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply `REQUIRED_SETTINGS` to a running session, and two better defaults where nothing is set."""
+    defaults = {
+        # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Spark would start a task for every single path that a pattern matches.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
+    }
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        # By default Spark starts a task for every single path that a pattern matches.
-        spark.conf.set(_LISTING_TASKS, core_count(spark))
     return spark
 
 

@@ -31,6 +31,7 @@ _LINEAGE_COLUMNS = (
     T.StructField(LOAD_ID, T.StringType()),
     T.StructField(LOAD_FOLDER, T.StringType()),
 )
+_PARTITIONS = (LOAD_ID, LOAD_FOLDER)
 _VALID_LOAD_ID = re.compile(r"[\w.-]+", re.ASCII)
 
 
@@ -60,9 +61,13 @@ class LoadTable(Table):
         """
         if self._is_declared_as(schema):
             return
-        is_whole = self.exists() and not self.partition_columns()
-        loads = {"initial": self.details()["Location"]} if is_whole else self.loads()
-        self._publish(T.StructType([*schema.struct_type(), *_LINEAGE_COLUMNS]), loads)
+        columns = T.StructType([*schema.struct_type(), *_LINEAGE_COLUMNS])
+        if self.exists():
+            self._publish(
+                columns, self.loads() if self.partition_columns() else {"initial": self.details()["Location"]}
+            )
+        else:
+            self._create(self.sql_name, columns, self.home(), _PARTITIONS)
 
     def add(self, load_id: str, rows: DataFrame, *, overwrite: bool = False) -> None:
         """Store `rows` as one load. If the table has that load, it is kept, or replaced with `overwrite`."""
@@ -108,12 +113,13 @@ class LoadTable(Table):
 
     def compact(self, is_settled: Callable[[str], bool], file_bytes: int = TARGET_FILE_BYTES) -> int:
         """Rewrite the settled loads that have small files as one load of large files; returns how many."""
-        sizes = {load: _file_sizes(self, folder) for load, folder in self.loads().items() if is_settled(load)}
-        small = {load: files for load, files in sizes.items() if sum(files) <= len(files) * file_bytes / 4}
-        if len(small) < 2 and sum(map(len, small.values())) < 2:
+        sizes = {load: storage.usage(self.spark, folder) for load, folder in self.loads().items() if is_settled(load)}
+        small = {load: size for load, size in sizes.items() if size.bytes <= size.files * file_bytes / 4}
+        # One data file and its writer's marker are as compact as a load gets.
+        if len(small) < 2 and sum(size.files for size in small.values()) <= 2:
             return 0
         rows, folder = self._rows_of(small).drop(LOAD_ID), self.new_folder()
-        file_count = math.ceil(sum(map(sum, small.values())) / file_bytes)
+        file_count = math.ceil(sum(size.bytes for size in small.values()) / file_bytes)
         if file_count > 1:
             # Files that each cover few windows let a search for a window skip the others.
             rows = rows.repartitionByRange(file_count, LOAD_WINDOW, F.xxhash64(*rows.columns))
@@ -157,8 +163,7 @@ class LoadTable(Table):
         self._publish(self.spark.table(self.sql_name).schema, kept | dict(new))
 
     def _publish(self, columns: T.StructType, loads: Mapping[str, str]) -> None:
-        home = self.new_folder().rpartition("/")[0]
-        with self._new_entry(columns, home, [LOAD_ID, LOAD_FOLDER]) as entry:
+        with self._new_entry(columns, self.home(), _PARTITIONS) as entry:
             self._add_partitions(entry, loads)
 
     def _add_partitions(self, entry: str, loads: Mapping[str, str]) -> None:
@@ -175,7 +180,3 @@ class LoadTable(Table):
 def loads_in(rows: DataFrame) -> list[str]:
     """The loads that some rows of a table belong to; at most as many as the table has partitions."""
     return [row[0] for row in rows.select(LOAD_ID).distinct().collect()]
-
-
-def _file_sizes(table: Table, folder: str) -> list[int]:
-    return [length for name, length in storage.children(table.spark, folder).items() if name[0] not in "_."]

@@ -15,7 +15,9 @@ import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,8 +81,8 @@ class Table:
         if catalog.tableExists(self.sql_name):
             return True
         if catalog.tableExists(self._sibling(_OUTGOING)) and catalog.tableExists(self._sibling(_INCOMING)):
-            # A run was stopped between the two renames of `_new_entry`.
-            self._rename(self._sibling(_INCOMING), self.sql_name)
+            # A run is, or was stopped, between the two renames of `_new_entry`.
+            self._promote_incoming()
             return True
         return False
 
@@ -113,10 +115,12 @@ class Table:
             raise LoadRefused(f"{self.name} is not a Parquet table, so its files cannot be exchanged")
         return provider != "parquet"
 
+    def home(self) -> str:
+        """The folder that holds one sub-folder for each write to this table."""
+        return f"{unquote(self.spark.catalog.getDatabase(self.dataset).locationUri)}/{self.short_name}.data"
+
     def new_folder(self) -> str:
-        """An unused path for this table's files."""
-        home = self.spark.catalog.getDatabase(self.dataset).locationUri
-        return f"{home}/{self.short_name}.data/{storage.unique_name('rows')}"
+        return f"{self.home()}/{storage.unique_name('rows')}"
 
     def replace(self, rows: DataFrame, schema: T.StructType | None = None, temp_dir: str | None = None) -> None:
         """Create the table, or replace its columns and rows. `schema` declares the columns of `rows`.
@@ -136,8 +140,7 @@ class Table:
             with storage.staging(self.spark, temp_dir) as staging:
                 write_folder(rows, f"{staging}/rows")
                 transfer_folder(self.spark, rows.schema, f"{staging}/rows", folder)
-        with self._new_entry(schema or rows.schema, folder):
-            pass
+        self._point_at(folder, schema or rows.schema)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the rows, which may derive from the table itself, and keep columns and partitioning."""
@@ -151,12 +154,22 @@ class Table:
         folder = self.new_folder()
         write_folder(rows, folder, partitions)
         if not partitions:
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(folder)}")
-            self.spark.catalog.refreshTable(self.sql_name)
+            self._point_at(folder, schema)
             return
         with self._new_entry(schema, folder, partitions) as entry:
             self.spark.catalog.recoverPartitions(entry)
 
+    def _point_at(self, folder: str, schema: T.StructType) -> None:
+        """Publish an unpartitioned folder: in one step, unless the table exists with other columns."""
+        if not self.exists():
+            self._create(self.sql_name, schema, folder)
+        elif _ddl(self.read(lineage=True).schema) == _ddl(schema) and not self.partition_columns():
+            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(folder)}")
+            self.spark.catalog.refreshTable(self.sql_name)
+        else:
+            with self._new_entry(schema, folder):
+                pass
+
     @contextmanager
     def _new_entry(self, schema: T.StructType, folder: str, partitions: Sequence[str] = ()) -> Iterator[str]:
         """A catalog entry to complete, which then takes over the table's name.
@@ -168,16 +181,27 @@ class Table:
         replaces = self.exists()
         self._retire(outgoing)
         self._retire(incoming)
-        layout = f"PARTITIONED BY ({', '.join(f'`{name}`' for name in partitions)})" if partitions else ""
-        columns = schema.toNullable().toDDL()
-        storage.make_folder(self.spark, folder)
-        self.spark.sql(f"CREATE TABLE {incoming} ({columns}) USING parquet {layout} LOCATION {sql_text(folder)}")
+        self._create(incoming, schema, folder, partitions)
         yield incoming
         if replaces:
             self._rename(self.sql_name, outgoing)
-        self._rename(incoming, self.sql_name)
+        self._promote_incoming()
         self._retire(outgoing)
 
+    def _create(self, entry: str, schema: T.StructType, folder: str, partitions: Sequence[str] = ()) -> None:
+        layout = f"PARTITIONED BY ({', '.join(f'`{name}`' for name in partitions)})" if partitions else ""
+        storage.make_folder(self.spark, folder)
+        self.spark.sql(f"CREATE TABLE {entry} ({_ddl(schema)}) USING parquet {layout} LOCATION {sql_text(folder)}")
+
+    def _promote_incoming(self) -> None:
+        is_listed = self.spark.catalog.tableExists
+        try:
+            self._rename(self._sibling(_INCOMING), self.sql_name)
+        except AnalysisException:
+            # The writer and a reader may both get here, and only one of them does the rename.
+            if is_listed(self._sibling(_INCOMING)) or not is_listed(self.sql_name):
+                raise
+
     def _retire(self, entry: str) -> None:
         """Free a name and keep the files. Dropping a managed table would delete them, so it is renamed."""
         if not self.spark.catalog.tableExists(entry):
@@ -213,3 +237,7 @@ def transfer_folder(spark: SparkSession, schema: T.StructType, source: str, targ
         storage.move(spark, source, target)
     else:
         read_pinned(spark, schema, source).write.parquet(target)
+
+
+def _ddl(schema: T.StructType) -> str:
+    return schema.toNullable().toDDL()

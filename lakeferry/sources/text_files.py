@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,22 +29,14 @@ def read_pattern(
     a compression format, such as `.gz`, is decompressed. Names are absolute, or relative to the
     folder `relative_to`. Raises `LoadRefused` if nothing matches, unless that is allowed.
     """
-    try:
-        scan = prepare(spark).read.text(pattern, lineSep="\n", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    parts = [
+        part for part in (_scan_visible(prepare(spark), pattern), _read_hidden(spark, pattern)) if part is not None
+    ]
+    if not parts:
         if allow_no_match:
             return no_rows(spark, "object_name string, line_text string")
-        raise LoadRefused(f"no file matches {pattern}") from None
-    uri = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
-    if not re.search(r"\{[^}]*/", pattern):
-        # Spark would also read what lies inside a folder that matches. This filter prunes whole files.
-        scan = scan.where(F.substring_index(uri, "/", storage.qualified(spark, pattern).count("/") + 1) == uri)
-    lines = scan.select(decode_uri(uri).alias("object_name"), F.col("value").alias("line_text"))
-    hidden = _hidden_matches(spark, pattern)
-    if hidden:
-        lines = lines.union(_read_by_name(spark, hidden))
+        raise LoadRefused(f"no file matches {pattern}")
+    lines = reduce(DataFrame.union, parts)
     if relative_to is None:
         return lines
     prefix = storage.qualified(spark, relative_to).removesuffix("/") + "/"
@@ -63,6 +56,33 @@ def read_partitioned(spark: SparkSession, folder: str, column: str, data_type: s
     return prepare(spark).read.schema(schema).text(storage.escape_glob(folder), lineSep="\n")
 
 
+def _scan_visible(spark: SparkSession, pattern: str) -> DataFrame | None:
+    """The lines of the matching files that Spark's reader sees; None if there is no such file."""
+    try:
+        scan = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    # Spark also lists what lies inside a folder that matches. Such files have more slashes than the pattern.
+    slashes = storage.qualified(spark, pattern).count("/")
+    if all(path.replace(":///", ":/").count("/") > slashes for path in scan._jdf.inputFiles()):
+        return None
+    uri = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    matching = scan.where(F.substring_index(uri, "/", slashes + 1) == uri)
+    return matching.select(decode_uri(uri).alias("object_name"), F.col("value").alias("line_text"))
+
+
+def _read_hidden(spark: SparkSession, pattern: str) -> DataFrame | None:
+    paths = _hidden_matches(spark, pattern)
+    if not paths:
+        return None
+    root = _FILE_SYSTEM_ROOT.match(paths[0])[0]
+    names = small_table(spark, [(path.removeprefix(root),) for path in paths], "object_name string")
+    lines = named_files.unchanged(named_files.read_lines(named_files.look_up(names, root), root, keep_empty=True))
+    return lines.select(F.concat(F.lit(root), "object_name").alias("object_name"), "line_text")
+
+
 def _hidden_matches(spark: SparkSession, pattern: str) -> list[str]:
     """The matching files whose name starts with `_` or `.`, which Spark's reader skips without a word."""
     folder, slash, leaf = pattern.rpartition("/")
@@ -79,10 +99,3 @@ def _hidden_matches(spark: SparkSession, pattern: str) -> list[str]:
 
 def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
-
-
-def _read_by_name(spark: SparkSession, paths: list[str]) -> DataFrame:
-    root = _FILE_SYSTEM_ROOT.match(paths[0])[0]
-    names = small_table(spark, [(path.removeprefix(root),) for path in paths], "object_name string")
-    lines = named_files.read_lines(named_files.look_up(names, root), root, keep_empty=True)
-    return named_files.unchanged(lines).select(F.concat(F.lit(root), "object_name"), "line_text")

@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
@@ -68,6 +69,18 @@ def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """How much is stored below `folder`."""
+    system, location = _resolve(spark, folder)
+    summary = system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a schema file or a saved cut-off."""
     system, location = _resolve(spark, path)

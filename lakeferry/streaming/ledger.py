@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ def own_table(spark: SparkSession, dataset: str, name: str) -> LoadTable:
 
 def load_id_of(source: str, batch_no: int) -> str:
     """Batch numbers restart with each new checkpoint, so a load id also names its source."""
+    if not re.fullmatch(r"[\w-]+", source, re.ASCII):
+        raise ValueError(f"{source!r} may hold only letters, digits, hyphens and underscores")
     return f"{source}.{batch_no}"
 
 

@@ -94,6 +94,10 @@ class FileLoader:
         )
         self.load(announcements, load_id_of(_BACKFILL, self.ledger.last_batches().get(_BACKFILL, -1) + 1))
 
+    def replay(self, messages: DataFrame, name: str) -> None:
+        """Load archived messages again, as after an undo. A replay of one `name` happens only once."""
+        self.load(parse_notifications(messages), load_id_of(f"replay-{name}", 0))
+
     def load(self, announcements: DataFrame, load_id: str) -> None:
         """Load one batch of parsed notifications, unless the batch `load_id` is finished."""
         spark = prepare(self.spark)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakeferry.errors import LoadRefused
+from lakeferry.plans import cleanup
 from lakeferry.reports import landing as landing_reports
 from lakeferry.reports import tables as table_reports
 from lakeferry.session import small_table
@@ -203,6 +204,18 @@ def test_undone_windows_stay_undone(landing):
         landing.run()
         assert landing.rows("a") == [(1,), (1,)] and landing.outcomes() == ["loaded", "loaded", "undone"]
     assert len(before.items() & table.loads().items()) == 2
+    assert set(cleanup.superseded_folders(landing.spark, table.name)) == {*before.values()} - {*table.loads().values()}
+
+
+def test_an_undone_file_is_corrected_and_replayed_once(spark, landing):
+    loader = landing.loader(rules=LoadRules(once=True))
+    landing.announce(landing.upload("a", {"id": -1}))
+    catch_up(loader.follow(landing.topic))
+    maintenance.undo_windows(loader, at(1), at(2))
+    landing.upload("a", {"id": 1})
+    for _ in range(2):
+        loader.replay(spark.read.parquet(landing.topic.location), "corrected")
+    assert landing.rows("a") == [(1,)] and sorted(landing.outcomes()) == ["loaded", "undone"]
 
 
 def test_a_backfill_loads_what_was_never_announced_once(spark, landing):

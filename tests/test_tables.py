@@ -12,9 +12,9 @@ from lakeferry.schema import Schema, with_required
 from lakeferry.session import small_table
 from lakeferry.sinks.append import append_existing
 from lakeferry.sinks.loads import LoadTable
-from lakeferry.sinks.tables import Table
+from lakeferry.sinks.tables import Table, create_dataset
 from lakeferry.sources.text_files import read_pattern
-from tests.support.compare import assert_rows, local
+from tests.support.compare import assert_rows, local, rows_of
 from tests.support.stages import EmbeddedDatabase, Stopped, ndjson, put, stop
 
 
@@ -44,14 +44,23 @@ def test_a_refresh_creates_the_table_then_replaces_rows_and_columns(spark, work)
     assert [table.name for table in spark.catalog.listTables(work.dataset)] == ["t"]
 
 
+def test_a_refresh_with_the_same_columns_is_one_step_and_deletes_nothing(work, monkeypatch):
+    first = refresh(work, {"a": 1}, a="INTEGER").details()["Location"]
+    monkeypatch.setattr(Table, "_rename", stop)
+    table = refresh(work, {"a": 2}, a="INTEGER")
+    assert_rows(table.read(), [(2,)])
+    assert cleanup.superseded_folders(work.spark, table.name) == [first]
+
+
 def test_a_failed_refresh_leaves_the_table_and_no_files(spark, work):
     table = refresh(work, {"a": 1}, a="INTEGER")
     with pytest.raises(LoadRefused, match=r"""bad_type in .*/in/a.json: '{"b": "x"}'"""):
         refresh(work, {"b": 2}, {"b": "x"}, b="INTEGER")
     with pytest.raises(InvalidSchema, match="no such schema file"):
         files.refresh_table(spark, work.path("none/*"), work.path("none.json"), table.name, work.temp_dir)
-    with pytest.raises(LoadRefused, match="no file matches"):
-        files.refresh_table(spark, work.path("none/*"), work.path("schema/t.json"), table.name, work.temp_dir)
+    for pattern in ("none/*", "in"):
+        with pytest.raises(LoadRefused, match="no file matches"):
+            files.refresh_table(spark, work.path(pattern), work.path("schema/t.json"), table.name, work.temp_dir)
     assert_rows(table.read(), [(1,)])
     assert len(list(local(work.path("warehouse/t.data")).iterdir())) == 1
 
@@ -68,9 +77,9 @@ def test_a_stop_while_publishing_leaves_the_old_or_the_new_table(work, monkeypat
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "_rename", rename_until_stopped)
-        refresh(work, {"a": 2}, a="INTEGER")
+        refresh(work, {"b": 2}, b="INTEGER")
     assert_rows(table.read(), [(expected,)])
-    assert_rows(refresh(work, {"a": 3}, a="INTEGER").read(), [(3,)])
+    assert_rows(refresh(work, {"c": 3}, c="INTEGER").read(), [(3,)])
 
 
 def test_replacing_a_managed_table_deletes_none_of_its_files(spark, work):
@@ -106,6 +115,13 @@ def test_a_table_in_another_catalog_is_written_through_its_connector(spark, work
     assert_rows(table.read(), [(1, 1), (2, 2)])
 
 
+def test_the_temporary_folder_may_be_on_another_file_system(spark, work):
+    local(work.path("mounted")).mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.other.link./temp", local(work.path("mounted")).as_uri())
+    work.table("t").replace(spark.range(3), temp_dir="viewfs://other/temp")
+    assert work.table("t").read().count() == 3 and not list(local(work.path("mounted")).iterdir())
+
+
 def test_folders_are_refreshed_independently(spark, work):
     for name, value in {"good": 1, "Good": 2, "bad": "x", "undeclared": 1}.items():
         put(work.path(f"exports/{name}/a.json"), ndjson({"a": value}))
@@ -117,6 +133,18 @@ def test_folders_are_refreshed_independently(spark, work):
     assert [Table.named_after(spark, work.dataset, name).read().first().a for name in ("good", "Good")] == [1, 2]
 
 
+def test_a_dataset_may_lie_in_an_oddly_named_folder(spark, work):
+    create_dataset(spark, f"{work.dataset}_odd", work.path("it's 100%41 é"))
+    table = LoadTable(spark, f"{work.dataset}_odd.t")
+    for _ in range(2):
+        table.replace(spark.range(1))
+    table.declare(Schema.flat(id="INTEGER"))
+    table.add("second", spark.range(1, 2))
+    table.change(["second"], lambda rows: rows)
+    assert_rows(table.read(), [(0,), (1,)])
+    assert len(list(local(work.path("it's 100%41 é/t.data")).iterdir())) == 4
+
+
 def test_an_append_matches_names_and_converts_values(spark, work, accounts):
     append_existing(small_table(spark, [(2.5, "2")], "TOTAL double, id string"), accounts.name, work.temp_dir)
     assert_rows(accounts.read(), [(1, "a", Decimal(1)), (2, None, Decimal("2.5"))])
@@ -171,6 +199,17 @@ def test_a_replay_adds_no_row_twice_even_after_a_stop(spark, work, monkeypatch):
         )
 
 
+def test_compaction_sizes_its_files_and_leaves_large_loads_alone(spark, work):
+    table = LoadTable(spark, work.table("t").name)
+    table.declare(Schema.flat(text="STRING"))
+    for load_id, files_written in {"large": 1, "small": 20, "smaller": 30}.items():
+        table.add(load_id, spark.range(3000, numPartitions=files_written).selectExpr("md5(string(id)) AS text"))
+    before = rows_of(table.read())
+    assert table.compact(lambda load_id: True, file_bytes=100_000) == 2
+    assert "large" in table.loads() and len(table.read().inputFiles()) == 4
+    assert_rows(table.read(), before)
+
+
 def test_a_merge_rewrites_only_the_loads_that_hold_its_keys(spark, work):
     table, schema = LoadTable(spark, work.table("t").name), Schema.flat(key="STRING", total="INTEGER")
     table.declare(schema)
