@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeferry.functions import charset, sql
+
 # The quantifiers are possessive so that Java's regex engine loops instead of recursing on long texts.
-STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 # A VARIANT holds a number with an exponent or over 38 digits as a double, which may lose digits.
 _WIDE_NUMBER = r"-?(?:[0-9.]++[eE][-+]?[0-9]++|[0-9.]{39,}+)"
-NEXT_WIDE_NUMBER = rf'\G((?:{STRING}|[^"0-9-]++|(?!{_WIDE_NUMBER})[-0-9.]++)*+)({_WIDE_NUMBER})'
+NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|(?!{_WIDE_NUMBER})[-0-9.]++)*+)({_WIDE_NUMBER})'
 _NUMBER_TAG = "number-5f0c1e7ab94d4c3e:"
 
 # Null members at the start of an object, or one later in it; any other string is stepped over.
-_NULL_MEMBERS = rf"(?<=\{{)(?:{STRING}:null,?+)++|,{STRING}:null|({STRING})"
+_NULL_MEMBERS = rf"(?<=\{{)(?:{_STRING}:null,?+)++|,{_STRING}:null|({_STRING})"
+
+# By how the name of a value's type starts; all other types are numbers.
+_KINDS = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
@@ -38,24 +43,29 @@ def parse_object(text: Column | str) -> Column:
     return F.when(opens_object & F.is_valid_utf8(text), F.try_parse_json(text))
 
 
-def value_kind(value: Column) -> Column:
-    """`string`, `number`, `boolean`, `null`, `object` or `array`."""
-    kinds = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "OBJE": "object", "ARRA": "array"}
-    kinds |= dict.fromkeys(("BIGI", "DECI", "DOUB"), "number")
-    by_type_prefix = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return by_type_prefix[F.substring(F.schema_of_variant(value), 1, 4)]
+def object_keys(valid_text: Column | str) -> Column:
+    """The distinct top-level keys of a JSON object, in code point order."""
+    return F.sort_array(F.array_distinct(F.json_object_keys(valid_text)))
 
 
-def object_keys(parsed: Column | str) -> Column:
-    """The distinct top-level keys of an object, in code point order."""
-    return F.sort_array(F.map_keys(F.try_variant_get(parsed, "$", "map<string, struct<>>")))
+def member_kinds(parsed: str, text: str) -> Column:
+    """Each `key` of an object, in code point order, with the `kind` of its value. Takes column names."""
+    readable = f"IF({charset.at_risk_sql(text)}, try_parse_json({charset.masked_sql(text)}), {parsed})"
+    kinds = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in _KINDS.items())
+    kind = f"coalesce(map({kinds})[substr(schema_of_variant(_member.value), 1, 4)], 'number')"
+    member = f"named_struct('key', {charset.unmasked_sql('_member.key')}, 'kind', {kind})"
+    members = f"transform(map_entries(try_cast({readable} AS map<string, variant>)), _member -> {member})"
+    return F.when(F.col(parsed).isNotNull(), F.sort_array(F.expr(members)))
 
 
-def string_field(parsed: Column | str, key: str) -> Column:
-    """The top-level field `key` if it is a string, else null."""
+def string_field(parsed: Column | str, text: Column | str, key: str) -> Column:
+    """The top-level field `key` of an object if it is a string, else null. `parsed` comes from `text`."""
     path = f'$["{key}"]'
     is_string = F.schema_of_variant(F.try_variant_get(parsed, path, "variant")) == "STRING"
-    return F.when(is_string, F.try_variant_get(parsed, path, "string"))
+    value = F.try_variant_get(parsed, path, "string")
+    # See `charset` for why a VARIANT is not trusted beyond ASCII.
+    from_text = F.from_json(text, f"{sql.quoted(key)} string")[key]
+    return F.when(is_string, F.when(F.octet_length(value) == F.length(value), value).otherwise(from_text))
 
 
 def array_length(parsed: Column | str, key: str) -> Column:
@@ -63,13 +73,14 @@ def array_length(parsed: Column | str, key: str) -> Column:
     return F.array_size(F.try_variant_get(parsed, f'$["{key}"]', "array<struct<>>"))
 
 
-def compact(text: Column | str) -> Column:
-    """A valid JSON text on one line, without white space or repeated keys. Numbers keep every digit.
+def compact(text: str) -> Column:
+    """The valid JSON in column `text` on one line, without white space or repeated keys.
 
-    Numbers that the parser would round pass through it as tagged strings.
+    Numbers keep every digit: those that the parser would round pass through it as tagged strings.
     """
-    shielded = F.regexp_replace(text, NEXT_WIDE_NUMBER, f'$1"{_NUMBER_TAG}$2"')
-    return F.regexp_replace(F.to_json(F.try_parse_json(shielded)), f'"{_NUMBER_TAG}([^"]++)"', "$1")
+    tagged = f"""regexp_replace({charset.masked_sql(text)}, r'{NEXT_WIDE_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
+    written = f"""regexp_replace(to_json(try_parse_json({tagged})), '"{_NUMBER_TAG}([^"]++)"', '$1')"""
+    return F.expr(sql.let(charset.unmasked_sql("_written"), _written=written))
 
 
 def drop_null_fields(compact_text: Column | str) -> Column:
@@ -79,7 +90,7 @@ def drop_null_fields(compact_text: Column | str) -> Column:
 
 def count_fields(valid_text: Column | str) -> Column:
     """The keys of all objects in a JSON text, at any depth: one per colon outside a string."""
-    return F.length(F.regexp_replace(valid_text, f'(?:{STRING}|[^":]++)++', ""))
+    return F.length(F.regexp_replace(valid_text, f'(?:{_STRING}|[^":]++)++', ""))
 
 
 def row_json(row: Column) -> Column:

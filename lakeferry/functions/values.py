@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeferry.functions.charset import unmasked_sql
+
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 WALL_CLOCK = DAY + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
@@ -38,7 +40,7 @@ def _is(text: str, pattern: str) -> str:
 
 
 def _string(text: str, kind: str) -> str:
-    return f"CASE WHEN left({text}, 1) NOT IN ('{{', '[') OR {kind} = 'STRING' THEN {text} END"
+    return f"CASE WHEN left({text}, 1) NOT IN ('{{', '[') OR {kind} = 'STRING' THEN {unmasked_sql(text)} END"
 
 
 def _integer(text: str, kind: str) -> str:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeferry.functions import json_text, plain_lines, values
+from lakeferry.functions import charset, json_text, plain_lines, sql, values
 from lakeferry.schema import LEAF_TYPES, Field, Schema
 
 # In order of precedence: a line with several faults is reported under the first.
@@ -29,21 +29,22 @@ _EXACT_TYPES = {"INTEGER", "NUMERIC", "STRING", "BIGNUMERIC", "TIME", "GEOGRAPHY
 
 def verdict(column_name: str, schema: Schema) -> Column:
     """A struct of all `faults` of the line in a column, and its typed `record`, which counts if there are none."""
-    line, top, place = f"`{column_name}`", schema.as_record(), _Place(text="_texts", value="_record")
+    line, top, place = sql.quoted(column_name), schema.as_record(), _Place(text="_texts", value="_record")
     shape = top.type_sql(dict.fromkeys(LEAF_TYPES, "string"))
+    readable = f"IF(is_valid_utf8({line}), {charset.masked_sql(line)}, NULL)"
     # The rare line whose digits the parser may have rounded is read again with such numbers quoted.
-    as_written = f"try_parse_json(regexp_replace({line}, r'{json_text.NEXT_WIDE_NUMBER}', '$1\"$2\"'))"
+    as_written = f"try_parse_json(regexp_replace({readable}, r'{json_text.NEXT_WIDE_NUMBER}', '$1\"$2\"'))"
     faults = f"IF(_texts IS NULL, {_fault('not_json', '')}, {_record_faults(top, place)})"
-    by_the_rules = _let(
+    by_the_rules = sql.let(
         f"named_struct('record', _record, 'faults', {faults})",
-        _parsed=f"try_parse_json(try_validate_utf8({line}))",
+        _parsed=f"try_parse_json({readable})",
         _rough=f"try_cast(_parsed AS {shape})",
         _texts=f"IF({_maybe_rounded(top, '_rough')}, try_cast({as_written} AS {shape}), _rough)",
         _record=_value(top, place),
     )
     fitting = f"named_struct('record', {plain_lines.record_sql('_read', schema)}, 'faults', {_NO_FAULTS})"
     either = f"IF({plain_lines.fits_sql('_read', schema)}, {fitting}, {by_the_rules})"
-    return F.expr(_let(either, _read=plain_lines.read_sql(line, schema)))
+    return F.expr(sql.let(either, _read=plain_lines.read_sql(line, schema)))
 
 
 def fault_name(fault: Column) -> Column:
@@ -51,16 +52,6 @@ def fault_name(fault: Column) -> Column:
     return F.get(F.lit(list(FAULTS)), fault["rank"])
 
 
-def _let(body: str, **bindings: str) -> str:
-    """SQL for `body` with names for values that are computed once, in order, and only if it is reached.
-
-    Spark does not generate code for a lambda either, which spares each job compiling the rules.
-    """
-    for name, value in reversed(bindings.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
 @dataclass(frozen=True)
 class _Place:
     """One position in a line, as the SQL that reaches it in each of the projections."""
@@ -122,9 +113,10 @@ def _fault(name: str, field_path: str) -> str:
 def _record_faults(record: Field, place: _Place) -> str:
     declared = ", ".join(f"'{child.name}'" for child in record.fields)
     prefix = "".join(f"{name}." for name in place.names)
+    field_path = f"'{prefix}' || {charset.unmasked_sql('_key')}"
     unknown = (
         f"transform(array_except(map_keys({place.get('map<string, struct<>>')}), array({declared})),"
-        f" _key -> named_struct('rank', {FAULTS.index('unknown_field')}, 'field_path', '{prefix}' || _key))"
+        f" _key -> named_struct('rank', {FAULTS.index('unknown_field')}, 'field_path', {field_path}))"
     )
     return f"concat({unknown}, {', '.join(_field_faults(child, place.child(child)) for child in record.fields)})"
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.errors import LoadRefused, require
+from lakeferry.functions.sql import quoted
 from lakeferry.schema import is_required
 from lakeferry.session import column_named
 
@@ -54,7 +55,7 @@ def conform(rows: DataFrame, target: T.StructType) -> DataFrame:
 
 def same_values(left: str, right: str, names: list[str]) -> Column:
     """Whether two aliased DataFrames agree in the named columns, null being equal to null."""
-    return F.expr(" AND ".join(f"{left}.`{name}` <=> {right}.`{name}`" for name in names))
+    return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in map(quoted, names)))
 
 
 def _convert(source: T.StructField, target: T.DataType) -> tuple[Column, Column]:

@@ -64,9 +64,9 @@ def parse_notifications(messages: DataFrame, *, strict: bool = False, also: tupl
     fields = with_computed(
         messages.withColumn("_parsed", json_text.parse_object("payload")),
         _is_object=F.col("_parsed").isNotNull(),
-        _bucket=json_text.string_field("_parsed", "bucket"),
-        _name=json_text.string_field("_parsed", "name"),
-        **{key: json_text.string_field("_parsed", key) for key in also},
+        _bucket=json_text.string_field("_parsed", "payload", "bucket"),
+        _name=json_text.string_field("_parsed", "payload", "name"),
+        **{key: json_text.string_field("_parsed", "payload", key) for key in also},
     )
     is_ok = F.col("_bucket").isNotNull() & F.col("_name").isNotNull()
     if strict:

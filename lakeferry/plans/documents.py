@@ -41,7 +41,7 @@ def load_collection(
 
 def copy_collection(store: DataFrame, collection: str, table: str, string_fields: Sequence[str] = ()) -> None:
     """Create or replace a table of a collection's ids and texts, with `string_fields` as columns."""
-    lifted = (json_text.string_field("fields", key).alias(key) for key in string_fields)
+    lifted = (json_text.string_field("fields", "doc_json", key).alias(key) for key in string_fields)
     documents = scan_documents(store, collection).select("doc_id", "update_time", "doc_json", *lifted)
     Table(store.sparkSession, table).replace(documents)
 
@@ -49,13 +49,16 @@ def copy_collection(store: DataFrame, collection: str, table: str, string_fields
 def back_up_store(store: DataFrame, folder: str) -> None:
     """Export every document with its path, id, time and all its fields, in a sub-folder per group."""
     line = enveloped(json_text.compact("doc_json"), "collection_path", "doc_id", "update_time")
-    ndjson.write_shards(scan_documents(store).select(line, group_name()), folder, partition_by="group_name")
+    # Not every file system takes names beyond ASCII in every locale.
+    group = F.url_encode(group_name()).alias("group_name")
+    ndjson.write_shards(scan_documents(store).select(line, group), folder, partition_by="group_name")
 
 
 def read_backup(spark: SparkSession, folder: str) -> DataFrame:
     """A backup as a dump again, with each document's `group_name`."""
     # Spark reads the folder of an empty partition value as null.
     lines = read_partitioned(spark, folder, "group_name", "string").fillna("", "group_name")
+    lines = lines.withColumn("group_name", F.url_decode("group_name"))
     return open_envelopes(lines, "collection_path string, doc_id string, update_time timestamp")
 
 

@@ -33,7 +33,7 @@ FROM ({DOCUMENTS_SQL}) WHERE collection_path = 'cities'
 
 def document_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the collection `cities`, read without a schema."""
-    strings = (json_text.string_field("fields", key).alias(key) for key in ("name", "state", "country"))
+    strings = (json_text.string_field("fields", "doc_json", key).alias(key) for key in ("name", "state", "country"))
     cities = scan_documents(read_table(spark, data_dir, "store_documents"), "cities")
     return cities.select("doc_id", _field_count(), *strings)
 
@@ -42,7 +42,7 @@ def documents_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as one JSON line without null fields, with its top-level keys and its field count."""
     lines = scan_documents(_store(spark, data_dir)).select("collection_path", "doc_id", document_line())
     counts = json_text.count_fields("line_text").alias("field_count")
-    return json_to_rows(lines).select(*lines.columns, _json_keys(), counts)
+    return lines.select("*", _json_keys(), counts)
 
 
 def documents_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def documents_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_to_rows(read_file(spark, path), strict=True).select(
         "line_text",
         _json_keys(),
-        json_text.string_field("row", "title").alias("title"),
+        json_text.string_field("row", "line_text", "title").alias("title"),
         json_text.array_length("row", "hooks").alias("hook_count"),
     )
 
@@ -87,7 +87,7 @@ def documents_incremental_export(spark: SparkSession, data_dir: str) -> DataFram
     store, folder = _store(spark, data_dir), scratch_folder(spark, "export")
     for cut_off in _CUT_OFFS:
         jobs.export_changes(store, "apps", folder, cut_off)
-    title = json_text.string_field("fields", "title").alias("title")
+    title = json_text.string_field("fields", "doc_json", "title").alias("title")
     return scan_documents(jobs.read_changes(spark, folder)).select("doc_id", "run_no", title, _field_count())
 
 
@@ -106,8 +106,8 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _field_count() -> Column:
-    return F.size(json_text.object_keys("fields")).alias("field_count")
+    return F.size(json_text.object_keys("doc_json")).alias("field_count")
 
 
 def _json_keys() -> Column:
-    return F.array_join(json_text.object_keys("row"), ",").alias("json_keys")
+    return F.array_join(json_text.object_keys("line_text"), ",").alias("json_keys")

@@ -20,15 +20,12 @@ DATA_FILES_SQL = f"SELECT *, {TABLE_NAME_SQL} AS table_name FROM bucket_objects
 def json_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every line: whether it is a JSON object, and if so its keys and the kinds of their values."""
     rows = json_rows.json_to_rows(spread(read_table(spark, data_dir, "object_lines")))
-    rows = rows.withColumn("members", F.col("row").cast("map<string, variant>"))
-    rows = rows.withColumn("keys", F.sort_array(F.map_keys("members")))
-    kinds = F.transform("keys", lambda key: json_text.value_kind(F.col("members")[key]))
-    return rows.select(
+    return rows.withColumn("members", json_text.member_kinds("row", "line_text")).select(
         "object_id",
         "line_no",
         F.col("row").isNotNull().alias("is_row"),
-        F.array_join("keys", ",").alias("json_keys"),
-        F.array_join(kinds, ",").alias("value_kinds"),
+        F.array_join("members.key", ",").alias("json_keys"),
+        F.array_join("members.kind", ",").alias("value_kinds"),
     )
 
 

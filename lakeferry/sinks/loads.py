@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, SchemaConflict
+from lakeferry.functions.sql import literal
 from lakeferry.operators.columns import same_values
 from lakeferry.schema import Schema, dotted
 from lakeferry.session import no_rows, prepare
-from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, Table, sql_text, write_folder
+from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, Table, write_folder
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -42,7 +43,7 @@ class LoadTable(Table):
         """The folder of each load, or of just `load_id` if the table has it."""
         if not self.exists():
             return {}
-        only = f"PARTITION ({LOAD_ID} = {sql_text(load_id)})" if load_id else ""
+        only = f"PARTITION ({LOAD_ID} = {literal(load_id)})" if load_id else ""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name} {only}").collect()
         return dict([unquote(part.partition("=")[2]) for part in row.partition.split("/")] for row in listed)
 
@@ -170,7 +171,7 @@ class LoadTable(Table):
         if not all(map(_VALID_LOAD_ID.fullmatch, loads)):
             raise ValueError("a load id is made of letters, digits, dots, hyphens and underscores")
         partitions = [
-            f"PARTITION ({LOAD_ID} = '{load}', {LOAD_FOLDER} = {sql_text(folder)}) LOCATION {sql_text(folder)}"
+            f"PARTITION ({LOAD_ID} = '{load}', {LOAD_FOLDER} = {literal(folder)}) LOCATION {literal(folder)}"
             for load, folder in loads.items()
         ]
         if partitions:

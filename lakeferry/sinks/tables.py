@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, MissingTable, refusing
+from lakeferry.functions.sql import literal, quoted
 from lakeferry.session import read_pinned, scratch_folder
 
 # Columns that say where a row came from. They are not part of a table's declared schema.
@@ -38,12 +39,7 @@ _TABLE_NAME = re.compile(r"(?:[^:]+:|spark_catalog\.)?(?:(?P<dataset>\w+(?:\.\w+
 
 def create_dataset(spark: SparkSession, dataset: str, location: str) -> None:
     """Create the database `dataset`, whose tables are stored below `location`, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({sql_text(dataset)}) LOCATION {sql_text(location)}")
-
-
-def sql_text(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({literal(dataset)}) LOCATION {literal(location)}")
 
 
 class Table:
@@ -72,7 +68,7 @@ class Table:
     @classmethod
     def all_in(cls, spark: SparkSession, dataset: str) -> list[Self]:
         """The tables of a dataset."""
-        listed = spark.sql(f"SHOW TABLES IN IDENTIFIER({sql_text(dataset)})").collect()
+        listed = spark.sql(f"SHOW TABLES IN IDENTIFIER({literal(dataset)})").collect()
         names = [row.tableName for row in listed if not row.isTemporary]
         return [cls(spark, f"{dataset}.{name}") for name in names if not name.startswith((_INCOMING, _OUTGOING))]
 
@@ -164,7 +160,7 @@ class Table:
         if not self.exists():
             self._create(self.sql_name, schema, folder)
         elif _ddl(self.read(lineage=True).schema) == _ddl(schema) and not self.partition_columns():
-            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(folder)}")
+            self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {literal(folder)}")
             self.spark.catalog.refreshTable(self.sql_name)
         else:
             with self._new_entry(schema, folder):
@@ -189,9 +185,9 @@ class Table:
         self._retire(outgoing)
 
     def _create(self, entry: str, schema: T.StructType, folder: str, partitions: Sequence[str] = ()) -> None:
-        layout = f"PARTITIONED BY ({', '.join(f'`{name}`' for name in partitions)})" if partitions else ""
+        layout = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
         storage.make_folder(self.spark, folder)
-        self.spark.sql(f"CREATE TABLE {entry} ({_ddl(schema)}) USING parquet {layout} LOCATION {sql_text(folder)}")
+        self.spark.sql(f"CREATE TABLE {entry} ({_ddl(schema)}) USING parquet {layout} LOCATION {literal(folder)}")
 
     def _promote_incoming(self) -> None:
         is_listed = self.spark.catalog.tableExists
@@ -222,7 +218,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
 
     def _sibling(self, prefix: str) -> str:
-        return ".".join(f"`{part}`" for part in (*self.dataset.split("."), prefix + self.short_name))
+        return ".".join(map(quoted, (*self.dataset.split("."), prefix + self.short_name)))
 
 
 def write_folder(rows: DataFrame, folder: str, partitions: Sequence[str] = ()) -> None:

@@ -14,14 +14,14 @@ from tests.support import odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is not UTC, so that any result that depends on it shows."""
-    home = tmp_path_factory.mktemp("spark")
+    home, charset = tmp_path_factory.mktemp("spark"), os.environ.get("TEST_CHARSET", "UTF-8")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=UTC",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=UTC -Dfile.encoding={charset}",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.catalogImplementation": os.environ.get("TEST_CATALOG", "in-memory"),
         "spark.log.level": "OFF",

@@ -37,9 +37,12 @@ INVOICE_VALUES = {
         *('"2024-03-07T09:05:00.1234567Z"', '"2024-03-07T09:05:00+0530"', '"2024-03-07T09:05:00+05:60"'),
     ],
     "receipt": ['""', '"QQ=="', '"QQ"', '"Q==="', '"===="', '"QQ==\\n"', '"a-_b"', '"1234"', "1234", "true", '"true"'],
-    "memo": [json.dumps(AWKWARD_TEXT), '"{\\"a\\":1}"', '"[1]"', "1" * 45, "-12", "true", '{"a":1}', "[]"],
+    "memo": [
+        json.dumps(AWKWARD_TEXT), '"{\\"a\\":1}"', '"[1]"', "1" * 45, '"é"\t', '"\\é"', "-12", "true", '{"a":1}', "[]"
+    ],
     "currency": ['"EUR"', "null", "[]"],
     "Memo": ['"x"'],
+    "mémo": ['"x"'],
 }
 EVENT_VALUES = {
     "client": [
