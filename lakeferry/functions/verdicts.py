@@ -54,7 +54,7 @@ def fault_name(fault: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Place:
-    """One position in a line, as the SQL that reaches it in each of the projections."""
+    """One position in a line, as the SQL that reaches it in each of the steps."""
 
     text: str
     value: str

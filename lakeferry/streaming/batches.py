@@ -15,7 +15,7 @@ import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,13 +56,13 @@ class LoadRules:
 
 @dataclass(frozen=True)
 class Batch:
-    """A decided batch. `schemas` has the tables that it loads, and `load_count` the deliveries that do."""
+    """A decided batch. For each table that it loads, it has the schema and the number of loading deliveries."""
 
     spark: SparkSession
     load_id: str
     folder: str
     schemas: Mapping[str, Schema]
-    load_count: int
+    load_counts: Mapping[str, int]
 
     @classmethod
     def from_json(cls, spark: SparkSession, text: str) -> Batch:
@@ -72,7 +72,7 @@ class Batch:
 
     def to_json(self) -> str:
         schemas = {table: schema.to_json() for table, schema in self.schemas.items()}
-        saved = {"load_id": self.load_id, "folder": self.folder, "schemas": schemas, "load_count": self.load_count}
+        saved = {"load_id": self.load_id, "folder": self.folder, "schemas": schemas, "load_counts": self.load_counts}
         return json.dumps(saved)
 
     def ledger(self) -> DataFrame:
@@ -97,7 +97,8 @@ class Batch:
         lines = read_pinned(self.spark, columns, _lines_folder(self.folder, table)).where(condition)
         loads = loads.select("object_name", F.col("window_start").alias(LOAD_WINDOW))
         # Left to itself, Spark may broadcast the lines, which look small once compressed.
-        return lines.join(loads.hint("broadcast" if self.load_count <= BROADCAST_ROWS else "merge"), "object_name")
+        strategy = "broadcast" if self.load_counts[table] <= BROADCAST_ROWS else "merge"
+        return lines.join(loads.hint(strategy), "object_name")
 
 
 def decide(
@@ -105,24 +106,17 @@ def decide(
 ) -> Batch:
     """Read and check the files that parsed notifications announce, writing the findings to `folder`."""
     routed = _route(announcements, watch, rules)
-    [open_count] = _write_and_sum_up(routed, f"{folder}/deliveries", F.count_if(F.col("outcome").isNull()))
+    routed.write.parquet(f"{folder}/deliveries")
     # A stream hands over its batch in a session of its own, which may have adaptive execution off.
     deliveries = read_pinned(spark, routed.schema, f"{folder}/deliveries")
-    files = pin(_find_files(deliveries, open_count, watch, rules), f"{folder}/files")
+    files = pin(_find_files(deliveries, watch, rules), f"{folder}/files")
     schemas, refusals = _judge_files(files, watch, folder)
 
     counts = _count_lines(spark, [_lines_folder(folder, table) for table in schemas])
     ledger = _settle(deliveries, files.drop("table_name").join(counts, "object_name", "left"), refusals, rules)
-    loaded = F.when(F.col("outcome") == "loaded", F.col("table_name"))
-    tables, load_count = _write_and_sum_up(ledger, f"{folder}/ledger", F.collect_set(loaded), F.count(loaded))
-    return Batch(spark, load_id, folder, {table: schemas[table] for table in sorted(tables)}, load_count)
-
-
-def _write_and_sum_up(rows: DataFrame, folder: str, *aggregates: Column) -> list:
-    """Write `rows`, and return aggregates of them that are gathered on the way."""
-    summary = Observation()
-    rows.observe(summary, *(column.alias(f"a{n}") for n, column in enumerate(aggregates))).write.parquet(folder)
-    return [summary.get[f"a{n}"] for n in range(len(aggregates))]
+    loaded = pin(ledger, f"{folder}/ledger").where(F.col("outcome") == "loaded")
+    loads = dict(sorted(loaded.groupBy("table_name").count().collect()))
+    return Batch(spark, load_id, folder, {table: schemas[table] for table in loads}, loads)
 
 
 def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
@@ -151,13 +145,10 @@ def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFram
     )
 
 
-def _find_files(deliveries: DataFrame, open_count: int, watch: Watch, rules: LoadRules) -> DataFrame:
+def _find_files(deliveries: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
     spark = deliveries.sparkSession
-    files = (
-        deliveries.where(F.col("outcome").isNull())
-        .groupBy("object_name", "table_name")
-        .agg(F.min("delivery_no").alias("first_delivery"))
-    )
+    unsettled = deliveries.where(F.col("outcome").isNull())
+    files = unsettled.groupBy("object_name", "table_name").agg(F.min("delivery_no").alias("first_delivery"))
     if rules.once:
         known = Ledger(spark, watch.dataset).loaded().join(files, "object_name", "left_semi")
         known = known.select("object_name", F.lit(True).alias("was_loaded")).distinct()
@@ -171,7 +162,7 @@ def _find_files(deliveries: DataFrame, open_count: int, watch: Watch, rules: Loa
         }
     )
     # Each row costs a request to the store, which Spark's sizing by bytes does not see.
-    files = files.repartition(min(core_count(spark), open_count // _LEAST_LOOK_UPS_PER_TASK + 1), "object_name")
+    files = files.repartition(min(core_count(spark), unsettled.count() // _LEAST_LOOK_UPS_PER_TASK + 1), "object_name")
     return named_files.look_up(files, watch.bucket_path, "wanted_name").drop("wanted_name")
 
 
