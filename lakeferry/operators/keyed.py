@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.errors import LoadRefused
 from lakeferry.operators.columns import same_values
-from lakeferry.session import column_named, prepare
+from lakeferry.session import column_named, core_count, prepare
+
+_ROWS_PER_BAND = 128
+_RESULT_ROWS_PER_TASK = 1_000_000
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -50,6 +53,25 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], columns:
     return updated.unionByName(inserted)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, sizes: DataFrame, key: str, result_rows: int) -> DataFrame:
+    """An inner join for keys that are frequent on both sides, whose output Spark's skew handling cannot foresee.
+
+    `sizes` has each key's `left_rows` and `right_rows`, and both sides have a `row_no` that is the
+    same on a retry. A key's rows are cut into bands, and each pair of bands is a key of its own.
+    """
+    tile = [key, "left_band", "right_band"]
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_bands, other_bands = (F.expr(f"{name}_rows DIV {_ROWS_PER_BAND} + 1") for name in (side, other))
+        banded = rows.join(sizes, key).withColumn(f"{side}_band", F.pmod("row_no", own_bands))
+        copies = banded.withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
+        return copies.drop("row_no", "left_rows", "right_rows")
+
+    tasks = max(core_count(prepare(left.sparkSession)), result_rows // _RESULT_ROWS_PER_TASK)
+    tiles = tiled(left, "left", "right").repartition(tasks, *tile)
+    return tiles.join(tiled(right, "right", "left").repartition(tasks, *tile).hint("merge"), tile).drop(*tile[1:])
+
+
 def nest(parents: DataFrame, children: DataFrame, key: str, name: str, max_children: int = 5_000_000) -> DataFrame:
     """Add the list `name` of each parent's children, empty if it has none. Both sides have `key`.
 

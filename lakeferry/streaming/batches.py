@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lakeferry.errors import InvalidSchema, LoadRefused
 from lakeferry.functions import paths, times
 from lakeferry.functions.verdicts import FAULTS
 from lakeferry.operators.declared import judge_lines
+from lakeferry.operators.keyed import tiled_join
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
 from lakeferry.session import BROADCAST_ROWS, concurrently, core_count, pin, read_pinned
@@ -36,6 +38,9 @@ from lakeferry.streaming.ledger import LEDGER_SCHEMA, Ledger
 _CHANGED = "changed_file"
 _LEAST_LOOK_UPS_PER_TASK = 1000
 
+# Up to this many copies of a file are written by the tasks that read it; more are spread by a shuffle.
+_FEW_DELIVERIES = 16
+
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -54,26 +59,34 @@ class LoadRules:
     tables: Collection[str] | None = None
 
 
+class Volume(NamedTuple):
+    """What a batch loads into one table."""
+
+    deliveries: int
+    most_per_file: int
+    lines: int
+
+
 @dataclass(frozen=True)
 class Batch:
-    """A decided batch. For each table that it loads, it has the schema and the number of loading deliveries."""
+    """A decided batch, with the schema and the volume of each table that it loads."""
 
     spark: SparkSession
     load_id: str
     folder: str
     schemas: Mapping[str, Schema]
-    load_counts: Mapping[str, int]
+    volumes: Mapping[str, Volume]
 
     @classmethod
     def from_json(cls, spark: SparkSession, text: str) -> Batch:
         saved = json.loads(text)
         schemas = {table: Schema.parse(schema) for table, schema in saved["schemas"].items()}
-        return cls(spark, **saved | {"schemas": schemas})
+        volumes = {table: Volume(*volume) for table, volume in saved["volumes"].items()}
+        return cls(spark, saved["load_id"], saved["folder"], schemas, volumes)
 
     def to_json(self) -> str:
         schemas = {table: schema.to_json() for table, schema in self.schemas.items()}
-        saved = {"load_id": self.load_id, "folder": self.folder, "schemas": schemas, "load_counts": self.load_counts}
-        return json.dumps(saved)
+        return json.dumps({"load_id": self.load_id, "folder": self.folder, "schemas": schemas, "volumes": self.volumes})
 
     def ledger(self) -> DataFrame:
         return read_pinned(self.spark, LEDGER_SCHEMA.struct_type(), f"{self.folder}/ledger")
@@ -91,14 +104,19 @@ class Batch:
     def _delivered(self, table: str, condition: Column, per_delivery: bool) -> DataFrame:
         columns = T.StructType().add("object_name", "string").add("line_text", "string").add("fault", "string")
         columns.add("record", self.schemas[table].struct_type())
-        loads = self.ledger().where((F.col("outcome") == "loaded") & (F.col("table_name") == table))
-        if not per_delivery:
-            loads = loads.groupBy("object_name").agg(F.min("window_start").alias("window_start"))
         lines = read_pinned(self.spark, columns, _lines_folder(self.folder, table)).where(condition)
-        loads = loads.select("object_name", F.col("window_start").alias(LOAD_WINDOW))
+        loads = self.ledger().where((F.col("outcome") == "loaded") & (F.col("table_name") == table))
+        volume, window = self.volumes[table], F.col("window_start").alias(LOAD_WINDOW)
         # Left to itself, Spark may broadcast the lines, which look small once compressed.
-        strategy = "broadcast" if self.load_counts[table] <= BROADCAST_ROWS else "merge"
-        return lines.join(loads.hint(strategy), "object_name")
+        strategy = "broadcast" if volume.deliveries <= BROADCAST_ROWS else "merge"
+        if not per_delivery:
+            return lines.join(_per_file(loads).select("object_name", window).hint(strategy), "object_name")
+        if volume.most_per_file <= _FEW_DELIVERIES:
+            return lines.join(loads.select("object_name", window).hint(strategy), "object_name")
+        row_no = F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("row_no")
+        sizes = _per_file(loads).selectExpr("object_name", "lines AS left_rows", "deliveries AS right_rows")
+        loads = loads.select("object_name", window, row_no)
+        return tiled_join(lines.select("*", row_no), loads, sizes.hint(strategy), "object_name", volume.lines)
 
 
 def decide(
@@ -115,8 +133,19 @@ def decide(
     counts = _count_lines(spark, [_lines_folder(folder, table) for table in schemas])
     ledger = _settle(deliveries, files.drop("table_name").join(counts, "object_name", "left"), refusals, rules)
     loaded = pin(ledger, f"{folder}/ledger").where(F.col("outcome") == "loaded")
-    loads = dict(sorted(loaded.groupBy("table_name").count().collect()))
-    return Batch(spark, load_id, folder, {table: schemas[table] for table in loads}, loads)
+    totals = _per_file(loaded).groupBy("table_name").agg(
+        F.sum("deliveries"), F.max("deliveries"), F.sum(F.col("deliveries") * F.col("lines"))
+    )
+    volumes = {table: Volume(*volume) for table, *volume in sorted(totals.collect())}
+    return Batch(spark, load_id, folder, {table: schemas[table] for table in volumes}, volumes)
+
+
+def _per_file(loads: DataFrame) -> DataFrame:
+    return loads.groupBy("table_name", "object_name").agg(
+        F.count("*").alias("deliveries"),
+        F.max(F.col("stored_rows") + F.col("unfit_lines")).alias("lines"),
+        F.min("window_start").alias("window_start"),
+    )
 
 
 def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:

@@ -12,8 +12,9 @@ from lakeferry.reports import landing, notifications, tables
 from lakeferry.session import no_rows, pin, small_table
 from lakeferry.sources import named_files
 from lakeferry.sources.inventory import Inventory
+from lakeferry.streaming.batches import LoadRules
 from tests.support.compare import plan_of
-from tests.support.stages import put
+from tests.support.stages import Landing, put
 
 ROWS = 60_000
 
@@ -72,6 +73,22 @@ def test_one_huge_file_is_read_by_many_tasks(spark, work):
     assert largest_share(named_files.read_lines(files, work.path("bucket"), tasks=8, range_bytes=10_000)) < 0.2
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, ROWS])
+def test_one_file_that_is_announced_very_often_is_written_by_many_tasks(work, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("lakeferry.streaming.batches.BROADCAST_ROWS", broadcast_rows)
+    stream = Landing(work)
+    stream.declare("t", id="INTEGER")
+    hot = stream.upload("hot/t", *({"id": number} for number in range(300)), "made-up damage")
+    stream.announce(*[hot] * 2000, stream.upload("t", {"id": -1}), stream.upload("empty/t"))
+    stream.run(rules=LoadRules(line_by_line=True))
+
+    stored = stream.loader().table("t").read()
+    assert dict(stored.groupBy("id").count().collect()) == dict.fromkeys(range(300), 2000) | {-1: 1}
+    assert stream.loader().quarantined().count() == 2000
+    per_writer = [row["count"] for row in stored.select(F.input_file_name().alias("f")).groupBy("f").count().collect()]
+    assert max(per_writer) < sum(per_writer) / 3
+
+
 def test_versions_of_one_key(rows):
     assert splits_hot_key(keyed.latest_rows(rows.withColumn("version", F.col("key") + 1), ["key"], "version"))
 
