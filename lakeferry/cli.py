@@ -16,7 +16,7 @@ from lakeferry.session import session_builder
 from lakeferry.sources.jdbc import Database, Query, Slices
 from lakeferry.sources.topic import Topic
 from lakeferry.streaming import maintenance
-from lakeferry.streaming.batches import LoadRules
+from lakeferry.streaming.decisions import LoadRules
 from lakeferry.streaming.loader import FileLoader
 from lakeferry.streaming.runs import catch_up
 
@@ -46,7 +46,7 @@ def jdbc_to_ndjson(spark: SparkSession, options: Namespace) -> None:
 
 def documents_to_ndjson(spark: SparkSession, options: Namespace) -> None:
     """Export one collection of a document store's dump as newline-delimited JSON."""
-    store = spark.read.load(options.store, options.store_format)
+    store = spark.read.load(options.store, options.store_format, **dict(options.store_option))
     documents.export_collection(store, options.collection, options.output, sharded=options.sharded)
 
 
@@ -101,6 +101,7 @@ def _parser() -> ArgumentParser:
     job = add_job(documents_to_ndjson)
     job.add_argument("--store", required=True, help="path of a table of collection_path, doc_id and doc_json")
     job.add_argument("--store-format", default="parquet")
+    job.add_argument("--store-option", **_KEY_VALUES, help="an option of the store's reader")
     job.add_argument("--collection", required=True)
     _add_output(job)
 

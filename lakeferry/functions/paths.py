@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TABLE_NAME = r"[A-Za-z][A-Za-z0-9_]*"
+_TABLE_NAME = r"[A-Za-z][A-Za-z0-9_]*"
+_GLOB_OPERATORS = {"*": ".*", "?": ".", "{": "(?:", ",": "|", "}": ")"}
 
 
 def file_name(path: Column | str) -> Column:
@@ -26,7 +29,19 @@ def extension(path: Column | str) -> Column:
 def is_safe_name(path: Column | str) -> Column:
     """Whether an untrusted name stays inside its bucket and has a base name fit for a table."""
     climbs = F.array_contains(F.split(path, "/"), "..")
-    return base_name(path).rlike(rf"^{TABLE_NAME}\z") & ~climbs
+    return base_name(path).rlike(rf"^{_TABLE_NAME}\z") & ~climbs
+
+
+def matches_glob(name: Column, glob: str) -> Column:
+    """Whether one path segment matches a glob of `*`, `?`, `[a-c]`, `{a,b}` and backslash escapes."""
+    regex, open_braces = "", 0
+    for token in re.findall(r"\\.|\[[^\]]+\]|.", glob, re.DOTALL):
+        if token in _GLOB_OPERATORS and (open_braces or token not in ",}"):
+            regex += _GLOB_OPERATORS[token]
+            open_braces += (token == "{") - (token == "}")
+        else:
+            regex += token.replace("[!", "[^", 1) if token.startswith("[") else rf"\x{{{ord(token[-1]):x}}}"
+    return name.rlike(rf"(?s)^{regex}\z")
 
 
 def decode_uri(uri: Column) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.errors import LoadRefused, require
+from lakeferry.frames import column_named
 from lakeferry.functions.sql import quoted
 from lakeferry.schema import is_required
-from lakeferry.session import column_named
 
 _FAMILIES = (
     (T.NumericType, T.BooleanType),

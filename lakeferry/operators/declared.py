@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.errors import require
+from lakeferry.frames import with_computed
 from lakeferry.functions.verdicts import FAULT_LIST, fault_name, verdict
 from lakeferry.schema import Schema
-from lakeferry.session import prepare, with_computed
+from lakeferry.session import prepare
 
 # Keeps the plan of one pass at a size that Spark analyzes quickly.
 _SCHEMAS_PER_PASS = 64

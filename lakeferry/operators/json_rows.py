@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.errors import require
+from lakeferry.frames import column_named, with_computed
 from lakeferry.functions import json_text
-from lakeferry.session import column_named, prepare, with_computed
+from lakeferry.session import prepare
 
 _FIELDS_KEY = ',"fields":'
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import column_named
 from lakeferry.operators.columns import same_values
-from lakeferry.session import column_named, core_count, prepare
+from lakeferry.session import core_count, prepare
 
 _ROWS_PER_BAND = 128
 _RESULT_ROWS_PER_TASK = 1_000_000

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.errors import require
+from lakeferry.frames import with_computed
 from lakeferry.functions import json_text, paths, times
-from lakeferry.session import prepare, with_computed
+from lakeferry.session import prepare
 
 
 @dataclass(frozen=True)

@@ -10,10 +10,10 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, refusing
+from lakeferry.frames import pin
 from lakeferry.operators import keyed
 from lakeferry.operators.columns import conform, same_values
 from lakeferry.operators.decrypt import decrypt_column, is_refused
-from lakeferry.session import pin
 from lakeferry.sinks.append import append_existing
 from lakeferry.sinks.tables import Table
 from lakeferry.sources.jdbc import Database, Query, read_query

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import pin, spread
 from lakeferry.operators.declared import judge_lines, typed_rows
 from lakeferry.operators.json_rows import rows_to_json
 from lakeferry.schema import Schema
-from lakeferry.session import concurrently, pin, spread
+from lakeferry.session import concurrently
 from lakeferry.sinks import ndjson
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import Table
@@ -87,10 +88,13 @@ def replay_quarantine(spark: SparkSession, schema_path: str, table: str, quarant
     held.rewrite(judged.where(F.col("fault").isNotNull()).select(*_QUARANTINE_COLUMNS))
 
 
-def export_with_schema(rows: DataFrame, folder: str, schema_path: str, schema: Schema | None = None) -> str:
-    """Export `rows` as shards, with a schema file under which they load again; returns their pattern."""
+def export_with_schema(
+    rows: DataFrame, path: str, schema_path: str, schema: Schema | None = None, *, sharded: bool = False
+) -> str:
+    """Export `rows` with a schema file under which they load again; returns the pattern of what was written."""
     text = (schema or Schema.of(rows.schema)).to_json()
+    # Spark allows column names that a schema file does not.
     Schema.parse(text)
-    ndjson.write_shards(rows_to_json(rows), folder)
+    (ndjson.write_shards if sharded else ndjson.write_file)(rows_to_json(rows), path)
     storage.write_text(rows.sparkSession, schema_path, text)
-    return f"{storage.escape_glob(folder)}/part-*"
+    return storage.escape_glob(path) + ("/part-*" if sharded else "")

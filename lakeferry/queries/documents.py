@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.frames import spread
 from lakeferry.functions import json_text
 from lakeferry.operators.json_rows import document_line, json_to_rows
 from lakeferry.plans import documents as jobs
 from lakeferry.queries.inputs import read_table
 from lakeferry.reports import documents as reports
-from lakeferry.session import scratch_folder, spread
+from lakeferry.session import scratch_folder
 from lakeferry.sources.documents import scan_documents
 from lakeferry.sources.text_files import read_file
 
@@ -49,7 +50,7 @@ def documents_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the collection `apps` as one file, and describe each line of that file."""
     path = f"{scratch_folder(spark, 'export')}/apps.json"
     jobs.export_collection(_store(spark, data_dir), "apps", path)
-    return json_to_rows(read_file(spark, path), strict=True).select(
+    return json_to_rows(spread(read_file(spark, path)), strict=True).select(
         "line_text",
         _json_keys(),
         json_text.string_field("row", "line_text", "title").alias("title"),

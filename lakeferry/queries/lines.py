@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.frames import spread
 from lakeferry.functions import json_text
 from lakeferry.operators import json_rows
 from lakeferry.operators.declared import judge_lines
@@ -12,7 +13,6 @@ from lakeferry.queries.inputs import LANDING, read_inventory, read_table
 from lakeferry.queries.notifications import IS_DATA_FILE_SQL, TABLE_NAME_SQL
 from lakeferry.reports import landing
 from lakeferry.reports.schemas import catalog_fields
-from lakeferry.session import spread
 
 DATA_FILES_SQL = f"SELECT *, {TABLE_NAME_SQL} AS table_name FROM bucket_objects WHERE {IS_DATA_FILE_SQL}"
 

@@ -6,11 +6,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.frames import read_pinned
 from lakeferry.functions import paths
 from lakeferry.operators import routing
 from lakeferry.queries.inputs import LANDING, read_inventory, read_table, recorded_topic
 from lakeferry.reports import notifications as reports
-from lakeferry.session import read_pinned, scratch_folder
+from lakeferry.session import scratch_folder
 from lakeferry.streaming.archive import to_folder
 from lakeferry.streaming.runs import catch_up
 

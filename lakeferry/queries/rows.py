@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import storage
+from lakeferry.frames import spread
 from lakeferry.operators import decrypt, json_rows
 from lakeferry.operators.keyed import nest
 from lakeferry.plans.files import export_with_schema, refresh_table
 from lakeferry.queries.inputs import Workspace, read_table
 from lakeferry.reports.tables import reconcile_copy
 from lakeferry.schema import Schema, with_required
-from lakeferry.session import scratch_folder, spread
+from lakeferry.session import scratch_folder
 from lakeferry.sinks import ndjson
 
 _ITEM_COLUMNS = ("l_linenumber", "l_partkey", "l_quantity", "l_shipdate")
@@ -57,7 +58,7 @@ FROM orders GROUP BY o_orderstatus
 
 def orders_export_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the orders, load them under a schema file, and total the loaded table by status."""
-    loaded = _export_and_load(spread(read_table(spark, data_dir, "orders")), key="o_orderkey")
+    loaded = _export_and_load(spread(read_table(spark, data_dir, "orders")), sharded=False)
     price = F.col("o_totalprice").try_cast("decimal(18, 2)")
     return loaded.groupBy("o_orderstatus").agg(
         F.count("*").alias("n_orders"), F.sum(price).cast("double").alias("total_price")
@@ -75,7 +76,7 @@ def orders_nested_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each order with its items nested in it, load that, and list the stored items."""
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_orderstatus")
     items = read_table(spark, data_dir, "lineitem").select(F.col("l_orderkey").alias("o_orderkey"), *_ITEM_COLUMNS)
-    loaded = _export_and_load(nest(orders, items, "o_orderkey", "items"), key="o_orderkey")
+    loaded = _export_and_load(nest(orders, items, "o_orderkey", "items"), sharded=True)
     counted = loaded.withColumn("item_count", F.size("items"))
     return counted.select("o_orderkey", "o_orderstatus", "item_count", F.inline_outer("items"))
 
@@ -103,10 +104,10 @@ def source_target_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_copy(source, target, key="user_id", version="updated_at")
 
 
-def _export_and_load(rows: DataFrame, key: str) -> DataFrame:
-    """`rows` as stored in a new table after the trip through JSON lines and a schema file."""
-    work = Workspace(rows.sparkSession)
+def _export_and_load(orders: DataFrame, sharded: bool) -> DataFrame:
+    """`orders` as stored in a new table after the trip through JSON lines and a schema file."""
+    work, schema = Workspace(orders.sparkSession), Schema.of(with_required(orders.schema, "o_orderkey"))
     table, schema_path = work.table("orders"), work.path("schema.json")
-    pattern = export_with_schema(rows, work.path("export"), schema_path, Schema.of(with_required(rows.schema, key)))
+    pattern = export_with_schema(orders, work.path("export"), schema_path, schema, sharded=sharded)
     refresh_table(work.spark, pattern, schema_path, table.name, work.temp_dir)
     return table.read()

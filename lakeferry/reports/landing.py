@@ -7,13 +7,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeferry.frames import pin, small_table, spread
 from lakeferry.functions.digests import bag_digest
 from lakeferry.functions.times import utc_day
 from lakeferry.functions.verdicts import fault_name
 from lakeferry.operators.declared import judge_by_table
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import pin, scratch_folder, small_table, spread
+from lakeferry.session import scratch_folder
 from lakeferry.sources.inventory import Inventory
 
 # 2^14 registers give a standard error of 0.8 percent, and exact counts while there are few values.

@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.frames import column_named, no_rows
 from lakeferry.functions.json_text import row_json
 from lakeferry.functions.times import utc_day
 from lakeferry.operators.columns import same_values
 from lakeferry.operators.decrypt import is_refused
 from lakeferry.schema import Field, Schema, dotted
-from lakeferry.session import column_named, no_rows, prepare
+from lakeferry.session import prepare
 from lakeferry.sinks.tables import LOAD_FILE, Table
 
 _SERVER_ERROR = 500

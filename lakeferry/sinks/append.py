@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from lakeferry import storage
 from lakeferry.errors import refusing
+from lakeferry.frames import pin
 from lakeferry.operators.columns import conform
-from lakeferry.session import pin
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LINEAGE, LOAD_ID
 

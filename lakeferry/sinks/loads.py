@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, SchemaConflict
+from lakeferry.frames import can_broadcast, no_rows
 from lakeferry.functions.sql import literal
 from lakeferry.operators.columns import same_values
 from lakeferry.schema import Schema, dotted
-from lakeferry.session import no_rows, prepare
+from lakeferry.session import prepare
 from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, Table, write_folder
 
 TARGET_FILE_BYTES = 256 << 20
@@ -63,12 +64,12 @@ class LoadTable(Table):
         if self._is_declared_as(schema):
             return
         columns = T.StructType([*schema.struct_type(), *_LINEAGE_COLUMNS])
-        if self.exists():
-            self._publish(
-                columns, self.loads() if self.partition_columns() else {"initial": self.details()["Location"]}
-            )
-        else:
+        if not self.exists():
             self._create(self.sql_name, columns, self.home(), _PARTITIONS)
+        elif self.partition_columns():
+            self._publish(columns, self.loads())
+        else:
+            self._publish(columns, {"initial": self.details()["Location"]})
 
     def add(self, load_id: str, rows: DataFrame, *, overwrite: bool = False) -> None:
         """Store `rows` as one load. If the table has that load, it is kept, or replaced with `overwrite`."""
@@ -99,6 +100,8 @@ class LoadTable(Table):
             return
         prepare(self.spark)
         incoming = rows.select(*keys).distinct().alias("incoming")
+        if loads and can_broadcast(incoming):
+            incoming = F.broadcast(incoming)
 
         def among_incoming(stored: DataFrame, how: str) -> DataFrame:
             return stored.alias("stored").join(incoming, same_values("stored", "incoming", list(keys)), how)
@@ -109,7 +112,8 @@ class LoadTable(Table):
             return
         stored = self._rows_of(touched)
         merged = combine(among_incoming(stored, "left_semi").select(*rows.columns).unionByName(rows))
-        after = among_incoming(stored, "left_anti").unionByName(merged.withColumn(LOAD_ID, F.lit(load_id)), True)
+        untouched = among_incoming(stored, "left_anti")
+        after = untouched.unionByName(merged.withColumn(LOAD_ID, F.lit(load_id)), allowMissingColumns=True)
         self._write_loads(after, replaces=touched, keeps=[load_id])
 
     def compact(self, is_settled: Callable[[str], bool], file_bytes: int = TARGET_FILE_BYTES) -> int:

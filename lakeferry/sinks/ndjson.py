@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakeferry import storage
 from lakeferry.errors import refusing
+from lakeferry.frames import small_table
 from lakeferry.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _COPY_BUFFER_BYTES = 8 << 20
-_ONE_WRITER_BYTES = 64 << 20
+_MOUNTED = "file:"
 
 
 def write_file(lines: DataFrame, path: str) -> None:
@@ -59,11 +60,11 @@ def _join_shards(spark: SparkSession, staging: str) -> str:
     first, *others = shards
     if not others or storage.concatenate(spark, first, others):
         return first
-    if joined.startswith("file:") and sum(shards.values()) > _ONE_WRITER_BYTES:
+    if joined.startswith(_MOUNTED):
         copies = [(shard, joined, offset) for shard, offset in zip(shards, accumulate(shards.values(), initial=0))]
-        spark.createDataFrame(copies, "shard string, target string, offset long").foreach(_copy_into_place)
+        small_table(spark, copies, "shard string, target string, offset long").foreach(_copy_into_place)
         return joined
-    # Small output needs no more than one writer, and a store without either ability allows no more.
+    # A store that can neither join objects nor write at an offset takes one object from one writer.
     spark.read.text(storage.escape_glob(f"{staging}/shards"), lineSep="\n").coalesce(1).write.text(joined, "none")
     return next(iter(_shards(spark, joined)))
 
@@ -75,7 +76,7 @@ def _shards(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def _copy_into_place(copy: Row) -> None:
     """Write a shard at its offset in a file on a shared mount. A retry writes the same bytes again."""
-    descriptor = os.open(copy.target.removeprefix("file:"), os.O_WRONLY | os.O_CREAT, 0o666)
-    with open(descriptor, "wb") as target, open(copy.shard.removeprefix("file:"), "rb") as shard:
+    descriptor = os.open(copy.target.removeprefix(_MOUNTED), os.O_WRONLY | os.O_CREAT, 0o666)
+    with open(descriptor, "wb") as target, open(copy.shard.removeprefix(_MOUNTED), "rb") as shard:
         target.seek(copy.offset)
         shutil.copyfileobj(shard, target, _COPY_BUFFER_BYTES)

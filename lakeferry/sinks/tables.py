@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, MissingTable, refusing
+from lakeferry.frames import read_pinned
 from lakeferry.functions.sql import literal, quoted
-from lakeferry.session import read_pinned, scratch_folder
+from lakeferry.session import scratch_folder
 
 # Columns that say where a row came from. They are not part of a table's declared schema.
 # The Hive metastore cannot filter on a partition column whose name starts with an underscore.

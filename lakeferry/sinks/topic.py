@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import small_table
 from lakeferry.operators.routing import Watch
-from lakeferry.session import small_table
 from lakeferry.sources.topic import UPLOAD_FINISHED, Topic
 
 

@@ -9,16 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.json_text import parse_object
-from lakeferry.session import prepare, with_computed
+from lakeferry.frames import with_computed
+from lakeferry.functions.json_text import parse_object, row_json
+from lakeferry.session import prepare
 
 
 def scan_documents(store: DataFrame, collection: str | None = None) -> DataFrame:
     """The documents of exactly the path `collection`, or of the whole store, with their parsed `fields`.
 
-    A row whose text is not a JSON object is no document.
+    `doc_json` is text, or a struct, map or VARIANT as a store's connector may give it. A row in
+    which it is not a JSON object is no document.
     """
     prepare(store.sparkSession)
+    if dict(store.dtypes)["doc_json"] != "string":
+        store = store.withColumn("doc_json", row_json(F.col("doc_json")))
     if collection is not None:
         store = store.where(F.col("collection_path") == collection)
     return with_computed(store, fields=parse_object("doc_json")).where(F.col("fields").isNotNull())

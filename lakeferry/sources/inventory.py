@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.errors import InvalidSchema
+from lakeferry.frames import can_broadcast, pin, small_table, spread
 from lakeferry.functions import paths
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import can_broadcast, core_count, pin, prepare, small_table, spread
+from lakeferry.session import core_count, prepare
 from lakeferry.sources import named_files
 
 # Schemas shape the plan, so they are the one thing that is collected. This bounds how many.

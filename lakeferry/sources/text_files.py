@@ -1,23 +1,29 @@
-"""Read every file that matches a pattern as raw lines."""
+"""Read every file that matches a pattern as raw lines.
+
+Spark's text reader does the work wherever it can. But it skips names that start with `_` or `.`
+without a word, and fails at a colon in any name that it lists. A pattern that meets such a name is
+matched and read through `named_files` instead.
+"""
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import no_rows
 from lakeferry.functions.paths import decode_uri
-from lakeferry.session import no_rows, prepare, small_table
+from lakeferry.session import prepare
 from lakeferry.sources import named_files
 
 # What writers leave beside their output; it is never data.
-_MARKER_FILE = re.compile(r"_SUCCESS|\..*\.crc")
-_FILE_SYSTEM_ROOT = re.compile(r"[^/]*(?://[^/]*)?/")
+_MARKER_FILE = r"(^|/)(_SUCCESS|\.[^/]*\.crc)$"
+_HIDDEN_FILE = r"/[_.][^/]*$"
+_FILE_SYSTEM_ROOT = r"[^/]*(?://[^/]*)?/"
 
 
 def read_pattern(
@@ -29,14 +35,17 @@ def read_pattern(
     a compression format, such as `.gz`, is decompressed. Names are absolute, or relative to the
     folder `relative_to`. Raises `LoadRefused` if nothing matches, unless that is allowed.
     """
-    parts = [
-        part for part in (_scan_visible(prepare(spark), pattern), _read_hidden(spark, pattern)) if part is not None
-    ]
-    if not parts:
-        if allow_no_match:
-            return no_rows(spark, "object_name string, line_text string")
+    pattern = storage.qualified(prepare(spark), pattern)
+    try:
+        lines = _read_by_name(spark, pattern) if _matches_hidden_file(spark, pattern) else _scan(spark, pattern)
+    except IllegalArgumentException as error:
+        if "URISyntaxException" not in str(error):
+            raise
+        lines = _read_by_name(spark, pattern)
+    if lines is None and not allow_no_match:
         raise LoadRefused(f"no file matches {pattern}")
-    lines = reduce(DataFrame.union, parts)
+    if lines is None:
+        return no_rows(spark, "object_name string, line_text string")
     if relative_to is None:
         return lines
     prefix = storage.qualified(spark, relative_to).removesuffix("/") + "/"
@@ -56,8 +65,7 @@ def read_partitioned(spark: SparkSession, folder: str, column: str, data_type: s
     return prepare(spark).read.schema(schema).text(storage.escape_glob(folder), lineSep="\n")
 
 
-def _scan_visible(spark: SparkSession, pattern: str) -> DataFrame | None:
-    """The lines of the matching files that Spark's reader sees; None if there is no such file."""
+def _scan(spark: SparkSession, pattern: str) -> DataFrame | None:
     try:
         scan = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
@@ -65,7 +73,7 @@ def _scan_visible(spark: SparkSession, pattern: str) -> DataFrame | None:
             raise
         return None
     # Spark also lists what lies inside a folder that matches. Such files have more slashes than the pattern.
-    slashes = storage.qualified(spark, pattern).count("/")
+    slashes = pattern.count("/")
     if all(path.replace(":///", ":/").count("/") > slashes for path in scan._jdf.inputFiles()):
         return None
     uri = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
@@ -73,29 +81,21 @@ def _scan_visible(spark: SparkSession, pattern: str) -> DataFrame | None:
     return matching.select(decode_uri(uri).alias("object_name"), F.col("value").alias("line_text"))
 
 
-def _read_hidden(spark: SparkSession, pattern: str) -> DataFrame | None:
-    paths = _hidden_matches(spark, pattern)
-    if not paths:
+def _read_by_name(spark: SparkSession, pattern: str) -> DataFrame | None:
+    root = re.match(_FILE_SYSTEM_ROOT, pattern)[0]
+    files = named_files.find(spark, root, pattern.removeprefix(root)).where(~F.col("object_name").rlike(_MARKER_FILE))
+    if files.isEmpty():
         return None
-    root = _FILE_SYSTEM_ROOT.match(paths[0])[0]
-    names = small_table(spark, [(path.removeprefix(root),) for path in paths], "object_name string")
-    lines = named_files.unchanged(named_files.read_lines(named_files.look_up(names, root), root, keep_empty=True))
+    lines = named_files.unchanged(named_files.read_lines(files, root, keep_empty=True))
     return lines.select(F.concat(F.lit(root), "object_name").alias("object_name"), "line_text")
 
 
-def _hidden_matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching files whose name starts with `_` or `.`, which Spark's reader skips without a word."""
-    folder, slash, leaf = pattern.rpartition("/")
+def _matches_hidden_file(spark: SparkSession, pattern: str) -> bool:
+    """Ask only for the matches that may be hidden, since all matches could be millions."""
+    folder, _, leaf = pattern.rpartition("/")
     candidates = [leaf] if leaf.startswith(("_", ".", "[", "{")) else []
     if leaf.startswith(("*", "?")):
         candidates = ["[_.]" + leaf.removeprefix("?")]
         candidates += [leaf.lstrip("*")] if leaf.lstrip("*") not in ("", leaf) else []
-    found = {}
-    for candidate in candidates:
-        found |= storage.matching_files(spark, folder + slash + candidate)
-    names = {path: path.rpartition("/")[2] for path, length in found.items() if length}
-    return [path for path, name in names.items() if _is_hidden(name) and not _MARKER_FILE.fullmatch(name)]
-
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+    paths = (path for candidate in candidates for path in storage.matching_files(spark, f"{folder}/{candidate}"))
+    return any(re.search(_HIDDEN_FILE, path) and not re.search(_MARKER_FILE, path) for path in paths)

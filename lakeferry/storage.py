@@ -62,11 +62,10 @@ def children(spark: SparkSession, folder: str) -> dict[str, int]:
     return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in entries))
 
 
-def matching_files(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The absolute path and length of each file that matches `pattern`."""
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths of the files that match `pattern`."""
     system, location = _resolve(spark, pattern)
-    entries = system.globStatus(location) or ()
-    return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
+    return [entry.getPath().toString() for entry in system.globStatus(location) or () if entry.isFile()]
 
 
 class Usage(NamedTuple):

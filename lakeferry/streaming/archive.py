@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakeferry.frames import read_pinned
 from lakeferry.functions.paths import is_safe_name
 from lakeferry.functions.times import utc_day
 from lakeferry.operators.routing import Watch, filter_notifications
-from lakeferry.session import core_count, read_pinned
+from lakeferry.session import core_count
 from lakeferry.sources import named_files
 from lakeferry.sources.topic import MESSAGE_SCHEMA
 

@@ -1,18 +1,9 @@
-"""Decide what one batch of notifications loads, without changing any table.
-
-Buckets change while a job runs, so each look at them is written to a folder once and everything
-later is derived from that folder:
-
-    deliveries   one row per notification, parsed and routed
-    files        one row per distinct file to load, with the version that was found
-    lines/TABLE  per table: the typed or refused lines of those files, each file read once
-    ledger       one row per notification, with its outcome
-"""
+"""A batch of notifications once it is decided: its ledger rows, and the rows it adds to each table."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,45 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry import storage
-from lakeferry.errors import InvalidSchema, LoadRefused
-from lakeferry.functions import paths, times
-from lakeferry.functions.verdicts import FAULTS
-from lakeferry.operators.declared import judge_lines
+from lakeferry.frames import BROADCAST_ROWS, read_pinned
 from lakeferry.operators.keyed import tiled_join
-from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
-from lakeferry.session import BROADCAST_ROWS, concurrently, core_count, pin, read_pinned
-from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LOAD_FILE, LOAD_WINDOW
-from lakeferry.sources import named_files
-from lakeferry.sources.schema_files import read_schema
-from lakeferry.streaming.ledger import LEDGER_SCHEMA, Ledger
-
-_CHANGED = "changed_file"
-_LEAST_LOOK_UPS_PER_TASK = 1000
+from lakeferry.streaming.ledger import LEDGER_SCHEMA
 
 # Up to this many copies of a file are written by the tasks that read it; more are spread by a shuffle.
 _FEW_DELIVERIES = 16
 
 
-@dataclass(frozen=True)
-class LoadRules:
-    """Which notifications lead to a load.
-
-    `window_minutes`: the size of the windows of publish time that stored rows are labelled with.
-    `line_by_line`: store the lines that fit and quarantine the rest, instead of refusing their file.
-    `once`: load a file name only once, instead of once per delivery.
-    `event_types`, `tables`: if given, skip notifications of other events, or for other tables.
-    """
-
-    window_minutes: int = 60
-    line_by_line: bool = False
-    once: bool = False
-    event_types: Collection[str] | None = None
-    tables: Collection[str] | None = None
-
-
 class Volume(NamedTuple):
     """What a batch loads into one table."""
 
@@ -89,7 +51,7 @@ class Batch:
         return json.dumps({"load_id": self.load_id, "folder": self.folder, "schemas": schemas, "volumes": self.volumes})
 
     def ledger(self) -> DataFrame:
-        return read_pinned(self.spark, LEDGER_SCHEMA.struct_type(), f"{self.folder}/ledger")
+        return read_pinned(self.spark, LEDGER_SCHEMA.struct_type(), ledger_folder(self.folder))
 
     def rows(self, table: str, *, per_delivery: bool = True) -> DataFrame:
         """A table's typed rows with their file and window: once per delivery, or else once per file."""
@@ -104,7 +66,7 @@ class Batch:
     def _delivered(self, table: str, condition: Column, per_delivery: bool) -> DataFrame:
         columns = T.StructType().add("object_name", "string").add("line_text", "string").add("fault", "string")
         columns.add("record", self.schemas[table].struct_type())
-        lines = read_pinned(self.spark, columns, _lines_folder(self.folder, table)).where(condition)
+        lines = read_pinned(self.spark, columns, lines_folder(self.folder, table)).where(condition)
         loads = self.ledger().where((F.col("outcome") == "loaded") & (F.col("table_name") == table))
         volume, window = self.volumes[table], F.col("window_start").alias(LOAD_WINDOW)
         # Left to itself, Spark may broadcast the lines, which look small once compressed.
@@ -119,25 +81,21 @@ class Batch:
         return tiled_join(lines.select("*", row_no), loads, sizes.hint(strategy), "object_name", volume.lines)
 
 
-def decide(
-    spark: SparkSession, announcements: DataFrame, watch: Watch, rules: LoadRules, load_id: str, folder: str
-) -> Batch:
-    """Read and check the files that parsed notifications announce, writing the findings to `folder`."""
-    routed = _route(announcements, watch, rules)
-    routed.write.parquet(f"{folder}/deliveries")
-    # A stream hands over its batch in a session of its own, which may have adaptive execution off.
-    deliveries = read_pinned(spark, routed.schema, f"{folder}/deliveries")
-    files = pin(_find_files(deliveries, watch, rules), f"{folder}/files")
-    schemas, refusals = _judge_files(files, watch, folder)
+def lines_folder(folder: str, table: str) -> str:
+    return f"{folder}/lines/{table}"
+
 
-    counts = _count_lines(spark, [_lines_folder(folder, table) for table in schemas])
-    ledger = _settle(deliveries, files.drop("table_name").join(counts, "object_name", "left"), refusals, rules)
-    loaded = pin(ledger, f"{folder}/ledger").where(F.col("outcome") == "loaded")
-    totals = _per_file(loaded).groupBy("table_name").agg(
-        F.sum("deliveries"), F.max("deliveries"), F.sum(F.col("deliveries") * F.col("lines"))
+def ledger_folder(folder: str) -> str:
+    return f"{folder}/ledger"
+
+
+def measure(ledger: DataFrame) -> dict[str, Volume]:
+    """The volume of each table that a batch's ledger rows load."""
+    files = _per_file(ledger.where(F.col("outcome") == "loaded"))
+    totals = files.groupBy("table_name").agg(
+        F.sum("deliveries"), F.max("deliveries"), F.expr("sum(deliveries * lines)")
     )
-    volumes = {table: Volume(*volume) for table, *volume in sorted(totals.collect())}
-    return Batch(spark, load_id, folder, {table: schemas[table] for table in volumes}, volumes)
+    return {table: Volume(*volume) for table, *volume in sorted(totals.collect())}
 
 
 def _per_file(loads: DataFrame) -> DataFrame:
@@ -146,136 +104,3 @@ def _per_file(loads: DataFrame) -> DataFrame:
         F.max(F.col("stored_rows") + F.col("unfit_lines")).alias("lines"),
         F.min("window_start").alias("window_start"),
     )
-
-
-def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
-    """Settle what the notification alone can settle; `outcome` stays null where its file must be seen."""
-    table = paths.base_name("object_name")
-    reasons = [watch.skip_reason()]
-    if rules.event_types is not None:
-        reasons.append(F.when(F.col("event_type").isin(*rules.event_types), None).otherwise("other_event"))
-    if rules.tables is not None:
-        reasons.append(F.when(~table.isin(*rules.tables), "other_table"))
-    reason, is_malformed = F.coalesce(*reasons), F.col("object_name").isNull()
-    outcome = (
-        F.when(is_malformed, "malformed")
-        .when(reason.isNotNull(), "skipped")
-        .when(~paths.is_safe_name("object_name"), "unsafe_name")
-    )
-    return announcements.select(
-        F.monotonically_increasing_id().alias("delivery_no"),
-        "message_id",
-        "publish_time",
-        times.window_start("publish_time", rules.window_minutes).alias("window_start"),
-        "object_name",
-        F.when(reason.isNull(), table).alias("table_name"),
-        outcome.alias("outcome"),
-        F.when(is_malformed, F.col("payload")).otherwise(reason).alias("detail"),
-    )
-
-
-def _find_files(deliveries: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
-    spark = deliveries.sparkSession
-    unsettled = deliveries.where(F.col("outcome").isNull())
-    files = unsettled.groupBy("object_name", "table_name").agg(F.min("delivery_no").alias("first_delivery"))
-    if rules.once:
-        known = Ledger(spark, watch.dataset).loaded().join(files, "object_name", "left_semi")
-        known = known.select("object_name", F.lit(True).alias("was_loaded")).distinct()
-        files = files.join(known, "object_name", "left")
-    else:
-        files = files.withColumn("was_loaded", F.lit(None).cast("boolean"))
-    files = files.withColumns(
-        {
-            "has_schema": paths.file_name("object_name").isin(_schema_files(spark, watch)),
-            "wanted_name": F.when(F.col("was_loaded").isNull(), F.col("object_name")),
-        }
-    )
-    # Each row costs a request to the store, which Spark's sizing by bytes does not see.
-    files = files.repartition(min(core_count(spark), unsettled.count() // _LEAST_LOOK_UPS_PER_TASK + 1), "object_name")
-    return named_files.look_up(files, watch.bucket_path, "wanted_name").drop("wanted_name")
-
-
-def _judge_files(files: DataFrame, watch: Watch, folder: str) -> tuple[dict[str, Schema], dict[str, LoadRefused]]:
-    """Write the judged lines of each table. Returns the schemas used, and why other tables have none."""
-    spark = files.sparkSession
-    readable = files.where(F.col("file_bytes").isNotNull() & F.col("has_schema"))
-    schemas, refusals = {}, {}
-
-    def judge_table(workload: T.Row) -> None:
-        table, file_count, total_bytes = workload
-        try:
-            schema = read_schema(spark, f"{watch.bucket_path}{watch.schema_folder}{_schema_file(watch, table)}")
-            LoadTable.named_after(spark, watch.dataset, table).check(schema)
-        except LoadRefused as refusal:
-            refusals[table] = refusal
-            return
-        tasks = named_files.task_count(file_count, total_bytes, core_count(spark))
-        own_files = readable.where(F.col("table_name") == table).select("object_name", "file_bytes", "modified_ns")
-        judged = judge_lines(named_files.read_lines(own_files, watch.bucket_path, tasks), schema)
-        judged.select(
-            "object_name",
-            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
-            F.when(F.col("line_text").isNull(), _CHANGED).otherwise(F.col("fault")).alias("fault"),
-            "record",
-        ).write.parquet(_lines_folder(folder, table))
-        schemas[table] = schema
-
-    # This has one row per schema file at most.
-    concurrently(spark, judge_table, readable.groupBy("table_name").agg(F.count("*"), F.sum("file_bytes")).collect())
-    return schemas, refusals
-
-
-def _count_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Per file: its lines that fit and that do not, and the gravest finding among them."""
-    findings = F.lit([_CHANGED, *FAULTS])
-    lines = read_pinned(spark, "object_name string, fault string", *folders)
-    return lines.groupBy("object_name").agg(
-        F.count_if(F.col("fault").isNull()).alias("fit_lines"),
-        F.count("fault").alias("unfit_lines"),
-        F.get(findings, F.min(F.array_position(findings, F.col("fault"))).cast("int") - 1).alias("finding"),
-    )
-
-
-def _settle(
-    deliveries: DataFrame, files: DataFrame, refusals: Mapping[str, LoadRefused], rules: LoadRules
-) -> DataFrame:
-    """The batch's ledger rows."""
-    table = F.col("table_name")
-    invalid = [name for name, refusal in refusals.items() if isinstance(refusal, InvalidSchema)]
-    verdict = (
-        F.when(F.col("was_loaded"), "already_loaded")
-        .when(F.col("file_bytes").isNull(), "missing_file")
-        .when(~F.col("has_schema"), "no_schema")
-        .when(table.isin(invalid), "bad_schema")
-        .when(table.isin(list(refusals)), "schema_conflict")
-        .when(F.col("finding") == _CHANGED, _CHANGED)
-        .when(F.col("finding").isNotNull() & F.lit(not rules.line_by_line), "bad_lines")
-        .when((F.col("delivery_no") != F.col("first_delivery")) & F.lit(rules.once), "already_loaded")
-        .otherwise("loaded")
-    )
-    reasons = [F.when(table == name, str(refusal)) for name, refusal in refusals.items()]
-    judged = deliveries.where(F.col("outcome").isNull()).join(files, "object_name")
-    judged = judged.withColumns(
-        {"outcome": verdict, "detail": F.when(F.col("file_bytes").isNotNull(), F.coalesce(*reasons, "finding"))}
-    )
-    return (
-        judged.unionByName(deliveries.where(F.col("outcome").isNotNull()), allowMissingColumns=True)
-        .withColumn("stored_rows", F.when(F.col("outcome") == "loaded", F.col("fit_lines")))
-        .fillna(0, ["stored_rows", "unfit_lines"])
-        .select(*LEDGER_SCHEMA.names)
-    )
-
-
-def _schema_file(watch: Watch, table: str) -> str:
-    return f"{table}.{watch.extension}" if watch.extension else table
-
-
-def _schema_files(spark: SparkSession, watch: Watch) -> list[str]:
-    """The names in the schema folder that are some table's schema file."""
-    folder, _, prefix = f"{watch.bucket_path}{watch.schema_folder}".rpartition("/")
-    names = [name.removeprefix(prefix) for name in storage.children(spark, folder) if name.startswith(prefix)]
-    return [name for name in names if "\\" not in name and name == _schema_file(watch, name.partition(".")[0])]
-
-
-def _lines_folder(folder: str, table: str) -> str:
-    return f"{folder}/lines/{table}"

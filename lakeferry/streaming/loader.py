@@ -18,7 +18,8 @@ from lakeferry.session import concurrently, prepare
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LOAD_WINDOW
 from lakeferry.sources.topic import UPLOAD_FINISHED, Topic
-from lakeferry.streaming.batches import Batch, LoadRules, decide
+from lakeferry.streaming.batches import Batch
+from lakeferry.streaming.decisions import LoadRules, decide
 from lakeferry.streaming.ledger import LEDGER_SCHEMA, QUARANTINE_SCHEMA, Ledger, load_id_of, own_table
 from lakeferry.streaming.runs import for_each_load
 

@@ -138,7 +138,7 @@ def _bucket() -> dict[str, list[dict]]:
         ("landing", "in/data/4/u/api_events.json"): [_event(4, '"zone":"z"')],
         ("landing", "in/data/5/u/api_events.json/api_events.json"): [_event(5)],
         ("landing", "in/data/6/u/api_events.json"): [],
-        ("landing", "at/data/09:05/quotas.json"): ['{"user_id":1}', '{"user_id":"1","plan":""}'],
+        ("landing", "in/data/7/09:05/quotas.json"): ['{"user_id":1}', '{"user_id":"1","plan":""}'],
         ("landing", "in/data/blank/quotas.json"): [" "],
         ("landing", "in/data/none/devices.json"): [],
         ("landing", "in/data/x\\cities.json"): cities,

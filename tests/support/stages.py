@@ -10,10 +10,10 @@ from itertools import count
 
 from pyspark.sql import SparkSession
 
+from lakeferry.frames import small_table
 from lakeferry.operators.routing import Watch
 from lakeferry.queries.inputs import Workspace
 from lakeferry.schema import Schema
-from lakeferry.session import small_table
 from lakeferry.sources.jdbc import Database
 from lakeferry.sources.topic import MESSAGE_SCHEMA, UPLOAD_FINISHED, Topic
 from lakeferry.streaming.loader import FileLoader

@@ -3,8 +3,8 @@ from __future__ import annotations
 import pytest
 
 from lakeferry.cli import main
+from lakeferry.frames import small_table
 from lakeferry.schema import Schema
-from lakeferry.session import small_table
 from tests.support.compare import assert_rows
 from tests.support.stages import EmbeddedDatabase, Landing, put
 

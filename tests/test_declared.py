@@ -12,12 +12,12 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from lakeferry.errors import LoadRefused, refusing
+from lakeferry.frames import small_table
 from lakeferry.functions import plain_lines
 from lakeferry.functions.verdicts import FAULTS
 from lakeferry.operators.declared import judge_by_table, judge_lines, typed_rows
 from lakeferry.operators.json_rows import rows_to_json
 from lakeferry.schema import LEAF_TYPES, MODES, Field, Schema
-from lakeferry.session import small_table
 from tests.support import plain
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.odd_tables import INVOICE_VALUES

@@ -10,9 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lakeferry.errors import LoadRefused, refusing
+from lakeferry.frames import small_table
 from lakeferry.operators.decrypt import decrypt_column
 from lakeferry.queries import rows as queries
-from lakeferry.session import small_table
 from tests.support import plain
 from tests.support.compare import assert_rows
 

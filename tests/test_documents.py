@@ -6,10 +6,10 @@ import pytest
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import small_table
 from lakeferry.plans import documents
 from lakeferry.queries.inputs import read_table
 from lakeferry.schema import Schema
-from lakeferry.session import small_table
 from tests.support import plain
 from tests.support.compare import assert_rows, local, plan_of, rows_of
 from tests.support.odd_tables import at
@@ -37,6 +37,13 @@ def test_the_collection_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(collection_path,cities)" in plan_of(cities)
 
 
+@pytest.mark.parametrize("document", ["parse_json(doc_json)", "from_json(doc_json, 'day int, gone string')"])
+def test_a_dump_may_hold_parsed_documents(spark, work, document):
+    store = store_of(spark, 1).selectExpr("collection_path", f"{document} AS doc_json")
+    documents.export_collection(store, "cities", work.path("cities.json"))
+    assert local(work.path("cities.json")).read_text() == '{"day":1}\n'
+
+
 def test_an_unknown_collection_gives_an_empty_file(spark, work):
     documents.export_collection(store_of(spark, 1), "Cities", work.path("cities.json"))
     assert local(work.path("cities.json")).read_bytes() == b""

@@ -8,8 +8,8 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from lakeferry.errors import LoadRefused, refusing
+from lakeferry.frames import small_table
 from lakeferry.operators.json_rows import document_line, json_to_rows, rows_to_json
-from lakeferry.session import small_table
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.errors import LoadRefused, refusing
+from lakeferry.frames import small_table
 from lakeferry.functions import paths
 from lakeferry.operators import routing
-from lakeferry.session import small_table
 from lakeferry.sources.topic import from_kafka
 from tests.support.compare import assert_rows, plan_of
 from tests.support.odd_tables import at

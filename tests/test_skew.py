@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import no_rows, pin, small_table
 from lakeferry.operators import keyed
 from lakeferry.operators.routing import Watch
 from lakeferry.reports import landing, notifications, tables
-from lakeferry.session import no_rows, pin, small_table
 from lakeferry.sources import named_files
 from lakeferry.sources.inventory import Inventory
-from lakeferry.streaming.batches import LoadRules
+from lakeferry.streaming.decisions import LoadRules
 from tests.support.compare import plan_of
 from tests.support.stages import Landing, put
 
@@ -60,7 +60,7 @@ def inventory_of(files, lines) -> Inventory:
 
 @pytest.mark.parametrize("broadcast_rows", [ROWS - 1, ROWS])
 def test_the_lines_of_one_huge_file_are_judged_by_many_tasks(rows, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("lakeferry.session.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("lakeferry.frames.BROADCAST_ROWS", broadcast_rows)
     inventory = inventory_of(rows, rows.toDF("line_no", "object_id", "line_text"))
     lines = inventory.lines_of(inventory.objects)
     assert lines.count() == ROWS and largest_share(lines) < 0.2

@@ -6,17 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import small_table
 from lakeferry.plans import cleanup
 from lakeferry.reports import landing as landing_reports
 from lakeferry.reports import tables as table_reports
-from lakeferry.session import small_table
 from lakeferry.sinks.append import append_existing
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.topic import announce
 from lakeferry.sources import named_files
 from lakeferry.sources.inventory import Inventory
 from lakeferry.streaming import archive, maintenance, monitors
-from lakeferry.streaming.batches import LoadRules
+from lakeferry.streaming.decisions import LoadRules
 from lakeferry.streaming.loader import Upsert
 from lakeferry.streaming.runs import catch_up
 from tests.support.compare import assert_rows, local

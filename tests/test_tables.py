@@ -7,9 +7,9 @@ from decimal import Decimal
 import pytest
 
 from lakeferry.errors import InvalidSchema, LoadRefused, SchemaConflict
+from lakeferry.frames import small_table
 from lakeferry.plans import cleanup, files
 from lakeferry.schema import Schema, with_required
-from lakeferry.session import small_table
 from lakeferry.sinks.append import append_existing
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import Table, create_dataset
