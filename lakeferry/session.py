@@ -38,10 +38,12 @@ def session_builder(app_name: str = "lakeferry") -> SparkSession.Builder:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a running session, and two better defaults where nothing is set."""
+    """Apply `REQUIRED_SETTINGS` to a running session, and better defaults where nothing is set."""
     defaults = {
         # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Typing JSON costs far more per byte than a scan does, so a task can take many more small files.
+        "spark.sql.files.openCostInBytes": "512k",
         # Spark would start a task for every single path that a pattern matches.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
     }
