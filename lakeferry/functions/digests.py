@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LANES, _HEX_DIGITS_PER_LANE = 3, 15
+_LANES = 3
 
 
 def bag_digest(text: Column | str) -> Column:
     """An aggregate that is equal for groups that hold the same texts equally often.
 
-    It adds up 180 bits of each text's SHA-256. Sums combine before the shuffle, so a huge group
-    is never gathered or sorted, and different groups agree only by a negligible chance.
+    It folds each text's SHA-256 into three 64-bit numbers and adds those up. Sums combine before the
+    shuffle, so a huge group is never gathered or sorted. Different groups agree only by a negligible chance.
     """
     digest = F.sha2(text, 256)
-    lanes = (F.substring(digest, 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE) for lane in range(_LANES))
-    sums = (F.sum(F.conv(lane, 16, 10).cast("long").cast("decimal(28, 0)")) for lane in lanes)
+    sums = (F.sum(F.xxhash64(F.lit(lane), digest).cast("decimal(28, 0)")) for lane in range(_LANES))
     return F.struct(F.count("*").alias("text_count"), *(total.alias(f"sum{n}") for n, total in enumerate(sums)))

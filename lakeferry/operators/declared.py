@@ -41,27 +41,30 @@ def typed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
 
 def judge_by_table(
     lines: DataFrame,
+    table: Column,
     schemas: Mapping[str, Schema],
     pick: Callable[[Schema, Column], Column] = lambda schema, record: F.lit(None),
 ) -> DataFrame:
-    """Judge the lines of many tables in one pass, each by the schema of its `table_name`.
+    """Judge the lines of many tables in one pass, each by the schema that `table` names for it.
 
     Adds `faults`: all faults of the line, each with its `field_path` and read by `fault_name`; and
-    `picked`: what `pick` takes from the typed record, in one type for all tables. Lines of a table
-    without a schema are left out.
+    `picked`: what `pick` takes from the typed record, in one type for all tables. Both are null for
+    a line without a schema, which is not parsed.
     """
     prepare(lines.sparkSession)
 
-    def findings(table: str) -> Column:
+    def findings(name: str) -> Column:
         def summarize(found: Column) -> Column:
-            return F.struct(found["faults"].alias("faults"), pick(schemas[table], found["record"]).alias("picked"))
+            return F.struct(found["faults"].alias("faults"), pick(schemas[name], found["record"]).alias("picked"))
 
-        summary = F.transform(F.array(verdict("line_text", schemas[table])), summarize)
-        return F.when(F.col("table_name") == table, summary)
+        summary = F.transform(F.array(verdict("line_text", schemas[name])), summarize)
+        return F.when(table == name, summary)
 
-    def judge_group(tables: tuple[str, ...]) -> DataFrame:
+    def judge_group(tables: tuple[str, ...], is_own: Column) -> DataFrame:
         nothing = F.lit(None).cast(f"array<struct<faults: {FAULT_LIST}, picked: void>>")
-        own_lines = lines.where(F.col("table_name").isin(list(tables)))
-        return own_lines.select("*", F.inline(F.coalesce(*map(findings, tables), nothing)))
+        return lines.where(is_own).select("*", F.inline_outer(F.coalesce(*map(findings, tables), nothing)))
 
-    return reduce(DataFrame.unionByName, map(judge_group, list(batched(sorted(schemas), _SCHEMAS_PER_PASS)) or [()]))
+    first, *further = list(batched(sorted(schemas), _SCHEMAS_PER_PASS)) or [()]
+    passes = [judge_group(tables, table.isin(*tables)) for tables in further]
+    is_left = ~F.coalesce(table.isin([name for tables in further for name in tables]), F.lit(False))
+    return reduce(DataFrame.unionByName, passes, judge_group(first, is_left))

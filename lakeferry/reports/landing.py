@@ -42,8 +42,13 @@ class _Landing:
 def validate_files(inventory: Inventory, watch: Watch) -> DataFrame:
     """A dry run: per data file, its `line_count`, the `verdict` a load would reach, and its `unfit_lines`."""
     landing = _Landing(inventory, watch)
-    judged = judge_by_table(landing.lines(), landing.schemas)
-    unfit = judged.where(~_fits("faults")).groupBy("object_id").agg(F.count("*").alias("unfit"))
+    routed_to = F.when(landing.is_routable, F.col("table_name")).alias("routed_to")
+    lines = inventory.lines_of(landing.files.select("object_id", routed_to))
+    counts = (
+        judge_by_table(lines, F.col("routed_to"), landing.schemas)
+        .groupBy("object_id")
+        .agg(F.count("*").alias("line_count"), F.count_if(~_fits()).alias("unfit"))
+    )
     verdict = (
         F.when(~F.col("is_safe"), "unsafe_name")
         .when(~landing.has_schema, "no_schema")
@@ -51,17 +56,15 @@ def validate_files(inventory: Inventory, watch: Watch) -> DataFrame:
         .when(F.col("unfit") > 0, "bad_lines")
         .otherwise("ok")
     )
-    unfit_lines = F.when(landing.is_routable, F.coalesce("unfit", F.lit(0)))
-    files = inventory.with_line_counts(landing.files).join(unfit, "object_id", "left")
-    return files.select(
-        "object_name", "table_name", "line_count", verdict.alias("verdict"), unfit_lines.alias("unfit_lines")
-    )
+    unfit_lines = F.when(landing.is_routable, F.col("unfit")).alias("unfit_lines")
+    files = landing.files.join(counts, "object_id", "left").fillna(0, ["line_count", "unfit"])
+    return files.select("object_name", "table_name", "line_count", verdict.alias("verdict"), unfit_lines)
 
 
 def count_field_faults(inventory: Inventory, watch: Watch) -> DataFrame:
     """Per table, field and fault: the lines and files that have it, and when it was first seen."""
     landing = _Landing(inventory, watch)
-    judged = judge_by_table(landing.lines("created_at"), landing.schemas)
+    judged = judge_by_table(landing.lines("created_at"), F.col("table_name"), landing.schemas)
     faults = judged.withColumn("found", F.explode(F.array_distinct("faults")))
     per_file = faults.groupBy(
         "table_name", "found.field_path", fault_name(F.col("found")).alias("fault"), "object_id", "created_at"
@@ -77,10 +80,16 @@ def compare_schemas(inventory: Inventory, watch: Watch, proposed_folder: str) ->
     proposed = _Landing(inventory, replace(watch, schema_folder=proposed_folder))
     tables = sorted(current.schemas.keys() & proposed.schemas.keys())
     files = current.routable.where(F.col("table_name").isin(tables)).select("object_id", "table_name")
-    lines = inventory.lines_of(files)
-    for name, landing in (("now", current), ("next", proposed)):
-        judged = judge_by_table(lines, {table: landing.schemas[table] for table in tables})
-        lines = judged.withColumn(name, _fits("faults")).drop("faults", "picked")
+
+    def with_fit(lines: DataFrame, name: str, landing: _Landing, is_certain: Column) -> DataFrame:
+        schemas = {table: landing.schemas[table] for table in tables}
+        judged = judge_by_table(lines, F.when(~is_certain, F.col("table_name")), schemas)
+        return judged.withColumn(name, is_certain | _fits()).drop("faults", "picked")
+
+    # A line that fits a schema also fits any that only widens it, so most lines are parsed just once.
+    widened = [table for table in tables if not proposed.schemas[table].conflicts_with(current.schemas[table])]
+    lines = with_fit(inventory.lines_of(files), "now", current, F.lit(False))
+    lines = with_fit(lines, "next", proposed, F.col("now") & F.col("table_name").isin(widened))
     counts = lines.groupBy("table_name").agg(
         F.expr("count_if(now AND next) AS fits_both"),
         F.expr("count_if(now AND NOT next) AS only_current"),
@@ -105,8 +114,8 @@ def estimate_cardinalities(inventory: Inventory, watch: Watch) -> DataFrame:
     def hashes(schema: Schema, record: Column) -> Column:
         return F.array(*(F.when(record[name].isNotNull(), F.xxhash64(record[name])) for name in counted(schema)))
 
-    judged = judge_by_table(landing.lines(), landing.schemas, hashes).select(
-        "object_id", "table_name", _fits("faults").alias("fits"), F.col("picked").cast("array<bigint>")
+    judged = judge_by_table(landing.lines(), F.col("table_name"), landing.schemas, hashes).select(
+        "object_id", "table_name", _fits().alias("fits"), F.col("picked").cast("array<bigint>")
     )
     judged = pin(judged, scratch_folder(spark, "value-hashes"))
     spoiled = judged.where("NOT fits").select("object_id").distinct()
@@ -139,6 +148,7 @@ def find_duplicate_files(inventory: Inventory, watch: Watch) -> DataFrame:
         .agg(F.min(F.struct("created_at", "object_id", "object_name")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
+    # Spark splits a hot join key only if both sides come straight from a shuffle, hence the hint.
     return (
         files.join(originals.hint("rebalance"), ["table_name", "digest"])
         .where("object_id <> original.object_id")
@@ -170,5 +180,5 @@ def daily_volume_trend(inventory: Inventory, watch: Watch) -> DataFrame:
     )
 
 
-def _fits(faults: str) -> Column:
-    return F.size(faults) == 0
+def _fits() -> Column:
+    return F.size("faults") == 0

@@ -31,6 +31,7 @@ def find_route_collisions(messages: DataFrame, watch: Watch) -> DataFrame:
         F.max("last_publish").alias("last_publish"),
     )
     shared = roots.groupBy("table_name").count().where("count > 1")
+    # Spark splits a hot join key only if both sides come straight from a shuffle, hence the hint.
     return roots.join(shared.hint("rebalance"), "table_name", "left_semi")
 
 

@@ -18,13 +18,15 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, SchemaConflict
-from lakeferry.frames import can_broadcast, no_rows
+from lakeferry.frames import can_broadcast, no_rows, pin
 from lakeferry.functions.sql import literal
 from lakeferry.operators.columns import same_values
 from lakeferry.schema import Schema, dotted
 from lakeferry.session import prepare
 from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, Table, write_folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
 TARGET_FILE_BYTES = 256 << 20
 
 _LINEAGE_COLUMNS = (
@@ -83,38 +85,25 @@ class LoadTable(Table):
         else:
             self._add_partitions(self.sql_name, {load_id: folder})
 
-    def change(self, load_ids: Collection[str], transform: Callable[[DataFrame], DataFrame]) -> None:
+    def change(self, load_ids: Collection[str], transform: Transform) -> None:
         """Pass the rows of some loads, with their lineage, through `transform`. Other loads are not read."""
         if load_ids:
             self._write_loads(transform(self._rows_of(load_ids)), replaces=load_ids, keeps=load_ids)
 
-    def merge(
-        self, load_id: str, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, load_id: str, rows: DataFrame, keys: Sequence[str], combine: Transform) -> None:
         """Replace the stored rows that share a key with `rows` by `combine` of both, once per `load_id`.
 
-        Only the loads that hold such a key are written again; of the others just the keys are read.
+        `combine` may be given rows that it has combined before. Only the loads that hold such a key
+        are written again; of the others just the keys are read.
         """
         loads = self.loads()
         if load_id in loads:
             return
-        prepare(self.spark)
-        incoming = rows.select(*keys).distinct().alias("incoming")
-        if loads and can_broadcast(incoming):
-            incoming = F.broadcast(incoming)
-
-        def among_incoming(stored: DataFrame, how: str) -> DataFrame:
-            return stored.alias("stored").join(incoming, same_values("stored", "incoming", list(keys)), how)
-
-        touched = loads_in(among_incoming(self.read(lineage=True), "left_semi")) if loads else []
-        if not touched:
+        if not loads:
             self.add(load_id, combine(rows))
             return
-        stored = self._rows_of(touched)
-        merged = combine(among_incoming(stored, "left_semi").select(*rows.columns).unionByName(rows))
-        untouched = among_incoming(stored, "left_anti")
-        after = untouched.unionByName(merged.withColumn(LOAD_ID, F.lit(load_id)), allowMissingColumns=True)
-        self._write_loads(after, replaces=touched, keeps=[load_id])
+        with storage.staging(self.spark, self.home()) as staging:
+            self._merge_pinned(load_id, pin(combine(rows), f"{staging}/rows"), keys, combine)
 
     def compact(self, is_settled: Callable[[str], bool], file_bytes: int = TARGET_FILE_BYTES) -> int:
         """Rewrite the settled loads that have small files as one load of large files; returns how many."""
@@ -132,6 +121,25 @@ class LoadTable(Table):
         self._exchange(small, {storage.unique_name("compacted"): folder})
         return len(small)
 
+    def _merge_pinned(self, load_id: str, rows: DataFrame, keys: Sequence[str], combine: Transform) -> None:
+        prepare(self.spark)
+        incoming = rows.select(*keys).distinct().alias("incoming")
+        if can_broadcast(incoming):
+            incoming = F.broadcast(incoming)
+
+        def among_incoming(stored: DataFrame, how: str) -> DataFrame:
+            return stored.alias("stored").join(incoming, same_values("stored", "incoming", list(keys)), how)
+
+        touched = loads_in(among_incoming(self.read(lineage=True), "left_semi"))
+        if not touched:
+            self.add(load_id, rows)
+            return
+        stored = self._rows_of(touched)
+        merged = combine(among_incoming(stored, "left_semi").select(*rows.columns).unionByName(rows))
+        untouched = among_incoming(stored, "left_anti")
+        after = untouched.unionByName(merged.withColumn(LOAD_ID, F.lit(load_id)), allowMissingColumns=True)
+        self._write_loads(after, replaces=touched, keeps=[load_id])
+
     def _is_declared_as(self, schema: Schema) -> bool:
         reserved = [field.name for field in schema.fields if field.name.lower() in LINEAGE]
         if reserved:

@@ -103,10 +103,14 @@ def test_many_tables_are_judged_at_once_with_all_their_faults(spark):
     chance = random.Random(1)
     schemas = {f"t{n}": Schema(random_fields(chance, depth=2)) for n in range(70)}
     lines = [(table, random_json(chance, schema.as_record())) for table, schema in schemas.items() for _ in range(15)]
-    judged = judge_by_table(
-        small_table(spark, [*lines, ("other", "{}")], "table_name string, line_text string"), schemas
-    )
-    found = [(*row[:2], sorted({(FAULTS[f["rank"]], f["field_path"]) for f in row[2]})) for row in rows_of(judged)]
+    rows = small_table(spark, [*lines, ("other", "{}"), (None, "{}")], "table_name string, line_text string")
+    judged = rows_of(judge_by_table(rows, rows.table_name, schemas))
+    assert_rows([row[:1] for row in judged if row[2] is None], [("other",), (None,)])
+    found = [
+        (table, text, sorted({(FAULTS[fault["rank"]], fault["field_path"]) for fault in faults}))
+        for table, text, faults, _ in judged
+        if faults is not None
+    ]
     fields = {table: plain.parse_schema(schema.to_json()) for table, schema in schemas.items()}
     assert_rows(found, [(table, text, sorted(plain.judge(text, fields[table]).faults)) for table, text in lines])
 
