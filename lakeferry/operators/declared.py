@@ -5,7 +5,7 @@ These are projections: they need no shuffle and no Python, and work on streams a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -32,11 +32,11 @@ def judge_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     ).drop("_verdict")
 
 
-def typed_rows(lines: DataFrame, schema: Schema) -> DataFrame:
-    """The typed fields of every line. Any action fails at a line that does not fit, quoting it."""
+def typed_rows(lines: DataFrame, schema: Schema, *, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed fields of every line, then the columns in `keep`. Any action fails at an unfit line, quoting it."""
     origin = [F.lit(" in "), "object_name"] if "object_name" in lines.columns else []
     message = F.concat("fault", *origin, F.lit(": '"), "line_text", F.lit("'"))
-    return require(judge_lines(lines, schema), F.col("fault").isNull(), message).select("record.*")
+    return require(judge_lines(lines, schema), F.col("fault").isNull(), message).select("record.*", *keep)
 
 
 def judge_by_table(

@@ -37,6 +37,13 @@ class Watch:
     def bucket_path(self) -> str:
         return self.root + self.bucket
 
+    def schema_file(self, table_name: str) -> str:
+        """A table's schema file has the same name as its data files."""
+        return f"{table_name}.{self.extension}" if self.extension else table_name
+
+    def schema_path(self, table_name: str) -> str:
+        return self.bucket_path + self.schema_folder + self.schema_file(table_name)
+
     def skip_reason(self) -> Column:
         """Why the file in `bucket_name` and `object_name` is not watched; null if it is."""
         name = F.col("object_name")

@@ -13,7 +13,8 @@ from lakeferry import storage
 from lakeferry.errors import LoadRefused
 from lakeferry.functions import json_text
 from lakeferry.operators.json_rows import document_line, enveloped, open_envelopes
-from lakeferry.plans.files import refresh_table
+from lakeferry.plans.files import refresh_table, refresh_with_quarantine
+from lakeferry.reports.documents import schema_for
 from lakeferry.sinks import ndjson
 from lakeferry.sinks.tables import Table
 from lakeferry.sources.documents import group_name, scan_documents
@@ -39,6 +40,19 @@ def load_collection(
     refresh_table(store.sparkSession, storage.escape_glob(export_path), schema_path, table, temp_dir)
 
 
+def load_group_as_found(
+    store: DataFrame, group: str, schema_path: str, table: str, quarantine: str, temp_dir: str
+) -> None:
+    """Load all collections of a group that has no schema file yet, and write the one derived for it.
+
+    A document with a field that cannot be declared goes to `quarantine` under its path.
+    """
+    storage.write_text(store.sparkSession, schema_path, schema_for(store, group).to_json())
+    path = F.concat_ws("/", "collection_path", "doc_id").alias("object_name")
+    lines = scan_documents(store.where(group_name() == group)).select(path, document_line())
+    refresh_with_quarantine(lines, schema_path, table, quarantine, temp_dir)
+
+
 def copy_collection(store: DataFrame, collection: str, table: str, string_fields: Sequence[str] = ()) -> None:
     """Create or replace a table of a collection's ids and texts, with `string_fields` as columns."""
     lifted = (json_text.string_field("fields", "doc_json", key).alias(key) for key in string_fields)

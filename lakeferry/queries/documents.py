@@ -11,10 +11,11 @@ from lakeferry.frames import spread
 from lakeferry.functions import json_text
 from lakeferry.operators.json_rows import document_line, json_to_rows
 from lakeferry.plans import documents as jobs
-from lakeferry.queries.inputs import read_table
+from lakeferry.queries.inputs import Workspace, read_table
 from lakeferry.reports import documents as reports
+from lakeferry.reports.tables import profile_columns
 from lakeferry.session import scratch_folder
-from lakeferry.sources.documents import scan_documents
+from lakeferry.sources.documents import group_name, scan_documents
 from lakeferry.sources.text_files import read_file
 
 _CUT_OFFS = (dt.datetime(2024, 3, 15, tzinfo=dt.UTC), dt.datetime(2024, 3, 22, tzinfo=dt.UTC), None)
@@ -102,6 +103,16 @@ def document_schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.propose_schemas(_store(spark, data_dir))
 
 
+def documents_derived_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all `districts` sub-collections under the schema that they suggest, and profile that table."""
+    store, work = read_table(spark, data_dir, "store_documents"), Workspace(spark)
+    if store.where(group_name() == "districts").isEmpty():
+        return profile_columns(spark, {})
+    table, quarantine = work.table("districts"), work.table("quarantine")
+    jobs.load_group_as_found(store, "districts", work.path("schema.json"), table.name, quarantine.name, work.temp_dir)
+    return profile_columns(spark, {"districts": table})
+
+
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "store_documents"))
 

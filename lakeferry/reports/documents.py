@@ -7,7 +7,7 @@ So tasks walk their documents and count the values per path; only those counts a
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.errors import InvalidSchema
+from lakeferry.schema import FIELD_NAME, MAX_NESTED_RECORDS, Field, Schema
 from lakeferry.session import ship_with_tasks
 from lakeferry.sources.documents import group_name, scan_documents
 
 ship_with_tasks(__name__)
 
+_MAX_FIELDS = 10_000
 _KINDS = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
 _COUNTS = (
     "group_name string, value_path string, field_path string, array_depth bigint,"
@@ -64,6 +67,29 @@ def propose_schemas(store: DataFrame) -> DataFrame:
     return fields.select("group_name", "field_path", field_type.alias("field_type"), field_mode.alias("field_mode"))
 
 
+def schema_for(store: DataFrame, group: str) -> Schema:
+    """The proposed schema of one group, less the fields that a schema file cannot declare.
+
+    Those are MIXED fields, invalid names, names that differ only in case, and records left without fields.
+    """
+    proposal = propose_schemas(store.where(group_name() == group))
+    usable = proposal.where(F.col("field_path").rlike(rf"^{FIELD_NAME}(\.{FIELD_NAME}){{0,{MAX_NESTED_RECORDS}}}\z"))
+    proposed = usable.where("'MIXED' NOT IN (field_type, field_mode)").take(_MAX_FIELDS + 1)
+    if len(proposed) > _MAX_FIELDS:
+        raise InvalidSchema(f"the documents of {group} have more than {_MAX_FIELDS} different fields")
+    spellings = Counter(row.field_path.lower() for row in proposed)
+    children = defaultdict(list)
+    # In descending order, a record comes after all the fields within it.
+    for _, path, field_type, mode in sorted(proposed, reverse=True):
+        parent, _, name = path.rpartition(".")
+        within = tuple(reversed(children[path])) if field_type == "RECORD" else ()
+        if spellings[path.lower()] == 1 and (within or field_type != "RECORD"):
+            children[parent].append(Field(name, field_type, mode, within))
+    if not children[""]:
+        raise InvalidSchema(f"the documents of {group} have no field that can be declared")
+    return Schema(tuple(reversed(children[""])))
+
+
 def _count_values(store: DataFrame) -> DataFrame:
     return scan_documents(store).select(group_name(), "doc_json").mapInArrow(_count_batches, _COUNTS)
 

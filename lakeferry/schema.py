@@ -35,7 +35,7 @@ LEAF_TYPES = {
     "BIGNUMERIC": T.StringType(),
 }
 
-_FIELD_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+FIELD_NAME = "[A-Za-z_][A-Za-z0-9_]*"
 
 # File-based tables forget NOT NULL, so a required column says so in its comment.
 _REQUIRED = {"comment": "required"}
@@ -180,7 +180,7 @@ def _parse_fields(declared: object, parents: tuple[str, ...]) -> tuple[Field, ..
 
 def _parse_field(entry: object, parents: tuple[str, ...]) -> Field:
     name = entry.get("name") if isinstance(entry, dict) else None
-    if not isinstance(name, str) or not _FIELD_NAME.fullmatch(name):
+    if not isinstance(name, str) or not re.fullmatch(FIELD_NAME, name):
         raise InvalidSchema(f"{name!r} is not a valid field name")
     kind, mode = _keyword(entry.get("type")), _keyword(entry.get("mode", "NULLABLE"))
     kind = TYPE_ALIASES.get(kind, kind)

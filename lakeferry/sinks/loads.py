@@ -73,6 +73,14 @@ class LoadTable(Table):
         else:
             self._publish(columns, {"initial": self.details()["Location"]})
 
+    def make_room_for(self, schema: Schema) -> None:
+        """Like `declare`, but a table that has grown wider than `schema` in the meantime stays as it is."""
+        try:
+            self.declare(schema)
+        except SchemaConflict:
+            if not self.exists() or Schema.of(self.read().schema).conflicts_with(schema):
+                raise
+
     def add(self, load_id: str, rows: DataFrame, *, overwrite: bool = False) -> None:
         """Store `rows` as one load. If the table has that load, it is kept, or replaced with `overwrite`."""
         is_present = bool(self.loads(load_id))
@@ -102,6 +110,7 @@ class LoadTable(Table):
         if not loads:
             self.add(load_id, combine(rows))
             return
+        rows = rows.to(self.read(lineage=True).drop(*{*LINEAGE} - {*rows.columns}).schema)
         with storage.staging(self.spark, self.home()) as staging:
             self._merge_pinned(load_id, pin(combine(rows), f"{staging}/rows"), keys, combine)
 

@@ -56,12 +56,12 @@ class Batch:
     def rows(self, table: str, *, per_delivery: bool = True) -> DataFrame:
         """A table's typed rows with their file and window: once per delivery, or else once per file."""
         lines = self._delivered(table, F.col("fault").isNull(), per_delivery)
-        return lines.select("record.*", F.col("object_name").alias(LOAD_FILE), LOAD_WINDOW)
+        return lines.select("record.*", *_lineage())
 
     def refused_lines(self, table: str) -> DataFrame:
         """The lines that were left out of a table's loaded files, once per delivery."""
         lines = self._delivered(table, F.col("fault").isNotNull(), per_delivery=True)
-        return lines.select(F.lit(table).alias("table_name"), "object_name", "line_text", "fault", LOAD_WINDOW)
+        return lines.select(F.lit(table).alias("table_name"), "object_name", "line_text", "fault", *_lineage())
 
     def _delivered(self, table: str, condition: Column, per_delivery: bool) -> DataFrame:
         columns = T.StructType().add("object_name", "string").add("line_text", "string").add("fault", "string")
@@ -98,6 +98,10 @@ def measure(ledger: DataFrame) -> dict[str, Volume]:
     return {table: Volume(*volume) for table, *volume in sorted(totals.collect())}
 
 
+def _lineage() -> list[Column]:
+    return [F.col("object_name").alias(LOAD_FILE), F.col(LOAD_WINDOW)]
+
+
 def _per_file(loads: DataFrame) -> DataFrame:
     return loads.groupBy("table_name", "object_name").agg(
         F.count("*").alias("deliveries"),

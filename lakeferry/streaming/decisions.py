@@ -127,7 +127,7 @@ def _judge_files(files: DataFrame, watch: Watch, folder: str) -> tuple[dict[str,
     def judge_table(workload: T.Row) -> None:
         table, file_count, total_bytes = workload
         try:
-            schema = read_schema(spark, f"{watch.bucket_path}{watch.schema_folder}{_schema_file(watch, table)}")
+            schema = read_schema(spark, watch.schema_path(table))
             LoadTable.named_after(spark, watch.dataset, table).check(schema)
         except LoadRefused as refusal:
             refusals[table] = refusal
@@ -189,12 +189,8 @@ def _settle(
     )
 
 
-def _schema_file(watch: Watch, table: str) -> str:
-    return f"{table}.{watch.extension}" if watch.extension else table
-
-
 def _schema_files(spark: SparkSession, watch: Watch) -> list[str]:
     """The names in the schema folder that are some table's schema file."""
     folder, _, prefix = f"{watch.bucket_path}{watch.schema_folder}".rpartition("/")
     names = [name.removeprefix(prefix) for name in storage.children(spark, folder) if name.startswith(prefix)]
-    return [name for name in names if "\\" not in name and name == _schema_file(watch, name.partition(".")[0])]
+    return [name for name in names if "\\" not in name and name == watch.schema_file(name.partition(".")[0])]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.schema import Schema
 from lakeferry.sinks.loads import LoadTable
+from lakeferry.sinks.tables import LOAD_WINDOW
 
 LEDGER_SCHEMA = Schema.flat(
     message_id="INTEGER",
@@ -53,7 +54,8 @@ class Ledger:
     - `bad_lines`: files load wholly, and a line does not fit;
     - `loaded`.
 
-    A batch adds its ledger rows last, which marks it as finished.
+    A batch adds its ledger rows last, which marks it as finished. Maintenance may later add rows
+    for lines that were `released` from the quarantine, or change an outcome to `undone`.
     """
 
     def __init__(self, spark: SparkSession, dataset: str) -> None:
@@ -65,6 +67,15 @@ class Ledger:
     def loaded(self) -> DataFrame:
         return self.read().where(F.col("outcome") == "loaded")
 
+    def finish(self, load_id: str, rows: DataFrame) -> None:
+        """Add the ledger rows of a load, after everything else that belongs to it is stored."""
+        self.table.declare(LEDGER_SCHEMA)
+        self.table.add(load_id, rows.withColumn(LOAD_WINDOW, F.col("window_start")))
+
+    def next_load_id(self, source: str) -> str:
+        """The id for a source's next batch. It stays the same until that batch is finished."""
+        return load_id_of(source, self.last_batches().get(source, -1) + 1)
+
     def tables(self) -> dict[str, LoadTable]:
         """The tables that got a load, by the name of their files; at most one per schema file."""
         names = sorted(row.table_name for row in self.loaded().select("table_name").distinct().collect())

@@ -8,25 +8,22 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry import storage
 from lakeferry.operators.keyed import best_rows
 from lakeferry.operators.routing import Watch, filter_notifications, parse_notifications
+from lakeferry.schema import Schema
 from lakeferry.session import concurrently, prepare
 from lakeferry.sinks.loads import LoadTable
-from lakeferry.sinks.tables import LOAD_WINDOW
 from lakeferry.sources.topic import UPLOAD_FINISHED, Topic
 from lakeferry.streaming.batches import Batch
 from lakeferry.streaming.decisions import LoadRules, decide
-from lakeferry.streaming.ledger import LEDGER_SCHEMA, QUARANTINE_SCHEMA, Ledger, load_id_of, own_table
+from lakeferry.streaming.ledger import QUARANTINE_SCHEMA, Ledger, load_id_of, own_table
 from lakeferry.streaming.runs import for_each_load
 
 log = logging.getLogger(__name__)
 
-_BACKFILL = "backfill"
-
 
 @dataclass(frozen=True)
 class Upsert:
@@ -93,7 +90,7 @@ class FileLoader:
             "bucket_name",
             "object_name",
         )
-        self.load(announcements, load_id_of(_BACKFILL, self.ledger.last_batches().get(_BACKFILL, -1) + 1))
+        self.load(announcements, self.ledger.next_load_id("backfill"))
 
     def replay(self, messages: DataFrame, name: str) -> None:
         """Load archived messages again, as after an undo. A replay of one `name` happens only once."""
@@ -119,25 +116,26 @@ class FileLoader:
         self._finish(batch)
         folder.remove()
 
-    def store(self, batch: Batch, table_name: str) -> None:
-        """Bring one table up to date with a batch, creating or widening the table as needed."""
+    def store(self, table_name: str, schema: Schema, load_id: str, rows: DataFrame) -> None:
+        """Append or merge one load into a table, creating or widening the table as needed."""
         table, upsert = self.table(table_name), self.upserts.get(table_name)
-        table.declare(batch.schemas[table_name])
+        table.make_room_for(schema)
         if upsert is None:
-            table.add(batch.load_id, batch.rows(table_name))
-            return
-        keep_best = partial(best_rows, keys=upsert.keys, order=upsert.order)
-        table.merge(batch.load_id, batch.rows(table_name, per_delivery=False), upsert.keys, keep_best)
+            table.add(load_id, rows)
+        else:
+            table.merge(load_id, rows, upsert.keys, partial(best_rows, keys=upsert.keys, order=upsert.order))
 
     def _finish(self, batch: Batch) -> None:
-        steps = [*(partial(self.store, table_name=name) for name in batch.schemas), *self.monitors]
+        steps = [*(partial(self._store_table, name) for name in batch.schemas), *self.monitors]
         if self.rules.line_by_line and batch.schemas:
             steps.append(self._set_aside)
         concurrently(self.spark, lambda step: step(batch), steps)
-        self.ledger.table.declare(LEDGER_SCHEMA)
-        self.ledger.table.add(batch.load_id, batch.ledger().withColumn(LOAD_WINDOW, F.col("window_start")))
+        self.ledger.finish(batch.load_id, batch.ledger())
         log.info("finished batch %s, which loaded %s", batch.load_id, ", ".join(batch.schemas) or "no table")
 
+    def _store_table(self, name: str, batch: Batch) -> None:
+        self.store(name, batch.schemas[name], batch.load_id, batch.rows(name, per_delivery=name not in self.upserts))
+
     def _set_aside(self, batch: Batch) -> None:
         self.quarantine.declare(QUARANTINE_SCHEMA)
         self.quarantine.add(batch.load_id, reduce(DataFrame.union, map(batch.refused_lines, batch.schemas)))

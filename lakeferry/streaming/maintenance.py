@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.errors import LoadRefused
+from lakeferry.functions.verdicts import fault_name
+from lakeferry.operators.declared import judge_by_table, typed_rows
+from lakeferry.reports.tables import count_rows_by_file
 from lakeferry.session import concurrently
 from lakeferry.sinks.loads import TARGET_FILE_BYTES, LoadTable, loads_in
-from lakeferry.sinks.tables import LOAD_ID, LOAD_WINDOW
+from lakeferry.sinks.tables import LOAD_FILE, LOAD_ID, LOAD_WINDOW
+from lakeferry.sources.schema_files import read_schema
 from lakeferry.streaming.ledger import Ledger, load_id_of
 from lakeferry.streaming.loader import FileLoader
 
+_RELEASE = "release"
+
 
 def compact_dataset(spark: SparkSession, dataset: str, file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
     """Merge the small loads of every streamed table into large files; returns their number per table.
@@ -45,7 +51,7 @@ def undo_windows(loader: FileLoader, start: dt.datetime, end: dt.datetime) -> No
     if any(bound.tzinfo is None or bound.timestamp() % window_seconds for bound in (start, end)):
         raise ValueError(f"start and end need a time zone and must be bounds of {window_seconds}-second windows")
     in_range = (F.col(LOAD_WINDOW) >= F.lit(start)) & (F.col(LOAD_WINDOW) < F.lit(end))
-    is_undone = in_range & (F.col("outcome") == "loaded")
+    is_undone = in_range & F.col("outcome").isin("loaded", "released")
     ledger = loader.ledger.table
     if not ledger.exists():
         return
@@ -68,7 +74,64 @@ def undo_windows(loader: FileLoader, start: dt.datetime, end: dt.datetime) -> No
         )
 
     tables = [table for table in (*map(loader.table, names), loader.quarantine) if table.exists()]
-    if not all(map(loader.ledger.finished(), (load_id for table in tables for load_id in table.loads()))):
-        raise LoadRefused("a batch is unfinished; let the stream finish it first")
+    _require_finished(loader, tables)
     concurrently(loader.spark, remove_rows, tables)
     ledger.change(loads_in(undone), mark)
+
+
+def release_quarantined(loader: FileLoader) -> None:
+    """Move the quarantined lines that fit the schema files as they now are into their tables.
+
+    Such lines first get a load id in place of their fault. They are then stored and entered in the
+    ledger under that id, and only then removed, so a stopped run can simply be repeated.
+    """
+    quarantine, is_cleared = loader.quarantine, F.col("fault").startswith(_RELEASE)
+    names = [row.table_name for row in loader.quarantined().select("table_name").distinct().collect()]
+    if not names:
+        return
+    _require_finished(loader, [quarantine])
+    schemas = {name: read_schema(loader.spark, loader.watch.schema_path(name)) for name in names}
+    for name, schema in schemas.items():
+        loader.table(name).declare(schema)
+
+    def judge_again(held: DataFrame) -> DataFrame:
+        judged = judge_by_table(held, F.col("table_name"), schemas)
+        fault = F.coalesce(fault_name(F.array_min("faults")), F.lit(loader.ledger.next_load_id(_RELEASE)))
+        return judged.withColumn("fault", fault).select(*held.columns)
+
+    if quarantine.read().where(is_cleared).isEmpty():
+        quarantine.change(quarantine.loads(), judge_again)
+    cleared = quarantine.read(lineage=True).where(is_cleared)
+    releases = cleared.select("fault", "table_name").distinct().collect()
+    if not releases:
+        return
+    load_id = releases[0].fault
+
+    def store(name: str) -> None:
+        lines = cleared.where(F.col("table_name") == name).drop("fault")
+        loader.store(name, schemas[name], load_id, typed_rows(lines, schemas[name], keep=[LOAD_FILE, LOAD_WINDOW]))
+
+    if not loader.ledger.finished()(load_id):
+        concurrently(loader.spark, store, [release.table_name for release in releases])
+        files = cleared.groupBy(F.col(LOAD_WINDOW).alias("window_start"), "object_name", "table_name")
+        loader.ledger.finish(load_id, files.agg(F.lit("released").alias("outcome"), F.count("*").alias("stored_rows")))
+    quarantine.change(loads_in(cleared), lambda held: held.where(~is_cleared))
+
+
+def audit_ledger(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per table: the rows that the ledger says were stored, those that are, and the files for which they differ.
+
+    A difference shows that something else has changed the table. Merged tables differ by design.
+    """
+    ledger = Ledger(spark, dataset)
+    entries = ledger.read().where("stored_rows > 0")
+    recorded = entries.selectExpr("table_name", "object_name", "stored_rows AS ledger_rows")
+    both = recorded.unionByName(count_rows_by_file(spark, ledger.tables()), allowMissingColumns=True).fillna(0)
+    totals = [F.sum(name).alias(name) for name in ("ledger_rows", "stored_rows")]
+    differing = F.count_if(F.col("ledger_rows") != F.col("stored_rows")).alias("differing_files")
+    return both.groupBy("table_name", "object_name").agg(*totals).groupBy("table_name").agg(*totals, differing)
+
+
+def _require_finished(loader: FileLoader, tables: list[LoadTable]) -> None:
+    if not all(map(loader.ledger.finished(), (load_id for table in tables for load_id in table.loads()))):
+        raise LoadRefused("a batch is unfinished; let the job that began it finish it first")

@@ -283,3 +283,11 @@ def document_schema_proposal(data_dir: str):
         kinds = set(map(plain.kind_of, flat)) or {"string"}
         mode = "REPEATED" if lists == len(values) else "MIXED" if lists else "NULLABLE"
         yield *key, names[kinds.pop()] if len(kinds) == 1 else "MIXED", mode
+
+
+def documents_derived_load(data_dir: str):
+    """Holds where every field can be declared and none is a list, so that no value is lost."""
+    districts = [document.fields for document in plain.documents(data_dir) if document.group == "districts"]
+    leaves = (found for district in districts for found in _fields(plain.without_nulls(district)))
+    counts = Counter(path for path, value in leaves if not isinstance(value, dict))
+    return [("districts", path, len(districts), count, count) for path, count in counts.items()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from lakeferry import storage
@@ -57,6 +59,34 @@ def test_a_collection_loads_through_its_export(spark, work):
     assert_rows(table.read(), [("1",), ("2",)])
 
 
+def test_a_group_loads_under_the_schema_that_its_documents_suggest(spark, work):
+    texts = [
+        '{"n": 1, "r": {"x": [1.5], "s": {"y": true}}, "r0": "a", "gone": null}',
+        '{"n": 2.0, "r": {"x": [2]}}',
+        *('{"mixed": 1}', '{"mixed": "a"}', '{"odd key": 1}', '{"twin": 1}', '{"Twin": 1}', '{"hollow": {}}'),
+    ]
+    rows = [(f"cities/{n}/parts", "d", text) for n, text in enumerate(texts)] + [("cities", "d", '{"n": "other"}')]
+    store = small_table(spark, rows, "collection_path string, doc_id string, doc_json string")
+    table, quarantine = work.table("parts"), work.table("held")
+    documents.load_group_as_found(store, "parts", work.path("schema.json"), table.name, quarantine.name, work.temp_dir)
+    assert_rows(table.read(), [(1, {"s": {"y": True}, "x": [1.5]}, "a"), (2, {"s": None, "x": [2.0]}, None)])
+    assert_rows(quarantine.read().drop("line_text"), [(f"cities/{n}/parts/d", "unknown_field") for n in range(2, 8)])
+    with pytest.raises(LoadRefused, match="no field that can be declared"):
+        documents.load_group_as_found(store, "none", work.path("none.json"), table.name, quarantine.name, work.temp_dir)
+
+
+def test_every_sample_district_fits_the_schema_derived_from_them(spark, work, sample_dir):
+    store, table = read_table(spark, sample_dir, "store_documents"), work.table("districts")
+    documents.load_group_as_found(
+        store, "districts", work.path("s.json"), table.name, f"{table.name}_held", work.temp_dir
+    )
+    fields = plain.parse_schema(local(work.path("s.json")).read_text())
+    districts = [
+        plain.without_nulls(json.loads(d.doc_json)) for d in plain.documents(sample_dir) if d.group == "districts"
+    ]
+    assert_rows(table.read(), [tuple(plain.judge(json.dumps(d), fields).record.values()) for d in districts])
+
+
 def test_each_run_starts_from_the_saved_cut_off(spark, work, monkeypatch):
     folder = work.path("runs")
     documents.export_changes(store_of(spark, 1, 2, 3), "cities", folder, at(2))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,7 +23,7 @@ from lakeferry.streaming.loader import Upsert
 from lakeferry.streaming.runs import catch_up
 from tests.support.compare import assert_rows, local
 from tests.support.odd_tables import at
-from tests.support.stages import Landing, Stopped, put
+from tests.support.stages import Landing, Stopped, put, stop
 
 
 @pytest.fixture
@@ -143,6 +145,16 @@ def test_a_schema_may_gain_columns_but_not_lose_or_retype_them(landing):
     assert landing.rows("a") == [("7", 7), (None, 7)]
 
 
+@pytest.mark.parametrize("upserts", [{}, {"a": Upsert(keys=["id"], order=[])}])
+def test_a_stopped_batch_can_finish_after_another_job_widened_its_table(spark, landing, monkeypatch, upserts):
+    landing.announce(landing.upload("1/a", {"id": 1}))
+    run_until_writing(landing, monkeypatch, "a", upserts=upserts)
+    landing.declare("a", id="INTEGER", note="STRING")
+    landing.loader(upserts=upserts).backfill(listing_of(spark, landing.upload("2/a", {"id": 2, "note": "x"})))
+    landing.run(upserts=upserts)
+    assert landing.rows("a") == [(1, None), (2, "x")]
+
+
 def test_batch_jobs_and_the_stream_share_a_table(spark, work, landing):
     work.table("a").replace(spark.range(1))
     landing.announce(landing.upload("a", {"id": 1}))
@@ -218,6 +230,34 @@ def test_an_undone_file_is_corrected_and_replayed_once(spark, landing):
     assert landing.rows("a") == [(1,)] and sorted(landing.outcomes()) == ["loaded", "undone"]
 
 
+@pytest.mark.parametrize("stop_at", range(1, 5))
+def test_released_lines_are_stored_once_wherever_the_run_stops(spark, landing, monkeypatch, stop_at):
+    loader = landing.loader(rules=LoadRules(line_by_line=True))
+    landing.announce(landing.upload("a", {"id": 1}, {"id": 2, "note": "x"}, {"id": "y", "note": "x"}))
+    catch_up(loader.follow(landing.topic))
+    landing.declare("a", id="INTEGER", note="STRING")
+    add_partitions, writes = LoadTable._add_partitions, count(1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(
+            LoadTable, "_add_partitions", lambda *it: stop() if next(writes) == stop_at else add_partitions(*it)
+        )
+        maintenance.release_quarantined(loader)
+    maintenance.compact_dataset(spark, landing.work.dataset)
+    maintenance.release_quarantined(loader)
+    assert landing.rows("a") == [(1, None), (2, "x")]
+    assert_rows(loader.quarantined().select("fault"), [("bad_type",)])
+    assert_rows(maintenance.audit_ledger(spark, landing.work.dataset), [("a", 2, 2, 0)])
+
+
+def test_the_audit_finds_rows_that_the_ledger_does_not_explain(spark, landing):
+    table = landing.loader().table("a")
+    landing.announce(landing.upload("1/a", {"id": 1}, {"id": 2}), landing.upload("2/a", {"id": 3}))
+    landing.run()
+    table.change(table.loads(), lambda rows: rows.where("id > 1"))
+    append_existing(spark.range(1), table.name, landing.work.temp_dir)
+    assert_rows(maintenance.audit_ledger(spark, landing.work.dataset), [("a", 3, 3, 2)])
+
+
 def test_a_backfill_loads_what_was_never_announced_once(spark, landing):
     names = [landing.upload(f"{number}/a", {"id": value}) for number, value in enumerate([0, 1, "x"])]
     landing.announce(names[0])
