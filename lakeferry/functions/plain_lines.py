@@ -9,6 +9,8 @@ may well fit, and goes through the rules to find out.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import groupby
+from operator import itemgetter
 
 from lakeferry.functions import values
 from lakeferry.schema import LEAF_TYPES, Field, Schema
@@ -16,6 +18,8 @@ from lakeferry.schema import LEAF_TYPES, Field, Schema
 # No field can be declared with this name. The reader sets it if, say, a day is not in the calendar.
 _UNREADABLE = "#unreadable"
 
+_KEYS_TRIED_IN_TURN = 16
+
 # Bytes that are not UTF-8 reach a pattern as the replacement character, so that one is never plain.
 _STRING = r'"[^"\\\x{FFFD}]*+(?:\\.[^"\\\x{FFFD}]*+)*+"'
 _DECIMAL = r"-?(?:0|[1-9][0-9]{0,28}+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
@@ -68,11 +72,19 @@ def _pattern(field: Field, spellings: Mapping[str, str]) -> str:
     if field.is_repeated:
         return rf"\[ *+(?:(?:{_pattern(field.element, spellings)}) *+(?:, *+(?!\])|(?=\])))*+\]"
     if field.is_record:
-        members = "|".join(f'{child.name}" *+: *+(?:{_pattern(child, spellings)}|null)' for child in field.fields)
+        members = _one_of({f'{c.name}"': f" *+: *+(?:{_pattern(c, spellings)}|null)" for c in field.fields})
         return rf'\{{ *+(?:"(?:{members}) *+(?:, *+(?=")|(?=\}})))*+\}}'
     return spellings.get(field.type, _STRING)
 
 
+def _one_of(members: Mapping[str, str]) -> str:
+    """A choice of keys, each followed by its pattern. Many keys are told apart letter by letter, not tried in turn."""
+    if len(members) <= _KEYS_TRIED_IN_TURN:
+        return "|".join(key + rest for key, rest in members.items())
+    by_letter = groupby(sorted(members), itemgetter(0))
+    return "|".join(f"{letter}(?:{_one_of({key[1:]: members[key] for key in keys})})" for letter, keys in by_letter)
+
+
 def _missing(fields: tuple[Field, ...], record: str, depth: int = 0) -> list[str]:
     """Conditions of which one holds if a required field is null within a record that is present."""
     conditions = []

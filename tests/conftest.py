@@ -17,6 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home, charset = tmp_path_factory.mktemp("spark"), os.environ.get("TEST_CHARSET", "UTF-8")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.checkpoint.dir": str(home / "shared"),
