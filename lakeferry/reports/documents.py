@@ -10,6 +10,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,7 @@ _COUNTS = (
     "group_name string, value_path string, field_path string, array_depth bigint,"
     " value_kind string, is_integer boolean, value_count bigint, doc_count bigint"
 )
+_path_and_kind = itemgetter(1, 4)
 
 
 def profile_fields(store: DataFrame) -> DataFrame:
@@ -102,7 +104,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for group, text in zip(*batch.to_pydict().values()):
             found = _walk(group, decode(text.lstrip())[0])
             values.update(found)
-            documents.update({(entry[1], entry[4]): entry for entry in found}.values())
+            # A document counts once per path and kind, even if its values differ in the other columns.
+            documents.update({_path_and_kind(entry): entry for entry in found}.values())
         if values:
             rows = [(*map(_encodable, entry), count, documents[entry]) for entry, count in values.items()]
             yield pa.record_batch(list(map(list, zip(*rows))), names)

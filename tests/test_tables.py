@@ -14,7 +14,7 @@ from lakeferry.sinks.append import append_existing
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import Table, create_dataset
 from lakeferry.sources.text_files import read_pattern
-from tests.support.compare import assert_rows, local, rows_of
+from tests.support.compare import assert_rows, local, plan_of, rows_of
 from tests.support.stages import EmbeddedDatabase, Stopped, ndjson, put, stop
 
 
@@ -52,6 +52,14 @@ def test_a_refresh_with_the_same_columns_is_one_step_and_deletes_nothing(work, m
     assert cleanup.superseded_folders(work.spark, table.name) == [first]
 
 
+def test_a_large_refresh_needs_no_shuffle_and_no_python(work, monkeypatch):
+    plans = []
+    monkeypatch.setattr("lakeferry.frames._WELL_SPLIT_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(Table, "replace", lambda table, rows, *_: plans.append(plan_of(rows)))
+    refresh(work, {"a": 1}, a="INTEGER")
+    assert "FileScan text" in plans[0] and not any(node in plans[0] for node in ("Exchange", "Python", "Arrow"))
+
+
 def test_a_failed_refresh_leaves_the_table_and_no_files(spark, work):
     table = refresh(work, {"a": 1}, a="INTEGER")
     with pytest.raises(LoadRefused, match=r"""bad_type in .*/in/a.json: '{"b": "x"}'"""):
