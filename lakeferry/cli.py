@@ -14,6 +14,7 @@ from lakeferry.operators.routing import Watch
 from lakeferry.plans import cleanup, database, database_exports, documents, files
 from lakeferry.session import session_builder
 from lakeferry.sources.jdbc import Database, Query, Slices
+from lakeferry.sources.text_files import read_pattern
 from lakeferry.sources.topic import Topic
 from lakeferry.streaming import maintenance
 from lakeferry.streaming.decisions import LoadRules
@@ -34,7 +35,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def jdbc_to_table(spark: SparkSession, options: Namespace) -> None:
     """Append the result of a SQL query to an existing table."""
-    database.append_query(spark, *_source(options), options.table, options.temp_dir)
+    arguments = (spark, *_source(options), options.table, options.temp_dir)
+    if bool(options.key) != bool(options.upsert or options.changed_at):
+        raise SystemExit("--key goes with --upsert or --changed-at")
+    if options.upsert:
+        database.upsert_query(*arguments, keys=options.key)
+    elif options.changed_at:
+        database.append_changes(*arguments, keys=options.key, changed_at=options.changed_at)
+    else:
+        database.append_query(*arguments)
 
 
 def jdbc_to_ndjson(spark: SparkSession, options: Namespace) -> None:
@@ -52,7 +61,11 @@ def documents_to_ndjson(spark: SparkSession, options: Namespace) -> None:
 
 def ndjson_to_table(spark: SparkSession, options: Namespace) -> None:
     """Create or replace a table from JSON files, checked against a schema file."""
-    files.refresh_table(spark, options.pattern, options.schema, options.table, options.temp_dir)
+    if options.quarantine:
+        lines = read_pattern(spark, options.pattern)
+        files.refresh_with_quarantine(lines, options.schema, options.table, options.quarantine, options.temp_dir)
+    else:
+        files.refresh_table(spark, options.pattern, options.schema, options.table, options.temp_dir)
 
 
 def stream_files_to_tables(spark: SparkSession, options: Namespace) -> None:
@@ -92,6 +105,10 @@ def _parser() -> ArgumentParser:
     job = add_job(jdbc_to_table)
     _add_source(job)
     _add_table(job)
+    job.add_argument("--key", action="append", help="a column that identifies a row; may be repeated")
+    modes = job.add_mutually_exclusive_group()
+    modes.add_argument("--changed-at", metavar="COLUMN", help="append only the rows changed since the last load")
+    modes.add_argument("--upsert", action="store_true", help="update the rows that match, and insert the rest")
 
     job = add_job(jdbc_to_ndjson)
     _add_source(job)
@@ -101,7 +118,7 @@ def _parser() -> ArgumentParser:
     job = add_job(documents_to_ndjson)
     job.add_argument("--store", required=True, help="path of a table of collection_path, doc_id and doc_json")
     job.add_argument("--store-format", default="parquet")
-    job.add_argument("--store-option", **_KEY_VALUES, help="an option of the store's reader")
+    _add_key_values(job, "--store-option", "an option of the store's reader")
     job.add_argument("--collection", required=True)
     _add_output(job)
 
@@ -109,6 +126,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("--pattern", required=True, help="the files to load; * matches within a path segment")
     job.add_argument("--schema", required=True, help="path of the schema file")
     _add_table(job)
+    job.add_argument("--quarantine", metavar="TABLE", help="put unfit lines there instead of refusing the load")
 
     _add_stream(add_job(stream_files_to_tables))
     add_job(compact_tables).add_argument("--dataset", required=True)
@@ -121,7 +139,7 @@ def _add_source(job: ArgumentParser) -> None:
     job.add_argument("--url", required=True, help="JDBC connection URL")
     job.add_argument("--user")
     job.add_argument("--password-variable", help="environment variable that holds the password")
-    job.add_argument("--property", **_KEY_VALUES, help="a further connection property")
+    _add_key_values(job, "--property", "a further connection property")
     job.add_argument("--query", required=True, help="SQL in the database's dialect")
     job.add_argument("--slice-column", help="read ranges of this column over several connections")
     job.add_argument("--slices", type=int, default=8, help="number of connections (default 8)")
@@ -141,7 +159,7 @@ def _add_output(job: ArgumentParser) -> None:
 def _add_stream(job: ArgumentParser) -> None:
     job.add_argument("--topic", required=True, help="folder of messages, or the name of a Kafka topic")
     job.add_argument("--topic-format", default=Topic.format, help="a Spark file format, or kafka")
-    job.add_argument("--topic-option", **_KEY_VALUES, help="an option of the stream reader")
+    _add_key_values(job, "--topic-option", "an option of the stream reader")
     job.add_argument("--root", default=Watch.root, help="what stands before the bucket's name in a path")
     job.add_argument("--bucket", required=True)
     job.add_argument("--data-folder", default=Watch.data_folder, help="text that a watched name contains")
@@ -165,9 +183,9 @@ def _source(options: Namespace) -> tuple[Database, Query]:
     return connection, Query(options.query, slices)
 
 
-def _key_value(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
-    return key, value
-
+def _add_key_values(job: ArgumentParser, flag: str, description: str) -> None:
+    def key_value(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
 
-_KEY_VALUES = {"action": "append", "default": [], "type": _key_value, "metavar": "KEY=VALUE"}
+    job.add_argument(flag, action="append", default=[], type=key_value, metavar="KEY=VALUE", help=description)

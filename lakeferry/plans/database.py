@@ -48,7 +48,7 @@ def append_changes(
     changes = read_query(spark, database, query)
     mark = _greatest(stored, changed_at)
     if mark is not None:
-        identity = [*keys, changed_at]
+        identity = list(dict.fromkeys([*keys, changed_at]))
         known = stored.where(F.col(changed_at) == mark).select(*identity).distinct().alias("known")
         recent = changes.where(F.col(changed_at) >= mark).alias("recent")
         changes = recent.join(known, same_values("recent", "known", identity), "left_anti")

@@ -29,11 +29,17 @@ REQUIRED_SETTINGS = {
 }
 
 _CONCURRENT_JOBS = 8
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def session_builder(app_name: str = "lakeferry") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and resources are the caller's."""
-    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Keeps the message ids that `SkipCounts` remembers on disk instead of on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+    }
     return SparkSession.builder.appName(app_name).config(map=settings | REQUIRED_SETTINGS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from lakeferry import storage
@@ -11,6 +13,8 @@ from lakeferry.operators.columns import conform
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LINEAGE, LOAD_ID
 
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def append_existing(rows: DataFrame, table: str, temp_dir: str) -> None:
     """Append all of `rows` by column name, or none of them. The table is never created.
@@ -29,4 +33,14 @@ def append_existing(rows: DataFrame, table: str, temp_dir: str) -> None:
     with storage.staging(spark, temp_dir) as staging:
         with refusing():
             staged = pin(checked, f"{staging}/rows")
-        staged.write.insertInto(target.sql_name)
+        _insert(staged, target.sql_name)
+
+
+def _insert(rows: DataFrame, table: str) -> None:
+    """Under the default attempt number, Hadoop's committer would also publish what a killed insert left behind."""
+    settings = rows.sparkSession.conf
+    settings.set(_JOB_ATTEMPT, secrets.randbelow(2**31 - 1) + 1)
+    try:
+        rows.write.insertInto(table)
+    finally:
+        settings.unset(_JOB_ATTEMPT)

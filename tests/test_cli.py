@@ -6,7 +6,7 @@ from lakeferry.cli import main
 from lakeferry.frames import small_table
 from lakeferry.schema import Schema
 from tests.support.compare import assert_rows
-from tests.support.stages import EmbeddedDatabase, Landing, put
+from tests.support.stages import EmbeddedDatabase, Landing, ndjson, put
 
 
 def run(spark, job: str, *switches: str, **options: str) -> None:
@@ -31,6 +31,28 @@ def test_database_to_file_to_table_and_then_straight_to_the_table(spark, work, m
     run(spark, "jdbc-to-table", **login, **target, slice_column="age")
     assert_rows(table.read(), [(28,), (41,)] * 2)
 
+    source.run("INSERT INTO people VALUES 7, 50")
+    run(spark, "jdbc-to-table", **login, **target, key="age", changed_at="age")
+    assert_rows(table.read(), [(28,), (41,)] * 2 + [(50,)])
+    run(spark, "jdbc-to-table", "--upsert", **login, **target, key="age")
+    assert_rows(table.read(), [(28,), (41,)] * 2 + [(50,), (7,)])
+    with pytest.raises(SystemExit, match="--key goes with"):
+        run(spark, "jdbc-to-table", "--upsert", **login, **target)
+
+
+def test_a_bad_line_refuses_the_load_unless_there_is_a_quarantine(spark, work, capsys):
+    table = work.table("people")
+    schema = put(work.path("schema"), Schema.flat(age="INTEGER").to_json())
+    pattern = put(work.path("people.json"), ndjson({"age": 28}, {"age": "old"}))
+    load = {"pattern": pattern, "schema": schema, "table": table.name, "temp_dir": work.temp_dir}
+    with pytest.raises(SystemExit, match="refused: bad_type"):
+        run(spark, "ndjson-to-table", **load)
+    for _ in range(2):
+        run(spark, "ndjson-to-table", **load, quarantine=work.table("held").name)
+    assert table.read().count() == work.table("held").read().count() == 1
+    run(spark, "list-superseded", table=table.name)
+    assert len(capsys.readouterr().out.splitlines()) == 1
+
 
 def test_documents_to_file_to_stream(spark, work):
     landing = Landing(work)

@@ -177,6 +177,14 @@ def test_a_bad_append_adds_nothing(spark, work, accounts, columns, rows, reason)
     assert accounts.read().count() == 1
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, work, accounts):
+    rows = small_table(spark, [(2,)], "id int")
+    # Where Hadoop's committer keeps the output of a finished task until its job commits.
+    rows.write.parquet(f"{accounts.details()['Location']}/_temporary/0/task_202403010000_0001_m_000000")
+    append_existing(rows, accounts.name, work.temp_dir)
+    assert_rows(accounts.read().select("id"), [(1,), (2,)])
+
+
 def test_appends_and_cleanups_keep_a_table_partitioned(spark, work):
     table, columns = work.table("t"), "id int, version int, region string"
     small_table(spark, [(1, 1, "x"), (2, 1, "x")], columns).write.partitionBy("region").saveAsTable(table.name)
