@@ -101,13 +101,14 @@ WITH daily AS (
     SELECT table_name, day_no, (SELECT min(load_day) FROM daily) + CAST(day_no AS INTEGER) AS load_day
     FROM (SELECT table_name, unnest(range((SELECT max(load_day) - min(load_day) + 1 FROM daily))) AS day_no
           FROM (SELECT DISTINCT table_name FROM daily))
+), days AS (
+    SELECT *, coalesce(lines, 0) AS line_count, day_no - avg(day_no) OVER (PARTITION BY table_name) AS x
+    FROM calendar LEFT JOIN daily USING (table_name, load_day)
 ), fitted AS (
     SELECT table_name, load_day, line_count,
-           greatest(1, CASE WHEN count(*) OVER t = 1 THEN line_count ELSE
-               regr_intercept(line_count, day_no) OVER t + day_no * regr_slope(line_count, day_no) OVER t
-           END) AS expected_lines
-    FROM (SELECT *, coalesce(lines, 0) AS line_count FROM calendar LEFT JOIN daily USING (table_name, load_day))
-    WINDOW t AS (PARTITION BY table_name)
+           greatest(1, avg(line_count) OVER t
+               + coalesce(sum(x * line_count) OVER t / nullif(sum(x * x) OVER t, 0), 0) * x) AS expected_lines
+    FROM days WINDOW t AS (PARTITION BY table_name)
 )
 SELECT *, abs(line_count - expected_lines)
           > 0.5 + 2 * sqrt(avg(pow(line_count - expected_lines, 2)) OVER (PARTITION BY table_name)) AS is_unusual

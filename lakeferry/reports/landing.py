@@ -171,8 +171,11 @@ def daily_volume_trend(inventory: Inventory, watch: Watch) -> DataFrame:
     days = calendar.join(daily, ["table_name", "load_day"], "left").fillna(0, "line_count")
 
     table = Window.partitionBy("table_name")
-    slope = F.coalesce(F.regr_slope("line_count", "day_no").over(table), F.lit(0.0))
-    trend = F.avg("line_count").over(table) + slope * (F.col("day_no") - F.avg("day_no").over(table))
+    # Counted in half days from the middle day, all sums are of integers, so their order cannot matter.
+    offset = 2 * F.col("day_no") - (F.count("*").over(table) - 1)
+    days = days.withColumn("offset", offset)
+    slope = F.try_divide(F.expr("sum(offset * line_count)").over(table), F.expr("sum(offset * offset)").over(table))
+    trend = F.avg("line_count").over(table) + F.coalesce(slope, F.lit(0.0)) * F.col("offset")
     deviation = F.col("line_count") - F.col("expected_lines")
     is_unusual = F.abs(deviation) > 0.5 + 2 * F.sqrt(F.avg(deviation * deviation).over(table))
     return days.withColumn("expected_lines", F.greatest(trend, F.lit(1.0))).select(
