@@ -4,33 +4,39 @@ Spark 4.1 decodes the strings of a VARIANT in the JVM's default charset. On Java
 locale, which is common on cluster nodes, that garbles everything beyond ASCII without a word. There,
 such characters are masked as ASCII before parsing and unmasked afterwards. Each executor tests its
 own JVM, and only for texts that have such characters, so a sound one pays next to nothing.
+
+A mask starts with a tilde. Every tilde of the input is masked too, so no input can pass for a mask.
 """
 
 from __future__ import annotations
 
 # Stands in for the backslash and the `u` of an escape, so that the parser leaves its four digits alone.
-_MASK = "~char-5f0c1e7ab94d4c3e:"
-_NEXT_ESCAPE_BEYOND_ASCII = r"\G((?:[^\\]++|\\[^u]|\\u(?=00[0-7]))*+)\\u(?=[0-9A-Fa-f]{4})"
+_MASK = "~u"
+_NEXT_ESCAPE_TO_MASK = r"\G((?:[^\\]++|\\[^u]|\\u(?=00(?:[0-6]|7[^eE])))*+)\\u(?=[0-9A-Fa-f]{4})"
+_ANY_LENGTH = f"map('maxStringLen', '{2**31 - 1}')"
 
 
 def at_risk_sql(json_text: str) -> str:
-    """SQL for whether this JVM would garble a JSON text."""
+    """SQL for whether a JSON text needs masking: it may hold a tilde, or this JVM would garble it."""
     beyond_ascii = rf"octet_length({json_text}) > length({json_text}) OR contains({json_text}, r'\u')"
     # The empty piece of the text keeps the optimizer from running the test where the plan is made.
-    return f"""(({beyond_ascii}) AND string(parse_json('"é"' || left({json_text}, 0))) <> 'é')"""
+    is_garbled = f"""({beyond_ascii}) AND string(parse_json('"é"' || left({json_text}, 0))) <> 'é'"""
+    return rf"(contains({json_text}, '~') OR contains({json_text}, r'\u007') OR {is_garbled})"
 
 
 def masked_sql(json_text: str) -> str:
     """SQL for a JSON text of the same structure whose strings are safe to read from a VARIANT."""
 
     def mask_escapes(text: str) -> str:
-        return f"regexp_replace({text}, r'{_NEXT_ESCAPE_BEYOND_ASCII}', '$1{_MASK}')"
+        return f"regexp_replace({text}, r'{_NEXT_ESCAPE_TO_MASK}', '$1{_MASK}')"
 
-    all_escaped = f"to_json(array({mask_escapes(json_text)}), map('writeNonAsciiCharacterAsCodePoint', 'true'))"
-    return f"IF({at_risk_sql(json_text)}, from_json({mask_escapes(all_escaped)}, 'array<string>')[0], {json_text})"
+    as_escaped = mask_escapes(f"replace({json_text}, '~', '{_MASK}007e')")
+    all_escaped = f"to_json(array({as_escaped}), map('writeNonAsciiCharacterAsCodePoint', 'true'))"
+    masked = f"from_json({mask_escapes(all_escaped)}, 'array<string>', {_ANY_LENGTH})[0]"
+    return f"IF({at_risk_sql(json_text)}, {masked}, {json_text})"
 
 
 def unmasked_sql(text: str) -> str:
     """SQL for the true form of any text that was read from a masked one."""
-    restored = rf"from_json(replace(to_json(array({text})), '{_MASK}', r'\u'), 'array<string>')[0]"
+    restored = rf"from_json(replace(to_json(array({text})), '{_MASK}', r'\u'), 'array<string>', {_ANY_LENGTH})[0]"
     return f"IF(contains({text}, '{_MASK}'), {restored}, {text})"

@@ -14,10 +14,19 @@ from lakeferry.functions import charset, sql
 # The quantifiers are possessive so that Java's regex engine loops instead of recursing on long texts.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
-# A VARIANT holds a number with an exponent or over 38 digits as a double, which may lose digits.
-_WIDE_NUMBER = r"-?(?:[0-9.]++[eE][-+]?[0-9]++|[0-9.]{39,}+)"
+# A VARIANT may round a number with an exponent or over 38 digits, and it drops the sign of a zero.
+NEGATIVE_ZERO = r"-0(?:\.0++)?+(?![0-9.eE])"
+_WIDE_NUMBER = rf"(?:-?(?:[0-9.]++[eE][-+]?[0-9]++|[0-9.]{{39,}}+)|{NEGATIVE_ZERO})"
 NEXT_WIDE_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|(?!{_WIDE_NUMBER})[-0-9.]++)*+)({_WIDE_NUMBER})'
-_NUMBER_TAG = "number-5f0c1e7ab94d4c3e:"
+# No string of a masked text can start like this.
+NUMBER_TAG = "~number:"
+
+# Options that make Spark's JSON reader strict, and lift its limits on the length of strings and numbers.
+STRICT_OPTIONS_SQL = (
+    f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}',"
+    f" 'maxNumLen', '{2**31 - 1}'"
+)
+_OPENS_OBJECT = r"^[ \t\r\n]*+\{"
 
 # Null members at the start of an object, or one later in it; any other string is stepped over.
 _NULL_MEMBERS = rf"(?<=\{{)(?:{_STRING}:null,?+)++|,{_STRING}:null|({_STRING})"
@@ -38,9 +47,23 @@ _MARKUP_CHARACTERS = "<>&='\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
 def parse_object(text: Column | str) -> Column:
-    """The VARIANT of a text that is a JSON object, else null."""
-    opens_object = F.rlike(text, F.lit(r"^[ \t\r\n]*+\{"))
-    return F.when(opens_object & F.is_valid_utf8(text), F.try_parse_json(text))
+    """The VARIANT of a text that is a JSON object, else null. See `oversized_json` for the parser's limits."""
+    return F.when(F.rlike(text, F.lit(_OPENS_OBJECT)) & F.is_valid_utf8(text), F.try_parse_json(text))
+
+
+def parse_long_sql(text: str) -> str:
+    """SQL for the VARIANT of a JSON text whose strings and numbers may be of any length, or null."""
+    unlimited = f"from_json(_json, 'v variant', map('singleVariantColumn', 'v', {STRICT_OPTIONS_SQL})).v"
+    return sql.let(f"coalesce(try_parse_json(_json), IF(octet_length(_json) > 1000, {unlimited}, NULL))", _json=text)
+
+
+def exact_object_sql(text: str) -> str:
+    """Like `parse_object`, but masked, and with numbers that it would change as strings after `NUMBER_TAG`."""
+    tagged = f"""regexp_replace(_masked, r'{NEXT_WIDE_NUMBER}', '$1"{NUMBER_TAG}$2"')"""
+    # Quoting could mend a misspelled number, so a text that it changes is also parsed as it was.
+    exact = "IF(_tagged = _masked OR try_parse_json(_masked) IS NOT NULL, try_parse_json(_tagged), NULL)"
+    parsed = sql.let(exact, _masked=charset.masked_sql(text), _tagged=tagged)
+    return f"IF({text} RLIKE r'{_OPENS_OBJECT}' AND is_valid_utf8({text}), {parsed}, NULL)"
 
 
 def object_keys(valid_text: Column | str) -> Column:
@@ -74,12 +97,8 @@ def array_length(parsed: Column | str, key: str) -> Column:
 
 
 def compact(text: str) -> Column:
-    """The valid JSON in column `text` on one line, without white space or repeated keys.
-
-    Numbers keep every digit: those that the parser would round pass through it as tagged strings.
-    """
-    tagged = f"""regexp_replace({charset.masked_sql(text)}, r'{NEXT_WIDE_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
-    written = f"""regexp_replace(to_json(try_parse_json({tagged})), '"{_NUMBER_TAG}([^"]++)"', '$1')"""
+    """The JSON object in column `text` on one line, without white space or repeated keys. Numbers keep every digit."""
+    written = f"""regexp_replace(to_json({exact_object_sql(text)}), '"{NUMBER_TAG}([^"]++)"', '$1')"""
     return F.expr(sql.let(charset.unmasked_sql("_written"), _written=written))
 
 

@@ -13,6 +13,7 @@ from itertools import groupby
 from operator import itemgetter
 
 from lakeferry.functions import values
+from lakeferry.functions.json_text import STRICT_OPTIONS_SQL
 from lakeferry.schema import LEAF_TYPES, Field, Schema
 
 # No field can be declared with this name. The reader sets it if, say, a day is not in the calendar.
@@ -21,11 +22,12 @@ _UNREADABLE = "#unreadable"
 _KEYS_TRIED_IN_TURN = 16
 
 # Bytes that are not UTF-8 reach a pattern as the replacement character, so that one is never plain.
-_STRING = r'"[^"\\\x{FFFD}]*+(?:\\.[^"\\\x{FFFD}]*+)*+"'
+_STRING = r'"[^"\\\x{FFFD}]*+(?:\\["\\/bfnrtu][^"\\\x{FFFD}]*+)*+"'
 _DECIMAL = r"-?(?:0|[1-9][0-9]{0,28}+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]{1,2}+)?+"
 _TOKENS = {
     "INTEGER": "-?(?:[0-9]{1,18}+|[1-8][0-9]{18})",
-    "FLOAT": _DECIMAL,
+    # The reader takes -0 for an integer, which has no sign.
+    "FLOAT": f"(?!-0[^.eE]){_DECIMAL}",
     "NUMERIC": _DECIMAL,
     "BOOLEAN": "(?i:true|false)",
 }
@@ -46,7 +48,7 @@ def read_sql(line: str, schema: Schema) -> str:
     """SQL for what Spark's reader makes of a line that looks plain; null for any other."""
     flagged = Schema((*schema.fields, Field(_UNREADABLE, "STRING"))).as_record()
     bare, quoted = flagged.type_sql(_BARE_TYPES), flagged.type_sql(_QUOTED_TYPES)
-    options = f"map('timeZone', 'UTC', 'columnNameOfCorruptRecord', '{_UNREADABLE}')"
+    options = f"map('timeZone', 'UTC', 'columnNameOfCorruptRecord', '{_UNREADABLE}', {STRICT_OPTIONS_SQL})"
 
     def is_written_with(spellings: Mapping[str, str]) -> str:
         return rf"{line} RLIKE r'^\s*+{_pattern(schema.as_record(), spellings)}\s*+\z'"

@@ -49,7 +49,7 @@ def _integer(text: str, kind: str) -> str:
     digits = f"btrim(regexp_replace({text}, '[-.]|[eE].*', ''), '0')"
     return (
         f"CASE WHEN {_is(text, '-?[0-9]++')} THEN try_cast({text} AS BIGINT)"
-        f" WHEN {text} IS NULL OR {kind} <> 'DOUBLE' THEN NULL"
+        f" WHEN {text} IS NULL OR {kind} = 'STRING' THEN NULL"
         f" WHEN {digits} = btrim(string({nearest}), '-0') THEN {nearest} END"
     )
 

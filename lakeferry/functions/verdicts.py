@@ -32,14 +32,16 @@ def verdict(column_name: str, schema: Schema) -> Column:
     line, top, place = sql.quoted(column_name), schema.as_record(), _Place(text="_texts", value="_record")
     shape = top.type_sql(dict.fromkeys(LEAF_TYPES, "string"))
     readable = f"IF(is_valid_utf8({line}), {charset.masked_sql(line)}, NULL)"
-    # The rare line whose digits the parser may have rounded is read again with such numbers quoted.
-    as_written = f"try_parse_json(regexp_replace({readable}, r'{json_text.NEXT_WIDE_NUMBER}', '$1\"$2\"'))"
+    # The rare line whose numbers the parser may have changed is read again with such numbers quoted.
+    as_written = json_text.parse_long_sql(f"regexp_replace(_readable, r'{json_text.NEXT_WIDE_NUMBER}', '$1\"$2\"')")
+    maybe_changed = f"{_maybe_rounded(top, '_rough')} OR _readable RLIKE r'{json_text.NEGATIVE_ZERO}'"
     faults = f"IF(_texts IS NULL, {_fault('not_json', '')}, {_record_faults(top, place)})"
     by_the_rules = sql.let(
         f"named_struct('record', _record, 'faults', {faults})",
-        _parsed=f"try_parse_json({readable})",
+        _readable=readable,
+        _parsed=json_text.parse_long_sql("_readable"),
         _rough=f"try_cast(_parsed AS {shape})",
-        _texts=f"IF({_maybe_rounded(top, '_rough')}, try_cast({as_written} AS {shape}), _rough)",
+        _texts=f"IF(_rough IS NOT NULL AND ({maybe_changed}), try_cast({as_written} AS {shape}), _rough)",
         _record=_value(top, place),
     )
     fitting = f"named_struct('record', {plain_lines.record_sql('_read', schema)}, 'faults', {_NO_FAULTS})"

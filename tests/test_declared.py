@@ -155,6 +155,24 @@ def test_long_lists_and_texts(spark):
     assert_judged_like_brute_force(spark, schema, texts)
 
 
+def test_escapes_zeros_and_markers_are_read_alike_on_both_ways(spark):
+    leaves = (Field("s", "STRING"), Field("f", "FLOAT"), Field("i", "INTEGER"))
+    schema = Schema((*leaves, Field("r", "RECORD", "REPEATED", leaves)))
+    strings = [*(f"a\\{chr(code)}b" for code in range(128)), "~u0041", "\\u007eu0041", "~\\u00750041é", "~number:1e5"]
+    members = [*(f'"s":"{text}"' for text in strings), *(f'"{key}":{zero}' for key in "fi" for zero in ("-0.0", "0.0"))]
+    # A tab makes a line not plain.
+    objects = [f"{{{gap}{member}}}" for member in members for gap in ("", "\t")]
+    assert_judged_like_brute_force(spark, schema, [*objects, *(f'{{"r":[{text}]}}' for text in objects)])
+    zeros = [f'{{{gap}"f":{zero}}}' for gap in ("", "\t") for zero in ("-0.0", "-0", "-0e0", '"-0.0"')]
+    assert {repr(row.f) for row in typed_rows(lines_of(spark, *zeros), schema).collect()} == {"-0.0"}
+
+
+def test_strings_and_numbers_beyond_the_parsers_usual_limits(spark):
+    members = [f'"s":"{"x" * 20_000_001}"', f'"f":0.{"3" * 1200}', f'"f":0.{"3" * 1200}.', f"'s':'{'x' * 1200}'"]
+    texts = [f"{{{gap}{member}}}" for member in members for gap in ("", "\t")]
+    assert_judged_like_brute_force(spark, Schema.flat(s="STRING", f="FLOAT"), texts)
+
+
 def test_bytes_that_are_not_utf8_are_not_json(spark):
     lines = small_table(spark, [(b'{"a":"\xff"}',)], "raw binary").selectExpr("string(raw) AS line_text")
     assert judge_lines(lines, Schema.flat(a="STRING")).select("fault").first().fault == "not_json"
