@@ -3,18 +3,69 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.errors import require
 from lakeferry.frames import column_named, with_computed
-from lakeferry.functions import json_text
+from lakeferry.functions import json_text, oversized_json
 from lakeferry.session import prepare
 
 _FIELDS_KEY = ',"fields":'
 
 
+@dataclass(frozen=True)
+class JsonObject:
+    """The JSON object in the column `text`, whatever its size. Its columns can be selected after `parse`."""
+
+    text: str
+    variant: str
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Add the object as the VARIANT column `variant`; or, if Spark's parser cannot hold it, as `oversized`."""
+        prepare(rows.sparkSession)
+        parsed = oversized_json.unless_masking_overflows(json_text.parse_object(self.text), self.text)
+        refused = oversized_json.if_refused(F.col(self.variant), F.col(self.text))
+        return with_computed(with_computed(rows, **{self.variant: parsed}), oversized=oversized_json.describe(refused))
+
+    def is_object(self) -> Column:
+        return F.col(self.variant).isNotNull() | F.col("oversized").isNotNull()
+
+    def compact(self) -> Column:
+        """The object on one line, without white space or repeated keys, and with every digit of its numbers."""
+        return self._either(json_text.compact(self.text), F.col("oversized.compact"))
+
+    def keys(self) -> Column:
+        """The distinct top-level keys, in code point order."""
+        return self._either(json_text.object_keys(self.text), F.col("oversized.members.key"))
+
+    def member_kinds(self) -> Column:
+        """Each top-level `key`, in code point order, with the `kind` of its value."""
+        described = F.expr("transform(oversized.members, member -> struct(member.key, member.kind))")
+        return self._either(json_text.member_kinds(self.variant, self.text), described)
+
+    def string(self, key: str) -> Column:
+        """The top-level field `key` if it is a string, else null."""
+        return self._either(json_text.string_field(self.variant, self.text, key), self._member(key)["text"]).alias(key)
+
+    def array_length(self, key: str) -> Column:
+        """The length of the top-level field `key` if it is an array, else null."""
+        return self._either(json_text.array_length(self.variant, key), self._member(key)["length"])
+
+    def _either(self, usual: Column, oversized: Column) -> Column:
+        return F.when(F.col(self.variant).isNotNull(), usual).otherwise(oversized)
+
+    @staticmethod
+    def _member(key: str) -> Column:
+        return F.get(F.filter("oversized.members", lambda member: member["key"] == key), 0)
+
+
+LINE = JsonObject("line_text", "row")
+DOCUMENT = JsonObject("doc_json", "fields")
+
+
 def rows_to_json(rows: DataFrame, *, keep: Sequence[str] = (), escape_markup: bool = False) -> DataFrame:
     """`line_text`, each whole row as one JSON object, after the columns in `keep`.
 
@@ -26,8 +77,8 @@ def rows_to_json(rows: DataFrame, *, keep: Sequence[str] = (), escape_markup: bo
 
 
 def document_line() -> Column:
-    """A document's fields as one JSON line, without its id and without null fields at any depth."""
-    return json_text.drop_null_fields(json_text.compact("doc_json")).alias("line_text")
+    """A scanned document's fields as one JSON line, without its id and without null fields at any depth."""
+    return json_text.drop_null_fields(DOCUMENT.compact()).alias("line_text")
 
 
 def enveloped(fields_json: Column, *header: str) -> Column:
@@ -47,12 +98,11 @@ def open_envelopes(lines: DataFrame, header: str) -> DataFrame:
 
 
 def json_to_rows(lines: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Add `row`: `line_text` as a VARIANT, null unless it is a JSON object.
+    """Parse `line_text` for `LINE`, which adds `row`: a VARIANT, null unless the line is a JSON object.
 
-    With `strict`, any action fails at such a line and quotes it.
+    With `strict`, any action fails at a line that is no object and quotes it.
     """
-    prepare(lines.sparkSession)
-    rows = with_computed(lines, row=json_text.parse_object("line_text"))
+    rows = LINE.parse(lines)
     if not strict:
         return rows
-    return require(rows, F.col("row").isNotNull(), F.format_string("not a JSON object: '%s'", "line_text"))
+    return require(rows, LINE.is_object(), F.format_string("not a JSON object: '%s'", "line_text"))

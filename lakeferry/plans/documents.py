@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
-from lakeferry.functions import json_text
-from lakeferry.operators.json_rows import document_line, enveloped, open_envelopes
-from lakeferry.plans.files import refresh_table, refresh_with_quarantine
+from lakeferry.frames import with_computed
+from lakeferry.functions.verdicts import verdict
+from lakeferry.operators.json_rows import DOCUMENT, document_line, enveloped, open_envelopes
+from lakeferry.plans.files import refresh_table
 from lakeferry.reports.documents import schema_for
+from lakeferry.schema import Schema
 from lakeferry.sinks import ndjson
 from lakeferry.sinks.tables import Table
 from lakeferry.sources.documents import group_name, scan_documents
 from lakeferry.sources.text_files import read_partitioned
 
+UNDECLARED = "undeclared_json"
+
 _EPOCH = dt.datetime.fromtimestamp(0, dt.UTC)
 
 
@@ -41,28 +45,32 @@ def load_collection(
 
 
 def load_group_as_found(
-    store: DataFrame, group: str, schema_path: str, table: str, quarantine: str, temp_dir: str
+    store: DataFrame, group: str, schema_path: str, table: str, temp_dir: str, *, columns: int = 1000
 ) -> None:
     """Load all collections of a group that has no schema file yet, and write the one derived for it.
 
-    A document with a field that cannot be declared goes to `quarantine` under its path.
+    Every document becomes a row. Up to `columns` fields get a column, the most used first, so that ids used as keys
+    do not crowd out the others. A document that has any further field also keeps its whole text in `undeclared_json`.
     """
-    storage.write_text(store.sparkSession, schema_path, schema_for(store, group).to_json())
-    path = F.concat_ws("/", "collection_path", "doc_id").alias("object_name")
-    lines = scan_documents(store.where(group_name() == group)).select(path, document_line())
-    refresh_with_quarantine(lines, schema_path, table, quarantine, temp_dir)
+    derived = schema_for(store, group, columns)
+    schema = Schema(tuple(field for field in derived.fields if field.name.lower() != UNDECLARED))
+    storage.write_text(store.sparkSession, schema_path, schema.to_json())
+    lines = with_computed(scan_documents(store.where(group_name() == group)), line_text=document_line())
+    judged = with_computed(lines, verdict=verdict("line_text", schema))
+    whole_text = F.when(F.size("verdict.faults") > 0, F.col("line_text")).alias(UNDECLARED)
+    Table(store.sparkSession, table).replace(judged.select("verdict.record.*", whole_text), temp_dir=temp_dir)
 
 
 def copy_collection(store: DataFrame, collection: str, table: str, string_fields: Sequence[str] = ()) -> None:
     """Create or replace a table of a collection's ids and texts, with `string_fields` as columns."""
-    lifted = (json_text.string_field("fields", "doc_json", key).alias(key) for key in string_fields)
+    lifted = map(DOCUMENT.string, string_fields)
     documents = scan_documents(store, collection).select("doc_id", "update_time", "doc_json", *lifted)
     Table(store.sparkSession, table).replace(documents)
 
 
 def back_up_store(store: DataFrame, folder: str) -> None:
     """Export every document with its path, id, time and all its fields, in a sub-folder per group."""
-    line = enveloped(json_text.compact("doc_json"), "collection_path", "doc_id", "update_time")
+    line = enveloped(DOCUMENT.compact(), "collection_path", "doc_id", "update_time")
     # Not every file system takes names beyond ASCII in every locale.
     group = F.url_encode(group_name()).alias("group_name")
     ndjson.write_shards(scan_documents(store).select(line, group), folder, partition_by="group_name")

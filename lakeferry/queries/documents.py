@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.frames import spread
 from lakeferry.functions import json_text
-from lakeferry.operators.json_rows import document_line, json_to_rows
+from lakeferry.operators.json_rows import DOCUMENT, LINE, document_line, json_to_rows
 from lakeferry.plans import documents as jobs
 from lakeferry.queries.inputs import Workspace, read_table
 from lakeferry.reports import documents as reports
@@ -35,16 +35,16 @@ FROM ({DOCUMENTS_SQL}) WHERE collection_path = 'cities'
 
 def document_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the collection `cities`, read without a schema."""
-    strings = (json_text.string_field("fields", "doc_json", key).alias(key) for key in ("name", "state", "country"))
     cities = scan_documents(read_table(spark, data_dir, "store_documents"), "cities")
-    return cities.select("doc_id", _field_count(), *strings)
+    return cities.select("doc_id", _field_count(), *map(DOCUMENT.string, ("name", "state", "country")))
 
 
 def documents_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as one JSON line without null fields, with its top-level keys and its field count."""
-    lines = scan_documents(_store(spark, data_dir)).select("collection_path", "doc_id", document_line())
-    counts = json_text.count_fields("line_text").alias("field_count")
-    return lines.select("*", _json_keys(), counts)
+    filled = F.filter(DOCUMENT.member_kinds(), lambda member: member["kind"] != "null")
+    keys = F.array_join(filled["key"], ",").alias("json_keys")
+    lines = scan_documents(_store(spark, data_dir)).select("collection_path", "doc_id", document_line(), keys)
+    return lines.withColumn("field_count", json_text.count_fields("line_text"))
 
 
 def documents_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def documents_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.export_collection(_store(spark, data_dir), "apps", path)
     return json_to_rows(spread(read_file(spark, path)), strict=True).select(
         "line_text",
-        _json_keys(),
-        json_text.string_field("row", "line_text", "title").alias("title"),
-        json_text.array_length("row", "hooks").alias("hook_count"),
+        F.array_join(LINE.keys(), ",").alias("json_keys"),
+        LINE.string("title"),
+        LINE.array_length("hooks").alias("hook_count"),
     )
 
 
@@ -89,8 +89,8 @@ def documents_incremental_export(spark: SparkSession, data_dir: str) -> DataFram
     store, folder = _store(spark, data_dir), scratch_folder(spark, "export")
     for cut_off in _CUT_OFFS:
         jobs.export_changes(store, "apps", folder, cut_off)
-    title = json_text.string_field("fields", "doc_json", "title").alias("title")
-    return scan_documents(jobs.read_changes(spark, folder)).select("doc_id", "run_no", title, _field_count())
+    exported = scan_documents(jobs.read_changes(spark, folder))
+    return exported.select("doc_id", "run_no", DOCUMENT.string("title"), _field_count())
 
 
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +104,15 @@ def document_schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_derived_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all `districts` sub-collections under the schema that they suggest, and profile that table."""
+    """Load all `districts` sub-collections under the schema that they suggest, and profile that table.
+
+    Every document is a row. The profile of `undeclared_json` counts those with a field that got no column.
+    """
     store, work = read_table(spark, data_dir, "store_documents"), Workspace(spark)
     if store.where(group_name() == "districts").isEmpty():
         return profile_columns(spark, {})
-    table, quarantine = work.table("districts"), work.table("quarantine")
-    jobs.load_group_as_found(store, "districts", work.path("schema.json"), table.name, quarantine.name, work.temp_dir)
+    table = work.table("districts")
+    jobs.load_group_as_found(store, "districts", work.path("schema.json"), table.name, work.temp_dir)
     return profile_columns(spark, {"districts": table})
 
 
@@ -118,8 +121,4 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _field_count() -> Column:
-    return F.size(json_text.object_keys("doc_json")).alias("field_count")
-
-
-def _json_keys() -> Column:
-    return F.array_join(json_text.object_keys("line_text"), ",").alias("json_keys")
+    return F.size(DOCUMENT.keys()).alias("field_count")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.frames import spread
-from lakeferry.functions import json_text
 from lakeferry.operators import json_rows
 from lakeferry.operators.declared import judge_lines
 from lakeferry.queries.inputs import LANDING, read_inventory, read_table
@@ -20,10 +19,10 @@ DATA_FILES_SQL = f"SELECT *, {TABLE_NAME_SQL} AS table_name FROM bucket_objects
 def json_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every line: whether it is a JSON object, and if so its keys and the kinds of their values."""
     rows = json_rows.json_to_rows(spread(read_table(spark, data_dir, "object_lines")))
-    return rows.withColumn("members", json_text.member_kinds("row", "line_text")).select(
+    return rows.withColumn("members", json_rows.LINE.member_kinds()).select(
         "object_id",
         "line_no",
-        F.col("row").isNotNull().alias("is_row"),
+        json_rows.LINE.is_object().alias("is_row"),
         F.array_join("members.key", ",").alias("json_keys"),
         F.array_join("members.kind", ",").alias("value_kinds"),
     )

@@ -1,52 +1,79 @@
 """Which fields a document store holds, and the schemas that loading it would need.
 
-Spark's expressions reach only a depth that is fixed in the plan, and documents nest to any depth.
-So tasks walk their documents and count the values per path; only those counts are shuffled.
+Each document is parsed once. One expression then opens its values level by level until none is left, so no depth is
+fixed in the plan, and only counts per path are shuffled.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
 from decimal import Decimal
-from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from lakeferry.errors import InvalidSchema
+from lakeferry.frames import with_computed
+from lakeferry.functions import charset, json_text, oversized_json, sql, values
 from lakeferry.schema import FIELD_NAME, MAX_NESTED_RECORDS, Field, Schema
-from lakeferry.session import ship_with_tasks
-from lakeferry.sources.documents import group_name, scan_documents
+from lakeferry.session import prepare, ship_with_tasks
+from lakeferry.sources.documents import group_name, with_json_text
 
 ship_with_tasks(__name__)
 
-_MAX_FIELDS = 10_000
-_KINDS = {str: "string", bool: "boolean", type(None): "null", dict: "object", list: "array"}
-_COUNTS = (
-    "group_name string, value_path string, field_path string, array_depth bigint,"
-    " value_kind string, is_integer boolean, value_count bigint, doc_count bigint"
-)
-_path_and_kind = itemgetter(1, 4)
+# A `kind` here tells an `integer`, which is whole and within 64 bits, from any other `number`.
+_VALUES = "array<struct<value_path: string, field_path: string, array_depth: int, kind: string>>"
+_NODES = _VALUES.replace(">>", ", value: variant>>")
 
 
 def profile_fields(store: DataFrame) -> DataFrame:
     """Values and documents per group, path and kind of value. A step into an array adds `[]` to the path."""
-    return (
-        _count_values(store)
-        .groupBy("group_name", F.col("value_path").alias("field_path"), "value_kind")
-        .agg(F.sum("value_count").alias("value_count"), F.sum("doc_count").alias("doc_count"))
+    kind = "IF(v.kind = 'integer', 'number', v.kind)"
+    found = with_computed(_values(store), all=F.expr(f"transform(found, v -> struct(v.value_path, {kind} AS kind))"))
+    # A document's distinct values follow all its values, so that one pass counts both.
+    listed = F.posexplode(F.concat("all", F.array_distinct("all"))).alias("place", "value")
+    counts = (
+        found.select("group_name", F.size("all").alias("size"), listed)
+        .groupBy("group_name", "value.value_path", F.col("value.kind").alias("value_kind"))
+        .agg(F.expr("count_if(place < size) AS value_count"), F.expr("count_if(place >= size) AS doc_count"))
     )
+    return counts.withColumnRenamed("value_path", "field_path")
 
 
 def propose_schemas(store: DataFrame) -> DataFrame:
     """The type and mode that all values of each field fit, or MIXED. Paths look through arrays."""
-    kind, depth = F.col("value_kind"), F.col("array_depth")
+    return _proposals(store).drop("uses")
+
+
+def schema_for(store: DataFrame, group: str, columns: int = 1000) -> Schema:
+    """The proposed schema of one group's most used fields, up to `columns`, less those that cannot be declared.
+
+    Those are MIXED fields, invalid names, names that differ only in case, and records left without fields.
+    """
+    proposal = _proposals(store.where(group_name() == group)).where("'MIXED' NOT IN (field_type, field_mode)")
+    named = proposal.where(F.col("field_path").rlike(rf"^{FIELD_NAME}(\.{FIELD_NAME}){{0,{MAX_NESTED_RECORDS}}}\z"))
+    spellings = F.count("*").over(Window.partitionBy(F.lower("field_path")))
+    usable = named.withColumn("spellings", spellings).where("spellings = 1").orderBy(F.desc("uses"), "field_path")
+    children = defaultdict(list)
+    # In descending order, a record comes after all the fields within it.
+    for path, field_type, mode in sorted(usable["field_path", "field_type", "field_mode"].take(columns), reverse=True):
+        parent, _, name = path.rpartition(".")
+        within = tuple(reversed(children[path])) if field_type == "RECORD" else ()
+        if within or field_type != "RECORD":
+            children[parent].append(Field(name, field_type, mode, within))
+    if not children[""]:
+        raise InvalidSchema(f"the documents of {group} have no field that can be declared")
+    return Schema(tuple(reversed(children[""])))
+
+
+def _proposals(store: DataFrame) -> DataFrame:
+    kind, depth = F.col("kind"), F.col("array_depth")
     is_list = (depth == 0) & (kind == "array")
     value_type = (
-        F.when(F.col("is_integer"), "INTEGER")
+        F.when(kind == "integer", "INTEGER")
         .when(kind == "number", "FLOAT")
         .when(kind == "object", "RECORD")
         .when(kind == "string", "STRING")
@@ -54,11 +81,11 @@ def propose_schemas(store: DataFrame) -> DataFrame:
         .when(~is_list, "MIXED")
     )
     mode = F.when(is_list, "REPEATED").when(depth == 0, "NULLABLE")
-    fields = (
-        _count_values(store)
-        .where(kind != "null")
-        .groupBy("group_name", "field_path")
-        .agg(F.sort_array(F.collect_set(value_type)).alias("types"), F.collect_set(mode).alias("modes"))
+    filled = _values(store).select("group_name", F.inline("found")).where(kind != "null")
+    fields = filled.groupBy("group_name", "field_path").agg(
+        F.sort_array(F.collect_set(value_type)).alias("types"),
+        F.collect_set(mode).alias("modes"),
+        F.count("*").alias("uses"),
     )
     field_type = (
         F.when(F.size("types") <= 1, F.coalesce(F.get("types", 0), F.lit("STRING")))
@@ -66,74 +93,74 @@ def propose_schemas(store: DataFrame) -> DataFrame:
         .otherwise("MIXED")
     )
     field_mode = F.when(F.size("modes") == 1, F.get("modes", 0)).otherwise("MIXED")
-    return fields.select("group_name", "field_path", field_type.alias("field_type"), field_mode.alias("field_mode"))
-
-
-def schema_for(store: DataFrame, group: str) -> Schema:
-    """The proposed schema of one group, less the fields that a schema file cannot declare.
-
-    Those are MIXED fields, invalid names, names that differ only in case, and records left without fields.
-    """
-    proposal = propose_schemas(store.where(group_name() == group))
-    usable = proposal.where(F.col("field_path").rlike(rf"^{FIELD_NAME}(\.{FIELD_NAME}){{0,{MAX_NESTED_RECORDS}}}\z"))
-    proposed = usable.where("'MIXED' NOT IN (field_type, field_mode)").take(_MAX_FIELDS + 1)
-    if len(proposed) > _MAX_FIELDS:
-        raise InvalidSchema(f"the documents of {group} have more than {_MAX_FIELDS} different fields")
-    spellings = Counter(row.field_path.lower() for row in proposed)
-    children = defaultdict(list)
-    # In descending order, a record comes after all the fields within it.
-    for _, path, field_type, mode in sorted(proposed, reverse=True):
-        parent, _, name = path.rpartition(".")
-        within = tuple(reversed(children[path])) if field_type == "RECORD" else ()
-        if spellings[path.lower()] == 1 and (within or field_type != "RECORD"):
-            children[parent].append(Field(name, field_type, mode, within))
-    if not children[""]:
-        raise InvalidSchema(f"the documents of {group} have no field that can be declared")
-    return Schema(tuple(reversed(children[""])))
-
-
-def _count_values(store: DataFrame) -> DataFrame:
-    return scan_documents(store).select(group_name(), "doc_json").mapInArrow(_count_batches, _COUNTS)
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_float=_whole_if_possible).raw_decode
-    names = [column.split()[0] for column in _COUNTS.split(",")]
-    for batch in batches:
-        values, documents = Counter(), Counter()
-        for group, text in zip(*batch.to_pydict().values()):
-            found = _walk(group, decode(text.lstrip())[0])
-            values.update(found)
-            # A document counts once per path and kind, even if its values differ in the other columns.
-            documents.update({_path_and_kind(entry): entry for entry in found}.values())
-        if values:
-            rows = [(*map(_encodable, entry), count, documents[entry]) for entry, count in values.items()]
-            yield pa.record_batch(list(map(list, zip(*rows))), names)
-
-
-def _walk(group: str, document: dict) -> list[tuple]:
-    """The first six columns of `_COUNTS` for every value in a document."""
-    found = []
-    pending = [(key, key, 0, value) for key, value in document.items()]
+    return fields.withColumns({"field_type": field_type, "field_mode": field_mode}).drop("types", "modes")
+
+
+def _values(store: DataFrame) -> DataFrame:
+    """Each row's `group_name`, and in `found` all the values of its document."""
+    prepare(store.sparkSession)
+    walked = with_computed(with_json_text(store).select(group_name(), "doc_json"), found=_walk("doc_json"))
+    refused = oversized_json.if_refused(F.col("found"), F.col("doc_json"))
+    return walked.select("group_name", F.coalesce("found", _walk_oversized(refused)).alias("found"))
+
+
+def _walk(text: str) -> Column:
+    def node(value_path: str, field_path: str, array_depth: str, value: str) -> str:
+        return f"struct({value_path}, {field_path}, {array_depth}, {_kind_sql(value)}, {value})"
+
+    key = charset.unmasked_sql("m.key")
+    member = node(f"concat_ws('.', n.value_path, {key})", f"concat_ws('.', n.field_path, {key})", "0", "m.value")
+    members = f"CAST(transform(map_entries(CAST(n.value AS map<string, variant>)), m -> {member}) AS {_NODES})"
+    element = node("n.value_path || '[]'", "n.field_path", "n.array_depth + 1", "e")
+    elements = f"CAST(transform(CAST(n.value AS array<variant>), e -> {element}) AS {_NODES})"
+    level = f"flatten(transform(state.unopened, n -> IF(n.kind = 'object', {members}, {elements})))"
+    found = "concat(state.found, transform(_level, n -> struct(n.value_path, n.field_path, n.array_depth, n.kind)))"
+    descended = f"struct(filter(_level, n -> n.kind IN ('object', 'array')) AS unopened, {found} AS found)"
+    root = f"CAST(array(struct(NULL, NULL, 0, 'object', _parsed)) AS {_NODES})"
+    # No text has more levels than opening brackets.
+    walk = rf"""aggregate(
+        regexp_extract_all({text}, r'[\[{{]', 0),
+        struct({root} AS unopened, CAST(array() AS {_VALUES}) AS found),
+        (state, bracket) -> IF(size(state.unopened) = 0, state, {sql.let(descended, _level=level)}),
+        state -> state.found
+    )"""
+    return F.expr(sql.let(f"IF(_parsed IS NULL, NULL, {walk})", _parsed=json_text.exact_object_sql(text)))
+
+
+def _kind_sql(value: str) -> str:
+    """SQL for the kind of a value from `exact_object_sql`. Only a scalar is asked for its schema, which is costly."""
+    literal = f"replace(string({value}), '{json_text.NUMBER_TAG}', '')"
+    is_whole = sql.let(values.typed_sql("INTEGER", "_literal", "'DOUBLE'") + " IS NOT NULL", _literal=literal)
+    number = f"IF({is_whole}, 'integer', 'number')"
+    return f"""CASE
+        WHEN try_cast({value} AS struct<>) IS NOT NULL THEN 'object'
+        WHEN try_cast({value} AS array<struct<>>) IS NOT NULL THEN 'array'
+        ELSE CASE schema_of_variant({value})
+            WHEN 'STRING' THEN IF(startswith(string({value}), '{json_text.NUMBER_TAG}'), {number}, 'string')
+            WHEN 'BIGINT' THEN 'integer' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE {number} END
+    END"""
+
+
+def _walk_oversized(text: Column) -> Column:
+    returns = DataType.fromDDL(_VALUES)
+    arrow_type = to_arrow_type(returns)
+
+    def walk_all(texts: pa.Array) -> pa.Array:
+        documents = (each and oversized_json.parse_object(each) for each in texts.to_pylist())
+        return pa.array([_values_of(document or {}) for document in documents], arrow_type)
+
+    return F.arrow_udf(walk_all, returns)(text)
+
+
+def _values_of(document: dict) -> list[tuple]:
+    found, pending = [], [(key, key, 0, value) for key, value in document.items()]
     while pending:
         value_path, field_path, depth, value = pending.pop()
-        kind = _KINDS.get(type(value), "number")
-        found.append((group, value_path, field_path, depth, kind, type(value) is int and -(2**63) <= value < 2**63))
+        is_integer = isinstance(value, Decimal) and -(2**63) <= value < 2**63 and value == value.to_integral_value()
+        kind = "integer" if is_integer else oversized_json.KINDS[type(value)]
+        found.append((oversized_json.encodable(value_path), oversized_json.encodable(field_path), depth, kind))
         if kind == "object":
             pending += [(f"{value_path}.{key}", f"{field_path}.{key}", 0, child) for key, child in value.items()]
         elif kind == "array":
             pending += [(f"{value_path}[]", field_path, depth + 1, child) for child in value]
     return found
-
-
-def _whole_if_possible(literal: str) -> int | float:
-    """`1.0` and `1e3` are whole numbers. The decimal settles what a double would blur."""
-    nearest = float(literal)
-    if not nearest:
-        return nearest if literal.lower().partition("e")[0].strip("-0.") else 0
-    return int(exact) if nearest.is_integer() and (exact := Decimal(literal)) == int(exact) else nearest
-
-
-def _encodable(value: object) -> object:
-    """A key may escape half of a surrogate pair, which UTF-8 cannot hold."""
-    return value.encode(errors="replace").decode() if isinstance(value, str) else value

@@ -9,23 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.frames import with_computed
-from lakeferry.functions.json_text import parse_object, row_json
-from lakeferry.session import prepare
+from lakeferry.functions.json_text import row_json
+from lakeferry.operators.json_rows import DOCUMENT
 
 
 def scan_documents(store: DataFrame, collection: str | None = None) -> DataFrame:
-    """The documents of exactly the path `collection`, or of the whole store, with their parsed `fields`.
+    """The documents of exactly the path `collection`, or of the whole store, parsed for `json_rows.DOCUMENT`.
 
-    `doc_json` is text, or a struct, map or VARIANT as a store's connector may give it. A row in
-    which it is not a JSON object is no document.
+    A row whose `doc_json` is not a JSON object is no document. An object of any size or depth is one.
     """
-    prepare(store.sparkSession)
-    if dict(store.dtypes)["doc_json"] != "string":
-        store = store.withColumn("doc_json", row_json(F.col("doc_json")))
     if collection is not None:
         store = store.where(F.col("collection_path") == collection)
-    return with_computed(store, fields=parse_object("doc_json")).where(F.col("fields").isNotNull())
+    return DOCUMENT.parse(with_json_text(store)).where(DOCUMENT.is_object())
+
+
+def with_json_text(store: DataFrame) -> DataFrame:
+    """A dump with `doc_json` as text. A store's connector may give a struct, map or VARIANT instead."""
+    is_text = dict(store.dtypes)["doc_json"] == "string"
+    return store if is_text else store.withColumn("doc_json", row_json(F.col("doc_json")))
 
 
 def group_name() -> Column:

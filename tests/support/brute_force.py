@@ -290,4 +290,5 @@ def documents_derived_load(data_dir: str):
     districts = [document.fields for document in plain.documents(data_dir) if document.group == "districts"]
     leaves = (found for district in districts for found in _fields(plain.without_nulls(district)))
     counts = Counter(path for path, value in leaves if not isinstance(value, dict))
+    counts.update({"undeclared_json": 0} if districts else {})
     return [("districts", path, len(districts), count, count) for path, count in counts.items()]

@@ -5,12 +5,15 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
 from lakeferry.frames import small_table
+from lakeferry.operators.json_rows import DOCUMENT, LINE, json_to_rows
 from lakeferry.plans import documents
 from lakeferry.queries.inputs import read_table
+from lakeferry.reports.documents import profile_fields, propose_schemas
 from lakeferry.schema import Schema
 from tests.support import plain
 from tests.support.compare import assert_rows, local, plan_of, rows_of
@@ -34,6 +37,38 @@ def test_a_backup_restores_every_document(spark, work, any_dir):
     )
 
 
+def test_documents_beyond_each_limit_of_the_parser_are_not_lost(spark, work):
+    members = {
+        "string": f'"v":"{"é" * 20_000_001}"',
+        "key": f'"{"k" * 50_001}":true',
+        "masked key": f'"{"~" * 9000}":true',
+        "number": f'"v":{"7" * 5000}',
+        "depth": f'"v":{"[" * 1500}{"]" * 1500}',
+    }
+    whole = {name: f'{{"name":"{name}","gone":null,{member}}}' for name, member in members.items()}
+    # The cut texts are made up for the test.
+    rows = [("apps", name, text, at(1)) for name, intact in whole.items() for text in (f" {intact}", intact[:-1])]
+    store = small_table(spark, rows, "collection_path string, doc_id string, doc_json string, update_time timestamp")
+
+    scanned = documents.scan_documents(store, "apps").select(DOCUMENT.string("name"), F.size(DOCUMENT.keys()))
+    assert_rows(scanned, [(name, 3) for name in members])
+    documents.export_collection(store, "apps", work.path("apps.json"))
+    exported = local(work.path("apps.json")).read_text().splitlines()
+    assert sorted(exported) == sorted(text.replace('"gone":null,', "") for text in whole.values())
+    documents.back_up_store(store, work.path("backup"))
+    assert dict(rows_of(documents.read_backup(spark, work.path("backup"))["doc_id", "doc_json"])) == whole
+    assert json_to_rows(store.selectExpr("doc_json AS line_text")).where(LINE.is_object()).count() == len(members)
+    kinds = dict(profile_fields(store).groupBy("value_kind").sum("doc_count").collect())
+    assert kinds == {"string": 6, "null": 5, "boolean": 2, "number": 1, "array": 1500}
+
+
+@pytest.mark.parametrize("report", [profile_fields, propose_schemas])
+def test_a_report_walks_each_document_once_and_shuffles_only_counts(spark, sample_dir, report):
+    plan = plan_of(report(read_table(spark, sample_dir, "store_documents")))
+    assert [plan.count(node) for node in ("FileScan", "aggregate(regexp_extract_all", "Exchange")] == [1, 1, 1]
+    assert "MapInArrow" not in plan
+
+
 def test_the_collection_filter_reaches_the_scan(spark, sample_dir):
     cities = documents.scan_documents(read_table(spark, sample_dir, "store_documents"), "cities")
     assert "EqualTo(collection_path,cities)" in plan_of(cities)
@@ -67,24 +102,29 @@ def test_a_group_loads_under_the_schema_that_its_documents_suggest(spark, work):
     ]
     rows = [(f"cities/{n}/parts", "d", text) for n, text in enumerate(texts)] + [("cities", "d", '{"n": "other"}')]
     store = small_table(spark, rows, "collection_path string, doc_id string, doc_json string")
-    table, quarantine = work.table("parts"), work.table("held")
-    documents.load_group_as_found(store, "parts", work.path("schema.json"), table.name, quarantine.name, work.temp_dir)
-    assert_rows(table.read(), [(1, {"s": {"y": True}, "x": [1.5]}, "a"), (2, {"s": None, "x": [2.0]}, None)])
-    assert_rows(quarantine.read().drop("line_text"), [(f"cities/{n}/parts/d", "unknown_field") for n in range(2, 8)])
+    table = work.table("parts")
+    documents.load_group_as_found(store, "parts", work.path("schema.json"), table.name, work.temp_dir)
+    typed = [(1, {"s": {"y": True}, "x": [1.5]}, "a", None), (2, {"s": None, "x": [2.0]}, None, None)]
+    assert_rows(table.read(), typed + [(None, None, None, text.replace(": ", ":")) for text in texts[2:]])
     with pytest.raises(LoadRefused, match="no field that can be declared"):
-        documents.load_group_as_found(store, "none", work.path("none.json"), table.name, quarantine.name, work.temp_dir)
+        documents.load_group_as_found(store, "none", work.path("none.json"), table.name, work.temp_dir)
+
+
+def test_ids_that_serve_as_keys_stay_in_json(spark, work):
+    text = """format_string('{"name":"n","seen":{"u%d":true}}', id) AS doc_json"""
+    store, table = spark.range(12_000).selectExpr("'apps' AS collection_path", text), work.table("apps")
+    documents.load_group_as_found(store, "apps", work.path("schema.json"), table.name, work.temp_dir, columns=2)
+    assert_rows(table.read(), rows_of(store.selectExpr("'n'", "doc_json")))
 
 
 def test_every_sample_district_fits_the_schema_derived_from_them(spark, work, sample_dir):
     store, table = read_table(spark, sample_dir, "store_documents"), work.table("districts")
-    documents.load_group_as_found(
-        store, "districts", work.path("s.json"), table.name, f"{table.name}_held", work.temp_dir
-    )
+    documents.load_group_as_found(store, "districts", work.path("s.json"), table.name, work.temp_dir)
     fields = plain.parse_schema(local(work.path("s.json")).read_text())
     districts = [
         plain.without_nulls(json.loads(d.doc_json)) for d in plain.documents(sample_dir) if d.group == "districts"
     ]
-    assert_rows(table.read(), [tuple(plain.judge(json.dumps(d), fields).record.values()) for d in districts])
+    assert_rows(table.read(), [(*plain.judge(json.dumps(d), fields).record.values(), None) for d in districts])
 
 
 def test_each_run_starts_from_the_saved_cut_off(spark, work, monkeypatch):

@@ -9,11 +9,14 @@ from hypothesis import strategies as st
 
 from lakeferry.errors import LoadRefused, refusing
 from lakeferry.frames import small_table
+from lakeferry.functions import oversized_json
 from lakeferry.operators.json_rows import document_line, json_to_rows, rows_to_json
+from lakeferry.sources.documents import scan_documents
 from tests.support import plain
 from tests.support.compare import assert_rows, rows_of
 
-JSON_LIKE_TEXT = st.lists(st.sampled_from(['"', "\\", ",", ":", "null", "{", "}", "1e5", "\n", "é"])).map("".join)
+FRAGMENTS = ['"', "\\", ",", ":", "null", "{", "}", "1e5", "\n", "é", "~u0041", "~number:"]
+JSON_LIKE_TEXT = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | JSON_LIKE_TEXT,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(JSON_LIKE_TEXT, inner, max_size=3),
@@ -51,7 +54,17 @@ def test_strict_parsing_quotes_the_bad_line(spark, line):
 @given(st.lists(st.dictionaries(JSON_LIKE_TEXT, JSON_VALUES, max_size=4), min_size=1, max_size=12))
 def test_documents_lose_their_null_fields_and_nothing_else(spark, documents):
     texts = [json.dumps(document, indent=1) for document in documents]
-    lines = rows_of(small_table(spark, list(zip(texts)), "doc_json string").select(document_line()))
+    lines = rows_of(scan_documents(small_table(spark, list(zip(texts)), "doc_json string")).select(document_line()))
     assert [plain.parse_object(line) for (line,) in lines] == [
         plain.without_nulls(plain.parse_object(t)) for t in texts
     ]
+
+
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
+@given(JSON_VALUES, st.integers(0, 60), st.sampled_from([*',:{}[]" 0-.', "", "NaN", "\\'"]))
+def test_the_parser_for_oversized_objects_is_as_strict_as_any(value, cut, damage):
+    whole = json.dumps({"a": value, "b": [value]})
+    for text in (whole, whole[:cut] + damage + whole[cut + 1 :]):
+        parsed = oversized_json.parse_object(text)
+        assert parsed == plain.parse_object(text)
+        assert parsed is None or plain.parse_object(oversized_json._write(parsed)) == parsed
