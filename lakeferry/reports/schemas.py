@@ -2,38 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from itertools import chain
 
-from lakeferry.errors import InvalidSchema
-from lakeferry.schema import Schema, dotted
-from lakeferry.session import ship_with_tasks
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-for module_name in (__name__, Schema.__module__, InvalidSchema.__module__):
-    ship_with_tasks(module_name)
+from lakeferry.frames import with_computed
+from lakeferry.functions.json_text import parse_object
+from lakeferry.schema import FIELD_LIST_KEY, FIELD_NAME, LEAF_TYPES, MAX_NESTED_RECORDS, MODES, TYPE_ALIASES
+from lakeferry.session import prepare
 
-_ENTRIES = (
-    "array<struct<field_path: string, is_valid: boolean, depth: int, field_no: int,"
-    " field_type: string, field_mode: string>>"
-)
+_COLUMNS = "field_path: string, is_valid: boolean, depth: int, field_no: int, field_type: string, field_mode: string"
+_FIELDS = f"array<struct<{_COLUMNS}, children: array<variant>>>"
 
 
 def catalog_fields(schema_files: DataFrame) -> DataFrame:
     """One row per field, at any depth, of each valid `schema_json`; one row without a path for an invalid one.
 
-    The tasks use the same parser as the loads, so the catalog cannot disagree with them.
+    The rules are those of `Schema.parse`, applied one level of records after the other.
     """
-    return schema_files.select("schema_path", F.inline(F.udf(_entries, _ENTRIES, useArrow=True)("schema_json")))
-
-
-def _entries(text: str) -> list[tuple]:
-    try:
-        schema = Schema.parse(text)
-    except InvalidSchema:
-        return [("", False, None, None, None, None)]
-    entries = []
-    for chain in schema.chains():
-        *parents, field = chain
-        siblings = parents[-1].fields if parents else schema.fields
-        entries.append((dotted(chain), True, len(parents), siblings.index(field) + 1, field.type, field.mode))
-    return entries
+    prepare(schema_files.sparkSession)
+    declared = F.try_variant_get(parse_object("schema_json"), f'$["{FIELD_LIST_KEY}"]', "array<variant>")
+
+    def add_level(fields: Column, depth: Column) -> Column:
+        records = F.filter(fields, lambda field: (field["depth"] == depth - 1) & (field["field_type"] == "RECORD"))
+        within = F.transform(records, lambda record: _fields(record["children"], record["field_path"], depth))
+        return F.concat(fields, F.flatten(within))
+
+    depths = F.sequence(F.lit(1), F.lit(MAX_NESTED_RECORDS))
+    listed = with_computed(schema_files, fields=F.aggregate(depths, _fields(declared, F.lit(None), F.lit(0)), add_level))
+    spellings = F.array_distinct(F.transform("fields.field_path", lambda path: F.lower(path)))
+    is_valid = F.array_min("fields.is_valid") & (F.size(spellings) == F.size("fields"))
+    refusal = F.expr(f"CAST(array(struct('', false, NULL, NULL, NULL, NULL, NULL)) AS {_FIELDS})")
+    return listed.select("schema_path", F.inline(F.when(is_valid, F.col("fields")).otherwise(refusal))).drop("children")
+
+
+def _fields(entries: Column, parent_path: Column, depth: Column) -> Column:
+    """The fields of one list. A list that is missing or empty gives one field that is not valid."""
+    aliases = F.create_map(*map(F.lit, chain.from_iterable(TYPE_ALIASES.items())))
+
+    def describe(entry: Column, index: Column) -> Column:
+        name, spelled_type = _word(entry, "name"), F.upper(_word(entry, "type"))
+        kind = F.coalesce(F.try_element_at(aliases, spelled_type), spelled_type)
+        has_mode = F.try_variant_get(entry, "$.mode", "variant").isNotNull()
+        mode = F.when(has_mode, F.upper(_word(entry, "mode"))).otherwise("NULLABLE")
+        is_known = kind.isin(*LEAF_TYPES) | ((kind == "RECORD") & (depth < MAX_NESTED_RECORDS))
+        is_valid = F.coalesce(name.isNotNull() & is_known & mode.isin(*MODES), F.lit(False))
+        children = F.try_variant_get(entry, "$.fields", "array<variant>")
+        return F.struct(F.concat_ws(".", parent_path, name), is_valid, depth, index + 1, kind, mode, children)
+
+    filled = F.when(F.size(entries) > 0, entries).otherwise(F.array(F.lit(None).cast("variant")))
+    return F.transform(filled, describe).cast(_FIELDS)
+
+
+def _word(entry: Column, key: str) -> Column:
+    """An attribute that is a string in the form of a name, else null."""
+    value = F.try_variant_get(entry, f"$.{key}", "variant")
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.regexp_substr(text, F.lit(rf"^{FIELD_NAME}\z"))

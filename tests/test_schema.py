@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lakeferry.errors import InvalidSchema
+from lakeferry.frames import small_table
+from lakeferry.reports.schemas import catalog_fields
 from lakeferry.schema import FIELD_LIST_KEY, Field, Schema
+from tests.support.compare import assert_rows, plan_of
 
 LEAF = {"name": "a", "type": "STRING"}
 
@@ -48,13 +51,19 @@ def test_fifteen_nested_records_are_the_limit():
         [LEAF | {"type": "VARCHAR"}],
         [LEAF | {"type": ["STRING"]}],
         [LEAF | {"mode": "OPTIONAL"}],
+        [LEAF | {"mode": None}],
+        [LEAF | {"name": True}],
+        [nested(16)],
         [LEAF | {"type": "RECORD"}],
         [LEAF, LEAF | {"name": "A"}],
     ],
 )
-def test_invalid_fields_are_refused(fields):
+def test_invalid_fields_are_refused_by_the_loads_and_the_catalog(spark, fields):
     with pytest.raises(InvalidSchema):
         parse(*fields)
+    files = small_table(spark, [("s", json.dumps({FIELD_LIST_KEY: fields}))], "schema_path string, schema_json string")
+    assert_rows(catalog_fields(files), [("s", "", False, None, None, None, None)])
+    assert "Python" not in plan_of(catalog_fields(files))
 
 
 @pytest.mark.parametrize("text", ["", "[]", "{", '{"message": "no field list", "age": 41}'])
