@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.frames import pin, small_table, spread
+from lakeferry.frames import pin, read_pinned, small_table
 from lakeferry.functions.digests import bag_digest
 from lakeferry.functions.times import utc_day
 from lakeferry.functions.verdicts import fault_name
@@ -39,6 +41,22 @@ class _Landing:
         return self.inventory.lines_of(self.routable.select("object_id", "table_name", *columns))
 
 
+def _by_table_group(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a report whose plan holds its tables' schemas take any number of tables, one group after the other."""
+
+    @wraps(report)
+    def in_groups(inventory: Inventory, *arguments: object, **options: object) -> DataFrame:
+        spark, (*earlier, last) = inventory.lines.sparkSession, inventory.by_table_group()
+        folders = [scratch_folder(spark, "report") for _ in earlier]
+        for part, folder in zip(earlier, folders):
+            report(part, *arguments, **options).write.parquet(folder)
+        rows = report(last, *arguments, **options)
+        return rows.union(read_pinned(spark, rows.schema, *folders)) if folders else rows
+
+    return in_groups
+
+
+@_by_table_group
 def validate_files(inventory: Inventory, watch: Watch) -> DataFrame:
     """A dry run: per data file, its `line_count`, the `verdict` a load would reach, and its `unfit_lines`."""
     landing = _Landing(inventory, watch)
@@ -61,6 +79,7 @@ def validate_files(inventory: Inventory, watch: Watch) -> DataFrame:
     return files.select("object_name", "table_name", "line_count", verdict.alias("verdict"), unfit_lines)
 
 
+@_by_table_group
 def count_field_faults(inventory: Inventory, watch: Watch) -> DataFrame:
     """Per table, field and fault: the lines and files that have it, and when it was first seen."""
     landing = _Landing(inventory, watch)
@@ -74,6 +93,7 @@ def count_field_faults(inventory: Inventory, watch: Watch) -> DataFrame:
     )
 
 
+@_by_table_group
 def compare_schemas(inventory: Inventory, watch: Watch, proposed_folder: str) -> DataFrame:
     """Per table with a valid schema file in `proposed_folder`: how many lines fit which of its two schemas."""
     current = _Landing(inventory, watch)
@@ -99,6 +119,7 @@ def compare_schemas(inventory: Inventory, watch: Watch, proposed_folder: str) ->
     return files.select("table_name").distinct().join(counts, "table_name", "left").fillna(0)
 
 
+@_by_table_group
 def estimate_cardinalities(inventory: Inventory, watch: Watch) -> DataFrame:
     """Values and estimated distinct values per top-level string or integer column, over loadable files.
 
@@ -137,8 +158,9 @@ def estimate_cardinalities(inventory: Inventory, watch: Watch) -> DataFrame:
 
 def find_duplicate_files(inventory: Inventory, watch: Watch) -> DataFrame:
     """Data files with the same lines, in any order, as an earlier file of their table: the `original_name`."""
-    digests = spread(inventory.filled_lines()).groupBy("object_id").agg(bag_digest("line_text").alias("digest"))
-    files = inventory.data_files(watch).join(digests, "object_id")
+    files = inventory.data_files(watch)
+    lines = inventory.lines_of(files.select("object_id"))
+    files = files.join(lines.groupBy("object_id").agg(bag_digest("line_text").alias("digest")), "object_id")
     files = pin(
         files.select("object_id", "object_name", "created_at", "table_name", "digest"),
         scratch_folder(files.sparkSession, "file-digests"),

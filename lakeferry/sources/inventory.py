@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from lakeferry.schema import Schema
 from lakeferry.session import core_count, prepare
 from lakeferry.sources import named_files
 
-# Schemas shape the plan, so they are the one thing that is collected. This bounds how many.
-MAX_SCHEMAS = 10_000
-
+# Schemas shape the plan, so they must be collected; about this many at a time.
+_SCHEMAS_PER_GROUP = 1000
 _LINES_PER_CHUNK = 1024
 
 
@@ -47,9 +47,7 @@ class Inventory:
         found = named_files.look_up(watched.repartition(core_count(spark)), bucket).dropna(subset="file_bytes")
         objects = pin(found.withColumn("object_id", F.monotonically_increasing_id()), f"{folder}/objects")
 
-        file_count, total_bytes = objects.agg(F.count("*"), F.sum("file_bytes")).first()
-        tasks = named_files.task_count(file_count, total_bytes or 0, core_count(spark))
-        lines = named_files.unchanged(named_files.read_lines(objects, bucket, tasks))
+        lines = named_files.unchanged(named_files.read_lines(objects, bucket, named_files.tasks_for(objects)))
         lines = lines.select("object_id", F.monotonically_increasing_id().alias("line_no"), "line_text")
 
         patterns = [f"{storage.escape_glob(bucket + name)}*" for name in (watch.schema_folder, *more_schema_folders)]
@@ -75,17 +73,17 @@ class Inventory:
             raise InvalidSchema(f"{schema_path}: no such schema file")
         return Schema.parse(found.schema_json)
 
+    def by_table_group(self) -> Iterator[Inventory]:
+        """The inventory in parts that each have all files of some tables, and few enough schemas for one plan."""
+        groups = max(ceil(self.schema_files.count() / _SCHEMAS_PER_GROUP), 1)
+        group_of_file = F.pmod(F.xxhash64(paths.base_name("object_name")), F.lit(groups)) if groups > 1 else F.lit(0)
+        for group in range(groups):
+            yield Inventory(self.objects.where(group_of_file == group), self.lines, self.schema_files)
+
     def schemas(self, files: DataFrame) -> dict[tuple[str, str], Schema | None]:
-        """The existing schema files of some `data_files`, by table and path; None for one that is not valid."""
+        """The existing schema files of one group's `data_files`, by table and path; None for one that is not valid."""
         in_use = files.select("table_name", "schema_path").distinct().join(self.schema_files, "schema_path")
-        found = in_use.take(MAX_SCHEMAS + 1)
-        if len(found) > MAX_SCHEMAS:
-            raise ValueError(f"more than {MAX_SCHEMAS} schema files are in use; report on fewer folders at a time")
-        schemas = {(row.table_name, row.schema_path): None for row in found}
-        for row in found:
-            with suppress(InvalidSchema):
-                schemas[row.table_name, row.schema_path] = Schema.parse(row.schema_json)
-        return schemas
+        return {(row.table_name, row.schema_path): _parsed(row.schema_json) for row in in_use.collect()}
 
     def filled_lines(self) -> DataFrame:
         return self.lines.where(F.col("line_text") != "")
@@ -110,3 +108,10 @@ class Inventory:
         tasks = max(self.lines.rdd.getNumPartitions(), core_count(spark))
         lines = lines.withColumn("chunk", chunk).repartition(tasks, *key)
         return lines.join(chunks.hint("shuffle_hash"), key).drop("chunk")
+
+
+def _parsed(text: str) -> Schema | None:
+    try:
+        return Schema.parse(text)
+    except InvalidSchema:
+        return None

@@ -9,10 +9,11 @@ read in byte ranges by many tasks. Access is through Arrow's file systems (`file
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, chain, islice
+from itertools import batched, chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +41,13 @@ _READ_AHEAD_BYTES = 64 << 10
 _OUTPUT_BATCH_BYTES = 1 << 20
 _REQUESTS_IN_FLIGHT = 8
 
-# The longest object name in the common stores, and the longest segment on a mounted file system.
-_MAX_NAME_BYTES, _MAX_SEGMENT_BYTES = 1024, 255
+# Looking at the start of this many files takes less time than starting a job to do it.
+_FEW_FILES = 500
 
+# What a mounted file system can hold.
+_MAX_PATH_BYTES, _MAX_SEGMENT_BYTES = 4095, 255
+
+_SCHEMES = ("file:", "hdfs:", "s3:", "gs:", "abfs:", "abfss:")
 _COMPRESSED = r"\.(gz|bz2|zst)"
 _VERSION = T.StructType().add("file_bytes", "long").add("modified_ns", "long")
 
@@ -52,7 +57,7 @@ Version = tuple[int | None, int | None]
 def find(spark: SparkSession, bucket_path: str, pattern: str) -> DataFrame:
     """The files whose name matches a glob pattern, as from `look_up`. Tasks list the folders, level by level."""
     names = small_table(spark, [("",)], "object_name string")
-    bucket_uri = _arrow_uri(names, bucket_path)
+    bucket_uri = _arrow_uri(spark, bucket_path)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = _Bucket(bucket_uri)
@@ -72,18 +77,40 @@ def find(spark: SparkSession, bucket_path: str, pattern: str) -> DataFrame:
 
 
 def look_up(rows: DataFrame, bucket_path: str, name_column: str = "object_name") -> DataFrame:
-    """Add `file_bytes` and `modified_ns` of each named file; null for a null name or a missing file."""
-    bucket_uri = _arrow_uri(rows, bucket_path)
+    """Add `file_bytes` and `modified_ns` of each named file; null for a null name or a missing file.
+
+    `name_refused` is true where the store's client would not ask for the name, so that the file may well exist.
+    """
+    bucket_uri = _arrow_uri(rows.sparkSession, bucket_path)
 
     def add_versions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = _Bucket(bucket_uri)
         for batch in batches:
             versions = list(bucket.overlapped(bucket.version, batch[name_column].to_pylist()))
             for position, name in enumerate(_VERSION.names):
-                batch = batch.append_column(name, pa.array([v[position] for v in versions], pa.int64()))
-            yield batch
+                batch = batch.append_column(name, pa.array([v and v[position] for v in versions], pa.int64()))
+            yield batch.append_column("name_refused", pa.array([v is None for v in versions], pa.bool_()))
+
+    return rows.mapInArrow(add_versions, T.StructType([*rows.schema, *_VERSION]).add("name_refused", "boolean"))
 
-    return rows.mapInArrow(add_versions, T.StructType([*rows.schema, *_VERSION]))
+
+def with_byte_order_mark(spark: SparkSession, bucket_path: str, names: list[str]) -> list[str]:
+    """Those of the named files whose text starts with U+FEFF; none on a store that Arrow has no file system for."""
+    bucket_uri = _arrow_uri(spark, bucket_path)
+    if not bucket_uri.startswith(_SCHEMES):
+        return []
+
+    def marked(some_names: list[str]) -> list[str]:
+        bucket = _Bucket(bucket_uri)
+        return list(compress(some_names, bucket.overlapped(bucket.has_byte_order_mark, some_names)))
+
+    def marked_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch([marked(batch[0].to_pylist())], batch.schema) for batch in batches)
+
+    if len(names) <= _FEW_FILES:
+        return marked(names)
+    files = small_table(spark, list(zip(names)), "object_name string").repartition(core_count(spark))
+    return files.mapInArrow(marked_in_task, files.schema).toArrow()[0].to_pylist()
 
 
 def read_lines(
@@ -100,7 +127,7 @@ def read_lines(
     A file that is missing, or is no longer the version that was looked up, gives a null line; the
     caller should then distrust its other lines.
     """
-    bucket_uri = _arrow_uri(files, bucket_path)
+    bucket_uri = _arrow_uri(files.sparkSession, bucket_path)
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = _Bucket(bucket_uri)
@@ -127,14 +154,20 @@ def unchanged(lines: DataFrame) -> DataFrame:
     return require(lines, F.col("line_text").isNotNull(), message)
 
 
+def tasks_for(files: DataFrame) -> int:
+    """`task_count` for the files from `look_up`."""
+    file_count, total_bytes = files.agg(F.count("*"), F.sum("file_bytes")).first()
+    return task_count(file_count, total_bytes or 0, core_count(files.sparkSession))
+
+
 def task_count(file_count: int, total_bytes: int, cores: int) -> int:
     """Tasks for `read_lines`: all cores once each has something to do, and more to keep tasks short."""
     cost = total_bytes + file_count * _OPEN_COST_BYTES
     return max(min(cores, cost // _MIN_BYTES_PER_TASK), cost // _BYTES_PER_TASK, 1)
 
 
-def _arrow_uri(rows: DataFrame, path: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", storage.uri(rows.sparkSession, path))
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", storage.uri(spark, path))
 
 
 def _split(text: bytes | None, keep_empty: bool) -> pa.Array:
@@ -183,12 +216,21 @@ class _Bucket:
             return []
         return [folder + info.base_name for info in self._system.get_file_info(FileSelector(path))]
 
-    def version(self, name: str | None) -> Version:
+    def version(self, name: str | None) -> Version | None:
+        """A file's size and time, which are None if it is missing; or None if the client refuses its name."""
         if name is None or not self._can_hold(name):
             return None, None
-        info = self._system.get_file_info(self._prefix + name)
+        try:
+            info = self._system.get_file_info(self._prefix + name)
+        except pa.ArrowInvalid:
+            return None
         return (info.size, info.mtime_ns) if info.is_file else (None, None)
 
+    def has_byte_order_mark(self, name: str) -> bool:
+        compression = "detect" if re.search(rf"{_COMPRESSED}\Z", name) else None
+        with self._system.open_input_stream(self._prefix + name, compression) as stream:
+            return stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+
     def blocks(self, name: str, version: Version, start: int, length: int) -> Iterator[bytes | None]:
         """Blocks of the whole lines that start within a byte range, and then None if `version` is gone."""
         if version[0] is None:
@@ -226,8 +268,9 @@ class _Bucket:
             yield unfinished
 
     def _can_hold(self, name: str) -> bool:
-        """False for names that a file system would refuse, or would resolve to some other file."""
-        encoded = name.encode()
-        longest = _MAX_SEGMENT_BYTES if self._is_mounted else _MAX_NAME_BYTES
-        plain = all(part not in (b"", b".", b"..") and len(part) <= longest for part in encoded.split(b"/"))
-        return plain and b"\0" not in encoded and len(encoded) <= _MAX_NAME_BYTES
+        """False for a name that leaves the bucket, or that a mount would refuse or resolve to some other file."""
+        segments = name.encode().split(b"/")
+        if not self._is_mounted:
+            return b".." not in segments
+        plain = all(part not in (b"", b".", b"..") and len(part) <= _MAX_SEGMENT_BYTES for part in segments)
+        return plain and "\0" not in name and len((self._prefix + name).encode()) <= _MAX_PATH_BYTES
