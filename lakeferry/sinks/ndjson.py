@@ -63,6 +63,8 @@ def _join_shards(spark: SparkSession, staging: str) -> str:
     if joined.startswith(_MOUNTED):
         copies = [(shard, joined, offset) for shard, offset in zip(shards, accumulate(shards.values(), initial=0))]
         small_table(spark, copies, "shard string, target string, offset long").foreach(_copy_into_place)
+        if storage.children(spark, staging).get("joined") != sum(shards.values()):
+            raise OSError(f"{joined} is incomplete; a file: path must be a mount that all executors share")
         return joined
     # A store that can neither join objects nor write at an offset takes one object from one writer.
     spark.read.text(storage.escape_glob(f"{staging}/shards"), lineSep="\n").coalesce(1).write.text(joined, "none")

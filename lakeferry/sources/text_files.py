@@ -1,13 +1,15 @@
 """Read every file that matches a pattern as raw lines.
 
-Spark's text reader does the work wherever it can. But it skips names that start with `_` or `.`
-without a word, and fails at a colon in any name that it lists. A pattern that meets such a name is
-matched and read through `named_files` instead.
+Spark's text reader takes each file that it reads exactly. But it skips names that start with `_` or
+`.` without a word, fails at a colon, and drops a byte order mark from the first line. Those files,
+and only those, are read through `named_files`, so a file's lines never depend on its neighbours.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +17,14 @@ from pyspark.sql import functions as F
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused
-from lakeferry.frames import no_rows
+from lakeferry.frames import no_rows, small_table
 from lakeferry.functions.paths import decode_uri
 from lakeferry.session import prepare
 from lakeferry.sources import named_files
 
 # What writers leave beside their output; it is never data.
-_MARKER_FILE = r"(^|/)(_SUCCESS|\.[^/]*\.crc)$"
-_HIDDEN_FILE = r"/[_.][^/]*$"
+_MARKER_FILE = re.compile(r"(^|/)(_SUCCESS|\.[^/]*\.crc)\Z")
+_AWKWARD_NAME = re.compile(r"(^|/)[_.][^/]*\Z|:")
 _FILE_SYSTEM_ROOT = r"[^/]*(?://[^/]*)?/"
 
 
@@ -36,16 +38,18 @@ def read_pattern(
     folder `relative_to`. Raises `LoadRefused` if nothing matches, unless that is allowed.
     """
     pattern = storage.qualified(prepare(spark), pattern)
-    try:
-        lines = _read_by_name(spark, pattern) if _matches_hidden_file(spark, pattern) else _scan(spark, pattern)
-    except IllegalArgumentException as error:
-        if "URISyntaxException" not in str(error):
-            raise
-        lines = _read_by_name(spark, pattern)
-    if lines is None and not allow_no_match:
+    root = re.match(_FILE_SYSTEM_ROOT, pattern)[0]
+    scan, scanned, awkward = _match(spark, root, pattern.removeprefix(root))
+    if not (scanned or awkward):
+        if allow_no_match:
+            return no_rows(spark, "object_name string, line_text string")
         raise LoadRefused(f"no file matches {pattern}")
-    if lines is None:
-        return no_rows(spark, "object_name string, line_text string")
+
+    marked = named_files.with_byte_order_mark(spark, root, scanned)
+    parts = [_scanned_lines(scan, pattern.count("/"), [root + name for name in marked])] if scanned else []
+    if awkward or marked:
+        parts.append(_read_by_name(spark, root, awkward + marked))
+    lines = reduce(DataFrame.union, parts)
     if relative_to is None:
         return lines
     prefix = storage.qualified(spark, relative_to).removesuffix("/") + "/"
@@ -65,37 +69,48 @@ def read_partitioned(spark: SparkSession, folder: str, column: str, data_type: s
     return prepare(spark).read.schema(schema).text(storage.escape_glob(folder), lineSep="\n")
 
 
-def _scan(spark: SparkSession, pattern: str) -> DataFrame | None:
+def _match(spark: SparkSession, root: str, pattern: str) -> tuple[DataFrame | None, list[str], list[str]]:
+    """Spark's scan of a pattern below `root`, the matching names that it covers, and those that it cannot."""
     try:
-        scan = spark.read.text(pattern, lineSep="\n", recursiveFileLookup=True)
+        scan, others = _scan(spark, [root + pattern]), _maybe_hidden(spark, root, pattern)
+    except IllegalArgumentException as error:
+        if "URISyntaxException" not in str(error):
+            raise
+        others = named_files.find(spark, root, pattern).toArrow()["object_name"].to_pylist()
+        scan = _scan(spark, [storage.escape_glob(root + name) for name in others if not _AWKWARD_NAME.search(name)])
+    names = {unquote(uri.replace(":///", ":/", 1)).removeprefix(root) for uri in (scan.inputFiles() if scan else ())}
+    # Spark also lists what lies inside a folder that matches. Such files have more slashes than the pattern.
+    scanned = sorted(name for name in names if name.count("/") == pattern.count("/"))
+    return scan, scanned, sorted(name for name in {*others} - names if not _MARKER_FILE.search(name))
+
+
+def _scan(spark: SparkSession, patterns: list[str]) -> DataFrame | None:
+    try:
+        return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True) if patterns else None
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    # Spark also lists what lies inside a folder that matches. Such files have more slashes than the pattern.
-    slashes = pattern.count("/")
-    if all(path.replace(":///", ":/").count("/") > slashes for path in scan._jdf.inputFiles()):
-        return None
+
+
+def _scanned_lines(scan: DataFrame, slashes: int, left_out: list[str]) -> DataFrame:
     uri = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
-    matching = scan.where(F.substring_index(uri, "/", slashes + 1) == uri)
+    matching = scan.where((F.substring_index(uri, "/", slashes + 1) == uri) & ~decode_uri(uri).isin(left_out))
     return matching.select(decode_uri(uri).alias("object_name"), F.col("value").alias("line_text"))
 
 
-def _read_by_name(spark: SparkSession, pattern: str) -> DataFrame | None:
-    root = re.match(_FILE_SYSTEM_ROOT, pattern)[0]
-    files = named_files.find(spark, root, pattern.removeprefix(root)).where(~F.col("object_name").rlike(_MARKER_FILE))
-    if files.isEmpty():
-        return None
-    lines = named_files.unchanged(named_files.read_lines(files, root, keep_empty=True))
+def _read_by_name(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    files = named_files.look_up(small_table(spark, list(zip(names)), "object_name string"), root)
+    lines = named_files.unchanged(named_files.read_lines(files, root, named_files.tasks_for(files), keep_empty=True))
     return lines.select(F.concat(F.lit(root), "object_name").alias("object_name"), "line_text")
 
 
-def _matches_hidden_file(spark: SparkSession, pattern: str) -> bool:
+def _maybe_hidden(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """Ask only for the matches that may be hidden, since all matches could be millions."""
-    folder, _, leaf = pattern.rpartition("/")
+    folder, slash, leaf = pattern.rpartition("/")
     candidates = [leaf] if leaf.startswith(("_", ".", "[", "{")) else []
     if leaf.startswith(("*", "?")):
         candidates = ["[_.]" + leaf.removeprefix("?")]
         candidates += [leaf.lstrip("*")] if leaf.lstrip("*") not in ("", leaf) else []
-    paths = (path for candidate in candidates for path in storage.matching_files(spark, f"{folder}/{candidate}"))
-    return any(re.search(_HIDDEN_FILE, path) and not re.search(_MARKER_FILE, path) for path in paths)
+    patterns = (root + folder + slash + candidate for candidate in candidates)
+    return [path.removeprefix(root) for each in patterns for path in storage.matching_files(spark, each)]
