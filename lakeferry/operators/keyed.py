@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.errors import LoadRefused
 from lakeferry.frames import column_named
 from lakeferry.operators.columns import same_values
 from lakeferry.session import core_count, prepare
@@ -27,14 +26,6 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     return rows.alias("stored").join(latest, same_values("stored", "latest", [*keys, version]), "left_semi").distinct()
 
 
-def best_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One whole row per key: the greatest by the `order` columns in turn, null being lowest."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    # The other columns settle remaining ties, so that the winner never depends on arrival order.
-    best = F.max(F.struct(*map(column_named, (*order, *others)))).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*map(column_named, rows.columns))
-
-
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`stored` with `columns` of matching rows taken from `changes`, plus the unmatched changes.
 
@@ -73,16 +64,11 @@ def tiled_join(left: DataFrame, right: DataFrame, sizes: DataFrame, key: str, re
     return tiles.join(tiled(right, "right", "left").repartition(tasks, *tile).hint("merge"), tile).drop(*tile[1:])
 
 
-def nest(parents: DataFrame, children: DataFrame, key: str, name: str, max_children: int = 5_000_000) -> DataFrame:
+def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
     """Add the list `name` of each parent's children, empty if it has none. Both sides have `key`.
 
-    A parent and all its children become one value, which no number of tasks can share. So the sizes
-    are counted first, and a family above `max_children` is refused before it exhausts an executor.
+    A parent and all its children become one value, so an executor must have room for the largest family.
     """
-    if children.count() > max_children:
-        oversized = children.groupBy(key).count().where(F.col("count") > max_children).join(parents.select(key), key)
-        if family := oversized.first():
-            raise LoadRefused(f"{key} {family[0]} has {family[1]} children, too many for one record")
     child = F.struct(*(column_named(column) for column in children.columns if column != key))
     families = children.groupBy(key).agg(F.collect_list(child).alias(name))
     return parents.join(families, key, "left").withColumn(name, F.coalesce(name, F.array()))

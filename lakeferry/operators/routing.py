@@ -37,6 +37,10 @@ class Watch:
     def bucket_path(self) -> str:
         return self.root + self.bucket
 
+    @property
+    def full_dataset(self) -> str:
+        return f"{self.project}:{self.dataset}" if self.project else self.dataset
+
     def schema_file(self, table_name: str) -> str:
         """A table's schema file has the same name as its data files."""
         return f"{table_name}.{self.extension}" if self.extension else table_name
@@ -99,13 +103,12 @@ def route_notifications(accepted: DataFrame, watch: Watch) -> DataFrame:
     Only the file's own name counts, so equal names in different folders share a schema and a table.
     """
     file_name, table_name = paths.file_name("object_name"), paths.base_name("object_name")
-    dataset = f"{watch.project}:{watch.dataset}" if watch.project else watch.dataset
     return accepted.withColumns(
         {
             "data_path": F.concat(F.lit(watch.bucket_path + watch.data_folder), file_name),
             "schema_path": F.concat(F.lit(watch.bucket_path + watch.schema_folder), file_name),
             "table_name": table_name,
-            "table_spec": F.concat(F.lit(f"{dataset}."), table_name),
+            "table_spec": F.concat(F.lit(f"{watch.full_dataset}."), table_name),
             "is_safe": paths.is_safe_name("object_name"),
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from lakeferry import storage
 from lakeferry.operators.keyed import latest_rows
+from lakeferry.sinks.folded import FoldedTable
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LOAD_ID, Table
 
@@ -23,8 +24,9 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
 
     They are only listed. It is safe to delete them once no job that started earlier is running.
     """
-    target = LoadTable(spark, table)
+    deltas = FoldedTable(spark, table).deltas
+    target = deltas if deltas.exists() else LoadTable(spark, table)
     paths = target.loads().values() if LOAD_ID in target.partition_columns() else [target.details()["Location"]]
     home = storage.qualified(spark, target.home())
     in_use = {storage.qualified(spark, path).removeprefix(f"{home}/").partition("/")[0] for path in paths}
-    return [f"{home}/{name}" for name in storage.children(spark, home) if name not in in_use]
+    return [f"{home}/{name}" for name in storage.children(spark, home) if name not in in_use and name[0] != "_"]

@@ -17,6 +17,7 @@ from lakeferry.schema import Schema
 from lakeferry.session import concurrently
 from lakeferry.sinks import ndjson
 from lakeferry.sinks.loads import LoadTable
+from lakeferry.sinks.projects import resolve_dataset
 from lakeferry.sinks.tables import Table
 from lakeferry.sources.schema_files import read_schema
 from lakeferry.sources.text_files import read_pattern
@@ -45,6 +46,7 @@ def refresh_folders(
     The tables are refreshed side by side and do not affect each other. Returns, per T, why its
     refresh was refused, or None.
     """
+    dataset = resolve_dataset(spark, dataset)
 
     def attempt(name: str) -> str | None:
         table, pattern = Table.named_after(spark, dataset, name), f"{storage.escape_glob(f'{exports}/{name}')}/*.json"

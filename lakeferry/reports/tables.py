@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lakeferry.operators.columns import same_values
 from lakeferry.operators.decrypt import is_refused
 from lakeferry.schema import Field, Schema, dotted
 from lakeferry.session import prepare
-from lakeferry.sinks.tables import LOAD_FILE, Table
+from lakeferry.sinks.tables import LOAD_FILE, LOAD_ID, Table
 
 _SERVER_ERROR = 500
 
@@ -69,6 +70,34 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, Table]) -> DataFra
     return _per_table(spark, tables, profile, "field_path string, row_count long, value_count long, filled_rows long")
 
 
+def count_distinct_values(spark: SparkSession, tables: Mapping[str, Table]) -> DataFrame:
+    """Per table and column: its position, the table's rows, and its non-null values, all and exactly distinct.
+
+    Each table takes one scan. A value travels as text or bytes that are equal just where the values are.
+    """
+
+    def comparable(name: str, kind: str) -> Column:
+        value = column_named(name)
+        if kind == "timestamp":
+            value = F.unix_micros(value)
+        elif kind in ("float", "double"):
+            # This turns -0.0 into 0.0.
+            value = value + 0.0
+        return value if kind == "binary" else value.cast("string").cast("binary")
+
+    def count(table: Table) -> DataFrame:
+        rows = table.read()
+        values = rows.select(F.posexplode(F.array(*starmap(comparable, rows.dtypes)))).groupBy("pos", "col").count()
+        counts = values.groupBy("pos").agg(
+            F.sum("count").alias("rows"), F.expr("sum(nvl2(col, count, 0)) AS filled"), F.count("col").alias("different")
+        )
+        names = spark.range(1).select(F.posexplode(F.lit([name.lower() for name in rows.columns])))
+        return names.join(counts, "pos", "left").fillna(0).select("col", F.col("pos") + 1, *counts.columns[1:])
+
+    columns = "column_name string, column_no int, row_count long, value_count long, distinct_count long"
+    return _per_table(spark, tables, count, columns)
+
+
 def count_rows(spark: SparkSession, tables: Mapping[str, Table]) -> DataFrame:
     """`stored_rows` per table."""
     return _per_table(spark, tables, lambda table: table.read().agg(F.count("*")), "stored_rows long")
@@ -83,6 +112,16 @@ def count_rows_by_file(spark: SparkSession, tables: Mapping[str, Table]) -> Data
     return _per_table(spark, tables, count, "object_name string, stored_rows long")
 
 
+def count_rows_by_load(spark: SparkSession, tables: Mapping[str, Table]) -> DataFrame:
+    """`stored_rows` per appended table and load id."""
+
+    def count(table: Table) -> DataFrame:
+        return table.read(lineage=True).groupBy(LOAD_ID).count()
+
+    appended = {name: table for name, table in tables.items() if LOAD_ID in table.partition_columns()}
+    return _per_table(spark, appended, count, f"{LOAD_ID} string, stored_rows long")
+
+
 def list_rows(spark: SparkSession, tables: Mapping[str, Table]) -> DataFrame:
     """The rows of tables of any shape side by side: their first value, filled fields and JSON."""
 

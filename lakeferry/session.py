@@ -34,12 +34,7 @@ _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 
 def session_builder(app_name: str = "lakeferry") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and resources are the caller's."""
-    settings = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Keeps the message ids that `SkipCounts` remembers on disk instead of on the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
-    }
+    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
     return SparkSession.builder.appName(app_name).config(map=settings | REQUIRED_SETTINGS)
 
 
@@ -59,6 +54,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Make new streams keep their state in RocksDB instead of on the heap, unless the session has chosen a store."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(setting, spark.conf.get(setting, None) or _ROCKSDB_STATE_STORE)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy. One that grows on demand is sized by its shuffle partitions."""
     present = spark.sparkContext.defaultParallelism

@@ -2,45 +2,25 @@
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame
 
 from lakeferry import storage
-from lakeferry.errors import refusing
-from lakeferry.frames import pin
 from lakeferry.operators.columns import conform
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LINEAGE, LOAD_ID
 
-_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
-
 
 def append_existing(rows: DataFrame, table: str, temp_dir: str) -> None:
     """Append all of `rows` by column name, or none of them. The table is never created.
 
     Raises `MissingTable`, or `LoadRefused` for an unknown column, a value that does not convert or
-    a null in a required column. The rows are checked on their way into `temp_dir`, so the table is
-    not touched until all have passed, and a retried insert does not read the source again.
+    a null in a required column. The rows are checked while they are written aside, and those same
+    files are then published, so the table is not touched until all have passed.
     """
-    spark = rows.sparkSession
-    target = LoadTable(spark, table)
+    target = LoadTable(rows.sparkSession, table)
     stored = target.read(lineage=True)
     checked = conform(rows, stored.drop(*LINEAGE).schema)
     if LOAD_ID in stored.columns:
         target.add(storage.unique_name("append"), checked)
-        return
-    with storage.staging(spark, temp_dir) as staging:
-        with refusing():
-            staged = pin(checked, f"{staging}/rows")
-        _insert(staged, target.sql_name)
-
-
-def _insert(rows: DataFrame, table: str) -> None:
-    """Under the default attempt number, Hadoop's committer would also publish what a killed insert left behind."""
-    settings = rows.sparkSession.conf
-    settings.set(_JOB_ATTEMPT, secrets.randbelow(2**31 - 1) + 1)
-    try:
-        rows.write.insertInto(table)
-    finally:
-        settings.unset(_JOB_ATTEMPT)
+    else:
+        target.append(checked, temp_dir)

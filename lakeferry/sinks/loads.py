@@ -18,11 +18,8 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, SchemaConflict
-from lakeferry.frames import can_broadcast, no_rows, pin
 from lakeferry.functions.sql import literal
-from lakeferry.operators.columns import same_values
 from lakeferry.schema import Schema, dotted
-from lakeferry.session import prepare
 from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, Table, write_folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -50,9 +47,10 @@ class LoadTable(Table):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name} {only}").collect()
         return dict([unquote(part.partition("=")[2]) for part in row.partition.split("/")] for row in listed)
 
-    def read_or_empty(self, schema: Schema) -> DataFrame:
-        """The rows, or none in the columns of `schema` if the first load has not yet created the table."""
-        return self.read() if self.exists() else no_rows(self.spark, schema.struct_type())
+    def create(self, columns: T.StructType) -> None:
+        """Create the table without a load, unless it exists."""
+        if not self.exists():
+            self._create(self.sql_name, T.StructType([*columns, *_LINEAGE_COLUMNS]), self.home(), _PARTITIONS)
 
     def check(self, schema: Schema) -> None:
         """Raise `LoadRefused` if `declare` would."""
@@ -67,7 +65,7 @@ class LoadTable(Table):
             return
         columns = T.StructType([*schema.struct_type(), *_LINEAGE_COLUMNS])
         if not self.exists():
-            self._create(self.sql_name, columns, self.home(), _PARTITIONS)
+            self.create(schema.struct_type())
         elif self.partition_columns():
             self._publish(columns, self.loads())
         else:
@@ -96,58 +94,30 @@ class LoadTable(Table):
     def change(self, load_ids: Collection[str], transform: Transform) -> None:
         """Pass the rows of some loads, with their lineage, through `transform`. Other loads are not read."""
         if load_ids:
-            self._write_loads(transform(self._rows_of(load_ids)), replaces=load_ids, keeps=load_ids)
+            self._write_loads(transform(self._rows_of(load_ids)), load_ids)
 
-    def merge(self, load_id: str, rows: DataFrame, keys: Sequence[str], combine: Transform) -> None:
-        """Replace the stored rows that share a key with `rows` by `combine` of both, once per `load_id`.
+    def compact(
+        self, is_settled: Callable[[str], bool], file_bytes: int = TARGET_FILE_BYTES, fold: Transform | None = None
+    ) -> int:
+        """Rewrite the settled loads that have small files as one load of large files; returns how many.
 
-        `combine` may be given rows that it has combined before. Only the loads that hold such a key
-        are written again; of the others just the keys are read.
+        With `fold`, all settled loads are passed through it.
         """
-        loads = self.loads()
-        if load_id in loads:
-            return
-        if not loads:
-            self.add(load_id, combine(rows))
-            return
-        rows = rows.to(self.read(lineage=True).drop(*{*LINEAGE} - {*rows.columns}).schema)
-        with storage.staging(self.spark, self.home()) as staging:
-            self._merge_pinned(load_id, pin(combine(rows), f"{staging}/rows"), keys, combine)
-
-    def compact(self, is_settled: Callable[[str], bool], file_bytes: int = TARGET_FILE_BYTES) -> int:
-        """Rewrite the settled loads that have small files as one load of large files; returns how many."""
         sizes = {load: storage.usage(self.spark, folder) for load, folder in self.loads().items() if is_settled(load)}
         small = {load: size for load, size in sizes.items() if size.bytes <= size.files * file_bytes / 4}
         # One data file and its writer's marker are as compact as a load gets.
-        if len(small) < 2 and sum(size.files for size in small.values()) <= 2:
+        if len(small) < 2 and sum(size.files for size in small.values()) <= 2 and not (fold and len(sizes) > 1):
             return 0
-        rows, folder = self._rows_of(small).drop(LOAD_ID), self.new_folder()
-        file_count = math.ceil(sum(size.bytes for size in small.values()) / file_bytes)
+        taken = sizes if fold else small
+        rows, folder = self._rows_of(taken).drop(LOAD_ID), self.new_folder()
+        rows = fold(rows).to(rows.schema) if fold else rows
+        file_count = math.ceil(sum(size.bytes for size in taken.values()) / file_bytes)
         if file_count > 1:
             # Files that each cover few windows let a search for a window skip the others.
             rows = rows.repartitionByRange(file_count, LOAD_WINDOW, F.xxhash64(*rows.columns))
         write_folder(rows.coalesce(max(file_count, 1)), folder)
-        self._exchange(small, {storage.unique_name("compacted"): folder})
-        return len(small)
-
-    def _merge_pinned(self, load_id: str, rows: DataFrame, keys: Sequence[str], combine: Transform) -> None:
-        prepare(self.spark)
-        incoming = rows.select(*keys).distinct().alias("incoming")
-        if can_broadcast(incoming):
-            incoming = F.broadcast(incoming)
-
-        def among_incoming(stored: DataFrame, how: str) -> DataFrame:
-            return stored.alias("stored").join(incoming, same_values("stored", "incoming", list(keys)), how)
-
-        touched = loads_in(among_incoming(self.read(lineage=True), "left_semi"))
-        if not touched:
-            self.add(load_id, rows)
-            return
-        stored = self._rows_of(touched)
-        merged = combine(among_incoming(stored, "left_semi").select(*rows.columns).unionByName(rows))
-        untouched = among_incoming(stored, "left_anti")
-        after = untouched.unionByName(merged.withColumn(LOAD_ID, F.lit(load_id)), allowMissingColumns=True)
-        self._write_loads(after, replaces=touched, keeps=[load_id])
+        self._exchange(taken, {storage.unique_name("compacted"): folder})
+        return len(taken)
 
     def _is_declared_as(self, schema: Schema) -> bool:
         reserved = [field.name for field in schema.fields if field.name.lower() in LINEAGE]
@@ -173,12 +143,11 @@ class LoadTable(Table):
     def _rows_of(self, load_ids: Collection[str]) -> DataFrame:
         return self.read(lineage=True).where(F.col(LOAD_ID).isin(list(load_ids))).drop(LOAD_FOLDER)
 
-    def _write_loads(self, rows: DataFrame, replaces: Collection[str], keeps: Collection[str]) -> None:
-        """Store `rows` under their load ids. The loads in `keeps` stay on record even without a row."""
-        folder, prefix = self.new_folder(), f"{LOAD_ID}="
+    def _write_loads(self, rows: DataFrame, load_ids: Collection[str]) -> None:
+        """Replace some loads by `rows`, which say which they belong to. A load stays on record even without a row."""
+        folder = self.new_folder()
         write_folder(rows, folder, [LOAD_ID])
-        filled = [name.removeprefix(prefix) for name in storage.children(self.spark, folder) if name.startswith(prefix)]
-        self._exchange(replaces, {load: f"{folder}/{prefix}{load}" for load in (*filled, *keeps)})
+        self._exchange(load_ids, {load: f"{folder}/{LOAD_ID}={load}" for load in load_ids})
 
     def _exchange(self, old: Collection[str], new: Mapping[str, str]) -> None:
         kept = {load: folder for load, folder in self.loads().items() if load not in old}

@@ -24,34 +24,39 @@ from pyspark.sql import types as T
 
 from lakeferry import storage
 from lakeferry.errors import LoadRefused, MissingTable, refusing
-from lakeferry.frames import read_pinned
+from lakeferry.frames import no_rows, read_pinned
 from lakeferry.functions.sql import literal, quoted
+from lakeferry.schema import Schema
 from lakeferry.session import scratch_folder
+from lakeferry.sinks import pending
+from lakeferry.sinks.projects import resolve_dataset
 
 # Columns that say where a row came from. They are not part of a table's declared schema.
 # The Hive metastore cannot filter on a partition column whose name starts with an underscore.
 LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW = "ferry_load", "ferry_folder", "ferry_file", "ferry_window"
 LINEAGE = (LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW)
 
-_INCOMING, _OUTGOING = "_incoming_", "_outgoing_"
+_INCOMING, _OUTGOING, _APPENDING = "_incoming_", "_outgoing_", "_appending_"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNSAFE_PROVIDERS = ("view", "hive", "orc", "avro", "json", "csv", "xml", "text")
-_TABLE_NAME = re.compile(r"(?:[^:]+:|spark_catalog\.)?(?:(?P<dataset>\w+(?:\.\w+)?)\.)?(?P<table>\w+)", re.ASCII)
+_TABLE_NAME = re.compile(r"(?:spark_catalog\.)?(?:(?P<dataset>(?:.+:|\w+\.)?\w+)\.)?(?P<table>\w+)", re.ASCII)
 
 
 def create_dataset(spark: SparkSession, dataset: str, location: str) -> None:
     """Create the database `dataset`, whose tables are stored below `location`, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({literal(dataset)}) LOCATION {literal(location)}")
+    name = literal(resolve_dataset(spark, dataset))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({name}) LOCATION {literal(location)}")
 
 
 class Table:
-    """The table `[[catalog.]dataset.]table`. In `project:dataset.table`, the project is the session's catalog."""
+    """The table `[[catalog.]dataset.]table`, or `project:dataset.table` of a project that `projects` knows."""
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         parts = _TABLE_NAME.fullmatch(name)
         if parts is None:
             raise ValueError(f"{name!r} is not a table name")
         self.spark = spark
-        self.dataset = parts["dataset"] or spark.catalog.currentDatabase()
+        self.dataset = resolve_dataset(spark, parts["dataset"] or spark.catalog.currentDatabase())
         self.short_name = parts["table"]
         self.name = f"{self.dataset}.{self.short_name}"
         self.sql_name = self._sibling("")
@@ -69,9 +74,10 @@ class Table:
     @classmethod
     def all_in(cls, spark: SparkSession, dataset: str) -> list[Self]:
         """The tables of a dataset."""
-        listed = spark.sql(f"SHOW TABLES IN IDENTIFIER({literal(dataset)})").collect()
+        listed = spark.sql(f"SHOW TABLES IN IDENTIFIER({literal(resolve_dataset(spark, dataset))})").collect()
         names = [row.tableName for row in listed if not row.isTemporary]
-        return [cls(spark, f"{dataset}.{name}") for name in names if not name.startswith((_INCOMING, _OUTGOING))]
+        unfinished = (_INCOMING, _OUTGOING, _APPENDING)
+        return [cls(spark, f"{dataset}.{name}") for name in names if not name.startswith(unfinished)]
 
     def exists(self) -> bool:
         catalog = self.spark.catalog
@@ -87,10 +93,16 @@ class Table:
         """The rows as they are now; with `lineage`, including the columns that say where they came from."""
         if not self.exists():
             raise MissingTable(f"table {self.name} does not exist")
+        if location := self._location_of_files():
+            pending.finish(self.spark, location, self._partition_folder)
         self.spark.catalog.refreshTable(self.sql_name)
         rows = self.spark.table(self.sql_name)
         return rows if lineage else rows.drop(*LINEAGE)
 
+    def read_or_empty(self, schema: Schema) -> DataFrame:
+        """The rows, or none in the columns of `schema` if the first load has not yet created the table."""
+        return self.read() if self.exists() else no_rows(self.spark, schema.struct_type())
+
     def details(self) -> dict[str, str]:
         """What the catalog says about the table, such as its `Location` and `Provider`."""
         described = [tuple(row[:2]) for row in self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name}").collect()]
@@ -139,6 +151,29 @@ class Table:
                 transfer_folder(self.spark, rows.schema, f"{staging}/rows", folder)
         self._point_at(folder, schema or rows.schema)
 
+    def append(self, rows: DataFrame, temp_dir: str) -> None:
+        """Add rows that are in the table's columns. To plain files they are written once; see `pending`."""
+        location = self._location_of_files()
+        if location is None:
+            with self._staged(rows, temp_dir) as staged:
+                staged.write.insertInto(self.sql_name)
+            return
+        twin, committed = self._sibling(_APPENDING), storage.OwnFolder(self.spark, f"{location}/{pending.FOLDER}", "rows")
+        is_near = storage.same_file_system(self.spark, temp_dir, location)
+        with storage.staging(self.spark, temp_dir if is_near else location) as staging:
+            # Through a twin of the table, Spark writes the files in its format, partitions and buckets.
+            self._retire(twin)
+            self.spark.sql(f"CREATE TABLE {twin} LIKE {self.sql_name} LOCATION {literal(f'{staging}/rows')}")
+            try:
+                with refusing():
+                    rows.write.insertInto(twin)
+            finally:
+                self._retire(twin)
+            storage.move(self.spark, f"{staging}/rows", committed.path)
+        pending.finish(self.spark, location, self._partition_folder)
+        self.spark.catalog.refreshTable(self.sql_name)
+        committed.remove()
+
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the rows, which may derive from the table itself, and keep columns and partitioning."""
         if self.has_connector():
@@ -156,6 +191,20 @@ class Table:
         with self._new_entry(schema, folder, partitions) as entry:
             self.spark.catalog.recoverPartitions(entry)
 
+    def _location_of_files(self) -> str | None:
+        """The folder of a table of plain files; None for a view, and for a table that a connector keeps."""
+        details = {} if "." in self.dataset else self.details()
+        return details.get("Location") if details.get("Provider", "").lower() in ("parquet", *_UNSAFE_PROVIDERS) else None
+
+    def _partition_folder(self, segments: Sequence[str]) -> str:
+        """The folder of a partition, which is added if it is new. An existing one may lie anywhere."""
+        pairs = (map(unquote, segment.split("=", 1)) for segment in segments)
+        values = (f"{quoted(name)} = {'NULL' if text == _NULL_PARTITION else literal(text)}" for name, text in pairs)
+        partition = f"PARTITION ({', '.join(values)})"
+        self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {partition}")
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name} {partition}").collect()
+        return next(row.data_type for row in described if row.col_name == "Location" and "/" in row.data_type)
+
     def _point_at(self, folder: str, schema: T.StructType) -> None:
         """Publish an unpartitioned folder: in one step, unless the table exists with other columns."""
         if not self.exists():

@@ -5,40 +5,72 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry import storage
+from lakeferry.errors import LoadRefused
 
 MESSAGE_SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, event_type STRING, payload STRING"
 UPLOAD_FINISHED = "OBJECT_FINALIZE"
 
 _OFFSET_BITS = 48
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
 
 
 @dataclass(frozen=True)
 class Topic:
     """Where messages arrive.
 
-    `location` is a folder or file of `MESSAGE_SCHEMA` rows in a Spark file format, or the topic's
-    name for the format `kafka`. `options` go to the reader, for example to bound a batch.
+    `format` is any streaming source. `location` is its folder or file, if it has one, or the topic's
+    name for `kafka`. `options` go to the reader, for example to bound a batch.
+
+    A source whose rows are not in `MESSAGE_SCHEMA` needs `columns`: for each field of that schema, the
+    source's column or a SQL expression. Only `payload` is required; it may be text or UTF-8 bytes.
+    Such files tell their own layout, unless `schema` does.
     """
 
-    location: str
+    location: str | None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    columns: Mapping[str, str] = field(default_factory=dict)
+    schema: str | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """One `MESSAGE_SCHEMA` row per delivery, with the payload unparsed."""
+        """One `MESSAGE_SCHEMA` row per delivery, with the payload unparsed. Raises `LoadRefused` for a bad mapping."""
+        records = self._records(spark)
+        if self.columns:
+            return map_columns(records, self.columns)
+        return from_kafka(records) if self.format == "kafka" else records
+
+    def _records(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format(self.format).options(**self.options)
         if self.format == "kafka":
-            return from_kafka(reader.options(subscribe=self.location, includeHeaders="true").load())
-        path = storage.escape_glob(self.location)
+            return reader.options(subscribe=self.location, includeHeaders="true").load()
+        if self.format not in _FILE_FORMATS:
+            return reader.load(self.location, schema=self.schema)
+        path, schema = storage.escape_glob(self.location), self.schema
+        if schema is None:
+            schema = spark.read.load(path, self.format, **self.options).schema if self.columns else MESSAGE_SCHEMA
         if storage.is_file(spark, self.location):
             # A file stream takes a folder or a pattern, so a single file is written as a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return reader.schema(MESSAGE_SCHEMA).load(path)
+        return reader.load(path, schema=schema)
+
+
+def map_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Records of any layout as messages. Fields that are not mapped are null, and a null payload is empty."""
+    fields = StructType.fromDDL(MESSAGE_SCHEMA)
+    if "payload" not in columns or columns.keys() - fields.names:
+        raise LoadRefused(f"a mapping needs the payload, and can have only {', '.join(fields.names)}")
+    try:
+        mapped = [F.expr(columns.get(each.name, "NULL")).try_cast(each.dataType).alias(each.name) for each in fields]
+        return records.select(mapped).fillna({"payload": ""})
+    except AnalysisException as error:
+        raise LoadRefused(f"the source does not fit its mapping: {error.getMessage().partition(';')[0]}") from None
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

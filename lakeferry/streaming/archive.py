@@ -1,6 +1,6 @@
 """Streams that keep raw material: the topic's messages, and the lines of the announced files.
 
-They use Spark's file sink, whose log makes readers see each row exactly once across restarts.
+Readers see each row exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeferry.frames import read_pinned
+from lakeferry import storage
+from lakeferry.frames import pin, read_pinned
 from lakeferry.functions.paths import is_safe_name
 from lakeferry.functions.times import utc_day
+from lakeferry.operators.keyed import tiled_join
 from lakeferry.operators.routing import Watch, filter_notifications
+from lakeferry.schema import Schema
 from lakeferry.session import core_count
+from lakeferry.sinks.loads import LoadTable
 from lakeferry.sources import named_files
 from lakeferry.sources.topic import MESSAGE_SCHEMA
+from lakeferry.streaming.runs import for_each_load
+
+LINES_SCHEMA = Schema.flat(message_id="INTEGER", object_name="STRING", line_text="STRING", problem="STRING")
 
 
 def to_folder(stream: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
@@ -34,22 +41,45 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_pinned(spark, f"{MESSAGE_SCHEMA}, publish_day DATE", folder)
 
 
-def announced_lines(messages: DataFrame, watch: Watch) -> DataFrame:
+def keep_announced_lines(
+    messages: DataFrame, watch: Watch, table: str, temp_dir: str, checkpoint: str
+) -> DataStreamWriter:
+    """A writer that appends `announced_lines` of a stream to a table, which it creates."""
+    target = LoadTable(messages.sparkSession, table)
+    target.declare(LINES_SCHEMA)
+
+    def store(batch: DataFrame, load_id: str) -> None:
+        with storage.staging(target.spark, temp_dir) as staging:
+            target.add(load_id, announced_lines(batch, watch, staging))
+
+    return for_each_load(messages.writeStream, store, checkpoint)
+
+
+def announced_lines(messages: DataFrame, watch: Watch, folder: str) -> DataFrame:
     """`message_id`, `object_name` and `line_text` for each accepted delivery and non-empty line of its file.
 
-    A file that cannot be read gives a row with a null line and a `problem`: `unsafe_name`,
-    `missing_file` or `changed_file`. Works on a stream and on a batch.
+    Each file is fetched once, into `folder`, by as many tasks as the bytes call for. One that cannot be read whole
+    gives no line, but a row with a `problem`: `unsafe_name`, `unreadable_name`, `missing_file` or `changed_file`.
     """
-    accepted = filter_notifications(messages, watch).select(
-        "message_id", "object_name", F.when(is_safe_name("object_name"), F.col("object_name")).alias("safe_name")
-    )
-    spread_out = accepted.repartition(core_count(messages.sparkSession))
-    files = named_files.look_up(spread_out, watch.bucket_path, "safe_name")
-    files = files.withColumn("is_safe", F.col("safe_name").isNotNull()).drop("safe_name")
+    row_no, name = F.monotonically_increasing_id().alias("row_no"), F.col("object_name")
+    deliveries = pin(filter_notifications(messages, watch).select("message_id", name, row_no), f"{folder}/deliveries")
+    files = deliveries.groupBy(name).agg(F.count("*").alias("right_rows"))
+    files = files.repartition(core_count(messages.sparkSession)).withColumn("safe_name", F.when(is_safe_name(name), name))
+    files = pin(named_files.look_up(files, watch.bucket_path, "safe_name"), f"{folder}/files")
+    found = files.where("file_bytes IS NOT NULL").select(name, "file_bytes", "modified_ns")
+    lines = named_files.read_lines(found, watch.bucket_path, named_files.tasks_for(found))
+    lines = pin(lines.select(name, "line_text", F.isnull("line_text").alias("changed"), row_no), f"{folder}/lines")
+
     problem = (
-        F.when(~F.col("is_safe"), "unsafe_name")
+        F.when(F.col("safe_name").isNull(), "unsafe_name")
+        .when(F.col("name_refused"), "unreadable_name")
         .when(F.col("file_bytes").isNull(), "missing_file")
-        .when(F.col("line_text").isNull(), "changed_file")
+        .when(F.col("changed"), "changed_file")
     )
-    lines = named_files.read_lines(files, watch.bucket_path)
-    return lines.select("message_id", "object_name", "line_text", problem.alias("problem"))
+    read = lines.groupBy(name).agg(F.count("*").alias("left_rows"), F.bool_or("changed").alias("changed"))
+    files = pin(files.join(read, "object_name", "left").withColumn("problem", problem), f"{folder}/outcomes")
+    sizes = files.where("problem IS NULL AND left_rows > 0").select(name, "left_rows", "right_rows")
+    [total] = sizes.agg(F.expr("coalesce(sum(left_rows * right_rows), 0)")).first()
+    failed = deliveries.join(files.where("problem IS NOT NULL").select(name, "problem"), "object_name")
+    delivered = tiled_join(lines, deliveries, sizes, "object_name", total)
+    return delivered.unionByName(failed, allowMissingColumns=True).select(*LINES_SCHEMA.names)

@@ -27,6 +27,7 @@ from lakeferry.operators.declared import judge_lines
 from lakeferry.operators.routing import Watch
 from lakeferry.schema import Schema
 from lakeferry.session import concurrently, core_count
+from lakeferry.sinks.folded import FoldedTable
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sources import named_files
 from lakeferry.sources.schema_files import read_schema
@@ -102,7 +103,9 @@ def _find_files(deliveries: DataFrame, watch: Watch, rules: LoadRules) -> DataFr
     unsettled = deliveries.where(F.col("outcome").isNull())
     files = unsettled.groupBy("object_name", "table_name").agg(F.min("delivery_no").alias("first_delivery"))
     if rules.once:
-        known = Ledger(spark, watch.dataset).loaded().join(files, "object_name", "left_semi")
+        first, last = unsettled.agg(F.min("object_name"), F.max("object_name")).first()
+        in_range = Ledger(spark, watch.full_dataset).loaded().where(F.col("object_name").between(first, last))
+        known = in_range.join(files, "object_name", "left_semi")
         known = known.select("object_name", F.lit(True).alias("was_loaded")).distinct()
         files = files.join(known, "object_name", "left")
     else:
@@ -128,7 +131,8 @@ def _judge_files(files: DataFrame, watch: Watch, folder: str) -> tuple[dict[str,
         table, file_count, total_bytes = workload
         try:
             schema = read_schema(spark, watch.schema_path(table))
-            LoadTable.named_after(spark, watch.dataset, table).check(schema)
+            deltas = FoldedTable.named_after(spark, watch.full_dataset, table).deltas
+            (deltas if deltas.exists() else LoadTable.named_after(spark, watch.full_dataset, table)).check(schema)
         except LoadRefused as refusal:
             refusals[table] = refusal
             return
@@ -167,6 +171,7 @@ def _settle(
     invalid = [name for name, refusal in refusals.items() if isinstance(refusal, InvalidSchema)]
     verdict = (
         F.when(F.col("was_loaded"), "already_loaded")
+        .when(F.col("name_refused"), "unreadable_name")
         .when(F.col("file_bytes").isNull(), "missing_file")
         .when(~F.col("has_schema"), "no_schema")
         .when(table.isin(invalid), "bad_schema")

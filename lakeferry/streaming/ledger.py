@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry import storage
 from lakeferry.schema import Schema
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.tables import LOAD_WINDOW
@@ -41,6 +43,12 @@ def load_id_of(source: str, batch_no: int) -> str:
     return f"{source}.{batch_no}"
 
 
+def last_batches(table: LoadTable) -> dict[str, int]:
+    """The number of each source's last batch in a table. This lists all loads, so it is for maintenance."""
+    batches = (load_id.rpartition(".") for load_id in table.loads())
+    return dict(sorted((source, int(number)) for source, _, number in batches if source))
+
+
 class Ledger:
     """One row per delivered notification. Its `outcome` is the first of these that applies:
 
@@ -48,6 +56,7 @@ class Ledger:
     - `skipped`: the file, its event type or its table is not watched; `table_name` is null;
     - `unsafe_name`: the name cannot be a table's, or climbs out of the bucket;
     - `already_loaded`: files load once, and another delivery loaded this one;
+    - `unreadable_name`: the store's client cannot ask for such a name, whether or not the file exists;
     - `missing_file`, `no_schema`, `bad_schema`;
     - `schema_conflict`: the schema file drops, retypes or tightens a stored column;
     - `changed_file`: the file was overwritten while it was read; the next notification loads it;
@@ -70,25 +79,39 @@ class Ledger:
     def finish(self, load_id: str, rows: DataFrame) -> None:
         """Add the ledger rows of a load, after everything else that belongs to it is stored."""
         self.table.declare(LEDGER_SCHEMA)
-        self.table.add(load_id, rows.withColumn(LOAD_WINDOW, F.col("window_start")))
+        # In name order, a search for names can skip row groups by their statistics.
+        in_order = rows.sortWithinPartitions("object_name")
+        self.table.add(load_id, in_order.withColumn(LOAD_WINDOW, F.col("window_start")))
+
+    def has(self, load_id: str) -> bool:
+        """Whether a batch is finished, at a cost that does not grow with the number of batches."""
+        if self.table.loads(load_id):
+            return True
+        spark, (source, _, number) = self.table.spark, load_id.rpartition(".")
+        marks = json.loads(storage.read_text(spark, self._marks)) if storage.exists(spark, self._marks) else {}
+        return int(number) <= marks.get(source, -1)
+
+    def save_marks(self) -> None:
+        """Note each source's last batch for `has`, before compaction takes the earlier ones' ids."""
+        if marks := last_batches(self.table):
+            storage.write_text(self.table.spark, self._marks, json.dumps(marks))
+
+    @property
+    def _marks(self) -> str:
+        return f"{self.table.home()}/_marks.json"
 
     def next_load_id(self, source: str) -> str:
         """The id for a source's next batch. It stays the same until that batch is finished."""
-        return load_id_of(source, self.last_batches().get(source, -1) + 1)
+        return load_id_of(source, last_batches(self.table).get(source, -1) + 1)
 
     def tables(self) -> dict[str, LoadTable]:
         """The tables that got a load, by the name of their files; at most one per schema file."""
         names = sorted(row.table_name for row in self.loaded().select("table_name").distinct().collect())
         return {name: LoadTable.named_after(self.table.spark, self.table.dataset, name) for name in names}
 
-    def last_batches(self) -> dict[str, int]:
-        """The number of each source's last finished batch."""
-        batches = (load_id.rpartition(".") for load_id in self.table.loads())
-        return dict(sorted((source, int(number)) for source, _, number in batches if source))
-
     def finished(self) -> Callable[[str], bool]:
         """A test for whether a load id can no longer be repeated by a restart."""
-        last = self.last_batches()
+        last = last_batches(self.table)
 
         def is_finished(load_id: str) -> bool:
             source, _, number = load_id.rpartition(".")

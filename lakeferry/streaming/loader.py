@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry import storage
-from lakeferry.operators.keyed import best_rows
 from lakeferry.operators.routing import Watch, filter_notifications, parse_notifications
 from lakeferry.schema import Schema
 from lakeferry.session import concurrently, prepare
+from lakeferry.sinks.folded import FoldedTable, best_per_key
 from lakeferry.sinks.loads import LoadTable
+from lakeferry.sinks.projects import resolve_dataset
+from lakeferry.sinks.tables import LOAD_FILE, LOAD_WINDOW
 from lakeferry.sources.topic import UPLOAD_FINISHED, Topic
 from lakeferry.streaming.batches import Batch
 from lakeferry.streaming.decisions import LoadRules, decide
@@ -35,7 +37,7 @@ class Upsert:
 
 @dataclass
 class FileLoader:
-    """Loads announced files into the tables of `watch.dataset`, each exactly once per delivery.
+    """Loads announced files into the watch's dataset, each exactly once per delivery.
 
     A batch is first decided in `temp_dir` without touching a table. It is then stored table by
     table, and last in the ledger. After a stop, the restart finds that decision and stores what is
@@ -52,25 +54,29 @@ class FileLoader:
     rules: LoadRules = field(default_factory=LoadRules)
     upserts: Mapping[str, Upsert] = field(default_factory=dict)
     monitors: Sequence[Callable[[Batch], None]] = ()
+    dataset: str = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.dataset = resolve_dataset(self.spark, self.watch.full_dataset)
 
     @property
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, self.watch.dataset)
+        return Ledger(self.spark, self.dataset)
 
     @property
     def quarantine(self) -> LoadTable:
         """The lines that `LoadRules.line_by_line` set aside."""
-        return own_table(self.spark, self.watch.dataset, "quarantine")
+        return own_table(self.spark, self.dataset, "quarantine")
 
     def quarantined(self) -> DataFrame:
         return self.quarantine.read_or_empty(QUARANTINE_SCHEMA)
 
     def table(self, table_name: str) -> LoadTable:
-        return LoadTable.named_after(self.spark, self.watch.dataset, table_name)
+        return LoadTable.named_after(self.spark, self.dataset, table_name)
 
     def follow(self, topic: Topic, checkpoint: str | None = None) -> DataStreamWriter:
-        """The loading stream, ready for a trigger and `start`. Progress is saved in `checkpoint`."""
-        checkpoint = checkpoint or f"{self.temp_dir}/progress/{self.watch.dataset}"
+        """The loading stream, ready for a trigger and `start`. Each topic needs a `checkpoint` of its own."""
+        checkpoint = checkpoint or f"{self.temp_dir}/progress/{self.dataset}"
         return for_each_load(parse_notifications(topic.stream(self.spark)).writeStream, self.load, checkpoint)
 
     def backfill(self, listing: DataFrame, messages: DataFrame | None = None) -> None:
@@ -99,9 +105,9 @@ class FileLoader:
     def load(self, announcements: DataFrame, load_id: str) -> None:
         """Load one batch of parsed notifications, unless the batch `load_id` is finished."""
         spark = prepare(self.spark)
-        if self.ledger.finished()(load_id):
+        if self.ledger.has(load_id):
             return
-        prefix = f"batch-{self.watch.dataset}-{load_id}"
+        prefix = f"batch-{self.dataset}-{load_id}"
         decisions = storage.matching_files(spark, f"{storage.escape_glob(self.temp_dir)}/{prefix}-*/decision.json")
         if decisions:
             self._finish(Batch.from_json(spark, storage.read_text(spark, min(decisions))))
@@ -118,12 +124,15 @@ class FileLoader:
 
     def store(self, table_name: str, schema: Schema, load_id: str, rows: DataFrame) -> None:
         """Append or merge one load into a table, creating or widening the table as needed."""
-        table, upsert = self.table(table_name), self.upserts.get(table_name)
-        table.make_room_for(schema)
+        upsert = self.upserts.get(table_name)
         if upsert is None:
-            table.add(load_id, rows)
-        else:
-            table.merge(load_id, rows, upsert.keys, partial(best_rows, keys=upsert.keys, order=upsert.order))
+            self.table(table_name).make_room_for(schema)
+            self.table(table_name).add(load_id, rows)
+            return
+        table = FoldedTable.named_after(self.spark, self.dataset, table_name)
+        table.declare(schema)
+        columns = [*table.deltas.read().columns, LOAD_FILE, LOAD_WINDOW]
+        table.merge(load_id, rows, best_per_key(columns, upsert.keys, upsert.order))
 
     def _finish(self, batch: Batch) -> None:
         steps = [*(partial(self._store_table, name) for name in batch.schemas), *self.monitors]

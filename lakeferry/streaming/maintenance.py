@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.errors import LoadRefused
+from lakeferry.frames import no_rows
 from lakeferry.functions.verdicts import fault_name
 from lakeferry.operators.declared import judge_by_table, typed_rows
-from lakeferry.reports.tables import count_rows_by_file
+from lakeferry.reports.tables import count_rows_by_file, count_rows_by_load
 from lakeferry.session import concurrently
+from lakeferry.sinks.folded import DELTAS, FoldedTable
 from lakeferry.sinks.loads import TARGET_FILE_BYTES, LoadTable, loads_in
 from lakeferry.sinks.tables import LOAD_FILE, LOAD_ID, LOAD_WINDOW
 from lakeferry.sources.schema_files import read_schema
-from lakeferry.streaming.ledger import Ledger, load_id_of
+from lakeferry.streaming.ledger import LEDGER_SCHEMA, Ledger, last_batches, load_id_of
 from lakeferry.streaming.loader import FileLoader
 
 _RELEASE = "release"
@@ -24,14 +26,18 @@ _RELEASE = "release"
 def compact_dataset(spark: SparkSession, dataset: str, file_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
     """Merge the small loads of every streamed table into large files; returns their number per table.
 
-    Loads that already have large files are not rewritten, so the cost follows what is new. Loads
-    that a restart may look for are left alone: those of an unfinished batch, and the ledger's last.
+    Appended loads that already have large files are not rewritten; a merged table's deltas are all folded.
+    Loads that a restart may look for are left alone: those of an unfinished batch, and the ledger's last.
     """
     ledger = Ledger(spark, dataset)
+    ledger.save_marks()
     is_finished = ledger.finished()
-    marks = {load_id_of(source, batch_no) for source, batch_no in ledger.last_batches().items()}
+    marks = _last_loads(ledger.table)
 
     def compact(table: LoadTable) -> int:
+        if table.short_name.startswith(DELTAS):
+            folded, repeatable = FoldedTable(spark, table.name.replace(f".{DELTAS}", ".")), _last_loads(table)
+            return folded.compact(lambda load_id: is_finished(load_id) or load_id not in repeatable, file_bytes)
         keep = marks if table.name == ledger.table.name else set()
         return table.compact(lambda load_id: is_finished(load_id) and load_id not in keep, file_bytes)
 
@@ -132,6 +138,28 @@ def audit_ledger(spark: SparkSession, dataset: str) -> DataFrame:
     return both.groupBy("table_name", "object_name").agg(*totals).groupBy("table_name").agg(*totals, differing)
 
 
+def loads_by_source(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per source and table: the loads, their distinct message ids and last publish time, and their stored rows.
+
+    A stream's `source_name` is its id. A source without ids or times has null for those figures.
+    """
+    ledger, source = Ledger(spark, dataset), F.substring_index(LOAD_ID, ".", 1).alias("source_name")
+    nothing = no_rows(spark, LEDGER_SCHEMA.struct_type().add(LOAD_ID, "string"))
+    entries = (ledger.table.read(lineage=True) if ledger.table.exists() else nothing).where("outcome = 'loaded'")
+    loads = entries.groupBy(source, "table_name").agg(
+        F.count("*").alias("load_count"),
+        F.nullifzero(F.count_distinct("message_id")).alias("message_count"),
+        F.max("publish_time").alias("last_publish"),
+    )
+    stored = count_rows_by_load(spark, ledger.tables()).groupBy(source, "table_name")
+    stored = stored.agg(F.sum("stored_rows").alias("stored_rows"))
+    return loads.join(stored, ["source_name", "table_name"], "left").fillna(0, "stored_rows")
+
+
+def _last_loads(table: LoadTable) -> set[str]:
+    return {load_id_of(source, batch_no) for source, batch_no in last_batches(table).items()}
+
+
 def _require_finished(loader: FileLoader, tables: list[LoadTable]) -> None:
     if not all(map(loader.ledger.finished(), (load_id for table in tables for load_id in table.loads()))):
         raise LoadRefused("a batch is unfinished; let the job that began it finish it first")

@@ -22,6 +22,8 @@ def for_each_load(
     return writer.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the saved progress, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(writer: DataStreamWriter) -> str:
+    """Process everything that has arrived since the saved progress, then stop. Returns the source in its load ids."""
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+    return stream.id

@@ -27,5 +27,5 @@ def test_with_ascii_as_the_default_charset(tmp_path):
 
 
 def test_with_a_hive_metastore(tmp_path):
-    selection = "replay or merge_rewrites or partitioned or gain_columns or same_columns"
+    selection = "replay or merge_writes or partitioned or gain_columns or same_columns"
     run_tests(tmp_path, ["test_tables.py", "test_stream.py"], selection, TEST_CATALOG="hive")

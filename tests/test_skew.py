@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.errors import LoadRefused
 from lakeferry.frames import no_rows, pin, small_table
 from lakeferry.operators import keyed
 from lakeferry.operators.routing import Watch
@@ -111,8 +110,6 @@ def test_a_table_fed_from_very_many_folders(rows):
     assert splits_hot_key(notifications.find_route_collisions(messages, Watch("b")))
 
 
-def test_a_family_too_large_for_one_record_is_refused_whole(rows):
-    parents = rows.selectExpr("id AS key")
-    assert keyed.nest(parents, rows, "key", "children", ROWS // 3).agg(F.sum(F.size("children"))).first()[0] == ROWS
-    with pytest.raises(LoadRefused, match="key 0 has 20000 children"):
-        keyed.nest(parents, rows, "key", "children", ROWS // 3 - 1)
+def test_a_large_family_is_nested_whole(rows):
+    sizes = keyed.nest(rows.selectExpr("id AS key"), rows, "key", "children").select(F.size("children").alias("size"))
+    assert tuple(sizes.agg(F.sum("size"), F.max("size")).first()) == (ROWS, ROWS // 3)

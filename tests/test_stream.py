@@ -13,10 +13,12 @@ from lakeferry.plans import cleanup
 from lakeferry.reports import landing as landing_reports
 from lakeferry.reports import tables as table_reports
 from lakeferry.sinks.append import append_existing
+from lakeferry.sinks.folded import DELTAS
 from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.topic import announce
 from lakeferry.sources import named_files
 from lakeferry.sources.inventory import Inventory
+from lakeferry.sources.topic import Topic
 from lakeferry.streaming import archive, maintenance, monitors
 from lakeferry.streaming.decisions import LoadRules
 from lakeferry.streaming.loader import Upsert
@@ -39,7 +41,7 @@ def run_until_writing(landing: Landing, monkeypatch, short_name: str, **options:
     add_partitions = LoadTable._add_partitions
 
     def add_or_stop(table, entry, loads):
-        if loads and table.short_name == short_name:
+        if loads and table.short_name.removeprefix(DELTAS) == short_name:
             raise Stopped
         add_partitions(table, entry, loads)
 
@@ -305,11 +307,53 @@ def test_an_archive_can_be_replayed(spark, work, landing):
         landing.announce(landing.upload(f"{day}/a", f"day {day}"), when=at(day))
         landing.announce("in/data/../a.json" if day == 1 else "in/data/none/a.json", when=at(day))
         catch_up(archive.archive_messages(landing.topic.stream(spark), work.path("archive"), work.path("progress")))
-    lines = archive.announced_lines(archive.read_archive(spark, work.path("archive")), landing.watch)
+    lines = archive.announced_lines(archive.read_archive(spark, work.path("archive")), landing.watch, work.temp_dir)
     expected = [(1, "day 1", None), (2, None, "unsafe_name"), (3, "day 2", None), (4, None, "missing_file")]
     assert_rows(lines.drop("object_name"), expected)
 
 
+def test_no_raw_line_of_a_changed_file_is_kept(spark, work, landing, monkeypatch):
+    read_lines, fetched = named_files.read_lines, []
+
+    def overwrite_then_read(files, *arguments):
+        fetched.append(files.count())
+        landing.upload("1/a", "new", "and longer")
+        return read_lines(files, *arguments)
+
+    monkeypatch.setattr(named_files, "read_lines", overwrite_then_read)
+    landing.announce(landing.upload("1/a", "old"), *[landing.upload("2/a", "kept")] * 2)
+    lines = archive.announced_lines(spark.read.parquet(landing.topic.location), landing.watch, work.temp_dir)
+    assert_rows(lines.drop("object_name"), [(1, None, "changed_file"), (2, "kept", None), (3, "kept", None)])
+    assert fetched == [2]
+
+
+def test_an_ordinary_batch_lists_no_partitions_and_renames_no_table(spark, landing, monkeypatch):
+    options = {"upserts": {"a": Upsert(["id"], [])}, "monitors": [monitors.TableFreshness(spark, landing.work.dataset)]}
+    names, loads = [landing.upload("a", {"id": 1}), landing.upload("b", {})], LoadTable.loads
+    monkeypatch.setattr(LoadTable, "loads", lambda table, load_id: loads(table, load_id))
+    monkeypatch.setattr("lakeferry.sinks.tables.Table._rename", stop)
+    for _ in range(2):
+        landing.announce(*names)
+    landing.run(**options)
+    assert_rows(spark.sql(f"SELECT id FROM {landing.work.dataset}.a"), [(1,)])
+
+
+def test_a_late_event_does_not_widen_the_search_to_the_time_since(spark):
+    events = small_table(spark, [(at(1, 5),), (at(20, 1, 7),), (at(20, 2),), (None,)], "event_time timestamp")
+    hours = small_table(spark, [(at(day, hour),) for day in (1, 9, 20) for hour in range(24)], "event_time timestamp")
+    assert_rows(hours.where(monitors._within_hours_of(events)), [(at(1, 5),), (at(20, 1),), (at(20, 2),)])
+
+
+def test_any_streaming_source_can_feed_the_loader(spark, landing):
+    payload = f"""to_json(named_struct('bucket', 'landing', 'name', '{landing.upload("a", {"id": 1})}'))"""
+    topic = Topic(None, "rate-micro-batch", {"rowsPerBatch": "2"}, {"payload": payload, "message_id": "value"})
+    catch_up(landing.loader().follow(topic))
+    assert landing.rows("a") == [(1,), (1,)]
+    for columns in ({"payload": "absent"}, {"message_id": "value"}):
+        with pytest.raises(LoadRefused, match="mapping"):
+            landing.loader().follow(Topic(None, "rate", columns=columns))
+
+
 def test_only_written_files_can_be_announced(spark, landing):
     with pytest.raises(LoadRefused, match="before it is written"):
         announce(spark, landing.topic, landing.watch, ["in/data/a.json"])

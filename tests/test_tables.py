@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import count
 
 import pytest
 
+from lakeferry import storage
 from lakeferry.errors import InvalidSchema, LoadRefused, SchemaConflict
 from lakeferry.frames import small_table
 from lakeferry.plans import cleanup, files
 from lakeferry.schema import Schema, with_required
 from lakeferry.sinks.append import append_existing
+from lakeferry.sinks.folded import FoldedTable, totals_per_key
 from lakeferry.sinks.loads import LoadTable
+from lakeferry.sinks.projects import configure_projects
 from lakeferry.sinks.tables import Table, create_dataset
 from lakeferry.sources.text_files import read_pattern
+from lakeferry.streaming.maintenance import compact_dataset
 from tests.support.compare import assert_rows, local, plan_of, rows_of
 from tests.support.stages import EmbeddedDatabase, Stopped, ndjson, put, stop
 
@@ -24,7 +29,7 @@ def schema_file(work, name: str = "t", **types: str) -> str:
 
 def refresh(work, *records: dict | str, **types: str) -> Table:
     put(work.path("in/a.json"), ndjson(*records))
-    table = f"project:{work.dataset}.t"
+    table = work.table("t").name
     files.refresh_table(work.spark, work.path("in/*.json"), schema_file(work, **types), table, work.temp_dir)
     return work.table("t")
 
@@ -185,6 +190,35 @@ def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, work, a
     assert_rows(accounts.read().select("id"), [(1,), (2,)])
 
 
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (region)", "CLUSTERED BY (id) INTO 1 BUCKETS"])
+def test_an_append_that_stops_at_any_step_adds_all_rows_or_none(spark, work, monkeypatch, layout):
+    table, move, stored = work.table("t"), storage.move, 0
+    spark.sql(f"CREATE TABLE {table.name} (id BIGINT, region STRING) USING orc {layout}")
+    rows = spark.range(3, numPartitions=3).selectExpr("id", "array('a=/b', NULL, 'c')[id] AS region")
+    for stop_at in range(4):
+        moves = count()
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(storage, "move", lambda *paths: stop() if next(moves) == stop_at else move(*paths))
+            append_existing(rows, table.name, work.temp_dir)
+        stored += stop_at > 0
+        assert_rows(table.read(), rows_of(rows) * stored)
+    assert [each.name for each in spark.catalog.listTables(work.dataset)] == ["t"]
+
+
+def test_projects_never_share_a_table(spark, work):
+    session = spark.newSession()
+    configure_projects(session, {"shop-prod": f"{work.dataset}_p_", "example.com:test": f"{work.dataset}_t_"})
+    for rows, project in enumerate(["shop-prod", "example.com:test"], 1):
+        create_dataset(session, f"{project}:lake", work.path(f"project{rows}"))
+        Table(session, f"{project}:lake.users").replace(session.range(rows))
+    assert [Table(session, f"{name}:lake.users").read().count() for name in ("shop-prod", "example.com:test")] == [1, 2]
+    with pytest.raises(LoadRefused, match="project other is not configured"):
+        files.refresh_folders(session, work.path("exports"), work.path("schema"), "other:lake", work.temp_dir)
+    configure_projects(session, {"other": work.dataset.upper()})
+    with pytest.raises(LoadRefused, match="could share tables"):
+        Table(session, "other:lake.users")
+
+
 def test_appends_and_cleanups_keep_a_table_partitioned(spark, work):
     table, columns = work.table("t"), "id int, version int, region string"
     small_table(spark, [(1, 1, "x"), (2, 1, "x")], columns).write.partitionBy("region").saveAsTable(table.name)
@@ -226,18 +260,20 @@ def test_compaction_sizes_its_files_and_leaves_large_loads_alone(spark, work):
     assert_rows(table.read(), before)
 
 
-def test_a_merge_rewrites_only_the_loads_that_hold_its_keys(spark, work):
-    table, schema = LoadTable(spark, work.table("t").name), Schema.flat(key="STRING", total="INTEGER")
+def test_a_merge_writes_its_own_rows_only_and_compaction_folds_them(spark, work, monkeypatch):
+    table, schema = FoldedTable(spark, work.table("t").name), Schema.flat(key="STRING", total="INTEGER")
+    fold = totals_per_key(schema.names, ["key"])
+    work.table("t").replace(spark.range(200_000).selectExpr("IF(id > 0, md5(string(id)), NULL) AS key", "1L AS total"))
     table.declare(schema)
-
-    def merge(load_id: str, *rows: tuple) -> None:
-        added = small_table(spark, rows, schema.struct_type())
-        table.merge(load_id, added, ["key"], lambda both: both.groupBy("key").sum("total").toDF("key", "total"))
-
-    merge("first", ("a", 1), (None, 1))
-    merge("second", ("b", 1))
-    before = table.loads()
-    for _ in range(2):
-        merge("third", (None, 2), ("c", 1))
-    assert_rows(table.read(), [("a", 1), (None, 3), ("b", 1), ("c", 1)])
-    assert [load for load, folder in before.items() if table.loads()[load] == folder] == ["second"]
+    before = storage.usage(spark, work.path("warehouse")).bytes
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_rename", stop)
+        for load_id in ("source.0", "source.1", "source.1"):
+            table.merge(load_id, small_table(spark, [(None, 2), ("new", 1)], schema.struct_type()), fold)
+    assert storage.usage(spark, work.path("warehouse")).bytes < 1.001 * before
+
+    for stored_rows in (200_004, 200_003):
+        assert_rows(spark.sql(f"SELECT * FROM {table.name} WHERE total > 1"), [(None, 5), ("new", 2)])
+        assert (table.read().count(), table.deltas.read().count()) == (200_001, stored_rows)
+        compact_dataset(spark, work.dataset)
+    assert "source.1" in table.deltas.loads()
