@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from lakeferry.frames import pin
 from lakeferry.operators import keyed
 from lakeferry.operators.columns import conform, same_values
 from lakeferry.operators.decrypt import decrypt_column, is_refused
+from lakeferry.session import concurrently
 from lakeferry.sinks.append import append_existing
 from lakeferry.sinks.tables import Table
 from lakeferry.sources.jdbc import Database, Query, read_query
+from lakeferry.sources.jdbc_tables import table_queries
 
 
 def append_query(spark: SparkSession, database: Database, query: Query | str, table: str, temp_dir: str) -> None:
@@ -29,6 +32,32 @@ def copy_query(spark: SparkSession, database: Database, query: Query | str, tabl
     Table(spark, table).replace(read_query(spark, database, query))
 
 
+def copy_database(
+    spark: SparkSession,
+    database: Database,
+    dataset: str,
+    *,
+    schema: str | None = None,
+    slices: int = 4,
+    types: Mapping[str, Mapping[str, str]] | None = None,
+) -> dict[str, Table]:
+    """Create or replace a table in `dataset` for each table of a database's schema; returns them by name.
+
+    Names are in lower case, unless two differ only in case. A few tables are copied at a time, each over up to
+    `slices` connections, and one that fails stays as it was. `types` has the `Query.types` of tables that need some.
+    """
+    queries = table_queries(spark, database, schema, slices)
+    if len({*map(str.lower, queries)}) == len(queries):
+        queries = {name.lower(): query for name, query in queries.items()}
+    tables = {name: Table.named_after(spark, dataset, name) for name in queries}
+
+    def copy(name: str) -> None:
+        copy_query(spark, database, replace(queries[name], types=(types or {}).get(name, {})), tables[name].name)
+
+    concurrently(spark, copy, queries)
+    return tables
+
+
 def append_changes(
     spark: SparkSession,
     database: Database,
