@@ -13,6 +13,7 @@ from lakeferry.errors import LoadRefused
 from lakeferry.operators.routing import Watch
 from lakeferry.plans import cleanup, database, database_exports, documents, files
 from lakeferry.session import session_builder
+from lakeferry.sinks.projects import configure_projects
 from lakeferry.sources.jdbc import Database, Query, Slices
 from lakeferry.sources.text_files import read_pattern
 from lakeferry.sources.topic import Topic
@@ -27,15 +28,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakeferry").setLevel(logging.INFO)
+    spark = spark or session_builder().enableHiveSupport().getOrCreate()
+    configure_projects(spark, dict(options.map_project))
     try:
-        options.run(spark or session_builder().enableHiveSupport().getOrCreate(), options)
+        options.run(spark, options)
     except LoadRefused as refusal:
         raise SystemExit(f"refused: {refusal}") from None
 
 
 def jdbc_to_table(spark: SparkSession, options: Namespace) -> None:
     """Append the result of a SQL query to an existing table."""
-    arguments = (spark, *_source(options), options.table, options.temp_dir)
+    arguments = (spark, *_source(spark, options), options.table, options.temp_dir)
     if bool(options.key) != bool(options.upsert or options.changed_at):
         raise SystemExit("--key goes with --upsert or --changed-at")
     if options.upsert:
@@ -49,10 +52,16 @@ def jdbc_to_table(spark: SparkSession, options: Namespace) -> None:
 def jdbc_to_ndjson(spark: SparkSession, options: Namespace) -> None:
     """Export the result of a SQL query as newline-delimited JSON."""
     database_exports.export_query(
-        spark, *_source(options), options.output, sharded=options.sharded, escape_markup=options.escape_markup
+        spark, *_source(spark, options), options.output, sharded=options.sharded, escape_markup=options.escape_markup
     )
 
 
+def copy_database(spark: SparkSession, options: Namespace) -> None:
+    """Copy every table of a SQL database's schema into a dataset."""
+    connection = _database(spark, options)
+    database.copy_database(spark, connection, options.dataset, schema=options.schema, slices=options.slices)
+
+
 def documents_to_ndjson(spark: SparkSession, options: Namespace) -> None:
     """Export one collection of a document store's dump as newline-delimited JSON."""
     store = spark.read.load(options.store, options.store_format, **dict(options.store_option))
@@ -70,11 +79,11 @@ def ndjson_to_table(spark: SparkSession, options: Namespace) -> None:
 
 def stream_files_to_tables(spark: SparkSession, options: Namespace) -> None:
     """Append each announced file to the table named after it."""
-    watch = Watch(
-        options.bucket, options.data_folder, options.schema_folder, options.extension, options.root, options.dataset
-    )
+    files_watched = (options.bucket, options.data_folder, options.schema_folder, options.extension, options.root)
+    watch = Watch(*files_watched, options.dataset, options.project)
     rules = LoadRules(options.window_minutes, options.line_by_line, options.once, options.event_type)
-    topic = Topic(options.topic, options.topic_format, dict(options.topic_option))
+    layout = (dict(options.topic_column), options.topic_schema)
+    topic = Topic(options.topic, options.topic_format, dict(options.topic_option), *layout)
     stream = FileLoader(spark, watch, options.temp_dir, rules).follow(topic, options.checkpoint)
     if options.catch_up:
         catch_up(stream)
@@ -100,6 +109,7 @@ def _parser() -> ArgumentParser:
     def add_job(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         job = jobs.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
+        _add_key_values(job, "--map-project", "a project, and the prefix or catalog of its datasets: prod_ or prod.")
         return job
 
     job = add_job(jdbc_to_table)
@@ -115,6 +125,11 @@ def _parser() -> ArgumentParser:
     _add_output(job)
     job.add_argument("--escape-markup", action="store_true", help="write <, >, &, = and ' as escapes")
 
+    job = add_job(copy_database)
+    _add_database(job)
+    job.add_argument("--schema", help="the database's schema (default: that of the login)")
+    job.add_argument("--dataset", required=True, help="an existing [project:]dataset")
+
     job = add_job(documents_to_ndjson)
     job.add_argument("--store", required=True, help="path of a table of collection_path, doc_id and doc_json")
     job.add_argument("--store-format", default="parquet")
@@ -134,20 +149,27 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _add_source(job: ArgumentParser) -> None:
+def _add_database(job: ArgumentParser) -> None:
     job.add_argument("--jdbc-class", required=True, help="for example org.postgresql.Driver")
     job.add_argument("--url", required=True, help="JDBC connection URL")
     job.add_argument("--user")
     job.add_argument("--password-variable", help="environment variable that holds the password")
     _add_key_values(job, "--property", "a further connection property")
+    job.add_argument("--key-name", help="the key under which the URL, user and password are encrypted")
+    job.add_argument("--key-ring", help="path of a Parquet table of key_name and key_bytes")
+    job.add_argument("--slices", type=int, default=8, help="connections per query (default 8)")
+
+
+def _add_source(job: ArgumentParser) -> None:
+    _add_database(job)
+    _add_key_values(job, "--column-type", "a result column and its Spark type, such as last_login=timestamp_ntz")
     job.add_argument("--query", required=True, help="SQL in the database's dialect")
     job.add_argument("--slice-column", help="read ranges of this column over several connections")
-    job.add_argument("--slices", type=int, default=8, help="number of connections (default 8)")
     job.add_argument("--then-by", help="column that divides a very frequent value of the slice column")
 
 
 def _add_table(job: ArgumentParser) -> None:
-    job.add_argument("--table", required=True, help="dataset.table")
+    job.add_argument("--table", required=True, help="[project:]dataset.table")
     job.add_argument("--temp-dir", required=True, help="shared folder for unpublished rows")
 
 
@@ -157,9 +179,12 @@ def _add_output(job: ArgumentParser) -> None:
 
 
 def _add_stream(job: ArgumentParser) -> None:
-    job.add_argument("--topic", required=True, help="folder of messages, or the name of a Kafka topic")
-    job.add_argument("--topic-format", default=Topic.format, help="a Spark file format, or kafka")
+    job.add_argument("--topic", help="folder of messages, or the name of a Kafka topic")
+    job.add_argument("--topic-format", default=Topic.format, help="any streaming source, such as json or kafka")
     _add_key_values(job, "--topic-option", "an option of the stream reader")
+    _add_key_values(job, "--topic-column", "payload, message_id, publish_time or event_type, and the source's column")
+    job.add_argument("--topic-schema", help="the source's columns and types, if it cannot tell them")
+    job.add_argument("--project", help="the dataset's project, which must be mapped")
     job.add_argument("--root", default=Watch.root, help="what stands before the bucket's name in a path")
     job.add_argument("--bucket", required=True)
     job.add_argument("--data-folder", default=Watch.data_folder, help="text that a watched name contains")
@@ -176,11 +201,17 @@ def _add_stream(job: ArgumentParser) -> None:
     job.add_argument("--catch-up", action="store_true", help="stop when all waiting messages are handled")
 
 
-def _source(options: Namespace) -> tuple[Database, Query]:
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    if (options.key_name is None) != (options.key_ring is None):
+        raise SystemExit("--key-name goes with --key-ring")
     password = os.environ[options.password_variable] if options.password_variable else None
-    slices = Slices(options.slice_column, options.slices, options.then_by) if options.slice_column else None
     connection = Database(options.jdbc_class, options.url, options.user, password, dict(options.property))
-    return connection, Query(options.query, slices)
+    return connection.unsealed(options.key_ring and spark.read.parquet(options.key_ring), options.key_name)
+
+
+def _source(spark: SparkSession, options: Namespace) -> tuple[Database, Query]:
+    slices = Slices(options.slice_column, options.slices, options.then_by) if options.slice_column else None
+    return _database(spark, options), Query(options.query, slices, dict(options.column_type))
 
 
 def _add_key_values(job: ArgumentParser, flag: str, description: str) -> None:

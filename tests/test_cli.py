@@ -5,7 +5,8 @@ import pytest
 from lakeferry.cli import main
 from lakeferry.frames import small_table
 from lakeferry.schema import Schema
-from tests.support.compare import assert_rows
+from lakeferry.sinks.tables import Table, create_dataset
+from tests.support.compare import assert_rows, local
 from tests.support.stages import EmbeddedDatabase, Landing, ndjson, put
 
 
@@ -68,3 +69,27 @@ def test_documents_to_file_to_stream(spark, work):
     run(spark, "stream-files-to-tables", "--catch-up", topic=landing.topic.location, temp_dir=work.temp_dir, **watch)
     run(spark, "compact-tables", dataset=work.dataset)
     assert landing.rows("cities") == [("a",)]
+
+
+def test_a_mapped_source_streams_into_a_project(spark, work):
+    session, landing = spark.newSession(), Landing(work)
+    landing.declare("t", id="INTEGER")
+    put(work.path("bare/1.txt"), ndjson({"bucket": "landing", "name": landing.upload("t", {"id": 1})}))
+    create_dataset(session, f"{work.dataset}_lake", work.path("shop"))
+    options = {"topic": work.path("bare"), "topic_format": "text", "topic_column": "payload=value", "project": "shop"}
+    options |= {"root": landing.watch.root, "bucket": "landing", "dataset": "lake", "temp_dir": work.temp_dir}
+    with pytest.raises(SystemExit, match="project shop is not configured"):
+        run(session, "stream-files-to-tables", "--catch-up", **options)
+    run(session, "stream-files-to-tables", "--catch-up", map_project=f"shop={work.dataset}_", **options)
+    assert_rows(Table(session, "shop:lake.t").read(), [(1,)])
+
+
+def test_column_types_and_whole_databases(spark, work):
+    source = EmbeddedDatabase(spark)
+    source.run("CREATE TABLE logins (seen TIMESTAMP)", "INSERT INTO logins VALUES '2024-03-10 02:30:00'")
+    login = {"jdbc_class": source.database.driver, "url": source.database.url, "user": source.database.user}
+    export = {"query": "SELECT * FROM logins", "output": work.path("logins.json")}
+    run(spark, "jdbc-to-ndjson", **login, **export, column_type="SEEN=timestamp_ntz")
+    assert local(work.path("logins.json")).read_text() == '{"SEEN":"2024-03-10T02:30:00.000000"}\n'
+    run(spark, "copy-database", **login, dataset=work.dataset)
+    assert work.table("logins").read().count() == 1
