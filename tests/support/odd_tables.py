@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import math
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,8 @@ DOCUMENTS = [
     '{"n":9223372036854775807,"m":9223372036854775808,"w":1.0,"e":1e3,"x":1e400,"y":1.00000000000000000001e0}',
     '{"long":0.' + "123456789" * 5 + ',"text":"1e5,","empty":[],"nulls":[null],"mixed":[1,"a"],"n":[1]}',
     json.dumps({"title": AWKWARD_TEXT, AWKWARD_TEXT: True, "\N{FULLWIDTH TILDE}": 1, "😀": 2, "fields": {"doc_id": 3}}),
+    '{"~u0041":"~number:5","\\u007eu0042":["~",-0.0],"title":"\\u007Enumber:1"}',
+    *('{"misspelled":01e5}', '{1e5:"key"}'),
     '{"deep":' * 120 + '{"end":null}' + "}" * 120,
     json.dumps({"title": 'a"\\' * 30_000, "hooks": [{"url": None}] * 5_000}),
     *NOT_OBJECTS,
@@ -98,7 +101,7 @@ def at(day: int, hour: int = 0, micros: int = 0) -> dt.datetime:
 
 def write(folder: Path, like: str, empty: bool = False) -> None:
     """Write the tables in the column types of those in `like`, whose schema files and keys are kept."""
-    made = _bucket() | _database() | {"store_documents": _documents()}
+    made = _bucket() | _overwrites() | _database() | {"store_documents": _documents(), "db_call_changes": _changes()}
     for name, rows in made.items():
         schema = pq.read_schema(f"{like}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist([] if empty else rows, schema), folder / f"{name}.parquet")
@@ -187,6 +190,34 @@ def _bucket() -> dict[str, list[dict]]:
     return {"bucket_objects": objects, "object_lines": lines[::-1], "topic_messages": messages + messages[::4]}
 
 
+def _overwrites() -> dict[str, list[dict]]:
+    """Each of a few files is broken and mended at one instant, then broken again, and at last emptied."""
+    contents = [(at(14), ["cut"]), (at(14), [_invoice(9), ""]), (at(15), ["{"]), (at(22), [])]
+    versions, lines, messages = [], [], []
+    for file, (written_at, texts) in product(_bucket()["bucket_objects"][:6], contents):
+        number, payload = len(versions), json.dumps({"name": file["object_name"], "bucket": file["bucket_name"]})
+        versions.append({"version_id": number, "generation": number, "written_at": written_at, **file})
+        lines += [{"version_id": number, "line_no": n, "line_text": text} for n, text in enumerate(texts)]
+        messages.append({"message_id": -number, "publish_time": written_at, "payload": payload})
+    return {"object_versions": versions, "version_lines": lines, "overwrite_messages": messages + messages[::5]}
+
+
+def _changes() -> list[dict]:
+    steps = [
+        *((2, at(29), "delete", 0.0), (2, at(29), "insert", None), (2, at(30), "update", None)),
+        *((3, at(29), "delete", None), (3, at(29, 1), "delete", None), (3, at(30, micros=-1), "insert", None)),
+        *((4, at(29), "update", math.nan), (4, at(30), "update", math.nan), (4, at(30, 1), "DELETE", None)),
+        *((5, at(30, 2), "delete", None), (5, at(29), "update", 1.5), (77, at(29), "delete", None)),
+        *((78, at(29, n // 3, n), "delete" if n % 11 == 0 else "update", float(n // 4 % 2)) for n in range(70)),
+    ]
+    changes = [
+        {"change_id": n, "committed_at": moment, "change_kind": kind, "call_id": call_id, "latency_ms": latency}
+        | {"user_id": 1, "endpoint": " /A ", "fee": Decimal("99999999.9999"), "called_at": at(call_id % 20)}
+        for n, (call_id, moment, kind, latency) in enumerate(steps)
+    ]
+    return changes[::-1] + changes[::3]
+
+
 def _documents() -> list[dict]:
     cities = ['{"name":7,"country":"A","extra":null}', '{"country":"a "}', '{"country":true}', "{}", "{}", "[]"]
     collections = {"apps": DOCUMENTS, "Apps": DOCUMENTS[:4], "x/1/apps": ['{"n":"a"}'], "cities": cities}

@@ -207,10 +207,10 @@ def data_files(data_dir: str) -> dict[str, SimpleNamespace]:
 
 
 @cache
-def messages(data_dir: str) -> list[SimpleNamespace]:
+def messages(data_dir: str, table: str = "topic_messages") -> list[SimpleNamespace]:
     """The deliveries with their parsed `fields`, the `bucket` and `name` they announce, and `is_accepted`."""
     found = []
-    for row in read(data_dir, "topic_messages"):
+    for row in read(data_dir, table):
         fields = parse_object(row.payload)
         names = string_at(fields, "bucket"), string_at(fields, "name")
         bucket, name = (None, None) if None in names else names
