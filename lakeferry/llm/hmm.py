@@ -13,7 +13,8 @@ from lakeferry.llm.words import offsets_of, owners_of
 # Training cuts sequences into segments of at most this many symbols, so that one long text does not run alone.
 TRAINING_SEGMENT = 512
 
-_STICKINESS = 0.9
+_FIRST_GUESS = 0.9
+_CYCLE = 3
 _STATE_PRIOR = 0.1
 _EMISSION_PRIOR = 2000.0
 
@@ -36,9 +37,16 @@ class Hmm(NamedTuple):
 
 
 def initial_model(symbol_shares: np.ndarray, states: int, seed: int) -> Hmm:
-    """States that tend to persist, each with its own random distortion of the symbols' overall shares."""
+    """States that each have their own random distortion of the symbols' overall shares.
+
+    Baum-Welch sharpens the kind of structure that it starts from. So half of the states tend to persist, which suits
+    languages and topics, and the others tend to follow one another in short cycles, which suits word order.
+    """
     emission = symbol_shares[:, None] * np.random.default_rng(seed).lognormal(size=(len(symbol_shares), states))
-    transition = _STICKINESS * np.eye(states) + (1 - _STICKINESS) / states
+    successors = np.arange(states)
+    cycles = successors[: states // 2 // _CYCLE * _CYCLE].reshape(-1, _CYCLE)
+    cycles[:] = np.roll(cycles, 1, axis=1)
+    transition = _FIRST_GUESS * np.eye(states)[successors] + (1 - _FIRST_GUESS) / states
     return Hmm(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
 
 
