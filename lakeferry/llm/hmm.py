@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -60,7 +60,9 @@ def reestimate(counts: Hmm, symbol_shares: np.ndarray) -> Hmm:
 def log10_likelihoods(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact probability of each whole sequence, summed over all paths of states."""
     order, steps = _by_time(offsets)
-    scales = np.concatenate([[], *(scale for _, scale in _forward(model, symbols[order], steps))])
+    scales = np.empty(len(symbols))
+    for step, _, scale in _forward(model, symbols[order], steps):
+        scales[step] = scale
     return np.bincount(owners_of(offsets)[order], np.log10(scales), len(offsets) - 1)
 
 
@@ -74,36 +76,36 @@ def expected_counts(model: Hmm, symbols: np.ndarray, offsets: np.ndarray) -> Hmm
 
     posterior, moves = np.empty((states, len(symbols)), np.float32), np.zeros((states, states))
     ahead = np.empty((0, states), np.float32)
-    for step in reversed(steps):
-        belief, scale = forward.pop()
+    while forward:
+        step, belief, scale = forward.pop()
         moves += belief[: len(ahead)].T @ ahead
         backward = np.ones_like(belief)
         backward[: len(ahead)] = ahead @ model.transition.T
         posterior[:, step] = (belief * backward).T
         ahead = backward * model.emission.take(symbols[step], axis=0) / scale[:, None]
     emissions = np.stack([np.bincount(symbols, weights, len(model.emission)) for weights in posterior], axis=1)
-    return Hmm(posterior[:, steps[0]].sum(axis=1, dtype=np.float64), moves * model.transition, emissions)
+    return Hmm(posterior[:, step].sum(axis=1, dtype=np.float64), moves * model.transition, emissions)
 
 
-def _forward(model: Hmm, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each time: the belief in each state given the symbols so far, and the probability of the last symbol."""
+def _forward(model: Hmm, symbols: np.ndarray, steps: Iterable[slice]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each step: the belief in each state given the symbols so far, and the probability of the last symbol."""
     predicted, ones = model.start[None], np.ones_like(model.start)
     for step in steps:
         belief = model.emission.take(symbols[step], axis=0)
         belief *= predicted[: len(belief)]
         scale = belief.dot(ones)
         belief /= scale[:, None]
-        yield belief, scale
+        yield step, belief, scale
         predicted = belief.dot(model.transition)
 
 
-def _by_time(offsets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+def _by_time(offsets: np.ndarray) -> tuple[np.ndarray, Iterator[slice]]:
     """An order of all symbols by time and then by falling length of their sequence, and each time's slice of it."""
     lengths = np.diff(offsets)
     bounds = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
     times = owners_of(bounds)
     starts = offsets[np.argsort(-lengths, kind="stable")]
-    return starts[np.arange(len(times)) - bounds[times]] + times, [slice(*pair) for pair in pairwise(bounds.tolist())]
+    return starts[np.arange(len(times)) - bounds[times]] + times, starmap(slice, pairwise(map(int, bounds)))
 
 
 def _segments(offsets: np.ndarray) -> np.ndarray:
