@@ -20,7 +20,7 @@ from tests.support import plain
 from tests.support.compare import assert_rows
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 30), st.integers(1, 4), max_size=5)
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "a", "Ré", "'s", "12", ".", "日", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t", "  ", "\u00a0", "\u2003", "\u3000", "\x1c", "a", "Ré", "'s", "12", ".", "日", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

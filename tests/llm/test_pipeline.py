@@ -26,7 +26,7 @@ def test_each_stage_takes_effect_on_the_sample(spark, sample_dir, monkeypatch):
     pieces = corpus_pipeline.run(spark, sample_dir)
     everything, harmless, distinct, dissimilar, mixed = map(Counter, inputs.values())
     assert everything > harmless > distinct > dissimilar and mixed.keys() < dissimilar.keys()
-    assert sorted(" ".join(doc.text.split()) for doc in distinct) == sorted({" ".join(d.text.split()) for d in harmless})
+    assert sorted(" ".join(d.text.split()) for d in distinct) == sorted({" ".join(d.text.split()) for d in harmless})
     assert 1 < max(mixed.values()) <= 3
 
     kept = {doc.doc_id for doc in harmless}

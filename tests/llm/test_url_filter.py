@@ -37,7 +37,8 @@ def labelled(spark, seed: int):
         site, page = corpora.prose(f"{seed} {n}", 2).split()
         in_host, in_path = (draw.choice(["casino", "pills", "news", "garden", "maps"]) for _ in range(2))
         rows.append((f"https://{site}-{in_host}.test/{in_path}/{page}", in_host == "casino" or in_path == "pills"))
-    return corpora.table(spark, [*rows, (None, False), ("https://unlabelled.test/", None)], "url string, blocked boolean")
+    rows += [(None, False), ("https://unlabelled.test/", None)]
+    return corpora.table(spark, rows, "url string, blocked boolean")
 
 
 @pytest.fixture(scope="module")
