@@ -29,8 +29,8 @@ def catalog_fields(schema_files: DataFrame) -> DataFrame:
         within = F.transform(records, lambda record: _fields(record["children"], record["field_path"], depth))
         return F.concat(fields, F.flatten(within))
 
-    depths = F.sequence(F.lit(1), F.lit(MAX_NESTED_RECORDS))
-    listed = with_computed(schema_files, fields=F.aggregate(depths, _fields(declared, F.lit(None), F.lit(0)), add_level))
+    top, depths = _fields(declared, F.lit(None), F.lit(0)), F.sequence(F.lit(1), F.lit(MAX_NESTED_RECORDS))
+    listed = with_computed(schema_files, fields=F.aggregate(depths, top, add_level))
     spellings = F.array_distinct(F.transform("fields.field_path", lambda path: F.lower(path)))
     is_valid = F.array_min("fields.is_valid") & (F.size(spellings) == F.size("fields"))
     refusal = F.expr(f"CAST(array(struct('', false, NULL, NULL, NULL, NULL, NULL)) AS {_FIELDS})")

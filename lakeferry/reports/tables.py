@@ -89,7 +89,7 @@ def count_distinct_values(spark: SparkSession, tables: Mapping[str, Table]) -> D
         rows = table.read()
         values = rows.select(F.posexplode(F.array(*starmap(comparable, rows.dtypes)))).groupBy("pos", "col").count()
         counts = values.groupBy("pos").agg(
-            F.sum("count").alias("rows"), F.expr("sum(nvl2(col, count, 0)) AS filled"), F.count("col").alias("different")
+            F.sum("count").alias("rows"), F.expr("sum(nvl2(col, count, 0)) AS filled"), F.count("col").alias("distinct")
         )
         names = spark.range(1).select(F.posexplode(F.lit([name.lower() for name in rows.columns])))
         return names.join(counts, "pos", "left").fillna(0).select("col", F.col("pos") + 1, *counts.columns[1:])

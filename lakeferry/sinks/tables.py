@@ -158,7 +158,8 @@ class Table:
             with self._staged(rows, temp_dir) as staged:
                 staged.write.insertInto(self.sql_name)
             return
-        twin, committed = self._sibling(_APPENDING), storage.OwnFolder(self.spark, f"{location}/{pending.FOLDER}", "rows")
+        twin = self._sibling(_APPENDING)
+        committed = storage.OwnFolder(self.spark, f"{location}/{pending.FOLDER}", "rows")
         is_near = storage.same_file_system(self.spark, temp_dir, location)
         with storage.staging(self.spark, temp_dir if is_near else location) as staging:
             # Through a twin of the table, Spark writes the files in its format, partitions and buckets.
@@ -194,7 +195,8 @@ class Table:
     def _location_of_files(self) -> str | None:
         """The folder of a table of plain files; None for a view, and for a table that a connector keeps."""
         details = {} if "." in self.dataset else self.details()
-        return details.get("Location") if details.get("Provider", "").lower() in ("parquet", *_UNSAFE_PROVIDERS) else None
+        is_plain = details.get("Provider", "").lower() in ("parquet", *_UNSAFE_PROVIDERS)
+        return details.get("Location") if is_plain else None
 
     def _partition_folder(self, segments: Sequence[str]) -> str:
         """The folder of a partition, which is added if it is new. An existing one may lie anywhere."""
