@@ -63,8 +63,8 @@ def announced_lines(messages: DataFrame, watch: Watch, folder: str) -> DataFrame
     """
     row_no, name = F.monotonically_increasing_id().alias("row_no"), F.col("object_name")
     deliveries = pin(filter_notifications(messages, watch).select("message_id", name, row_no), f"{folder}/deliveries")
-    files = deliveries.groupBy(name).agg(F.count("*").alias("right_rows")).repartition(core_count(messages.sparkSession))
-    files = files.withColumn("safe_name", F.when(is_safe_name(name), name))
+    files = deliveries.groupBy(name).agg(F.count("*").alias("right_rows"))
+    files = files.repartition(core_count(files.sparkSession)).withColumn("safe_name", F.when(is_safe_name(name), name))
     files = pin(named_files.look_up(files, watch.bucket_path, "safe_name"), f"{folder}/files")
     found = files.where("file_bytes IS NOT NULL").select(name, "file_bytes", "modified_ns")
     lines = named_files.read_lines(found, watch.bucket_path, named_files.tasks_for(found))
