@@ -91,8 +91,8 @@ def _members(rows: DataFrame, similarity: Similarity) -> DataFrame:
         summaries = rows.select("key", set_summary(F.col("text"), similarity.width).alias("set"))
         summaries = store(summaries.select("key", "set.*", F.monotonically_increasing_id().alias("serial")))
         sets = summaries.where("size > 0").groupBy("high", "low", "size")
-        sets = sets.agg(F.min("serial").alias("node"), F.min("key.id").alias("id"), F.count("*").alias("rows"))
-        sets = store(sets)
+        firsts = [F.min("serial").alias("node"), F.min("key.id").alias("id"), F.min("key").alias("model")]
+        sets = store(sets.agg(*firsts, F.count("*").alias("rows")))
 
         records = _records(_open_sets(rows, summaries, sets, similarity, store), similarity, store)
         components = _link(records, similarity, store)
@@ -113,12 +113,17 @@ def _members(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _open_sets(
     rows: DataFrame, summaries: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """The `shingles` of each `node` that shares enough of them with other sets to have a link."""
+    """The `shingles` of each `node` that shares enough of them with other sets. One row, its `model`, stands for it."""
     (total,) = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()
-    private = private_shingles(rows.select("text"), similarity.width, total, shuffle_width(rows))
+    copies = summaries.join(sets.where("rows > 1"), ["high", "low", "size"]).where("key <> model")
+    copies = store(copies.select("key").distinct())
+    suspects, others = split_by_keys(rows.select("key", "text"), copies, "key")
+    models = others.union(suspects.join(copies, "key", "left_anti"))
+
+    private = private_shingles(models.select("text"), similarity.width, total, shuffle_width(rows))
     shared = F.col("size") - F.coalesce("private", F.lit(0))
-    nodes = sets.join(private, "high", "left").where(similarity.reached(shared, F.col("size"))).select("node")
-    wanted = store(nodes.join(summaries, F.col("node") == F.col("serial")).select("node", "key"))
+    nodes = sets.join(private, "high", "left").where(similarity.reached(shared, F.col("size")))
+    wanted = store(nodes.select("node", F.col("model").alias("key")))
     suspects, _ = split_by_keys(rows.select("key", "text"), wanted, "key")
     texts = suspects.dropDuplicates(["key"]).join(wanted, "key")
     return store(texts.select("node", shingle_set(F.col("text"), similarity.width).alias("shingles")))

@@ -16,6 +16,7 @@ from lakeferry.llm.words import (
     hash_words,
     lists_of,
     offsets_of,
+    owners_of,
     per_text,
     ranges,
     remix,
@@ -25,7 +26,11 @@ from lakeferry.llm.words import (
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_RANGE = 1 << 20
-_SEVERAL_SETS = 0
+
+# A chunk of texts sends each range its `shingles` there, with the `places` of their texts in the chunk. One of its
+# rows also carries the texts' `highs`, and how many shingles each has `sent`.
+_DEALT = "range long, chunk long, shingles array<int>, places array<short>, highs array<long>, sent array<long>"
+_CONTESTED = "chunk long, places array<short>, highs array<long>, sent array<long>"
 
 
 def shingle_set(text: Column, width: int) -> Column:
@@ -48,31 +53,17 @@ def private_shingles(texts: DataFrame, width: int, total_shingles: int, min_rang
     """By the `high` half of a set's digest: `private`, a lower bound on its shingles that no other set has.
 
     Shingles are dealt into ranges of bounded size and travel in arrays, cut to 32 bits; a collision only lowers the
-    bound. Each chunk of texts sends a shingle once, so a frequent one does not swell its range. A zero has no row.
+    bound. Each chunk of texts sends a shingle once, so a frequent one does not swell its range. A range answers
+    with just the shingles that it got more than once.
     """
     count = max(total_shingles // _SHINGLES_PER_RANGE + 1, min_ranges)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in first_column_chunks(batches):
-            shingles, offsets = _shingle_sets(chunk, width)
-            holders = np.repeat(_digests(shingles, offsets)[0], np.diff(offsets))
-            firsts, holders[firsts] = _sole_holders(shingles, holders)
-            firsts.sort()
-            places = ((shingles[firsts] >> 32) % count).astype(np.min_scalar_type(count))
-            # A stable order keeps a holder's shingles together, and those runs compress well.
-            order = firsts[np.argsort(places, kind="stable")]
-            used, sizes = np.unique(places, return_counts=True)
-            lists = [lists_of(values[order], offsets_of(sizes)) for values in (shingles.astype(np.int32), holders)]
-            yield pa.record_batch([used.astype(np.int64), *lists], ["range", "shingles", "holders"])
-
-    def count_private(rows: pa.Table) -> pa.Table:
-        shingles, holders = (rows[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "holders"))
-        _, holders = _sole_holders(shingles, holders)
-        return pa.table(list(np.unique(holders[holders != _SEVERAL_SETS], return_counts=True)), ["high", "private"])
-
-    dealt = texts.mapInArrow(deal, "range long, shingles array<int>, holders array<long>")
-    counted = dealt.groupBy("range").applyInArrow(count_private, "high long, private long")
-    return counted.groupBy("high").agg(F.sum("private").alias("private"))
+        return (_deal(*_shingle_sets(chunk, width), count) for chunk in first_column_chunks(batches))
+
+    contested = texts.mapInArrow(deal, _DEALT).groupBy("range").applyInArrow(_contest, _CONTESTED)
+    counted = contested.groupBy("chunk").applyInArrow(_subtract_contested, "high long, private long")
+    return counted.groupBy("high").agg(F.min("private").alias("private"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,14 +86,46 @@ def _digests(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
-def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct shingle, one of its indices, and its only holder or `_SEVERAL_SETS`."""
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], holders[order]
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = shingles[1:] != shingles[:-1]
-    starts = np.flatnonzero(is_new)
-    contested = np.flatnonzero(~is_new[1:] & (holders[1:] != holders[:-1]))
-    sole = holders[starts]
-    sole[np.searchsorted(starts, contested, side="right") - 1] = _SEVERAL_SETS
-    return order[starts], sole
+def _deal(shingles: np.ndarray, offsets: np.ndarray, range_count: int) -> pa.RecordBatch:
+    """A chunk's rows of `_DEALT`. A shingle that several of its texts have is sent with the place -1."""
+    highs, _ = _digests(shingles, offsets)
+    is_repeated, is_later = _repeats(shingles)
+    shingles, places = shingles[~is_later], np.where(is_repeated, -1, owners_of(offsets))[~is_later]
+    targets = ((shingles >> 32) % range_count).astype(np.min_scalar_type(range_count))
+    order = np.argsort(targets, kind="stable")
+    used, sizes = np.unique(targets, return_counts=True)
+    in_first_row = np.minimum(np.arange(len(used) + 1), 1) * len(highs)
+    columns = {
+        "range": used.astype(np.int64),
+        "chunk": np.full(len(used), xxhash.xxh3_64_intdigest(highs.tobytes()) >> 1),
+        "shingles": lists_of(shingles.astype(np.int32)[order], offsets_of(sizes)),
+        "places": lists_of(pa.array(places[order], pa.int16()), offsets_of(sizes)),
+        "highs": lists_of(highs, in_first_row),
+        "sent": lists_of(np.bincount(places[places >= 0], minlength=len(highs)), in_first_row),
+    }
+    return pa.record_batch(columns)
+
+
+def _contest(rows: pa.Table) -> pa.Table:
+    shingles, places = rows["shingles"].combine_chunks(), _flat(rows["places"])
+    is_lost = _repeats(shingles.flatten().to_numpy())[0] & (places >= 0)
+    lost = lists_of(places[is_lost], offsets_of(is_lost)[offsets_of(shingles.value_lengths().to_numpy())])
+    return pa.table({"chunk": rows["chunk"], "places": lost, "highs": rows["highs"], "sent": rows["sent"]})
+
+
+def _subtract_contested(rows: pa.Table) -> pa.Table:
+    highs, sent = _flat(rows["highs"]), _flat(rows["sent"])
+    return pa.table({"high": highs, "private": sent - np.bincount(_flat(rows["places"]), minlength=len(sent))})
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
+
+
+def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value: whether it occurs more than once, and the same but false for one of its occurrences."""
+    order = np.argsort(values)
+    ties = np.flatnonzero(np.diff(values[order]) == 0)
+    is_repeated, is_later = np.zeros((2, len(values)), bool)
+    is_repeated[order[ties]] = is_later[order[ties + 1]] = True
+    return is_repeated | is_later, is_later
