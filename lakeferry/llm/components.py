@@ -17,11 +17,18 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     ends = links.columns
     edges = store(_tidy(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))))
     while not _are_stars(edges):
-        edges = store(_large_star(edges, store))
-        edges = store(_small_star(edges, store))
+        edges = store(_small_star(store(_large_star(edges))))
     return edges
 
 
+def merge_components(components: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """`components` with further links. The rounds work on the linked roots only, not on all their nodes."""
+    half = with_roots(links.toDF("node", "other"), components).selectExpr("other AS node", "root AS first")
+    moved = connected_components(with_roots(half, components).select("first", "root"), store)
+    members = with_roots(components.selectExpr("node AS member", "root AS node"), moved)
+    return store(moved.union(members.select("member", "root")))
+
+
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the `root` of each row's `node`."""
     return look_up(rows, components, "node").withColumn("root", F.coalesce("root", "node"))
@@ -37,17 +44,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
 
 
-def _least_neighbours(edges: DataFrame, store: Store) -> DataFrame:
-    return store(edges.groupBy("node").agg(F.min("root").alias("least")))
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    # Spark splits a hot join key only if both sides come straight from a shuffle, hence the hint.
+    return edges.groupBy("node").agg(F.min("root").alias("least")).hint("rebalance")
 
 
-def _large_star(edges: DataFrame, store: Store) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours to the least of it and its neighbours."""
-    least = _least_neighbours(edges, store).withColumnRenamed("node", "root")
-    return _tidy(look_up(edges, least, "root").select("node", F.coalesce("least", "root").alias("root")))
+    least = _least_neighbours(edges).withColumnRenamed("node", "root")
+    return _tidy(edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")))
 
 
-def _small_star(edges: DataFrame, store: Store) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours to the least of them."""
-    moved = look_up(edges, _least_neighbours(edges, store), "node")
+    moved = edges.join(_least_neighbours(edges), "node")
     return _tidy(moved.selectExpr("IF(root = least, node, root) AS node", "least AS root"))

@@ -30,3 +30,8 @@ def number_within(rows: DataFrame, group: str, *keys: Column) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a stored table of one narrow row per key: by broadcast if it is short, else with hot keys split."""
     return rows.join(F.broadcast(table) if can_broadcast(table) else table, key, "left")
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """For a stored table that grows with the corpus. Spark would judge it by its files, which compress twentyfold."""
+    return table.hint("merge")

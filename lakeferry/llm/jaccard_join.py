@@ -5,8 +5,8 @@ are found through the prefixes of the first order, must also share a shingle und
 are verified on their whole sets. All orders put rare shingles first, so boilerplate seldom reaches a prefix.
 
 Equal sets are joined as one. Sets with too many shingles of their own are set aside first. The others are compared
-with one central set per prefix shingle, which connects a large group of near copies in linear time. After that only
-pairs from different groups remain to be tried, and all of those are, so no link that joins two groups is lost.
+with one pivot per prefix shingle, which connects a large group of near copies in linear time. After that only pairs
+from different groups remain to be tried, and all of those are, so no link that joins two groups is lost.
 
 Words are split at ASCII white space, with A-Z in lower case, and whole texts are used. A text without words, null
 included, links with nothing. Every row counts by its own text, even if its id is null or repeated. An empty table
@@ -15,8 +15,10 @@ gives an empty result.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 from lakeferry.frames import with_computed
 from lakeferry.llm.bloom import split_by_keys
 from lakeferry.llm.columns import row_key, text_of, unwrap, wrap
-from lakeferry.llm.components import connected_components, with_roots
-from lakeferry.llm.groups import look_up, shuffle_width
+from lakeferry.llm.components import connected_components, merge_components, with_roots
+from lakeferry.llm.groups import look_up, never_broadcast, shuffle_width
 from lakeferry.llm.scratch import Store, stored, temporary_tables
 from lakeferry.llm.shingles import private_shingles, set_summary, shingle_set
 
 # The sets that have one prefix shingle are dealt into tiles of about this many, which are joined separately.
 _TILE = 256
 _BITMAP_WORDS = 8
+_LEAST_PROGRESS = 0.9
 
 
 @dataclass(frozen=True)
@@ -160,52 +163,77 @@ def _records(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame
 
 
 def _link(records: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The components of all links between `records`."""
+    """The components of all links between `records`.
+
+    The first pivots are the sets with the least share of their own. If those leave many sets of a shingle outside its
+    largest component, these try random pivots among themselves, for as long as that helps.
+    """
     entries = records.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle"))
     entries = entries.selectExpr(
         "shingle", "node", "size", "bitmap", "size - size(shared) AS own", "size(shared) - place AS rest"
     )
-    tried = store(_central_pairs(records, store))
-    components = connected_components(_verified(tried, records, similarity), store)
-    untried = _crossing_pairs(store(with_roots(entries, components)), similarity, store)
-    links = store(_verified(untried.subtract(tried), records, similarity))
-    return components if links.isEmpty() else connected_components(components.union(links), store)
+    tried = store(_pairs_with_pivots(entries, F.col("own") / F.col("size"), similarity, store))
+    components, backlog = connected_components(_verified(tried, records, similarity), store), math.inf
+    for attempt in count():
+        placed = store(with_roots(entries, components))
+        mixed = store(_mixed_shingles(placed))
+        crowded = mixed.where(F.col("outsiders") > _TILE)
+        earlier, (backlog,) = backlog, crowded.agg(F.sum("outsiders")).first()
+        if not backlog or backlog > _LEAST_PROGRESS * earlier:
+            break
+        outsiders = placed.join(crowded, "shingle").where("root <> largest")
+        pairs = _pairs_with_pivots(outsiders, F.xxhash64("node", F.lit(attempt)), similarity, store)
+        links = store(_verified(pairs, records, similarity))
+        if links.isEmpty():
+            break
+        components = merge_components(components, links, store)
+    untried = _crossing_pairs(placed.join(mixed, "shingle"), similarity).subtract(tried)
+    links = store(_verified(untried, records, similarity))
+    return components if links.isEmpty() else merge_components(components, links, store)
+
+
+def _pairs_with_pivots(entries: DataFrame, order: Column, similarity: Similarity, store: Store) -> DataFrame:
+    """Each `node` with, for each of its prefix shingles, the `other` set that has it and is first in `order`."""
+    ranked = entries.select("shingle", F.struct(order.alias("order"), "node", "size", "own", "rest").alias("a"))
+    pivots = ranked.groupBy("shingle").agg(F.min("a").alias("b"))
+    pairs = ranked.join(never_broadcast(store(pivots)), "shingle").where(_may_link(similarity, F.lit(0)))
+    return pairs.selectExpr("a.node", "b.node AS other").where("node <> other").distinct()
+
+
+def _may_link(similarity: Similarity, differing: Column) -> Column:
+    """Whether the entries `a` and `b` allow a link, if their sets' shared shingles differ in `differing` or more.
+
+    At their first common shingle, two sets can have no more in common than the `rest` of either.
+    """
+    sizes = F.col("a.size") + F.col("b.size")
+    overlap = F.least("a.rest", "b.rest", F.floor((sizes - F.col("a.own") - F.col("b.own") - differing) / 2))
+    return similarity.reached(overlap, sizes - overlap)
 
 
-def _central_pairs(records: DataFrame, store: Store) -> DataFrame:
-    """Each `node` with, for each of its prefix shingles, the `other` set that has the least share of its own."""
-    own_share = F.floor((1 - F.size("shared") / F.col("size")) * 1e6).alias("own_share")
-    entries = records.select("node", own_share, F.explode(F.col("prefixes")[0]).alias("shingle"))
-    centres = entries.groupBy("shingle").agg(F.min(F.struct("own_share", "node"))["node"].alias("other"))
-    return entries.join(store(centres), "shingle").select("node", "other").where("node <> other").distinct()
+def _mixed_shingles(entries: DataFrame) -> DataFrame:
+    """The prefix shingles of several components: the `largest` of those, the sets outside it, and the `tiles`."""
+    shingles = entries.groupBy("shingle", "root").count().groupBy("shingle")
+    return shingles.agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.ceil(F.sum("count") / _TILE).alias("tiles"),
+    ).where("outsiders > 0")
 
 
-def _crossing_pairs(entries: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _crossing_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs from different components that share a prefix shingle, unless a bound rules them out.
 
-    One of such a pair is outside the shingle's largest component, so that one is never joined with itself. At their
-    first common shingle, two sets can share no more than the `rest` of either. They also differ in at least as
-    many shingles as their bitmaps differ in bits (Sandes et al., 2020).
+    One of such a pair is outside the shingle's largest component, so that one is never joined with itself. Two sets
+    differ in at least as many shingles as their bitmaps differ in bits (Sandes et al., 2020).
     """
-    shares = entries.groupBy("shingle", "root").count()
-    mixed = shares.groupBy("shingle").agg(
-        F.max(F.struct("count", "root"))["root"].alias("largest"),
-        F.ceil(F.sum("count") / _TILE).alias("tiles"),
-        F.count("*").alias("components"),
-    )
-    entries = entries.join(store(mixed.where("components > 1")), "shingle")
     fields = F.struct("node", "root", "size", "own", "rest", "bitmap")
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile")
     outsiders = entries.where("root <> largest").select("shingle", every_tile, fields.alias("a"))
     tiled = entries.select("shingle", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), "largest", fields.alias("b"))
 
-    sizes = F.col("a.size") + F.col("b.size")
     flips = (F.col("a.bitmap")[each].bitwiseXOR(F.col("b.bitmap")[each]) for each in range(_BITMAP_WORDS))
-    differing = F.col("a.own") + F.col("b.own") + sum(map(F.bit_count, flips))
-    overlap = F.least("a.rest", "b.rest", F.floor((sizes - differing) / 2))
     pairs = outsiders.join(tiled, ["shingle", "tile"]).where("b.root = largest OR a.root < b.root")
-    pairs = pairs.where(similarity.reached(overlap, sizes - overlap))
-    return pairs.select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
+    return pairs.where(_may_link(similarity, sum(map(F.bit_count, flips)))).selectExpr("a.node", "b.node AS other")
 
 
 def _verified(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> DataFrame:

@@ -64,7 +64,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_rows(kept[docs.columns[:4]], {row for row, result in zip(rows, expected) if result[0] == result[2]})
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("misleading", [False, True])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, misleading):
     verify, compared = jaccard_join._verified, []
 
     def counting(pairs, *arguments):
@@ -74,7 +75,10 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     words = corpora.prose("template", 120).split()
     texts = [" ".join([*words[: n % 120], f"edit{n}", *words[n % 120 + 1 :]]) for n in range(3000)]
-    assert_rows(find_near_copies(corpora.texts(spark, texts))["component_id", "component_size"].distinct(), [(0, 3000)])
+    # An excerpt has no shingle of its own, so it becomes a first pivot, and yet it links with nothing.
+    excerpts = sorted({" ".join(words[start : start + 5]) for start in range(116 * misleading)})
+    groups = find_near_copies(corpora.texts(spark, texts + excerpts)).where("component_size > 1")
+    assert_rows(groups["component_id", "component_size"].distinct(), [(0, 3000)])
     assert sum(compared) < 10 * len(texts)
 
 
