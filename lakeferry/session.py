@@ -47,6 +47,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.files.openCostInBytes": "512k",
         # Spark would start a task for every single path that a pattern matches.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
+        # Ten thousand long texts in one batch would more than double a Python worker's memory.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     }
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
