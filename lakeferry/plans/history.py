@@ -31,8 +31,7 @@ class History:
         values = (column_named(name) for name in rows.columns if name not in self.log.keys)
         periods = rows.select(*map(column_named, self.log.keys), *bounds, *values)
         self.table.deltas.create(periods.schema)
-        self.table.deltas.add("initial", periods)
-        self.table.show(self._fold(periods))
+        self.table.merge("initial", periods, self._fold(periods))
 
     def extend(self, changes: DataFrame, before: dt.datetime | None = None) -> None:
         """Add the changes committed after the last one on record and earlier than `before`; a rerun adds nothing.

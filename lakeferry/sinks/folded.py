@@ -10,14 +10,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lakeferry.functions.sql import literal, quoted
+from lakeferry import storage
+from lakeferry.functions.sql import quoted
 from lakeferry.schema import Schema
 from lakeferry.sinks.loads import TARGET_FILE_BYTES, LoadTable
 from lakeferry.sinks.tables import Table
 
 DELTAS = "_deltas_"
 
-_FOLD_PROPERTY = "ferry.fold"
+_UNCHANGED = "SELECT * FROM {rows}"
 
 
 def best_per_key(columns: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> str:
@@ -54,29 +55,33 @@ class FoldedTable(Table):
             self._rename(self.sql_name, self.deltas.sql_name)
         self.deltas.make_room_for(schema)
 
-    def show(self, fold: str, then: str = "SELECT * FROM {rows}") -> None:
-        """Make the table's name stand for the folded deltas. `then` may hide rows and columns that the fold needs."""
-        folded = fold.format(rows=self.deltas.sql_name)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.sql_name} TBLPROPERTIES ('{_FOLD_PROPERTY}' = {literal(fold)})"
-            f" AS {then.format(rows=f'({folded})')}"
-        )
+    def merge(self, load_id: str, rows: DataFrame, fold: str, then: str = _UNCHANGED) -> None:
+        """Fold `rows` into the table, once per `load_id`. No stored row is read or written.
 
-    def merge(self, load_id: str, rows: DataFrame, fold: str) -> None:
-        """Fold `rows` into the table, once per `load_id`. No stored row is read or written."""
-        if self._fold() != fold:
-            self.show(fold)
+        `then` is a further SELECT for the view, to hide rows and columns that only the fold needs.
+        """
         rows = rows.to(self.spark.table(self.deltas.sql_name).schema)
         self.deltas.add(load_id, rows.sparkSession.sql(fold, rows=rows))
+        if self._fold() != fold:
+            self._show(fold, then)
 
     def compact(self, is_settled: Callable[[str], bool], file_bytes: int = TARGET_FILE_BYTES) -> int:
         """Replace all settled deltas by their fold; returns how many there were."""
-        fold = self._fold() or "SELECT * FROM {rows}"
+        fold = self._fold() or _UNCHANGED
         return self.deltas.compact(is_settled, file_bytes, lambda rows: self.spark.sql(fold, rows=rows))
 
+    def _show(self, fold: str, then: str) -> None:
+        folded = fold.format(rows=self.deltas.sql_name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {then.format(rows=f'({folded})')}")
+        storage.write_text(self.spark, self._fold_file(), fold)
+
     def _fold(self) -> str | None:
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect() if self.exists() else ()
-        return dict(properties).get(_FOLD_PROPERTY)
+        path = self._fold_file()
+        return storage.read_text(self.spark, path) if self.exists() and storage.exists(self.spark, path) else None
+
+    def _fold_file(self) -> str:
+        """Where compaction finds the fold. As a table property it would be redacted if it named, say, a `url`."""
+        return f"{self.deltas.home()}/_fold.sql"
 
 
 def _listed(names: Sequence[str]) -> str:

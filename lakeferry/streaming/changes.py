@@ -30,20 +30,21 @@ class Replica:
         marks = {log.committed_at: "timestamp", log.sequence: "bigint", log.kind: "string"}
         first = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in marks.items()})
         self.table.deltas.create(first.schema)
-        self.table.deltas.add("initial", first)
-        present = f"{quoted(log.kind)} IS DISTINCT FROM {literal(log.delete)}"
-        shown = f"SELECT {', '.join(map(quoted, rows.columns))} FROM {{rows}} WHERE {present}"
-        self.table.show(self._fold(), then=shown)
+        self._merge("initial", first)
 
     def apply(self, changes: DataFrame, load_id: str) -> None:
         """Apply changes that come in any order, once per `load_id`. Raises `MissingTable` before `start_from`."""
         self.table.read()
         effective = changes.where(self.log.is_effective()).select(*map(quoted, self.table.deltas.read().columns))
-        self.table.merge(load_id, effective, self._fold())
+        self._merge(load_id, effective)
 
     def follow(self, changes: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that applies a stream of changes, ready for a trigger and `start`."""
         return for_each_load(changes.writeStream, self.apply, checkpoint)
 
-    def _fold(self) -> str:
-        return best_per_key(self.table.deltas.read().columns, self.log.keys, [self.log.committed_at, self.log.sequence])
+    def _merge(self, load_id: str, rows: DataFrame) -> None:
+        log = self.log
+        order = [log.committed_at, log.sequence]
+        columns = ", ".join(quoted(name) for name in rows.columns if name not in (*order, log.kind))
+        present = f"SELECT {columns} FROM {{rows}} WHERE {quoted(log.kind)} IS DISTINCT FROM {literal(log.delete)}"
+        self.table.merge(load_id, rows, best_per_key(rows.columns, log.keys, order), then=present)

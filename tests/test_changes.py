@@ -27,11 +27,11 @@ CHANGES = [
 
 
 def changes_of(spark, rows):
-    return small_table(spark, rows, "change_id long, committed_at timestamp, change_kind string, id int, note string")
+    return small_table(spark, rows, "change_id long, committed_at timestamp, change_kind string, id int, url string")
 
 
 def first_state(spark):
-    return small_table(spark, [(1, "a"), (2, "a"), (3, "a")], "id int, note string")
+    return small_table(spark, [(1, "a"), (2, "a"), (3, "a")], "id int, url string")
 
 
 def test_history_matches_sql(spark, any_dir):
