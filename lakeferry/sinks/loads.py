@@ -20,7 +20,7 @@ from lakeferry import storage
 from lakeferry.errors import LoadRefused, SchemaConflict
 from lakeferry.functions.sql import literal
 from lakeferry.schema import Schema, dotted
-from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, Table, write_folder
+from lakeferry.sinks.tables import LINEAGE, LOAD_FILE, LOAD_FOLDER, LOAD_ID, LOAD_WINDOW, RESERVED, Table, write_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -91,6 +91,11 @@ class LoadTable(Table):
         else:
             self._add_partitions(self.sql_name, {load_id: folder})
 
+    def adopt(self, load_id: str, folder: str) -> None:
+        """Make the Parquet files in a `new_folder` a load, unless the table has that load."""
+        if not self.loads(load_id):
+            self._add_partitions(self.sql_name, {load_id: folder})
+
     def change(self, load_ids: Collection[str], transform: Transform) -> None:
         """Pass the rows of some loads, with their lineage, through `transform`. Other loads are not read."""
         if load_ids:
@@ -120,7 +125,7 @@ class LoadTable(Table):
         return len(taken)
 
     def _is_declared_as(self, schema: Schema) -> bool:
-        reserved = [field.name for field in schema.fields if field.name.lower() in LINEAGE]
+        reserved = [field.name for field in schema.fields if field.name.lower() in RESERVED]
         if reserved:
             raise SchemaConflict(f"{self.name}: the column name {reserved[0]} is reserved")
         if "." in self.dataset:

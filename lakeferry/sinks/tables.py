@@ -36,6 +36,10 @@ from lakeferry.sinks.projects import resolve_dataset
 LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW = "ferry_load", "ferry_folder", "ferry_file", "ferry_window"
 LINEAGE = (LOAD_ID, LOAD_FOLDER, LOAD_FILE, LOAD_WINDOW)
 
+# Columns that a stream keeps beside a table's own while it judges lines. No table shows them.
+LINE_FAULT, LINE_TEXT = "ferry_fault", "ferry_line"
+RESERVED = (*LINEAGE, LINE_FAULT, LINE_TEXT)
+
 _INCOMING, _OUTGOING, _APPENDING = "_incoming_", "_outgoing_", "_appending_"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNSAFE_PROVIDERS = ("view", "hive", "orc", "avro", "json", "csv", "xml", "text")

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeferry.frames import BROADCAST_ROWS, read_pinned
 from lakeferry.operators.keyed import tiled_join
 from lakeferry.schema import Schema
-from lakeferry.sinks.tables import LOAD_FILE, LOAD_WINDOW
+from lakeferry.sinks.tables import LINE_FAULT, LINE_TEXT, LOAD_FILE, LOAD_WINDOW
 from lakeferry.streaming.ledger import LEDGER_SCHEMA
 
 # Up to this many copies of a file are written by the tasks that read it; more are spread by a shuffle.
@@ -22,51 +21,60 @@ _FEW_DELIVERIES = 16
 
 
 class Volume(NamedTuple):
-    """What a batch loads into one table."""
+    """What a batch loads into one table. It `is_clean` if every line that was read is stored, and just once."""
 
     deliveries: int
     most_per_file: int
     lines: int
+    is_clean: bool = False
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A decided batch, with the schema and the volume of each table that it loads."""
+    """A decided batch, with the schema and the volume of each table that it loads.
+
+    `ready` has the tables whose judged lines were moved to them, to be published as they are, with that folder.
+    """
 
     spark: SparkSession
     load_id: str
     folder: str
     schemas: Mapping[str, Schema]
     volumes: Mapping[str, Volume]
+    ready: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, spark: SparkSession, text: str) -> Batch:
         saved = json.loads(text)
         schemas = {table: Schema.parse(schema) for table, schema in saved["schemas"].items()}
         volumes = {table: Volume(*volume) for table, volume in saved["volumes"].items()}
-        return cls(spark, saved["load_id"], saved["folder"], schemas, volumes)
+        return cls(spark, saved["load_id"], saved["folder"], schemas, volumes, saved.get("ready", {}))
 
     def to_json(self) -> str:
         schemas = {table: schema.to_json() for table, schema in self.schemas.items()}
-        return json.dumps({"load_id": self.load_id, "folder": self.folder, "schemas": schemas, "volumes": self.volumes})
+        tables = {"schemas": schemas, "volumes": self.volumes, "ready": self.ready}
+        return json.dumps({"load_id": self.load_id, "folder": self.folder} | tables)
 
     def ledger(self) -> DataFrame:
         return read_pinned(self.spark, LEDGER_SCHEMA.struct_type(), ledger_folder(self.folder))
 
     def rows(self, table: str, *, per_delivery: bool = True) -> DataFrame:
         """A table's typed rows with their file and window: once per delivery, or else once per file."""
-        lines = self._delivered(table, F.col("fault").isNull(), per_delivery)
+        lines = self._delivered(table, F.col(LINE_FAULT).isNull(), per_delivery)
         return lines.select("record.*", *_lineage())
 
     def refused_lines(self, table: str) -> DataFrame:
         """The lines that were left out of a table's loaded files, once per delivery."""
-        lines = self._delivered(table, F.col("fault").isNotNull(), per_delivery=True)
-        return lines.select(F.lit(table).alias("table_name"), "object_name", "line_text", "fault", *_lineage())
+        lines = self._delivered(table, F.col(LINE_FAULT).isNotNull(), per_delivery=True)
+        findings = F.col(LINE_TEXT).alias("line_text"), F.col(LINE_FAULT).alias("fault")
+        return lines.select(F.lit(table).alias("table_name"), "object_name", *findings, *_lineage())
 
     def _delivered(self, table: str, condition: Column, per_delivery: bool) -> DataFrame:
-        columns = T.StructType().add("object_name", "string").add("line_text", "string").add("fault", "string")
-        columns.add("record", self.schemas[table].struct_type())
-        lines = read_pinned(self.spark, columns, lines_folder(self.folder, table)).where(condition)
+        schema, folder = self.schemas[table], self.ready.get(table) or lines_folder(self.folder, table)
+        columns = schema.struct_type().add(LOAD_FILE, "string").add(LINE_FAULT, "string").add(LINE_TEXT, "string")
+        lines = read_pinned(self.spark, columns, folder).where(condition)
+        record = F.struct(*schema.names).alias("record")
+        lines = lines.select(F.col(LOAD_FILE).alias("object_name"), LINE_FAULT, LINE_TEXT, record)
         loads = self.ledger().where((F.col("outcome") == "loaded") & (F.col("table_name") == table))
         volume, window = self.volumes[table], F.col("window_start").alias(LOAD_WINDOW)
         # Left to itself, Spark may broadcast the lines, which look small once compressed.
@@ -91,11 +99,19 @@ def ledger_folder(folder: str) -> str:
 
 def measure(ledger: DataFrame) -> dict[str, Volume]:
     """The volume of each table that a batch's ledger rows load."""
-    files = _per_file(ledger.where(F.col("outcome") == "loaded"))
+    read = ledger.where(F.col("outcome").isin("loaded", "bad_lines", "changed_file"))
+    files = read.groupBy("table_name", "object_name").agg(
+        F.count_if(F.col("outcome") == "loaded").alias("deliveries"),
+        F.max(F.col("stored_rows") + F.col("unfit_lines")).alias("lines"),
+        F.max("unfit_lines").alias("unfit"),
+    )
     totals = files.groupBy("table_name").agg(
-        F.sum("deliveries"), F.max("deliveries"), F.expr("sum(deliveries * lines)")
+        F.sum("deliveries").alias("loads"),
+        F.max("deliveries"),
+        F.expr("sum(deliveries * lines)"),
+        F.expr("bool_and(deliveries = 1 AND unfit = 0)"),
     )
-    return {table: Volume(*volume) for table, *volume in sorted(totals.collect())}
+    return {table: Volume(*volume) for table, *volume in sorted(totals.where("loads > 0").collect())}
 
 
 def _lineage() -> list[Column]:

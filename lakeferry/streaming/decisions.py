@@ -29,6 +29,7 @@ from lakeferry.schema import Schema
 from lakeferry.session import concurrently, core_count
 from lakeferry.sinks.folded import FoldedTable
 from lakeferry.sinks.loads import LoadTable
+from lakeferry.sinks.tables import LINE_FAULT, LINE_TEXT, LOAD_FILE, LOAD_WINDOW
 from lakeferry.sources import named_files
 from lakeferry.sources.schema_files import read_schema
 from lakeferry.streaming.batches import Batch, ledger_folder, lines_folder, measure
@@ -101,7 +102,9 @@ def _route(announcements: DataFrame, watch: Watch, rules: LoadRules) -> DataFram
 def _find_files(deliveries: DataFrame, watch: Watch, rules: LoadRules) -> DataFrame:
     spark = deliveries.sparkSession
     unsettled = deliveries.where(F.col("outcome").isNull())
-    files = unsettled.groupBy("object_name", "table_name").agg(F.min("delivery_no").alias("first_delivery"))
+    files = unsettled.groupBy("object_name", "table_name").agg(
+        F.min("delivery_no").alias("first_delivery"), F.min_by("window_start", "delivery_no").alias(LOAD_WINDOW)
+    )
     if rules.once:
         first, last = unsettled.agg(F.min("object_name"), F.max("object_name")).first()
         in_range = Ledger(spark, watch.full_dataset).loaded().where(F.col("object_name").between(first, last))
@@ -137,13 +140,15 @@ def _judge_files(files: DataFrame, watch: Watch, folder: str) -> tuple[dict[str,
             refusals[table] = refusal
             return
         tasks = named_files.task_count(file_count, total_bytes, core_count(spark))
-        own_files = readable.where(F.col("table_name") == table).select("object_name", "file_bytes", "modified_ns")
+        own_files = readable.where(F.col("table_name") == table)
+        own_files = own_files.select("object_name", "file_bytes", "modified_ns", LOAD_WINDOW)
         judged = judge_lines(named_files.read_lines(own_files, watch.bucket_path, tasks), schema)
         judged.select(
-            "object_name",
-            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text"),
-            F.when(F.col("line_text").isNull(), _CHANGED).otherwise(F.col("fault")).alias("fault"),
-            "record",
+            "record.*",
+            F.col("object_name").alias(LOAD_FILE),
+            LOAD_WINDOW,
+            F.when(F.col("line_text").isNull(), _CHANGED).otherwise(F.col("fault")).alias(LINE_FAULT),
+            F.when(F.col("fault").isNotNull(), F.col("line_text")).alias(LINE_TEXT),
         ).write.parquet(lines_folder(folder, table))
         schemas[table] = schema
 
@@ -155,7 +160,7 @@ def _judge_files(files: DataFrame, watch: Watch, folder: str) -> tuple[dict[str,
 def _count_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Per file: its lines that fit and that do not, and the gravest finding among them."""
     findings = F.lit([_CHANGED, *FAULTS])
-    lines = read_pinned(spark, "object_name string, fault string", *folders)
+    lines = read_pinned(spark, f"{LOAD_FILE} string, {LINE_FAULT} string", *folders).toDF("object_name", "fault")
     return lines.groupBy("object_name").agg(
         F.count_if(F.col("fault").isNull()).alias("fit_lines"),
         F.count("fault").alias("unfit_lines"),

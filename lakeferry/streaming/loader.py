@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from lakeferry.sinks.loads import LoadTable
 from lakeferry.sinks.projects import resolve_dataset
 from lakeferry.sinks.tables import LOAD_FILE, LOAD_WINDOW
 from lakeferry.sources.topic import UPLOAD_FINISHED, Topic
-from lakeferry.streaming.batches import Batch
+from lakeferry.streaming.batches import Batch, lines_folder
 from lakeferry.streaming.decisions import LoadRules, decide
 from lakeferry.streaming.ledger import QUARANTINE_SCHEMA, Ledger, load_id_of, own_table
 from lakeferry.streaming.runs import for_each_load
@@ -114,7 +114,7 @@ class FileLoader:
             return
         folder = storage.OwnFolder(spark, self.temp_dir, prefix)
         try:
-            batch = decide(spark, announcements, self.watch, self.rules, load_id, folder.path)
+            batch = self._hand_over(decide(spark, announcements, self.watch, self.rules, load_id, folder.path))
         except BaseException:
             folder.remove()
             raise
@@ -122,18 +122,28 @@ class FileLoader:
         self._finish(batch)
         folder.remove()
 
-    def store(self, table_name: str, schema: Schema, load_id: str, rows: DataFrame) -> None:
-        """Append or merge one load into a table, creating or widening the table as needed."""
+    def store(self, table_name: str, schema: Schema, load_id: str, rows: DataFrame | str) -> None:
+        """Append or merge one load into a table, creating or widening it as needed. `rows` may be a ready folder."""
         upsert = self.upserts.get(table_name)
         if upsert is None:
-            self.table(table_name).make_room_for(schema)
-            self.table(table_name).add(load_id, rows)
+            target = self.table(table_name)
+            target.make_room_for(schema)
+            (target.adopt if isinstance(rows, str) else target.add)(load_id, rows)
             return
         table = FoldedTable.named_after(self.spark, self.dataset, table_name)
         table.declare(schema)
         columns = [*table.deltas.read().columns, LOAD_FILE, LOAD_WINDOW]
         table.merge(load_id, rows, best_per_key(columns, upsert.keys, upsert.order))
 
+    def _hand_over(self, batch: Batch) -> Batch:
+        """Move to its table each folder of judged lines that is exactly the load, which spares writing it again."""
+        clean = [name for name, volume in batch.volumes.items() if volume.is_clean and name not in self.upserts]
+        folders = {name: self.table(name).new_folder() for name in clean}
+        ready = {name: to for name, to in folders.items() if storage.same_file_system(self.spark, batch.folder, to)}
+        for name, folder in ready.items():
+            storage.move(self.spark, lines_folder(batch.folder, name), folder)
+        return replace(batch, ready=ready)
+
     def _finish(self, batch: Batch) -> None:
         steps = [*(partial(self._store_table, name) for name in batch.schemas), *self.monitors]
         if self.rules.line_by_line and batch.schemas:
@@ -143,7 +153,8 @@ class FileLoader:
         log.info("finished batch %s, which loaded %s", batch.load_id, ", ".join(batch.schemas) or "no table")
 
     def _store_table(self, name: str, batch: Batch) -> None:
-        self.store(name, batch.schemas[name], batch.load_id, batch.rows(name, per_delivery=name not in self.upserts))
+        rows = batch.ready.get(name) or batch.rows(name, per_delivery=name not in self.upserts)
+        self.store(name, batch.schemas[name], batch.load_id, rows)
 
     def _set_aside(self, batch: Batch) -> None:
         self.quarantine.declare(QUARANTINE_SCHEMA)

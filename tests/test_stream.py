@@ -101,6 +101,20 @@ def test_a_restart_stores_what_was_decided_before_the_stop(landing, monkeypatch,
         landing.forget_last_commit()
 
 
+def test_clean_files_that_are_delivered_once_are_written_once(landing, monkeypatch):
+    add, written = LoadTable.add, []
+    monkeypatch.setattr(LoadTable, "add", lambda table, *load: written.append(table.short_name) or add(table, *load))
+    landing.declare("a", fault="STRING", object_name="STRING", record="INTEGER")
+    clean = landing.upload("a", {"fault": "f", "object_name": "o", "record": 1})
+    landing.announce(clean, landing.upload("1/b", {"name": "x"}), landing.upload("2/b", {}, "cut"), when=at(2, 5, 9))
+    landing.run()
+    assert written == ["b", "_ledger"] and landing.rows("b") == [("x",)]
+    landing.announce(clean, clean, when=at(2, 5))
+    landing.run()
+    stored = landing.loader().table("a").read(lineage=True)
+    assert_rows(stored[stored.columns[:5]], [("f", "o", 1, clean, at(2, 5))] * 3)
+
+
 def test_a_stream_with_new_progress_does_not_mistake_old_batches_for_its_own(landing):
     landing.announce(landing.upload("a", {"id": 1}))
     for checkpoint in ("first", "second"):
