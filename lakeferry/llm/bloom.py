@@ -69,11 +69,15 @@ class BloomFilter:
         dense = F.transform(places, lambda place: F.coalesce(F.try_element_at("filled", place), F.lit(0)))
         return cls(sparse.select("page", dense.alias("page_words")), words)
 
-    def probe(self, rows: DataFrame, hashed: Column) -> DataFrame:
-        """Add `suspect`: whether the filter may hold a row's hash. No row is shuffled."""
-        paged = rows.join(F.broadcast(self.pages), _page(hashed, self.words) == F.col("page"), "left")
-        bits, mask = F.coalesce(F.get("page_words", _place(hashed)), F.lit(0)), _mask(hashed)
-        return paged.withColumn("suspect", bits.bitwiseAND(mask) == mask).drop("page", "page_words")
+    def probe(self, rows: DataFrame, *hashes: Column) -> DataFrame:
+        """Add `suspect`: whether the filter may hold any of a row's hashes. No row is shuffled."""
+        rows = rows.withColumn("suspect", F.lit(False))
+        for hashed in hashes:
+            paged = rows.join(F.broadcast(self.pages), _page(hashed, self.words) == F.col("page"), "left")
+            bits, mask = F.coalesce(F.get("page_words", _place(hashed)), F.lit(0)), _mask(hashed)
+            is_held = bits.bitwiseAND(mask) == mask
+            rows = paged.withColumn("suspect", F.col("suspect") | is_held).drop("page", "page_words")
+        return rows
 
 
 def split_by_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

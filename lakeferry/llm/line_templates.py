@@ -4,19 +4,25 @@ A line descends the tree by its number of tokens and then by its leading tokens.
 the start. Within a leaf, a token that is much rarer at its place than the line's other tokens becomes a variable
 field too. That is decided from counts over all lines, not by merging lines one by one, so the templates do not depend
 on the order of the input and a crowded leaf needs no single task.
+
+In a large corpus every leaf is crowded with unrelated prose. So the tokens after the leading ones are cut into a few
+stretches, and a line takes part only if it shares a whole stretch with enough lines of its leaf.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.frames import with_computed
 from lakeferry.functions.sql import quoted
-from lakeferry.llm.bloom import split_by_keys
+from lakeferry.llm.bloom import BloomFilter, split_by_keys
 from lakeferry.llm.columns import row_key, single_spaced, text_of, unwrap, wrap
+from lakeferry.llm.groups import never_broadcast
 from lakeferry.llm.scratch import Store, stored, temporary_tables
 
 WILDCARD = "<*>"
@@ -30,16 +36,18 @@ class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
     `depth` leading tokens choose the leaf. At least the share `similarity` of a line's tokens stays in its template.
-    A template recurs if `min_documents` different texts have it; copies of a whole text count as one.
+    A template recurs if `min_documents` different texts have it; copies of a whole text count as one. No template is
+    overlooked that has fewer variable fields, not counting those with digits, than a line has `stretches`.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 3
+    stretches: int = 4
 
     def __post_init__(self) -> None:
-        if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
-            raise ValueError("depth must be at least 1, similarity within (0, 1] and min_documents at least 2")
+        if min(self.depth, self.stretches) < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
+            raise ValueError("depth and stretches must be positive, similarity within (0, 1], min_documents 2 or more")
 
 
 def recurring_templates(
@@ -70,7 +78,8 @@ def drop_template_lines(
         losses = stored(recurring.groupBy("key").agg(numbers), "lines")
 
     suspects, others = split_by_keys(rows, losses, "key")
-    rows = suspects.drop("text").join(losses, "key", "left").unionByName(others.drop("text"), allowMissingColumns=True)
+    joined = suspects.drop("text").join(never_broadcast(losses), "key", "left")
+    rows = joined.unionByName(others.drop("text"), allowMissingColumns=True)
     original = F.col("row")[text_column]
     cleaned = rows.select(
         "row",
@@ -88,27 +97,46 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _parse(rows: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame, DataFrame]:
     """The template of each different line that might recur, and where those lines are."""
     lines = rows.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = with_computed(lines, line=F.trim(single_spaced(F.col("raw")))).where("line <> ''")
-    lines = with_computed(lines.drop("raw"), leaf=_leaf(F.col("line"), tree.depth))
-    crowded = store(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
-    # Lines of other leaves that slip through are counted exactly below, and so find no template.
-    likely, _ = split_by_keys(lines, crowded, "leaf")
-    likely = likely.withColumn("line", _masked(F.col("line"), F.col("line")))
-    likely = store(likely.withColumn("line_id", _identifier("line")))
+    lines = with_computed(lines, line=_masked(F.trim(single_spaced(F.col("raw"))), F.col("raw"))).where("line <> ''")
+    lines = with_computed(lines.drop("raw"), stretches=_stretches(F.col("line"), tree))
+    shared = lines.select(F.explode("stretches").alias("stretch")).groupBy("stretch").count()
+    shared = store(shared.where(F.col("count") >= tree.min_documents))
 
-    different = likely.groupBy("line_id", "leaf", "line").agg(F.count_distinct("key.content").alias("texts"))
-    templates = store(_generalize(store(different), tree, store))
+    hashes = [F.col("stretches")[number] for number in range(tree.stretches)]
+    likely = BloomFilter.of(shared, F.col("stretch")).probe(lines, *hashes).where("suspect")
+    likely = store(likely.withColumn("line_id", _identifier("line")))
+    confirmed = likely.select("line_id", F.explode("stretches").alias("stretch")).distinct().join(shared, "stretch")
+    texts = likely.groupBy("line_id").agg(F.count_distinct("key.content").alias("texts"))
+    different = likely.select("line_id", "line").dropDuplicates(["line_id"]).join(texts, "line_id")
+    templates = store(_generalize(store(different.join(confirmed, "line_id", "left_semi")), tree, store))
     placed = likely.select("key", "number", "line_id").join(templates.select("line_id", "template_id"), "line_id")
     return templates, store(placed.drop("line_id"))
 
 
-def _masked(part: Column, line: Column) -> Column:
-    return F.when(line.rlike(_TOKEN_WITHOUT_DIGIT), F.regexp_replace(part, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(part)
+def _masked(line: Column, raw: Column) -> Column:
+    has_both_kinds = raw.rlike(r"\d") & raw.rlike(_TOKEN_WITHOUT_DIGIT)
+    return F.when(has_both_kinds, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
+
+
+def _leaf(tokens: Column, tree: TemplateTree) -> Column:
+    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
+
+
+def _stretches(line: Column, tree: TemplateTree) -> Column:
+    """A hash of each stretch of a line, with its number and the line's leaf."""
+
+    def hashes(tokens: Column) -> Column:
+        rest = F.greatest(F.size(tokens) - tree.depth, F.lit(0))
+        cuts = [F.floor(rest * number / tree.stretches).cast("int") for number in range(tree.stretches + 1)]
+        parts = (F.slice(tokens, tree.depth + start + 1, end - start) for start, end in pairwise(cuts))
+        return F.array(*(F.xxhash64(_leaf(tokens, tree), F.lit(number), part) for number, part in enumerate(parts)))
+
+    return _once(F.split(line, " "), hashes)
 
 
-def _leaf(line: Column, depth: int) -> Column:
-    gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-    return F.xxhash64(gaps, _masked(F.substring_index(line, " ", depth), line))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _identifier(name: str) -> Column:
@@ -120,11 +148,13 @@ def _generalize(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame
 
     A token stays if it is at least half as common as the rarest of the frame. A line with a rare frame has no row.
     """
-    tokens = lines.select("line_id", "leaf", "texts", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    leaves = with_computed(lines, leaf=_leaf(F.split("line", " "), tree))
+    tokens = leaves.select("line_id", "leaf", "texts", F.posexplode(F.split("line", " ")).alias("place", "token"))
     tokens = tokens.select("line_id", "texts", "place", F.xxhash64("leaf", "place", "token").alias("field"))
     common = tokens.groupBy("field").agg(F.sum("texts").alias("support")).where(F.col("support") >= tree.min_documents)
     counts = F.collect_list(F.struct("place", "support")).alias("counts")
-    counted = lines.join(tokens.join(store(common), "field").groupBy("line_id").agg(counts), "line_id")
+    supported = tokens.join(never_broadcast(store(common)), "field")
+    counted = lines.join(supported.groupBy("line_id").agg(counts), "line_id")
 
     counted = with_computed(counted, tokens=F.split("line", " "))
     frame_size = F.ceil(F.round(F.size("tokens") * tree.similarity, 9)).cast("int")
@@ -149,5 +179,4 @@ def _without_dropped(text: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    # The lambda splits the text once, not once per kept line.
-    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+    return _once(F.split(text, "\n"), rejoin)
