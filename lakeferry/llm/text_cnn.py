@@ -7,7 +7,7 @@ its highest response anywhere in the text, and a logistic layer weighs those.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -38,22 +38,29 @@ _WORD_DROPOUT = 0.1
 _CONFIDENCE = 3.0
 
 
-def embedding_rows(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, a matrix with a line per word: that word's row in each of the tables."""
-    words = split_terms(texts)
-    whole = hash_words(words.distinct)
-    hashes = [whole, remix(whole)]
-    for length in _STEM_LENGTHS:
-        stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words.distinct, 0, length))
-        hashes.append(hash_words(stems.dictionary)[stems.indices.to_numpy()])
-    rows = (np.stack(hashes, axis=1) % _BUCKETS).astype(np.int32) + np.arange(_TABLES, dtype=np.int32) * _BUCKETS
-    rows = rows.take(words.codes, axis=0)
-    return [rows[start:end] for start, end in pairwise(words.offsets.tolist())]
+class HashedTexts(Sequence):
+    """For each text of some chunks, a matrix with a line per word: that word's row in each of the tables.
+
+    A chunk's distinct words are held once, and a text's matrix is made when it is asked for.
+    """
+
+    def __init__(self, chunks: Iterable[pa.Array]) -> None:
+        self._texts = []
+        for words in map(split_terms, chunks):
+            rows = _embedding_rows(words.distinct)
+            self._texts += [(rows, words.codes[start:end].copy()) for start, end in pairwise(words.offsets.tolist())]
+
+    def __len__(self) -> int:
+        return len(self._texts)
+
+    def __getitem__(self, index: int) -> np.ndarray:
+        rows, codes = self._texts[index]
+        return rows.take(codes, axis=0)
 
 
 @dataclass
 class TextCnn:
-    """The weights, about 17 MB whatever the corpus. Texts are given as their `embedding_rows`."""
+    """The weights, about 17 MB whatever the corpus. Texts are given as by `HashedTexts`."""
 
     embeddings: np.ndarray
     filters: np.ndarray
@@ -128,6 +135,15 @@ def fit(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int)
     return model
 
 
+def _embedding_rows(words: pa.Array) -> np.ndarray:
+    whole = hash_words(words)
+    hashes = [whole, remix(whole)]
+    for length in _STEM_LENGTHS:
+        stems = pc.dictionary_encode(pc.utf8_slice_codeunits(words, 0, length))
+        hashes.append(hash_words(stems.dictionary)[stems.indices.to_numpy()])
+    return (np.stack(hashes, axis=1) % _BUCKETS).astype(np.int32) + np.arange(_TABLES, dtype=np.int32) * _BUCKETS
+
+
 def _untrained(random: np.random.Generator) -> TextCnn:
     def noise(scale: float, *shape: int) -> np.ndarray:
         return scale * random.standard_normal(shape, np.float32)

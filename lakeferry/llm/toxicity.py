@@ -8,6 +8,8 @@ examples of both labels nothing is rejected. An empty table gives an empty resul
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,12 +21,14 @@ from lakeferry.llm.bloom import split_by_keys
 from lakeferry.llm.columns import row_key, text_of, unwrap, wrap
 from lakeferry.llm.groups import look_up
 from lakeferry.llm.scratch import stored, temporary_tables
-from lakeferry.llm.text_cnn import TextCnn, embedding_rows
-from lakeferry.llm.words import first_column_chunks, per_text
+from lakeferry.llm.text_cnn import HashedTexts, TextCnn
+from lakeferry.llm.words import per_text
 
 _DEFAULT_THRESHOLD = 0.5
 _THRESHOLD_STEPS = 64
 _EXAMPLES_TO_CALIBRATE = 10
+_EXAMPLES_PER_CHUNK = 500
+_BYTES_PER_FETCH = 8 << 20
 
 
 def train_classifier(
@@ -58,17 +62,18 @@ def train_classifier(
         used = F.sum("bytes").over(Window.partitionBy("label").orderBy("content"))
         fitting = sizes.where(F.col("bytes") <= room).withColumn("fits", used <= room).where("fits")
         chosen = sample.select("content", "text").dropDuplicates(["content"]).join(F.broadcast(fitting), "content")
-        table = chosen.select("text", "label", "content").toArrow()
-    rows = [text for chunk in first_column_chunks(table.to_batches()) for text in embedding_rows(chunk)]
-    in_order = np.argsort(table["content"].to_numpy())
-    return text_cnn.fit([rows[each] for each in in_order], table["label"].to_numpy()[in_order], steps, seed)
+        targets = np.array([row.label for row in fitting.orderBy("content").collect()], int)
+        parts = chosen.repartitionByRange(max_bytes // _BYTES_PER_FETCH + 1, "content").sortWithinPartitions("content")
+        in_order = (row.text for row in parts.toLocalIterator())
+        examples = HashedTexts(map(pa.array, batched(in_order, _EXAMPLES_PER_CHUNK)))
+    return text_cnn.fit(examples, targets, steps, seed)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, *, text_column: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, without a shuffle."""
 
     def probabilities(texts: pa.Array) -> pa.Array:
-        return pa.array(map(model.probability, embedding_rows(texts)), pa.float64())
+        return pa.array(map(model.probability, HashedTexts([texts])), pa.float64())
 
     return docs.withColumn("score", per_text(probabilities, "double")(text_of(text_column)))
 

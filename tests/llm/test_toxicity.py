@@ -75,7 +75,7 @@ def test_without_labels_nothing_is_rejected(spark, odd_docs, no_docs):
 
 
 def test_gradients_match_finite_differences():
-    texts = text_cnn.embedding_rows(pa.array([example(0), example(1)]))
+    texts = text_cnn.HashedTexts([pa.array([example(0), example(1)])])
     network = text_cnn.fit(texts, np.array([1, 0]), steps=1, seed=1)
     network.embeddings *= 50
     dense, rows, by_row = network.gradients(texts[0], 1.0)
