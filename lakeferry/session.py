@@ -34,7 +34,12 @@ _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 
 def session_builder(app_name: str = "lakeferry") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and resources are the caller's."""
-    settings = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    settings = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Noting the Python line of every expression takes several calls to the JVM each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map=settings | REQUIRED_SETTINGS)
 
 

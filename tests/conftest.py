@@ -15,6 +15,8 @@ from tests.support import odd_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is not UTC, so that any result that depends on it shows."""
     home, charset = tmp_path_factory.mktemp("spark"), os.environ.get("TEST_CHARSET", "UTF-8")
+    # Many short jobs gain nothing from the optimizing compiler, which would take several cores.
+    java_options = f"-Dderby.system.home={home} -Duser.timezone=UTC -Dfile.encoding={charset} -XX:TieredStopAtLevel=1"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
@@ -22,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -Duser.timezone=UTC -Dfile.encoding={charset}",
+        "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=400m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.catalogImplementation": os.environ.get("TEST_CATALOG", "in-memory"),
         "spark.log.level": "OFF",
