@@ -27,10 +27,10 @@ from lakeferry.llm.words import (
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_RANGE = 1 << 20
 
-# A chunk of texts sends each range its `shingles` there, with the `places` of their texts in the chunk. One of its
-# rows also carries the texts' `highs`, and how many shingles each has `sent`.
-_DEALT = "range long, chunk long, shingles array<int>, places array<short>, highs array<long>, sent array<long>"
-_CONTESTED = "chunk long, places array<short>, highs array<long>, sent array<long>"
+# A chunk of texts sends each of some `ranges` its `shingles` there, with the `places` of their texts in the chunk.
+# One of its rows also carries the texts' `highs`, and how many shingles each has `sent`.
+_CONTESTED = "chunk long, ranges long, highs array<long>, sent array<long>, places array<short>"
+_DEALT = f"range long, shingles array<int>, {_CONTESTED}"
 
 
 def shingle_set(text: Column, width: int) -> Column:
@@ -97,11 +97,12 @@ def _deal(shingles: np.ndarray, offsets: np.ndarray, range_count: int) -> pa.Rec
     in_first_row = np.minimum(np.arange(len(used) + 1), 1) * len(highs)
     columns = {
         "range": used.astype(np.int64),
-        "chunk": np.full(len(used), xxhash.xxh3_64_intdigest(highs.tobytes()) >> 1),
         "shingles": lists_of(shingles.astype(np.int32)[order], offsets_of(sizes)),
-        "places": lists_of(pa.array(places[order], pa.int16()), offsets_of(sizes)),
+        "chunk": np.full(len(used), xxhash.xxh3_64_intdigest(highs.tobytes()) >> 1),
+        "ranges": np.full(len(used), len(used)),
         "highs": lists_of(highs, in_first_row),
         "sent": lists_of(np.bincount(places[places >= 0], minlength=len(highs)), in_first_row),
+        "places": lists_of(pa.array(places[order], pa.int16()), offsets_of(sizes)),
     }
     return pa.record_batch(columns)
 
@@ -110,12 +111,15 @@ def _contest(rows: pa.Table) -> pa.Table:
     shingles, places = rows["shingles"].combine_chunks(), _flat(rows["places"])
     is_lost = _repeats(shingles.flatten().to_numpy())[0] & (places >= 0)
     lost = lists_of(places[is_lost], offsets_of(is_lost)[offsets_of(shingles.value_lengths().to_numpy())])
-    return pa.table({"chunk": rows["chunk"], "places": lost, "highs": rows["highs"], "sent": rows["sent"]})
+    return rows.select(["chunk", "ranges", "highs", "sent"]).append_column("places", lost)
 
 
 def _subtract_contested(rows: pa.Table) -> pa.Table:
     highs, sent = _flat(rows["highs"]), _flat(rows["sent"])
-    return pa.table({"high": highs, "private": sent - np.bincount(_flat(rows["places"]), minlength=len(sent))})
+    private = sent - np.bincount(_flat(rows["places"]), minlength=len(sent))
+    # A task that is run again may cut other chunks. One that lacks some range's answer proves nothing.
+    is_complete = len(rows) == rows["ranges"][0].as_py()
+    return pa.table({"high": highs, "private": private * is_complete})
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
