@@ -66,6 +66,7 @@ def train_classifier(
         parts = chosen.repartitionByRange(max_bytes // _BYTES_PER_FETCH + 1, "content").sortWithinPartitions("content")
         in_order = (row.text for row in parts.toLocalIterator())
         examples = HashedTexts(map(pa.array, batched(in_order, _EXAMPLES_PER_CHUNK)))
+    pa.default_memory_pool().release_unused()
     return text_cnn.fit(examples, targets, steps, seed)
 
 
