@@ -17,7 +17,8 @@ from pyspark.sql.types import DataType
 
 from lakeferry.errors import InvalidSchema
 from lakeferry.frames import with_computed
-from lakeferry.functions import charset, json_text, oversized_json, sql, values
+from lakeferry.functions import charset, json_text, sql, values
+from lakeferry.functions.oversized_json import KINDS, encodable, if_refused, parse_object
 from lakeferry.schema import FIELD_NAME, MAX_NESTED_RECORDS, Field, Schema
 from lakeferry.session import prepare, ship_with_tasks
 from lakeferry.sources.documents import group_name, with_json_text
@@ -100,7 +101,7 @@ def _values(store: DataFrame) -> DataFrame:
     """Each row's `group_name`, and in `found` all the values of its document."""
     prepare(store.sparkSession)
     walked = with_computed(with_json_text(store).select(group_name(), "doc_json"), found=_walk("doc_json"))
-    refused = oversized_json.if_refused(F.col("found"), F.col("doc_json"))
+    refused = if_refused(F.col("found"), F.col("doc_json"))
     return walked.select("group_name", F.coalesce("found", _walk_oversized(refused)).alias("found"))
 
 
@@ -146,7 +147,7 @@ def _walk_oversized(text: Column) -> Column:
     arrow_type = to_arrow_type(returns)
 
     def walk_all(texts: pa.Array) -> pa.Array:
-        documents = (each and oversized_json.parse_object(each) for each in texts.to_pylist())
+        documents = (each and parse_object(each) for each in texts.to_pylist())
         return pa.array([_values_of(document or {}) for document in documents], arrow_type)
 
     return F.arrow_udf(walk_all, returns)(text)
@@ -157,8 +158,8 @@ def _values_of(document: dict) -> list[tuple]:
     while pending:
         value_path, field_path, depth, value = pending.pop()
         is_integer = isinstance(value, Decimal) and -(2**63) <= value < 2**63 and value == value.to_integral_value()
-        kind = "integer" if is_integer else oversized_json.KINDS[type(value)]
-        found.append((oversized_json.encodable(value_path), oversized_json.encodable(field_path), depth, kind))
+        kind = "integer" if is_integer else KINDS[type(value)]
+        found.append((encodable(value_path), encodable(field_path), depth, kind))
         if kind == "object":
             pending += [(f"{value_path}.{key}", f"{field_path}.{key}", 0, child) for key, child in value.items()]
         elif kind == "array":

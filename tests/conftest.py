@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -29,7 +30,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.catalogImplementation": os.environ.get("TEST_CATALOG", "in-memory"),
         "spark.log.level": "OFF",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    # Started elsewhere, the Python workers cannot import this package, as on a cluster that has not installed it.
+    with chdir(home):
+        session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
     yield session
     session.stop()
 
