@@ -98,7 +98,7 @@ def _parse(rows: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
     """The template of each different line that might recur, and where those lines are."""
     lines = rows.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     lines = with_computed(lines, line=_masked(F.trim(single_spaced(F.col("raw"))), F.col("raw"))).where("line <> ''")
-    lines = with_computed(lines.drop("raw"), stretches=_stretches(F.col("line"), tree))
+    lines = store(lines.drop("raw").withColumn("stretches", _stretches(F.col("line"), tree)))
     shared = lines.select(F.explode("stretches").alias("stretch")).groupBy("stretch").count()
     shared = store(shared.where(F.col("count") >= tree.min_documents))
 
