@@ -305,6 +305,7 @@ def test_monitors_count_a_repeated_batch_once(spark, landing, monkeypatch):
 
 
 def test_skip_counts_know_a_redelivery_after_a_restart(spark, work, landing):
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     counts = monitors.SkipCounts(spark, landing.watch, work.temp_dir)
     landing.announce("in/data/a.json", "a.json", when=at(9))
     catch_up(counts.follow(landing.topic.stream(spark), work.path("counts")))
@@ -314,6 +315,7 @@ def test_skip_counts_know_a_redelivery_after_a_restart(spark, work, landing):
     assert_rows(
         counts.read(), [(at(9), "accepted", 2, 1), (at(9), "other_folder", 2, 1), (at(1), "other_extension", 1, 1)]
     )
+    assert "RocksDB" in local(work.path("counts/offsets/0")).read_text()
 
 
 def test_an_archive_can_be_replayed(spark, work, landing):
