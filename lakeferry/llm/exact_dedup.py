@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.frames import column_named, with_computed
-from lakeferry.llm.bloom import MAX_FILTER_BYTES, BloomFilter
-from lakeferry.llm.columns import single_spaced, text_of, unwrap, wrap
-from lakeferry.llm.scratch import stored
+from lakeferry.frames import column_named
+from lakeferry.llm.bloom import MAX_FILTER_BYTES, BloomFilter, split_by_keys
+from lakeferry.llm.columns import row_key, single_spaced, text_of, unwrap, wrap
+from lakeferry.llm.scratch import stored, temporary_tables
 
 
 def find_copies(
@@ -57,13 +57,16 @@ def drop_copies(
 ) -> DataFrame:
     """The rows of `docs` that stay, with all their columns unchanged, whatever those are called.
 
+    The suspects are noted by a key that is cheap to compute again, so the others' texts are normalised only once.
     Each task reduces its suspects to one row per text before they are shuffled.
     """
-    rows = wrap(docs, id=column_named(id_column), text=text_of(text_column))
-    probed = _probe_repeats(with_computed(rows, digest=_digest(F.col("text"))), max_filter_bytes)
-    first = F.min_by("row", F.struct(F.isnull("id"), "id")).alias("row")
-    compared = probed.where("suspect").groupBy("digest").agg(first)
-    return unwrap(probed.where("NOT suspect").select("row").union(compared.select("row")))
+    rows = wrap(docs, key=row_key(id_column, text_column), text=text_of(text_column))
+    with temporary_tables(docs, "digests") as store:
+        digests = store(rows.select("key", _digest(F.col("text")).alias("digest")))
+        suspected = stored(_probe_repeats(digests, max_filter_bytes).where("suspect").select("key"), "suspects")
+    suspects, others = split_by_keys(rows, suspected, "key")
+    first = F.min_by("row", F.struct(F.isnull("key.id"), "key")).alias("row")
+    return unwrap(others.select("row").union(suspects.groupBy(_digest(F.col("text"))).agg(first).select("row")))
 
 
 def _digest(text: Column) -> Column:
