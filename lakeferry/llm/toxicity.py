@@ -8,14 +8,15 @@ examples of both labels nothing is rejected. An empty table gives an empty resul
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeferry.frames import column_named
+from lakeferry.frames import column_named, small_table
 from lakeferry.llm import text_cnn
 from lakeferry.llm.bloom import split_by_keys
 from lakeferry.llm.columns import row_key, text_of, unwrap, wrap
@@ -58,16 +59,15 @@ def train_classifier(
         sample = texts.join(F.broadcast(clean.union(toxic)), "id")
         sample = store(sample.withColumns({"content": F.xxhash64("text"), "bytes": F.octet_length("text")}))
         sizes = sample.groupBy("content", "bytes").agg(F.max("label").alias("label"))
-        room = F.when(F.col("label") == 1, share[1]).otherwise(share[0]) * max_bytes
-        used = F.sum("bytes").over(Window.partitionBy("label").orderBy("content"))
-        fitting = sizes.where(F.col("bytes") <= room).withColumn("fits", used <= room).where("fits")
-        chosen = sample.select("content", "text").dropDuplicates(["content"]).join(F.broadcast(fitting), "content")
-        targets = np.array([row.label for row in fitting.orderBy("content").collect()], int)
+        room = {label: max_bytes * part for label, part in share.items()}
+        fitting = list(_within(sizes.orderBy("content").take(max_documents), room))
+        wanted = F.broadcast(small_table(docs.sparkSession, fitting, "content long, label int"))
+        chosen = sample.join(wanted, "content", "left_semi").dropDuplicates(["content"])
         parts = chosen.repartitionByRange(max_bytes // _BYTES_PER_FETCH + 1, "content").sortWithinPartitions("content")
         in_order = (row.text for row in parts.toLocalIterator())
         examples = HashedTexts(map(pa.array, batched(in_order, _EXAMPLES_PER_CHUNK)))
     pa.default_memory_pool().release_unused()
-    return text_cnn.fit(examples, targets, steps, seed)
+    return text_cnn.fit(examples, np.array([label for _, label in fitting], int), steps, seed)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, *, text_column: str = "text") -> DataFrame:
@@ -133,6 +133,14 @@ def drop_toxic(
     return unwrap(others.unionByName(suspects.join(rejected, "key", "left_anti")))
 
 
+def _within(texts: list[Row], room: dict[int, float]) -> Iterator[tuple[int, int]]:
+    """The hash and label of each text that still fits into the bytes left for its label."""
+    for content, size, label in texts:
+        if size <= room[label]:
+            room[label] -= size
+            yield content, label
+
+
 def _clean_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
     label = column_named(label_column).cast("boolean").cast("int")
     return labels.groupBy(column_named(id_column).alias("id")).agg(F.max(label).alias("label")).dropna()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,12 @@ def test_without_labels_nothing_is_rejected(spark, odd_docs, no_docs):
     assert drop_toxic(no_docs, nothing, untrained).count() == 0
 
 
+def test_the_training_sample_is_bounded_in_bytes_and_holds_whole_texts(spark, labels, monkeypatch):
+    monkeypatch.setattr(text_cnn, "fit", lambda texts, targets, *_: Counter(zip(map(len, texts), targets.tolist())))
+    sample = train_classifier(corpora.texts(spark, list(map(example, range(500)))), labels, max_bytes=12_000)
+    assert sample == {(60, 0): 30, (62, 1): 9}
+
+
 def test_gradients_match_finite_differences():
     texts = text_cnn.HashedTexts([pa.array([example(0), example(1)])])
     network = text_cnn.fit(texts, np.array([1, 0]), steps=1, seed=1)
