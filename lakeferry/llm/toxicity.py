@@ -8,6 +8,8 @@ examples of both labels nothing is rejected. An empty table gives an empty resul
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import batched
 
@@ -66,8 +68,10 @@ def train_classifier(
         parts = chosen.repartitionByRange(max_bytes // _BYTES_PER_FETCH + 1, "content").sortWithinPartitions("content")
         in_order = (row.text for row in parts.toLocalIterator())
         examples = HashedTexts(map(pa.array, batched(in_order, _EXAMPLES_PER_CHUNK)))
-    pa.default_memory_pool().release_unused()
-    return text_cnn.fit(examples, np.array([label for _, label in fitting], int), steps, seed)
+    model = text_cnn.fit(examples, np.array([label for _, label in fitting], int), steps, seed)
+    del examples
+    _return_freed_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, *, text_column: str = "text") -> DataFrame:
@@ -141,6 +145,13 @@ def _within(texts: list[Row], room: dict[int, float]) -> Iterator[tuple[int, int
             yield content, label
 
 
+def _return_freed_memory() -> None:
+    """Both allocators would keep the sample's pages for the rest of the application."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _clean_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
     label = column_named(label_column).cast("boolean").cast("int")
     return labels.groupBy(column_named(id_column).alias("id")).agg(F.max(label).alias("label")).dropna()
