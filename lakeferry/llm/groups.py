@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.frames import can_broadcast
+from lakeferry.llm.scratch import stored
+
+_ROWS_FOR_ANY_TASK = 10_000
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -17,14 +22,25 @@ def number_within(rows: DataFrame, group: str, *keys: Column) -> DataFrame:
     """Add `rank`, gapless from 0 within each group, in the order of a hash of `keys`. The group must not be null.
 
     A group is cut into bands by the hash's leading bits. Each band is numbered by itself, after the total of the
-    bands before it, so no task sorts a whole group and the ranks do not depend on the number of bands.
+    bands before it, so no task sorts a whole group and the ranks do not depend on the number of bands. A band that
+    one hot key swells beyond a shuffle partition's share of all rows is cut further.
     """
-    order = F.xxhash64(*keys)
-    banded = rows.withColumn("band", F.shiftright(order, 62 - shuffle_width(rows).bit_length()))
-    before = F.sum("count").over(Window.partitionBy(group).orderBy("band")) - F.col("count")
-    starts = banded.groupBy(group, "band").count().select(group, "band", before.alias("rank"))
-    place = F.row_number().over(Window.partitionBy(group, "band").orderBy(order, *keys)) - 1
-    return banded.join(starts, [group, "band"]).withColumn("rank", F.col("rank") + place).drop("band")
+    width, place = shuffle_width(rows), [group, "band"]
+    banded = rows.withColumn("order", F.xxhash64(*keys))
+    banded = banded.withColumn("band", F.shiftright("order", 62 - width.bit_length()))
+    bands = stored(_counted(banded, [group], ["band"], "rank"), "bands")
+    total, largest = bands.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(total // width, _ROWS_FOR_ANY_TASK)
+
+    def numbered(part: DataFrame) -> DataFrame:
+        return _counted_on(part.join(bands.drop("count"), place), place, "order", *keys)
+
+    if largest <= limit:
+        return numbered(banded).drop("order", "band")
+    # Fewer than `width` bands can be this large.
+    crowded = F.broadcast(bands.where(F.col("count") > limit).drop("count"))
+    calm = numbered(banded.join(crowded, place, "left_anti"))
+    return calm.unionByName(_numbered_by_origin(banded.join(crowded, place), place, keys)).drop("order", "band")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -35,3 +51,26 @@ def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def never_broadcast(table: DataFrame) -> DataFrame:
     """For a stored table that grows with the corpus. Spark would judge it by its files, which compress twentyfold."""
     return table.hint("merge")
+
+
+def _counted(rows: DataFrame, whole: list[str], part: list[str], start: str) -> DataFrame:
+    """The `count` of each part of each whole, and in the column `start` the rows of the parts before it."""
+    before = F.sum("count").over(Window.partitionBy(*whole).orderBy(*part)) - F.col("count")
+    return rows.groupBy(*whole, *part).count().withColumn(start, before)
+
+
+def _counted_on(rows: DataFrame, part: list[str], *order: Column | str) -> DataFrame:
+    """Number each part's rows, from the `rank` that they all have so far."""
+    place = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) - 1
+    return rows.withColumn("rank", F.col("rank") + place)
+
+
+def _numbered_by_origin(rows: DataFrame, band: list[str], keys: Sequence[Column]) -> DataFrame:
+    """Number bands in shares of one key and one input partition, which parts even rows that are wholly equal.
+
+    The rows are stored first, so that a task that is run again finds them in the same shares.
+    """
+    rows, share = stored(rows.withColumn("origin", F.spark_partition_id()), "crowded"), ["order", "origin"]
+    shares = rows.join(_counted(rows, band, share, "before").drop("count"), band + share)
+    shares = shares.withColumn("rank", F.col("rank") + F.col("before"))
+    return _counted_on(shares, band + share, *keys).drop("origin", "before")

@@ -4,7 +4,8 @@ Every shard draws a score from the record's key and its own number, and the best
 records in proportion to its weight, and adding, retiring or reweighting a shard moves records only to or from it.
 
 Only the key is read, as text, so texts may be null, empty or long. Rows with equal keys, null included, share a
-shard and get consecutive slots. A result replaces a column of its name. An empty table gives an empty result.
+shard and get consecutive slots, and many tasks number them if they are many. A result replaces a column of its name.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations

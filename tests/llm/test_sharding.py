@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,6 +42,20 @@ def test_slots_do_not_depend_on_partitioning(spark):
     assert_rows(assign_shards(rows.repartition(5), [1, 5]), rows_of(assigned))
 
 
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_key_is_numbered_by_many_tasks_in_the_usual_order(spark, hot):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(90_000, numPartitions=24).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot))
+    assigned = assign_shards(rows.toDF("doc_id"), [1, 1]).withColumn("task", F.spark_partition_id())
+    placed = sorted(assigned.collect(), key=lambda row: (row.shard, row.slot))
+    assert_gapless(assigned)
+    assert len(placed) == 90_000 and max(Counter(row.task for row in placed if row.doc_id == hot).values()) < 10_000
+
+    once = assign_shards(rows.distinct().toDF("doc_id"), [1, 1]).orderBy("shard", "slot")
+    assert [key for key, _ in groupby(row.doc_id for row in placed)] == [row.doc_id for row in once.collect()]
+
+
 def test_odd_rows_and_empty_table(odd_docs, no_docs):
     assigned = assign_shards(odd_docs, [1, 1])
     assert_gapless(assigned)
