@@ -7,6 +7,7 @@ are verified on their whole sets. All orders put rare shingles first, so boilerp
 Equal sets are joined as one. Sets with too many shingles of their own are set aside first. The others are compared
 with one pivot per prefix shingle, which connects a large group of near copies in linear time. After that only pairs
 from different groups remain to be tried, and all of those are, so no link that joins two groups is lost.
+`join_similar` takes no pivots, and lists every link between different sets with its similarity.
 
 Words are split at ASCII white space, with A-Z in lower case, and whole texts are used. A text without words, null
 included, links with nothing. Every row counts by its own text, even if its id is null or repeated. An empty table
@@ -19,6 +20,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,50 @@ class Similarity:
         return F.ceil(size * ratio.numerator / ratio.denominator).cast("int")
 
 
+class Joined(NamedTuple):
+    """The result of `join_similar`. Rows with equal sets form a class, whose `set_id` is a digest of that set.
+
+    `members` has one row per document: its id, `set_id`, `n_shingles`, and `n_links`, the other rows that it links
+    with. A text without words has no `set_id`. `pairs` has one row per two linked classes: `set_id` and the greater
+    `other_set_id`, their smallest ids `first_id` and `other_first_id`, the shingles in `overlap`, and `jaccard`.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def join_similar(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
+) -> Joined:
+    """All links, as pairs of classes and each row's class. Copies are not expanded, and other columns are ignored.
+
+    Different texts that all link with one another make a pair each. Where groups are enough, use `find_near_copies`.
+    """
+    rows = _keyed(docs, id_column, text_column)
+    with temporary_tables(rows, "jaccard") as store:
+        summaries, sets, records = _index(rows, similarity, store)
+        entries = store(_entries(records).withColumn("root", F.col("node")))
+        candidates = _crossing_pairs(entries.join(store(_mixed_shingles(entries)), "shingle"), similarity).distinct()
+        links = _measured(candidates, records, similarity)
+
+        sets = sets.withColumn("set_id", F.format_string("%016x%016x", "high", "low"))
+        for end, name in {"node": "a", "other": "b"}.items():
+            links = links.join(sets.select(F.col("node").alias(end), F.struct("set_id", "id", "rows").alias(name)), end)
+        links = store(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "overlap", "jaccard"))
+        pairs = links.select("a.set_id", "b.set_id", "a.id", "b.id", "overlap", "jaccard")
+        pairs = pairs.toDF("set_id", "other_set_id", "first_id", "other_first_id", "overlap", "jaccard")
+
+        ends = links.selectExpr("stack(2, a.set_id, b.rows, b.set_id, a.rows) AS (set_id, partners)")
+        classes = sets.join(ends.groupBy("set_id").agg(F.sum("partners").alias("partners")), "set_id", "left")
+        members = summaries.join(store(classes), ["high", "low", "size"], "left").select(
+            F.col("key.id").alias(id_column),
+            "set_id",
+            F.col("size").alias("n_shingles"),
+            F.expr("coalesce(rows - 1, 0) + coalesce(partners, 0)").alias("n_links"),
+        )
+        return Joined(stored(members, "members"), stored(pairs, "pairs"))
+
+
 def find_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -88,16 +134,20 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return wrap(docs, key=row_key(id_column, text_column), text=text_of(text_column))
 
 
+def _index(rows: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A summary of each row's set; each different set as a `node`; and the `_records` of those that may link."""
+    summaries = rows.select("key", set_summary(F.col("text"), similarity.width).alias("set"))
+    summaries = store(summaries.select("key", "set.*", F.monotonically_increasing_id().alias("serial")))
+    sets = summaries.where("size > 0").groupBy("high", "low", "size")
+    firsts = [F.min("serial").alias("node"), F.min("key.id").alias("id"), F.min("key").alias("model")]
+    sets = store(sets.agg(*firsts, F.count("*").alias("rows")))
+    return summaries, sets, _records(_open_sets(rows, summaries, sets, similarity, store), similarity, store)
+
+
 def _members(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `key` and results. Each different set is a `node`, and a component's least node is its `root`."""
+    """Each row's `key` and results. A component's least node is its `root`."""
     with temporary_tables(rows, "jaccard") as store:
-        summaries = rows.select("key", set_summary(F.col("text"), similarity.width).alias("set"))
-        summaries = store(summaries.select("key", "set.*", F.monotonically_increasing_id().alias("serial")))
-        sets = summaries.where("size > 0").groupBy("high", "low", "size")
-        firsts = [F.min("serial").alias("node"), F.min("key.id").alias("id"), F.min("key").alias("model")]
-        sets = store(sets.agg(*firsts, F.count("*").alias("rows")))
-
-        records = _records(_open_sets(rows, summaries, sets, similarity, store), similarity, store)
+        summaries, sets, records = _index(rows, similarity, store)
         components = _link(records, similarity, store)
 
         sets = store(with_roots(sets, components))
@@ -162,16 +212,21 @@ def _records(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame
     return store(records.where(length > 0).select("node", "size", "bitmap", shared, prefixes))
 
 
+def _entries(records: DataFrame) -> DataFrame:
+    """A row per `shingle` of each first prefix, with the set's `own` shingles and the `rest` from there on."""
+    entries = records.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle"))
+    return entries.selectExpr(
+        "shingle", "node", "size", "bitmap", "size - size(shared) AS own", "size(shared) - place AS rest"
+    )
+
+
 def _link(records: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The components of all links between `records`.
 
     The first pivots are the sets with the least share of their own. If those leave many sets of a shingle outside its
     largest component, these try random pivots among themselves, for as long as that helps.
     """
-    entries = records.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle"))
-    entries = entries.selectExpr(
-        "shingle", "node", "size", "bitmap", "size - size(shared) AS own", "size(shared) - place AS rest"
-    )
+    entries = _entries(records)
     tried = store(_pairs_with_pivots(entries, F.col("own") / F.col("size"), similarity, store))
     components, backlog = connected_components(_verified(tried, records, similarity), store), math.inf
     for attempt in count():
@@ -237,6 +292,10 @@ def _crossing_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> DataFrame:
+    return _measured(pairs, records, similarity).select("node", "other")
+
+
+def _measured(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose prefixes also meet under all other orders, and whose whole sets then prove similar."""
     fields = F.struct("size", "shared", F.slice("prefixes", 2, similarity.orders).alias("prefixes"))
     pairs = pairs.join(records.select("node", fields.alias("a")), "node")
@@ -244,4 +303,5 @@ def _verified(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> D
     meet = F.forall(F.zip_with("a.prefixes", "b.prefixes", F.arrays_overlap), lambda met: met)
     overlap = F.when(meet, F.size(F.array_intersect("a.shared", "b.shared")).cast("long"))
     union = F.col("a.size") + F.col("b.size") - F.col("overlap")
-    return with_computed(pairs, overlap=overlap).where(similarity.reached(F.col("overlap"), union))["node", "other"]
+    links = with_computed(pairs, overlap=overlap).where(similarity.reached(F.col("overlap"), union))
+    return links.select("node", "other", "overlap", (F.col("overlap") / union).alias("jaccard"))

@@ -1,24 +1,25 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import pytest
 
 from lakeferry.llm import jaccard_join, queries
 from lakeferry.llm.components import connected_components
-from lakeferry.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies
+from lakeferry.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies, join_similar
 from lakeferry.llm.scratch import temporary_tables
 from tests.llm import corpora
 from tests.support.compare import assert_matches_sql, assert_rows
 
 
-def by_all_pairs(rows: list[tuple], similarity: Similarity = Similarity()) -> list[tuple]:
-    def shingles(words: list[str]) -> set[tuple]:
-        starts = range(max(len(words) - similarity.width + 1, bool(words)))
-        return {tuple(words[start : start + similarity.width]) for start in starts}
+def shingles(text: str | None, width: int) -> frozenset[tuple]:
+    words = corpora.words_of(text)
+    return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
+
 
-    sets, groups = [shingles(corpora.words_of(row[1])) for row in rows], [{n} for n in range(len(rows))]
+def by_all_pairs(rows: list[tuple], similarity: Similarity = Similarity()) -> list[tuple]:
+    sets, groups = [shingles(row[1], similarity.width) for row in rows], [{n} for n in range(len(rows))]
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         if other not in groups[one] and first and len(first & second) >= similarity.threshold * len(first | second):
             merged = groups[one] | groups[other]
@@ -52,6 +53,34 @@ def test_no_link_is_lost(spark, monkeypatch, similarity):
     assert_rows(find_near_copies(corpora.texts(spark, texts), similarity), expected)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 0.5, 4)], ids=str)
+def test_the_join_lists_every_link_and_counts_each_rows_partners(spark, monkeypatch, similarity):
+    monkeypatch.setattr(jaccard_join, "_TILE", 4)
+    rows = [*corpora.odd_rows(), *((n, text, "en", "a") for n, text in enumerate(drifting_families(1), 100))]
+    members, pairs = join_similar(corpora.with_clashes(corpora.table(spark, rows)), similarity)
+
+    def link(one: frozenset, other: frozenset) -> bool:
+        overlap = len(one & other)
+        return overlap > 0 and overlap >= similarity.threshold * (len(one) + len(other) - overlap)
+
+    sets = [(row[0], shingles(row[1], similarity.width)) for row in rows]
+    expected = [(doc_id, len(own), sum(link(own, other) for _, other in sets) - bool(own)) for doc_id, own in sets]
+    assert_rows(members["doc_id", "n_shingles", "n_links"], expected)
+
+    first_ids = {own: doc_id for doc_id, own in reversed(sets)}
+    links = [
+        (first_ids[one], first_ids[other], len(one & other), len(one & other) / len(one | other))
+        for one, other in permutations(first_ids, 2)
+        if link(one, other)
+    ]
+    forth = pairs["first_id", "other_first_id", "overlap", "jaccard"]
+    assert len(links) > 200
+    assert_rows(forth.union(pairs["other_first_id", "first_id", "overlap", "jaccard"]), links)
+    classes = {row.doc_id: row.set_id for row in members.collect()}
+    for pair in pairs.collect():
+        assert classes[pair.first_id] == pair.set_id < pair.other_set_id == classes[pair.other_first_id]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words = [f"w{n}" for n in range(104)]
     lengths = {30: words[:104], 31: words[:79], 32: words[:3], 33: words[:4], 34: words[26:], 35: words[:3]}
@@ -84,6 +113,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
 def test_empty_table(no_docs):
     assert drop_near_copies(no_docs).count() == 0
+    assert [table.count() for table in join_similar(no_docs)] == [0, 0]
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
