@@ -33,6 +33,7 @@ def pack_documents(
     *,
     capacity: int,
     end_id: int,
+    special_as_text: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -41,6 +42,7 @@ def pack_documents(
     A document is its token ids and then `end_id`; `ids` holds them as little-endian unsigned 32-bit numbers. Only a
     document longer than `capacity` is cut, and only its first piece may be shorter than that. A full piece is a
     sequence by itself and is not shuffled. Sequence ids are unique but have gaps. `tokenizer_file` is a local path.
+    A text that spells out a special token gets that token's id, unless `special_as_text` makes it ordinary text.
 
     A null or empty text is one piece that holds `end_id`. Every row is packed, even if its id is null or repeated.
     Other columns are ignored. An empty table gives an empty result.
@@ -48,7 +50,8 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     texts = docs.select(column_named(id_column).alias("id"), text_of(text_column).alias("text"))
-    pieces = stored(_cut(texts, Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id), "pieces")
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    pieces = stored(_cut(texts, definition, capacity, end_id, special_as_text), "pieces")
     short = pieces.where(F.col("length") < capacity)
     places, sequences = _places(dict(short.groupBy("length").count().collect()), capacity)
 
@@ -126,11 +129,11 @@ def _places(histogram: Mapping[int, int], capacity: int) -> tuple[list[tuple], i
     return places, sequences
 
 
-def _cut(texts: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
+def _cut(texts: DataFrame, definition: str, capacity: int, end_id: int, special_as_text: bool) -> DataFrame:
     encoder_class = encoder_for(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_class(definition)
+        encoder = encoder_class(definition, special_as_text)
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
             ids, offsets = encoder.encode(rows["text"])
             yield _pieces(rows["id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)

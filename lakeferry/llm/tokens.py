@@ -25,12 +25,13 @@ _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 class Encoder:
     """Gives a tokenizer's ids, without added special tokens, truncation or padding."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = special_as_text
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text in them."""
@@ -42,8 +43,8 @@ class Encoder:
 class WordEncoder(Encoder):
     """Gives the same ids several times faster, by encoding each distinct word once. See `encoder_for`."""
 
-    def __init__(self, definition: str) -> None:
-        super().__init__(definition)
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
+        super().__init__(definition, special_as_text)
         vocabulary = self.tokenizer.get_vocab()
         self._bytes_by_id = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes_by_id[list(vocabulary.values())] = list(map(len, vocabulary))

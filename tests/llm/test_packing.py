@@ -63,6 +63,15 @@ def test_odd_rows_come_back_from_the_sequences(odd_docs, name):
     assert_rows(assemble_sequences(pieces), joined)
 
 
+def test_a_spelled_out_special_token_can_stay_ordinary_text(spark):
+    text, tokenizer = "It ends with <|endoftext|>, then<|endoftext|> more", Tokenizer.from_file(tokenizer_file())
+    end_id = tokenizer.token_to_id("<|endoftext|>")
+    docs = corpora.texts(spark, [text])
+    (piece,) = pack_documents(docs, tokenizer_file(), capacity=64, end_id=end_id, special_as_text=True).collect()
+    *ids, last = np.frombuffer(piece.ids, "<u4").tolist()
+    assert last == end_id and end_id not in ids and tokenizer.decode(ids) == text
+
+
 def test_one_very_common_length_and_an_empty_table(spark, no_docs):
     docs = spark.range(5000).selectExpr("id AS doc_id", "'a b' AS text")
     assert len(checked_sequences(pack_documents(docs, tokenizer_file(), capacity=31, end_id=2), 31)) == 500
