@@ -33,7 +33,7 @@ def number_within(rows: DataFrame, group: str, *keys: Column) -> DataFrame:
     limit = max(total // width, _ROWS_FOR_ANY_TASK)
 
     def numbered(part: DataFrame) -> DataFrame:
-        return _counted_on(part.join(bands.drop("count"), place), place, "order", *keys)
+        return _counted_on(part.join(never_broadcast(bands.drop("count")), place), place, "order", *keys)
 
     if largest <= limit:
         return numbered(banded).drop("order", "band")
