@@ -5,22 +5,21 @@ the start. Within a leaf, a token that is much rarer at its place than the line'
 field too. That is decided from counts over all lines, not by merging lines one by one, so the templates do not depend
 on the order of the input and a crowded leaf needs no single task.
 
-In a large corpus every leaf is crowded with unrelated prose. So the tokens after the leading ones are cut into a few
-stretches, and a line takes part only if it shares a whole stretch with enough lines of its leaf.
+Every line takes part, unless its leaf has too few lines for any template to recur. The tokens of a small leaf are
+counted within one task, and only those of a large leaf are shuffled. Both ways give the same counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.frames import with_computed
 from lakeferry.functions.sql import quoted
-from lakeferry.llm.bloom import BloomFilter, split_by_keys
+from lakeferry.llm.bloom import split_by_keys
 from lakeferry.llm.columns import row_key, single_spaced, text_of, unwrap, wrap
 from lakeferry.llm.groups import never_broadcast
 from lakeferry.llm.scratch import Store, stored, temporary_tables
@@ -30,24 +29,25 @@ WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s\d]++(?!\S)"
 
+# A leaf whose different lines are longer than this in all is counted by many tasks.
+_SMALL_LEAF_BYTES = 64 << 10
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
     `depth` leading tokens choose the leaf. At least the share `similarity` of a line's tokens stays in its template.
-    A template recurs if `min_documents` different texts have it; copies of a whole text count as one. No template is
-    overlooked that has fewer variable fields, not counting those with digits, than a line has `stretches`.
+    A template recurs if `min_documents` different texts have it; copies of a whole text count as one.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 3
-    stretches: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.depth, self.stretches) < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
-            raise ValueError("depth and stretches must be positive, similarity within (0, 1], min_documents 2 or more")
+        if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
+            raise ValueError("depth must be positive, similarity within (0, 1], min_documents 2 or more")
 
 
 def recurring_templates(
@@ -98,17 +98,15 @@ def _parse(rows: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFrame
     """The template of each different line that might recur, and where those lines are."""
     lines = rows.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
     lines = with_computed(lines, line=_masked(F.trim(single_spaced(F.col("raw"))), F.col("raw"))).where("line <> ''")
-    lines = store(lines.drop("raw").withColumn("stretches", _stretches(F.col("line"), tree)))
-    shared = lines.select(F.explode("stretches").alias("stretch")).groupBy("stretch").count()
-    shared = store(shared.where(F.col("count") >= tree.min_documents))
+    lines = store(lines.drop("raw").withColumn("leaf", _leaf(F.col("line"), tree)))
+    shared = store(lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
 
-    hashes = [F.col("stretches")[number] for number in range(tree.stretches)]
-    likely = BloomFilter.of(shared, F.col("stretch")).probe(lines, *hashes).where("suspect")
+    # Leaves pass whole or not at all. One that slips through is counted exactly below, and so finds no template.
+    likely, _ = split_by_keys(lines, shared, "leaf")
     likely = store(likely.withColumn("line_id", _identifier("line")))
-    confirmed = likely.select("line_id", F.explode("stretches").alias("stretch")).distinct().join(shared, "stretch")
     texts = likely.groupBy("line_id").agg(F.count_distinct("key.content").alias("texts"))
-    different = likely.select("line_id", "line").dropDuplicates(["line_id"]).join(texts, "line_id")
-    templates = store(_generalize(store(different.join(confirmed, "line_id", "left_semi")), tree, store))
+    different = likely.select("line_id", "leaf", "line").dropDuplicates(["line_id"]).join(texts, "line_id")
+    templates = store(_generalize(store(different), tree, store))
     placed = likely.select("key", "number", "line_id").join(templates.select("line_id", "template_id"), "line_id")
     return templates, store(placed.drop("line_id"))
 
@@ -118,20 +116,9 @@ def _masked(line: Column, raw: Column) -> Column:
     return F.when(has_both_kinds, F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(line)
 
 
-def _leaf(tokens: Column, tree: TemplateTree) -> Column:
-    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, tree.depth))
-
-
-def _stretches(line: Column, tree: TemplateTree) -> Column:
-    """A hash of each stretch of a line, with its number and the line's leaf."""
-
-    def hashes(tokens: Column) -> Column:
-        rest = F.greatest(F.size(tokens) - tree.depth, F.lit(0))
-        cuts = [F.floor(rest * number / tree.stretches).cast("int") for number in range(tree.stretches + 1)]
-        parts = (F.slice(tokens, tree.depth + start + 1, end - start) for start, end in pairwise(cuts))
-        return F.array(*(F.xxhash64(_leaf(tokens, tree), F.lit(number), part) for number, part in enumerate(parts)))
-
-    return _once(F.split(line, " "), hashes)
+def _leaf(line: Column, tree: TemplateTree) -> Column:
+    gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return F.xxhash64(gaps, F.substring_index(line, " ", tree.depth))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -148,27 +135,43 @@ def _generalize(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame
 
     A token stays if it is at least half as common as the rarest of the frame. A line with a rare frame has no row.
     """
-    leaves = with_computed(lines, leaf=_leaf(F.split("line", " "), tree))
-    tokens = leaves.select("line_id", "leaf", "texts", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    tokens = tokens.select("line_id", "texts", "place", F.xxhash64("leaf", "place", "token").alias("field"))
-    common = tokens.groupBy("field").agg(F.sum("texts").alias("support")).where(F.col("support") >= tree.min_documents)
-    counts = F.collect_list(F.struct("place", "support")).alias("counts")
-    supported = tokens.join(never_broadcast(store(common)), "field")
-    counted = lines.join(supported.groupBy("line_id").agg(counts), "line_id")
-
-    counted = with_computed(counted, tokens=F.split("line", " "))
-    frame_size = F.ceil(F.round(F.size("tokens") * tree.similarity, 9)).cast("int")
-    framed = with_computed(counted, frame=F.get(F.sort_array("counts.support", asc=False), frame_size - 1))
+    frame_size = F.ceil(F.round(F.col("size") * tree.similarity, 9)).cast("int")
+    frame = F.get(F.sort_array("counts.support", asc=False), frame_size - 1)
+    framed = with_computed(_supports(lines, tree, store), frame=frame).where("frame > 0")
+    framed = with_computed(framed.join(never_broadcast(lines), "line_id"), tokens=F.split("line", " "))
     constant = F.filter("counts", lambda count: 2 * count["support"] >= F.col("frame"))["place"]
     variable = F.array_except(F.sequence(F.lit(0), F.size("tokens") - 1), constant)
     fields = F.concat(
         F.transform(constant, lambda place: F.struct(place.alias("place"), F.get("tokens", place).alias("token"))),
         F.transform(variable, lambda place: F.struct(place.alias("place"), F.lit(WILDCARD).alias("token"))),
     )
-    templates = with_computed(framed.where("frame > 0"), template=F.array_join(F.sort_array(fields)["token"], " "))
+    templates = with_computed(framed, template=F.array_join(F.sort_array(fields)["token"], " "))
     return templates.select("line_id", "template", _identifier("template").alias("template_id"))
 
 
+def _supports(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
+    """Each line's `size` in tokens, and in `counts` the `place` and `support` of those that recur in its leaf."""
+    leaves = lines.groupBy("leaf").agg(F.sum(F.octet_length("line")).alias("bytes"))
+    large, small = split_by_keys(lines, store(leaves.where(F.col("bytes") > _SMALL_LEAF_BYTES)), "leaf")
+    large, small = _fields(large), _fields(small.repartition("leaf"))
+
+    recurs = F.col("support") >= tree.min_documents
+    common = store(large.groupBy("field").agg(F.sum("texts").alias("support")).where(recurs))
+    large = large.join(never_broadcast(common), "field")
+    # With `leaf` among their keys, neither this window nor the grouping below shuffles the small leaves again.
+    small = small.withColumn("support", F.sum("texts").over(Window.partitionBy("field", "leaf"))).where(recurs)
+    counts = F.collect_list(F.struct("place", "support")).alias("counts")
+    large, small = (fields.groupBy("leaf", "line_id", "size").agg(counts).drop("leaf") for fields in (large, small))
+    return large.unionByName(small)
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    """A row for each token of each line. `field` stands for that token at that place in that leaf."""
+    split = with_computed(lines, tokens=F.split("line", " ")).withColumn("size", F.size("tokens"))
+    tokens = split.select("leaf", "line_id", "texts", "size", F.posexplode("tokens").alias("place", "token"))
+    return tokens.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("token")
+
+
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     counted = lines.groupBy("template_id").agg(F.count_distinct("key.content").alias("documents"))
     return counted.where(F.col("documents") >= tree.min_documents)
