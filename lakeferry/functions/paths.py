@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TABLE_NAME = r"[A-Za-z][A-Za-z0-9_]*"
-_GLOB_OPERATORS = {"*": ".*", "?": ".", "{": "(?:", ",": "|", "}": ")"}
 
 
 def file_name(path: Column | str) -> Column:
@@ -32,18 +29,6 @@ def is_safe_name(path: Column | str) -> Column:
     return base_name(path).rlike(rf"^{_TABLE_NAME}\z") & ~climbs
 
 
-def matches_glob(name: Column, glob: str) -> Column:
-    """Whether one path segment matches a glob of `*`, `?`, `[a-c]`, `{a,b}` and backslash escapes."""
-    regex, open_braces = "", 0
-    for token in re.findall(r"\\.|\[[^\]]+\]|.", glob, re.DOTALL):
-        if token in _GLOB_OPERATORS and (open_braces or token not in ",}"):
-            regex += _GLOB_OPERATORS[token]
-            open_braces += (token == "{") - (token == "}")
-        else:
-            regex += token.replace("[!", "[^", 1) if token.startswith("[") else rf"\x{{{ord(token[-1]):x}}}"
-    return name.rlike(rf"(?s)^{regex}\z")
-
-
 def decode_uri(uri: Column) -> Column:
     """The plain path behind a percent-encoded file URI, in which a plus sign is no space."""
     return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

@@ -18,7 +18,7 @@ from itertools import batched, chain, compress, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from lakeferry import storage
 from lakeferry.errors import require
 from lakeferry.frames import small_table
-from lakeferry.functions import paths
 from lakeferry.session import core_count, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -54,28 +53,6 @@ _VERSION = T.StructType().add("file_bytes", "long").add("modified_ns", "long")
 Version = tuple[int | None, int | None]
 
 
-def find(spark: SparkSession, bucket_path: str, pattern: str) -> DataFrame:
-    """The files whose name matches a glob pattern, as from `look_up`. Tasks list the folders, level by level."""
-    names = small_table(spark, [("",)], "object_name string")
-    bucket_uri = _arrow_uri(spark, bucket_path)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = _Bucket(bucket_uri)
-        for batch in batches:
-            for entries in bucket.overlapped(bucket.entries, batch["object_name"].to_pylist()):
-                yield pa.record_batch([pa.array(entries, pa.string())], ["object_name"])
-
-    for depth, segment in enumerate(pattern.split("/")):
-        folders = names.select(F.concat("object_name", F.lit("/" if depth else "")).alias("object_name"))
-        plain = re.sub(r"\\(.)", r"\1", segment)
-        if storage.escape_glob(plain) == segment:
-            names = folders.select(F.concat("object_name", F.lit(plain)).alias("object_name"))
-        else:
-            entries = folders.repartition(core_count(spark)).mapInArrow(list_folders, folders.schema)
-            names = entries.where(paths.matches_glob(paths.file_name("object_name"), segment))
-    return look_up(names.repartition(core_count(spark)), bucket_path).dropna(subset="file_bytes")
-
-
 def look_up(rows: DataFrame, bucket_path: str, name_column: str = "object_name") -> DataFrame:
     """Add `file_bytes` and `modified_ns` of each named file; null for a null name or a missing file.
 
@@ -94,11 +71,16 @@ def look_up(rows: DataFrame, bucket_path: str, name_column: str = "object_name")
     return rows.mapInArrow(add_versions, T.StructType([*rows.schema, *_VERSION]).add("name_refused", "boolean"))
 
 
+def can_reach(spark: SparkSession, bucket_path: str) -> bool:
+    """Whether Arrow has a file system for the store."""
+    return _arrow_uri(spark, bucket_path).startswith(_SCHEMES)
+
+
 def with_byte_order_mark(spark: SparkSession, bucket_path: str, names: list[str]) -> list[str]:
     """Those of the named files whose text starts with U+FEFF; none on a store that Arrow has no file system for."""
-    bucket_uri = _arrow_uri(spark, bucket_path)
-    if not bucket_uri.startswith(_SCHEMES):
+    if not can_reach(spark, bucket_path):
         return []
+    bucket_uri = _arrow_uri(spark, bucket_path)
 
     def marked(some_names: list[str]) -> list[str]:
         bucket = _Bucket(bucket_uri)
@@ -209,13 +191,6 @@ class _Bucket:
             for group in batched(items, _REQUESTS_IN_FLIGHT):
                 yield from pool.map(request, group)
 
-    def entries(self, folder: str) -> list[str]:
-        """The names directly within `folder`, which is empty or ends with a slash."""
-        path = self._prefix + folder
-        if self._system.get_file_info(path).type != FileType.Directory:
-            return []
-        return [folder + info.base_name for info in self._system.get_file_info(FileSelector(path))]
-
     def version(self, name: str | None) -> Version | None:
         """A file's size and time, which are None if it is missing; or None if the client refuses its name."""
         if name is None or not self._can_hold(name):

@@ -1,8 +1,10 @@
 """Read every file that matches a pattern as raw lines.
 
 Spark's text reader takes each file that it reads exactly. But it skips names that start with `_` or
-`.` without a word, fails at a colon, and drops a byte order mark from the first line. Those files,
-and only those, are read through `named_files`, so a file's lines never depend on its neighbours.
+`.` without a word, fails at a colon, and drops a byte order mark from the first line. Files with such
+names are given to it as copies under plain names, in the shared folder. Marked files, and awkward ones
+that are too many or too large to copy, are read through `named_files`. A file's lines never depend on
+its neighbours.
 """
 
 from __future__ import annotations
@@ -19,13 +21,18 @@ from lakeferry import storage
 from lakeferry.errors import LoadRefused
 from lakeferry.frames import no_rows, small_table
 from lakeferry.functions.paths import decode_uri
-from lakeferry.session import prepare
+from lakeferry.session import concurrently, prepare, scratch_folder
 from lakeferry.sources import named_files
 
 # What writers leave beside their output; it is never data.
 _MARKER_FILE = re.compile(r"(^|/)(_SUCCESS|\.[^/]*\.crc)\Z")
 _AWKWARD_NAME = re.compile(r"(^|/)[_.][^/]*\Z|:")
 _FILE_SYSTEM_ROOT = r"[^/]*(?://[^/]*)?/"
+_ENDING = re.compile(r"(\.[A-Za-z]\w*)?\Z", re.ASCII)
+_HADOOP_ONLY_ENDINGS = (".deflate", ".gzip", ".lz4", ".snappy", ".zstd")
+
+# All copies pass through one process. Beyond these bounds, tasks read the files in place wherever they can.
+_FEW_COPIES, _FEW_COPIED_BYTES = 500, 256 << 20
 
 
 def read_pattern(
@@ -45,10 +52,13 @@ def read_pattern(
             return no_rows(spark, "object_name string, line_text string")
         raise LoadRefused(f"no file matches {pattern}")
 
-    marked = named_files.with_byte_order_mark(spark, root, scanned)
+    marked = named_files.with_byte_order_mark(spark, root, scanned + awkward)
+    copied = _to_copy(spark, root, sorted({*awkward} - {*marked}))
     parts = [_scanned_lines(scan, pattern.count("/"), [root + name for name in marked])] if scanned else []
-    if awkward or marked:
-        parts.append(_read_by_name(spark, root, awkward + marked))
+    if copied:
+        parts.append(_read_copies(spark, root, copied))
+    if by_name := sorted({*awkward, *marked} - {*copied}):
+        parts.append(_read_by_name(spark, root, by_name))
     lines = reduce(DataFrame.union, parts)
     if relative_to is None:
         return lines
@@ -76,7 +86,7 @@ def _match(spark: SparkSession, root: str, pattern: str) -> tuple[DataFrame | No
     except IllegalArgumentException as error:
         if "URISyntaxException" not in str(error):
             raise
-        others = named_files.find(spark, root, pattern).toArrow()["object_name"].to_pylist()
+        others = storage.listed_files(spark, root, pattern)
         scan = _scan(spark, [storage.escape_glob(root + name) for name in others if not _AWKWARD_NAME.search(name)])
     names = {unquote(uri.replace(":///", ":/", 1)).removeprefix(root) for uri in (scan.inputFiles() if scan else ())}
     # Spark also lists what lies inside a folder that matches. Such files have more slashes than the pattern.
@@ -99,6 +109,25 @@ def _scanned_lines(scan: DataFrame, slashes: int, left_out: list[str]) -> DataFr
     return matching.select(decode_uri(uri).alias("object_name"), F.col("value").alias("line_text"))
 
 
+def _to_copy(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """All of a few small files; otherwise those whose store or compression `named_files` does not know."""
+    sizes = (storage.usage(spark, root + name).bytes for name in names)
+    if (len(names) <= _FEW_COPIES and sum(sizes) <= _FEW_COPIED_BYTES) or not named_files.can_reach(spark, root):
+        return names
+    return [name for name in names if name.endswith(_HADOOP_ONLY_ENDINGS)]
+
+
+def _read_copies(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
+    """Each copy is named by a number and its original's ending, which tells the compression."""
+    folder = scratch_folder(spark, "copies")
+    originals = {f"{number}{_ENDING.search(name)[0]}": root + name for number, name in enumerate(names)}
+    concurrently(spark, lambda copy: storage.copy_file(spark, originals[copy], f"{folder}/{copy}"), originals)
+    scan = spark.read.text(storage.escape_glob(folder), lineSep="\n")
+    lines = scan.select("_metadata.file_name", F.col("value").alias("line_text"))
+    naming = small_table(spark, list(originals.items()), "file_name string, object_name string")
+    return lines.join(F.broadcast(naming), "file_name").select("object_name", "line_text")
+
+
 def _read_by_name(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     files = named_files.look_up(small_table(spark, list(zip(names)), "object_name string"), root)
     lines = named_files.unchanged(named_files.read_lines(files, root, named_files.tasks_for(files), keep_empty=True))

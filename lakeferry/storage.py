@@ -1,6 +1,6 @@
 """Paths on any Hadoop file system: existence, renames, small control files and staging folders.
 
-Row data never passes through these functions.
+Row data passes only through `copy_file`.
 """
 
 from __future__ import annotations
@@ -68,6 +68,24 @@ def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in system.globStatus(location) or () if entry.isFile()]
 
 
+def listed_files(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The names of the files that match `pattern` below `root`, which ends with a slash.
+
+    Folders are listed level by level, because `matching_files` fails at a colon in any name that it meets.
+    """
+    system, path_class, found = _resolve(spark, root)[0], _hadoop_class(spark, "Path"), [""]
+    for segment in pattern.split("/"):
+        wanted, folders, found = _hadoop_class(spark, "GlobFilter")(segment), found, []
+        if not wanted.hasPattern():
+            found = [folder + re.sub(r"\\(.)", r"\1", segment) + "/" for folder in folders]
+            continue
+        for folder in folders:
+            if system.isDirectory(path_class(root + folder)):
+                store, location = _behind_mounts(spark, root + folder)
+                found += [f"{folder}{entry.getPath().getName()}/" for entry in store.listStatus(location, wanted)]
+    return [name.removesuffix("/") for name in found if system.isFile(path_class(root + name))]
+
+
 class Usage(NamedTuple):
     files: int
     bytes: int
@@ -113,6 +131,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to `target`, which must not exist and may be on another file system."""
+    system, origin = _behind_mounts(spark, source)
+    settings = system.getConf()
+    if system.getUri().getScheme() == "file":
+        # The usual variant looks for a checksum file, whose name it cannot form if there is a colon.
+        address, system = system.getUri(), _hadoop_class(spark, "RawLocalFileSystem")()
+        system.initialize(address, settings)
+    _hadoop_class(spark, "FileUtil").copy(system, origin, *_resolve(spark, target), False, False, settings)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to `target`, which must not exist."""
     system, destination = _resolve(spark, target)
@@ -203,6 +232,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _behind_mounts(spark: SparkSession, path: str):
+    """`_resolve` for an existing path, past any mount table such as `viewfs`, which fails at a colon."""
+    system, location = _resolve(spark, path)
+    return _resolve(spark, system.resolvePath(location).toString())
+
+
 def _java_array(spark: SparkSession, element_class, items: list):
     array = spark.sparkContext._gateway.new_array(element_class, len(items))
     array[:] = items
