@@ -37,11 +37,22 @@ def export_collection(store: DataFrame, collection: str, path: str, *, sharded:
 
 
 def load_collection(
-    store: DataFrame, collection: str, export_path: str, schema_path: str, table: str, temp_dir: str
+    store: DataFrame,
+    collection: str,
+    export_path: str,
+    schema_path: str,
+    table: str,
+    temp_dir: str,
+    *,
+    sharded: bool = False,
 ) -> None:
-    """Export a collection to the file `export_path`, then refresh `table` from it under a schema file."""
-    export_collection(store, collection, export_path)
-    refresh_table(store.sparkSession, storage.escape_glob(export_path), schema_path, table, temp_dir)
+    """Export a collection to the file `export_path`, then refresh `table` from it under a schema file.
+
+    With `sharded`, `export_path` is a folder.
+    """
+    export_collection(store, collection, export_path, sharded=sharded)
+    pattern = storage.escape_glob(export_path) + ("/part-*" if sharded else "")
+    refresh_table(store.sparkSession, pattern, schema_path, table, temp_dir)
 
 
 def load_group_as_found(
@@ -84,11 +95,14 @@ def read_backup(spark: SparkSession, folder: str) -> DataFrame:
     return open_envelopes(lines, "collection_path string, doc_id string, update_time timestamp")
 
 
-def export_changes(store: DataFrame, collection: str, folder: str, cut_off: dt.datetime | None = None) -> str:
+def export_changes(
+    store: DataFrame, collection: str, folder: str, cut_off: dt.datetime | None = None, *, sharded: bool = False
+) -> str:
     """Export the documents changed from the saved cut-off until just before `cut_off`; returns the file.
 
     Without `cut_off` the run takes all that the dump has. Each run writes `run-NNNNNN.json`, of ids
     and non-null fields, and only then saves its cut-off, so a failed run is simply repeated.
+    With `sharded`, that name is a folder, which all tasks write on any store.
     """
     spark, state_path = store.sparkSession, f"{folder}/_cut_off.json"
     is_resumed = storage.exists(spark, state_path)
@@ -106,7 +120,8 @@ def export_changes(store: DataFrame, collection: str, folder: str, cut_off: dt.d
 
     run_no = saved["run_no"] + 1
     path = f"{folder}/run-{run_no:06d}.json"
-    ndjson.write_file(scan_documents(changed).select(enveloped(document_line(), "doc_id")), path)
+    lines = scan_documents(changed).select(enveloped(document_line(), "doc_id"))
+    (ndjson.write_shards if sharded else ndjson.write_file)(lines, path)
     storage.write_text(spark, state_path, json.dumps({"run_no": run_no, "micros": until}))
     return path
 
@@ -114,5 +129,5 @@ def export_changes(store: DataFrame, collection: str, folder: str, cut_off: dt.d
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     """`run_no`, `doc_id` and `doc_json` of everything that `export_changes` wrote to `folder`."""
     lines = spark.read.schema("line_text string").text(f"{storage.escape_glob(folder)}/run-*.json")
-    run_no = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("int")
+    run_no = F.regexp_extract("_metadata.file_path", r"/run-([0-9]+)\.json(/part-[^/]*)?\z", 1).cast("int")
     return open_envelopes(lines.withColumn("run_no", run_no), "doc_id string")

@@ -140,3 +140,18 @@ def test_each_run_starts_from_the_saved_cut_off(spark, work, monkeypatch):
     assert local(f"{folder}/run-000003.json").read_bytes() == b""
     with pytest.raises(LoadRefused, match="before the saved cut-off"):
         documents.export_changes(store_of(spark, 1), "cities", folder, at(2))
+
+
+def test_changes_and_loads_can_go_through_shards(spark, work, monkeypatch):
+    store, folder = store_of(spark, 1, 2, 3), work.path("changes")
+    documents.export_changes(store, "cities", folder, at(2))
+    monkeypatch.setattr(documents.ndjson, "write_file", stop)
+    for _ in range(2):
+        assert local(documents.export_changes(store, "cities", folder, sharded=True)).is_dir()
+    assert_rows(documents.read_changes(spark, folder).select("run_no", "doc_id"), [(1, "d1"), (2, "d2"), (2, "d3")])
+
+    schema = Schema.of(spark.range(0).toDF("day").schema)
+    table, schema_path = work.table("cities"), put(work.path("cities.json"), schema.to_json())
+    for name, days in [("cities", [1, 2, 3]), ("unknown", [])]:
+        documents.load_collection(store, name, work.path("out"), schema_path, table.name, work.temp_dir, sharded=True)
+        assert_rows(spark.table(table.name), zip(days))
