@@ -9,6 +9,9 @@ with one pivot per prefix shingle, which connects a large group of near copies i
 from different groups remain to be tried, and all of those are, so no link that joins two groups is lost.
 `join_similar` takes no pivots, and lists every link between different sets with its similarity.
 
+Shingles that occur in exactly the same sets are joined as one weighted bundle, so a passage that two texts share
+costs one row however long it is. Like a shingle, a bundle is recognised by a 64-bit hash.
+
 Words are split at ASCII white space, with A-Z in lower case, and whole texts are used. A text without words, null
 included, links with nothing. Every row counts by its own text, even if its id is null or repeated. An empty table
 gives an empty result.
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.frames import with_computed
 from lakeferry.llm.bloom import split_by_keys
+from lakeferry.llm.bundles import BITMAP_WORDS, HELD, RECORD, common_weight, describe_sets
 from lakeferry.llm.columns import row_key, text_of, unwrap, wrap
 from lakeferry.llm.components import connected_components, merge_components, with_roots
 from lakeferry.llm.groups import look_up, never_broadcast, shuffle_width
@@ -35,8 +39,10 @@ from lakeferry.llm.shingles import private_shingles, set_summary, shingle_set
 
 # The sets that have one prefix shingle are dealt into tiles of about this many, which are joined separately.
 _TILE = 256
-_BITMAP_WORDS = 8
+_SHINGLES_PER_PART = 1 << 18
 _LEAST_PROGRESS = 0.9
+_FEW_CANDIDATES = 8
+_BAND_RATIO = 1.05
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,11 @@ class Similarity:
         ratio = Fraction(self.threshold).limit_denominator()
         return overlap * ratio.denominator >= union * ratio.numerator
 
+    def suffices(self, overlap: Column, sizes: Column) -> Column:
+        """`reached` for two sets whose sizes add up to `sizes`. It computes a costly `overlap` only once."""
+        ratio = Fraction(self.threshold).limit_denominator()
+        return overlap * (ratio.denominator + ratio.numerator) >= sizes * ratio.numerator
+
     def least_overlap(self, size: Column) -> Column:
         """How many of its shingles a set shares with any set that it links with."""
         ratio = Fraction(self.threshold).limit_denominator()
@@ -85,7 +96,7 @@ def join_similar(
     with temporary_tables(rows, "jaccard") as store:
         summaries, sets, records = _index(rows, similarity, store)
         entries = store(_entries(records).withColumn("root", F.col("node")))
-        candidates = _crossing_pairs(entries.join(store(_mixed_shingles(entries)), "shingle"), similarity).distinct()
+        candidates = _crossing_pairs(entries.join(store(_mixed_shingles(entries)), "shingle"), similarity, store)
         links = _measured(candidates, records, similarity)
 
         sets = sets.withColumn("set_id", F.format_string("%016x%016x", "high", "low"))
@@ -183,51 +194,41 @@ def _open_sets(
 
 
 def _records(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Per `node`: its `size`, the shingles that it has `shared` with others, their `bitmap`, and its `prefixes`.
+    """Per `node`: its `size`, how much is its `own`, the bundles that it has `shared`, their `bitmap`, and prefixes.
 
-    Shingles of a single set come first in every order and can match nothing, so they only shorten the prefixes.
+    Shingles of a single set come first in every order and can match nothing, so they only shorten the prefixes. Every
+    order keeps a bundle together.
     """
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    frequencies = store(shingles.groupBy("shingle").count().where("count > 1"))
-    bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
-    records = shingles.join(frequencies, "shingle").groupBy("node").agg(
-        F.collect_list(F.struct("count", "shingle")).alias("counted"),
-        F.array(*(F.bit_xor(F.when(word == each, bit).otherwise(0)) for each in range(_BITMAP_WORDS))).alias("bitmap"),
-    )
-    records = records.join(sets.select("node", F.size("shingles").cast("long").alias("size")), "node")
-    length = F.size("counted") - similarity.least_overlap(F.col("size")) + 1
-
-    def prefix(order: int) -> Column:
-        """The first order goes by frequency. Each further one rounds that more, and breaks ties its own way."""
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    shingles = sized.select("node", "size", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("owners"))
+    bundles = owners.where("count > 1").groupBy("owners", "count")
+    bundles = store(bundles.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")).drop("owners"))
 
-        def ranked(entry: Column) -> Column:
-            rarity = F.floor(F.log2(entry["count"]) / order) if order else entry["count"]
-            return F.struct(rarity, F.xxhash64(entry["shingle"], F.lit(order)), entry["shingle"].alias("shingle"))
-
-        return F.slice(F.sort_array(F.transform("counted", ranked))["shingle"], 1, length)
-
-    prefixes = F.array(*map(prefix, range(similarity.orders))).alias("prefixes")
-    shared = F.col("counted.shingle").alias("shared")
-    return store(records.where(length > 0).select("node", "size", "bitmap", shared, prefixes))
+    (total,) = bundles.agg(F.expr("coalesce(sum(count * weight), 0)")).first()
+    part = F.pmod(F.xxhash64("node"), F.lit(max(total // _SHINGLES_PER_PART, 4 * shuffle_width(sets))))
+    suspects, _ = split_by_keys(shingles, bundles, "shingle")
+    held = suspects.join(bundles, "shingle").withColumn("least_overlap", similarity.least_overlap(F.col("size")))
+    parts, orders = held.select(*HELD, part.alias("part")).groupBy("part"), similarity.orders
+    return store(parts.applyInArrow(lambda rows: describe_sets(rows, orders), RECORD).where(F.size("first") > 0))
 
 
 def _entries(records: DataFrame) -> DataFrame:
-    """A row per `shingle` of each first prefix, with the set's `own` shingles and the `rest` from there on."""
-    entries = records.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "shingle"))
-    return entries.selectExpr(
-        "shingle", "node", "size", "bitmap", "size - size(shared) AS own", "size(shared) - place AS rest"
-    )
+    """A row per bundle's `shingle` of each first prefix, with the set's `own` shingles and the `rest` from there on."""
+    entries = records.select("node", "size", "bitmap", "own", F.inline(F.arrays_zip("first", "rests")))
+    return entries.withColumnsRenamed({"first": "shingle", "rests": "rest"})
 
 
 def _link(records: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The components of all links between `records`.
 
-    The first pivots are the sets with the least share of their own. If those leave many sets of a shingle outside its
-    largest component, these try random pivots among themselves, for as long as that helps.
+    A shingle's first pivot is the set with the least share of rarer shingles. Its own ones would tell too little, since
+    edits recur in a large corpus. If that leaves many sets of a shingle outside its largest component, these try random
+    pivots among themselves, for as long as that helps. A set that is then left with many candidates in one component
+    tries the likeliest first, since one link there makes all the others needless.
     """
     entries = _entries(records)
-    tried = store(_pairs_with_pivots(entries, F.col("own") / F.col("size"), similarity, store))
+    tried = store(_pairs_with_pivots(entries, F.expr("struct(-rest / size, own / size)"), similarity, store))
     components, backlog = connected_components(_verified(tried, records, similarity), store), math.inf
     for attempt in count():
         placed = store(with_roots(entries, components))
@@ -242,11 +243,23 @@ def _link(records: DataFrame, similarity: Similarity, store: Store) -> DataFrame
         if links.isEmpty():
             break
         components = merge_components(components, links, store)
-    untried = _crossing_pairs(placed.join(mixed, "shingle"), similarity).subtract(tried)
+    untried = _crossing_pairs(placed.join(mixed, "shingle"), similarity, store)
+    untried = store(untried.join(tried, ["node", "other"], "left_anti"))
+    choice = F.max_by("other", "bound").alias("other"), F.count("*").alias("count")
+    likeliest = store(untried.groupBy("node", "other_root").agg(*choice).where(F.col("count") > _FEW_CANDIDATES))
+    if not likeliest.isEmpty():
+        components = merge_components(components, store(_verified(likeliest, records, similarity)), store)
+        untried = _still_apart(untried, components)
     links = store(_verified(untried, records, similarity))
     return components if links.isEmpty() else merge_components(components, links, store)
 
 
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components."""
+    turned = with_roots(pairs, components).selectExpr("other AS node", "node AS other", "root AS other_root")
+    return with_roots(turned, components).where("root <> other_root")
+
+
 def _pairs_with_pivots(entries: DataFrame, order: Column, similarity: Similarity, store: Store) -> DataFrame:
     """Each `node` with, for each of its prefix shingles, the `other` set that has it and is first in `order`."""
     ranked = entries.select("shingle", F.struct(order.alias("order"), "node", "size", "own", "rest").alias("a"))
@@ -255,40 +268,63 @@ def _pairs_with_pivots(entries: DataFrame, order: Column, similarity: Similarity
     return pairs.selectExpr("a.node", "b.node AS other").where("node <> other").distinct()
 
 
-def _may_link(similarity: Similarity, differing: Column) -> Column:
-    """Whether the entries `a` and `b` allow a link, if their sets' shared shingles differ in `differing` or more.
+def _most_overlap(differing: Column) -> Column:
+    """A bound for the entries `a` and `b`, if their sets' shared shingles differ in `differing` or more.
 
     At their first common shingle, two sets can have no more in common than the `rest` of either.
     """
-    sizes = F.col("a.size") + F.col("b.size")
-    overlap = F.least("a.rest", "b.rest", F.floor((sizes - F.col("a.own") - F.col("b.own") - differing) / 2))
-    return similarity.reached(overlap, sizes - overlap)
+    return F.least("a.rest", "b.rest", F.shiftright(F.expr("a.size + b.size - a.own - b.own") - differing, 1))
+
+
+def _may_link(similarity: Similarity, differing: Column) -> Column:
+    return similarity.suffices(_most_overlap(differing), F.col("a.size") + F.col("b.size"))
 
 
 def _mixed_shingles(entries: DataFrame) -> DataFrame:
-    """The prefix shingles of several components: the `largest` of those, the sets outside it, and the `tiles`."""
+    """The prefix shingles of several components: the `largest` of those, and the sets outside it."""
     shingles = entries.groupBy("shingle", "root").count().groupBy("shingle")
     return shingles.agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
-        F.ceil(F.sum("count") / _TILE).alias("tiles"),
     ).where("outsiders > 0")
 
 
-def _crossing_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs from different components that share a prefix shingle, unless a bound rules them out.
+def _meetings(entries: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The entries `a` and `b` of one shingle that are from different components, with their bitmaps as `bits0` on.
 
-    One of such a pair is outside the shingle's largest component, so that one is never joined with itself. Two sets
-    differ in at least as many shingles as their bitmaps differ in bits (Sandes et al., 2020).
+    One of such a pair is outside the shingle's largest component, so that one is never joined with itself. Entries lie
+    in cells of like size, and `a` visits only those in which it could link. One end of every link is `early`: it has
+    enough `rest` for a set of its own size. So edits of one template that miss the threshold meet nothing.
     """
-    fields = F.struct("node", "root", "size", "own", "rest", "bitmap")
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile")
-    outsiders = entries.where("root <> largest").select("shingle", every_tile, fields.alias("a"))
-    tiled = entries.select("shingle", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), "largest", fields.alias("b"))
-
-    flips = (F.col("a.bitmap")[each].bitwiseXOR(F.col("b.bitmap")[each]) for each in range(_BITMAP_WORDS))
-    pairs = outsiders.join(tiled, ["shingle", "tile"]).where("b.root = largest OR a.root < b.root")
-    return pairs.where(_may_link(similarity, sum(map(F.bit_count, flips)))).selectExpr("a.node", "b.node AS other")
+    cell, size, rest = ["shingle", "band", "early"], F.col("size"), F.col("rest")
+    bits = {f"bits{each}": F.col("bitmap")[each] for each in range(BITMAP_WORDS)}
+    places = {"band": F.floor(F.log(_BAND_RATIO, size)), "early": similarity.suffices(rest, 2 * size)}
+    entries = store(entries.withColumns(bits | places).drop("bitmap", "outsiders"))
+    tiles = F.ceil(F.count("*") / _TILE).alias("tiles")
+    cells = entries.groupBy(*cell).agg(F.min(size).alias("least_size"), F.max(rest).alias("most_rest"), tiles)
+    cells = never_broadcast(store(cells))
+
+    outsiders = entries.where("root <> largest").drop("band").withColumnRenamed("early", "comes_early")
+    is_in_reach = similarity.suffices(F.least(rest, "most_rest"), size + F.col("least_size"))
+    visits = outsiders.join(cells, "shingle").where(is_in_reach & F.expr("comes_early OR early"))
+    visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    tiled = entries.join(cells, cell).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+
+    # Tiles are small but costly, so Spark's sizing by bytes would leave them to a few tasks.
+    visits, tiled = (side.repartition(shuffle_width(entries), *cell, "tile") for side in (visits, tiled))
+    pairs = visits.alias("a").join(never_broadcast(tiled).alias("b"), [*cell, "tile"])
+    return pairs.where("b.root = b.largest OR a.root < b.root")
+
+
+def _crossing_pairs(entries: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Each pair from different components that shares a prefix shingle, unless a `bound` on its overlap is too low.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits (Sandes et al., 2020).
+    """
+    differing = F.expr(" + ".join(f"bit_count(a.bits{each} ^ b.bits{each})" for each in range(BITMAP_WORDS)))
+    pairs = _meetings(entries, similarity, store).where(_may_link(similarity, differing))
+    ends = F.col("a.node").alias("node"), F.col("b.node").alias("other"), F.col("b.root").alias("other_root")
+    return pairs.groupBy(*ends).agg(F.max(_most_overlap(differing) / F.expr("a.size + b.size")).alias("bound"))
 
 
 def _verified(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> DataFrame:
@@ -297,11 +333,11 @@ def _verified(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> D
 
 def _measured(pairs: DataFrame, records: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose prefixes also meet under all other orders, and whose whole sets then prove similar."""
-    fields = F.struct("size", "shared", F.slice("prefixes", 2, similarity.orders).alias("prefixes"))
-    pairs = pairs.join(records.select("node", fields.alias("a")), "node")
-    pairs = pairs.join(records.select(F.col("node").alias("other"), fields.alias("b")), "other")
+    fields = F.struct("size", "shared", "weights", "prefixes")
+    pairs = pairs.select("node", "other").join(never_broadcast(records.select("node", fields.alias("a"))), "node")
+    pairs = pairs.join(never_broadcast(records.select(F.col("node").alias("other"), fields.alias("b"))), "other")
     meet = F.forall(F.zip_with("a.prefixes", "b.prefixes", F.arrays_overlap), lambda met: met)
-    overlap = F.when(meet, F.size(F.array_intersect("a.shared", "b.shared")).cast("long"))
+    overlap = common_weight(F.col("a.shared"), F.col("a.weights"), F.col("b.shared"))
     union = F.col("a.size") + F.col("b.size") - F.col("overlap")
-    links = with_computed(pairs, overlap=overlap).where(similarity.reached(F.col("overlap"), union))
+    links = with_computed(pairs.where(meet), overlap=overlap).where(similarity.reached(F.col("overlap"), union))
     return links.select("node", "other", "overlap", (F.col("overlap") / union).alias("jaccard"))

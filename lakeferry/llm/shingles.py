@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +26,8 @@ from lakeferry.llm.words import (
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_RANGE = 1 << 20
+_PLACES = 1 << 15
+_LEAST_SHINGLES_PER_ROW = 1 << 10
 
 # A chunk of texts sends each of some `ranges` its `shingles` there, with the `places` of their texts in the chunk.
 # One of its rows also carries the texts' `highs`, and how many shingles each has `sent`.
@@ -57,9 +59,12 @@ def private_shingles(texts: DataFrame, width: int, total_shingles: int, min_rang
     with just the shingles that it got more than once.
     """
     count = max(total_shingles // _SHINGLES_PER_RANGE + 1, min_ranges)
+    # Every chunk sends every range a row, so chunks grow with the number of ranges, up to the size of one.
+    chunk_size = min(count * _LEAST_SHINGLES_PER_ROW, _SHINGLES_PER_RANGE)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal(*_shingle_sets(chunk, width), count) for chunk in first_column_chunks(batches))
+        sets = (_shingle_sets(chunk, width) for chunk in first_column_chunks(batches))
+        return (_deal(*chunk, count) for chunk in _gathered(sets, chunk_size))
 
     contested = texts.mapInArrow(deal, _DEALT).groupBy("range").applyInArrow(_contest, _CONTESTED)
     counted = contested.groupBy("chunk").applyInArrow(_subtract_contested, "high long, private long")
@@ -81,6 +86,18 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return sorted_sets(remix(combined[ranges(starts[:-1], counts)]).view(np.int64), offsets_of(counts))
 
 
+def _gathered(chunks: Iterable[tuple[np.ndarray, np.ndarray]], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Join consecutive chunks of sets until they have `size` shingles, or there are no places for more sets."""
+    shingles, offsets = nothing = np.empty(0, np.int64), np.zeros(1, np.int64)
+    for more, their_offsets in chunks:
+        if len(offsets) > 1 and (len(shingles) >= size or len(offsets) + len(their_offsets) > _PLACES):
+            yield shingles, offsets
+            shingles, offsets = nothing
+        shingles, offsets = np.append(shingles, more), np.append(offsets, their_offsets[1:] + len(shingles))
+    if len(offsets) > 1:
+        yield shingles, offsets
+
+
 def _digests(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     digests = b"".join(xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist()))
     return np.frombuffer(digests, np.int64).reshape(-1, 2).T

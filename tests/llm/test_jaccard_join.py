@@ -111,6 +111,49 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert sum(compared) < 10 * len(texts)
 
 
+def test_recurring_edits_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    draw, words = random.Random(0), corpora.prose("form", 200).split()
+
+    def edited(edits: int, mark: str) -> str:
+        places = draw.sample(range(5, 195, 5), edits)
+        return " ".join(f"{mark}-{place}" if place in places else word for place, word in enumerate(words))
+
+    # Texts with four edits link with those that have one, and texts with seven just miss the threshold.
+    texts = [edited(4, f"common{n % 3}") for n in range(300)]
+    texts += [edited(edits, f"own{edits}-{n}") for edits in (1, 7) for n in range(200)]
+    verify, compared = jaccard_join._verified, []
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    assert_rows(find_near_copies(corpora.texts(spark, texts)), by_all_pairs(list(enumerate(texts))))
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_texts_that_just_miss_the_threshold_never_meet(spark, monkeypatch):
+    meet, met = jaccard_join._meetings, []
+
+    def counting(*arguments):
+        pairs = meet(*arguments)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_meetings", counting)
+    texts = [" ".join([corpora.prose("form", 84), *(f"field{n}-{each}" for each in range(20))]) for n in range(500)]
+    assert_rows(find_near_copies(corpora.texts(spark, texts)), [(n, 100, n, 1) for n in range(500)])
+    assert met == [0]
+
+
+def test_no_link_is_lost_when_the_likeliest_candidates_go_first(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_FEW_CANDIDATES", 0)
+    pivots = jaccard_join._pairs_with_pivots
+    monkeypatch.setattr(jaccard_join, "_pairs_with_pivots", lambda *arguments: pivots(*arguments).where("node % 3 = 0"))
+    texts = drifting_families(7)
+    assert_rows(find_near_copies(corpora.texts(spark, texts)), by_all_pairs(list(enumerate(texts))))
+
+
 def test_empty_table(no_docs):
     assert drop_near_copies(no_docs).count() == 0
     assert [table.count() for table in join_similar(no_docs)] == [0, 0]
