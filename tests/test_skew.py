@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from lakeferry.frames import no_rows, pin, small_table
 from lakeferry.operators import keyed
 from lakeferry.operators.routing import Watch
 from lakeferry.reports import landing, notifications, tables
+from lakeferry.sinks.tables import LOAD_WINDOW
 from lakeferry.sources import named_files
 from lakeferry.sources.inventory import Inventory
 from lakeferry.streaming.decisions import LoadRules
-from tests.support.compare import plan_of
+from tests.support.compare import assert_rows, plan_of
+from tests.support.odd_tables import at
 from tests.support.stages import Landing, put
 
 ROWS = 60_000
@@ -88,6 +92,45 @@ def test_one_file_that_is_announced_very_often_is_written_by_many_tasks(work, mo
     assert max(per_writer) < sum(per_writer) / 3
 
 
+@pytest.mark.parametrize("broadcast_rows", [30, ROWS])
+def test_no_line_is_shuffled_for_a_few_copies_among_many_deliveries(work, monkeypatch, capsys, broadcast_rows):
+    monkeypatch.setattr("lakeferry.streaming.batches.BROADCAST_ROWS", broadcast_rows)
+    stream = Landing(work)
+    stream.declare("t", id="INTEGER")
+    *single, untimed, frequent = (stream.upload(f"{number}/t", {"id": number}) for number in range(42))
+    refused, empty = stream.upload("refused/t", {"id": -1}, "made-up damage"), stream.upload("empty/t")
+    stream.announce(*single, *[frequent] * 18, *[refused, empty] * 50, when=at(1))
+    stream.announce(frequent, when=at(2))
+    stream.announce(untimed, frequent, when=None)
+    loader = stream.loader(monitors=[lambda batch: batch.rows("t").explain("formatted")])
+    loader.replay(work.spark.read.parquet(stream.topic.location), "all")
+
+    first, second = (int(at(day).timestamp()) // 3600 for day in (1, 2))
+    expected = [*((number, first) for number in range(40)), (40, None), *[(41, first)] * 18, (41, second), (41, None)]
+    assert_rows(loader.table("t").read(lineage=True).selectExpr("id", f"bigint({LOAD_WINDOW}) DIV 3600"), expected)
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and not re.search(r"\) Exchange\nInput .*\b(?:id|record|_extract_id)#", plan)
+
+
+def test_a_file_with_very_many_copies_takes_no_other_file_through_the_shuffle(work, monkeypatch):
+    tiled_files = []
+
+    def tiled_join(left, right, sizes, key, result_rows):
+        tiled_files.extend(row[key] for row in sizes.collect())
+        return keyed.tiled_join(left, right, sizes, key, result_rows)
+
+    monkeypatch.setattr("lakeferry.streaming.batches.tiled_join", tiled_join)
+    stream = Landing(work)
+    stream.declare("t", id="INTEGER")
+    hot, twice = stream.upload("hot/t", *[{"id": 0}] * 300), stream.upload("twice/t", {"id": 2})
+    refused = stream.upload("refused/t", {"id": 3}, "made-up damage")
+    stream.announce(*[hot] * 400, stream.upload("t", {"id": 1}), twice, twice, refused)
+    stream.run()
+
+    assert dict(stream.loader().table("t").read().groupBy("id").count().collect()) == {0: 120_000, 1: 1, 2: 2}
+    assert tiled_files == [hot]
+
+
 def test_versions_of_one_key(rows):
     assert splits_hot_key(keyed.latest_rows(rows.withColumn("version", F.col("key") + 1), ["key"], "version"))
 
